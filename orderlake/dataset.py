@@ -75,7 +75,8 @@ class Dataset:
         """An extract as a stream of its files. `options` go to Spark's file source."""
         # The file source takes a folder or a pattern. This pattern also matches a single file.
         pattern = posixpath.join(self.folder, f"{{{name}.parquet}}")
-        return self.spark.readStream.schema(EXTRACT_SCHEMAS[name]).options(**options).parquet(pattern)
+        reader = self.spark.readStream.schema(EXTRACT_SCHEMAS[name])
+        return reader.options(**options).parquet(pattern)
 
     def orders(self) -> DataFrame:
         return staging.clean_orders(self.table("order_history"))
@@ -92,8 +93,10 @@ class Dataset:
     def inventory(self) -> DataFrame:
         return staging.clean_inventory(self.table("inventory_feed"))
 
-    def fact(self) -> DataFrame:
-        return facts.order_fact(self.orders(), self.customers(), self.products())
+    def fact(self, *attributes: str) -> DataFrame:
+        """The order fact with the named customer and product attributes, by default all."""
+        dimensions = self.customers(), self.products()
+        return facts.order_fact(self.orders(), *dimensions, attributes or facts.ATTRIBUTES)
 
     def order_lines(self) -> DataFrame:
         return facts.order_lines(self.orders(), self.customers(), self.products())

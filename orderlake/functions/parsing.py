@@ -9,11 +9,10 @@ from __future__ import annotations
 
 INTEGER_TEXT = r"^ *[+-]?[0-9]+ *\z"
 NUMBER_TEXT = r"^ *[+-]?[0-9]+([.][0-9]+)? *\z"
-TIME_TEXT = (
-    r"^ *(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
-    r"([T ]([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]([.][0-9]{1,6})?(Z|[+-][0-9]{2}:[0-9]{2})?)? *\z"
-)
-_ZONE_SUFFIX = r"Z|[+-][0-9]{2}:[0-9]{2}"
+_DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
+_CLOCK = r"([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]([.][0-9]{1,6})?"
+_OFFSET = r"[+-][0-9]{2}:[0-9]{2}"
+TIME_TEXT = rf"^ *{_DATE}([T ]{_CLOCK}(Z|{_OFFSET})?)? *\z"
 
 # The spellings of a flag, compared without regard to case or outer spaces.
 TRUE_WORDS = ("true", "t", "yes", "y", "on", "1")
@@ -38,14 +37,16 @@ def whole_number(text: str, data_type: str) -> str:
 
 def shop_time(text: str) -> str:
     """ISO text as a zone-less time. An offset is ignored, not applied."""
-    local = f"regexp_replace({text}, r'{_ZONE_SUFFIX}', '')"
-    return f"try_cast(CASE WHEN {text} RLIKE r'{TIME_TEXT}' THEN {local} END AS timestamp_ntz)"
+    # The cast ignores an offset by itself, unless it is one that no zone has.
+    local = f"try_cast(regexp_replace({text}, r'{_OFFSET}', '') AS timestamp_ntz)"
+    parsed = f"coalesce(try_cast({text} AS timestamp_ntz), {local})"
+    return f"CASE WHEN {text} RLIKE r'{TIME_TEXT}' THEN {parsed} END"
 
 
 def flag(text: str) -> str:
     """One of the flag spellings as a boolean."""
     word = f"lower(trim({text}))"
-    return f"CASE WHEN {word} IN {TRUE_WORDS} THEN true WHEN {word} IN {FALSE_WORDS} THEN false END"
+    return f"CASE WHEN {word} IN {TRUE_WORDS + FALSE_WORDS} THEN {word} IN {TRUE_WORDS} END"
 
 
 def parse(text: str, data_type: str) -> str:

@@ -15,20 +15,22 @@ from orderlake.plans.facts import order_fact
 from orderlake.plans.marts import daily_sales
 from orderlake.plans.staging import clean_customers, clean_orders, clean_products
 from orderlake.sources.files import Files
-from orderlake.sources.tables import Table
+from orderlake.sources.tables import KeyedTable, Table
 
 LOOKBACK = timedelta(days=2)
 # The cutoff of a fact that exists but has no dated row.
 EARLIEST_CUTOFF = datetime(1900, 1, 1)
 
 
-def lookback_cutoff(fact: DataFrame, lookback: timedelta = LOOKBACK) -> datetime:
+def lookback_cutoff(fact: KeyedTable, lookback: timedelta = LOOKBACK) -> datetime:
     """The fact's newest update less the lookback.
 
     The clock plays no part, so a pause loses nothing, but one future-dated row moves it for all.
     """
-    (cutoff,) = fact.agg(F.max("updated_at") - F.lit(lookback)).first()
-    return cutoff or EARLIEST_CUTOFF
+    newest = fact.greatest("updated_at")
+    if newest is None:
+        return EARLIEST_CUTOFF
+    return max(newest, datetime.min + lookback) - lookback
 
 
 def refresh_fact(
@@ -95,9 +97,9 @@ def refresh_sales_days(mart: Table, lines: DataFrame, days: DataFrame) -> None:
 
 def _cutoff_of_run(warehouse: Warehouse, lookback: timedelta, run_id: str | None) -> datetime:
     if run_id is None:
-        return lookback_cutoff(warehouse.fact.read(), lookback)
+        return lookback_cutoff(warehouse.fact, lookback)
     files = Files(warehouse.spark)
     note = f"{warehouse.root}/runs/cutoff-{quote(run_id, safe='')}.txt"
     if not files.exists(note):
-        files.create_text(note, lookback_cutoff(warehouse.fact.read(), lookback).isoformat())
+        files.create_text(note, lookback_cutoff(warehouse.fact, lookback).isoformat())
     return datetime.fromisoformat(files.first_line(note))

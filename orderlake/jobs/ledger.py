@@ -57,7 +57,7 @@ class Ledger:
         self._files = Files(spark)
 
     def exists(self) -> bool:
-        return bool(self._files.entries(self.path))
+        return bool(self._files.names(self.path))
 
     def events(self) -> DataFrame:
         """Every recorded state of every file. Restored rows have `sequence` 0."""
@@ -91,7 +91,7 @@ class Ledger:
 
     def record(self, entries: Iterable[LedgerEntry]) -> None:
         """Append new states, all of them or none."""
-        sequence = len(self._files.entries(self.path)) + 1
+        sequence = len(self._files.names(self.path)) + 1
         lines = [
             json.dumps({**asdict(entry), "sequence": sequence}, default=datetime.isoformat) + "\n"
             for entry in entries

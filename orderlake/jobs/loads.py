@@ -70,8 +70,9 @@ def upsert_orders(warehouse: Warehouse, orders: DataFrame) -> None:
 
 
 def load_customers(warehouse: Warehouse, database: Database, table: str = "customers") -> None:
-    """Replace raw customers with the operational customer table."""
-    _load(warehouse, "customers", database.read(warehouse.spark, table, RAW_CUSTOMER_TYPES))
+    """Replace raw customers with the operational customer table, which is read only once."""
+    extract = materialize(database.read(warehouse.spark, table, RAW_CUSTOMER_TYPES))
+    _load(warehouse, "customers", extract)
 
 
 def load_product_files(warehouse: Warehouse, path: str) -> None:

@@ -9,6 +9,7 @@ from orderlake.functions.rules import is_sale
 from orderlake.operators.graphs import both_ways, communities
 from orderlake.operators.joins import lookup
 from orderlake.operators.ordering import number_rows
+from orderlake.operators.pairs import at_both_ends
 from orderlake.sources.scratch import materialize
 
 # Two products are related if a customer first bought them within this many products of each other.
@@ -63,14 +64,16 @@ def recommend(bought: DataFrame, count: int = 10) -> DataFrame:
     """
     products = materialize(families(bought))
     # The shelf with all products has no family id.
-    placed = products.selectExpr("product_id", "buyers", "explode(array(family_id, NULL)) AS family_id")
+    shelved_under = F.explode(F.array("family_id", F.lit(None)))
+    placed = products.select("product_id", "buyers", shelved_under.alias("family_id"))
     slots = materialize(number_rows(placed, ["family_id", F.desc("buyers"), "product_id"], "slot"))
     shelves = slots.groupBy(F.struct("family_id").alias("shelf")).agg(
         F.min("slot").alias("first_slot"),
         F.max("slot").alias("last_slot"),
         F.sum("buyers").alias("shelf_buyers"),
     )
-    browsed = lookup(_likings(bought, products), shelves, "shelf", spread="customer_id", how="inner")
+    likings = materialize(_likings(bought, products))
+    browsed = lookup(likings, shelves, "shelf", spread="customer_id", how="inner")
     reach = F.least("last_slot", F.col("first_slot") + F.col("owned") + (count - 1))
     offers = _each_slot(browsed.withColumn("last_slot", reach))
     offers = lookup(offers, slots.drop("family_id"), "slot", spread="customer_id", how="inner")
@@ -92,8 +95,9 @@ def _related_products(bought: DataFrame) -> DataFrame:
     Every purchase is set beside the `CONTEXT` before it, as words are in a sentence, so the work
     grows with the purchases and not with their square.
     """
-    shared = bought.groupBy("customer_id").agg(F.ceil(F.count("*") / STRAND_PRODUCTS).alias("strands"))
-    stranded = lookup(bought, materialize(shared.where("strands > 1")), "customer_id", spread="product_id")
+    strands = F.ceil(F.count("*") / STRAND_PRODUCTS).alias("strands")
+    shared = materialize(bought.groupBy("customer_id").agg(strands).where("strands > 1"))
+    stranded = lookup(bought, shared, "customer_id", spread="product_id")
     strand = F.pmod(F.xxhash64("product_id"), "strands")
     in_order = Window.partitionBy("customer_id", strand).orderBy("first", "product_id")
     earlier = F.array(*(F.lag("product_id", back).over(in_order) for back in range(1, CONTEXT + 1)))
@@ -101,13 +105,13 @@ def _related_products(bought: DataFrame) -> DataFrame:
         stranded.select("product_id", earlier.alias("earlier"))
         .select("product_id", F.explode("earlier").alias("other"))
         .where("other IS NOT NULL")
-        .groupBy(F.least("product_id", "other").alias("a"), F.greatest("product_id", "other").alias("b"))
+        .selectExpr("least(product_id, other) AS a", "greatest(product_id, other) AS b")
+        .groupBy("a", "b")
         .agg(F.count("*").alias("customers"))
     )
     degrees = materialize(both_ways(links).groupBy("node").agg(F.sum("customers").alias("degree")))
     total = degrees.agg(F.sum("degree")).first()[0] or 1
-    links = lookup(links.where("customers > 1"), degrees.toDF("a", "degree_a"), "a", spread="b")
-    links = lookup(links, degrees.toDF("b", "degree_b"), "b", spread="a")
+    links = at_both_ends(links.where("customers > 1"), degrees, "degree")
     by_chance = F.col("degree_a") / total * F.col("degree_b")
     surprise = _whole(F.log(F.col("customers") / (1 + by_chance)))
     return links.select("a", "b", surprise.alias("weight")).where("weight > 0")
@@ -138,7 +142,7 @@ def _likings(bought: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def _each_slot(ranges: DataFrame) -> DataFrame:
-    """One row per `slot` of each range. A long range is cut up and shuffled before it is expanded."""
+    """One row per `slot` of each range. A long range is cut up and shuffled before it expands."""
     starts = F.sequence("first_slot", "last_slot", F.lit(STRAND_PRODUCTS))
     end = F.least("last_slot", F.col("start") + (STRAND_PRODUCTS - 1))
     pieces = ranges.withColumn("start", F.explode(starts)).repartition("customer_id", "start")

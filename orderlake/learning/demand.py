@@ -39,11 +39,8 @@ def forecast_units(fact: DataFrame, first_day: date, days: int = 14) -> DataFram
     totals = dict(past.groupBy("offset").sum("units").collect())
     known, coming = _shop_curve(totals, days)
     curve = control_rows(fact.sparkSession, known, "offset int, weight bigint, exposure double")
-    levels = (
-        past.join(F.broadcast(curve), "offset")
-        .groupBy("category")
-        .agg(F.try_divide(F.sum(F.col("units") * F.col("weight")), F.max("exposure")).alias("level"))
-    )
+    level = F.try_divide(F.sum(F.col("units") * F.col("weight")), F.max("exposure"))
+    levels = past.join(F.broadcast(curve), "offset").groupBy("category").agg(level.alias("level"))
     return (
         levels.select("*", F.posexplode(F.lit(coming)).alias("offset", "shop_units"))
         .withColumn("last_week", F.col("offset") % 7 - 7)

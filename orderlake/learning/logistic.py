@@ -24,9 +24,8 @@ def fit_chance(training: DataFrame, label: Column, features: Sequence[Column]) -
     """
     values = [F.coalesce(feature.cast("double"), F.lit(0.0)) for feature in features]
     names = [f"x{index}" for index in range(len(values))]
-    cells = materialize(
-        training.select(label.cast("int"), *values).toDF("label", *names).groupBy("label", *names).count()
-    )
+    examples = training.select(label.cast("int"), *values).toDF("label", *names)
+    cells = materialize(examples.groupBy(*examples.columns).count())
     classes = dict(cells.groupBy("label").sum("count").collect())
     rows = sum(classes.values())
     if len(classes) < 2:

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from itertools import product
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.operators.joins import lookup
+from orderlake.plans.facts import with_dimensions
 from orderlake.schemas import ORDER_STATUSES
 from orderlake.sources.scratch import materialize
 
@@ -15,13 +18,17 @@ PEER_ORDERS = 10
 
 # What is measured about an order, and the least spread that is assumed for it.
 _MEASURES = {
-    "quantity": ("log1p(greatest(quantity, 0))", 0.1),
+    "units": ("log1p(greatest(quantity, 0))", 0.1),
     "amount": ("log1p(total_amount)", 0.1),
     "discount": ("double(discount_pct)", 2.0),
     "price": ("log1p(unit_price) - log1p(product_price)", 0.05),
 }
-_CUSTOMER_HABITS = ("quantity", "amount", "discount")
-_PRODUCT_HABITS = ("quantity", "amount", "discount", "price")
+_HABITS = {
+    "customer": ("units", "amount", "discount"),
+    "product": ("units", "amount", "discount", "price"),
+}
+_MOMENTS = {"count": "count({0})", "sum": "sum({0})", "squares": "sum({0} * {0})"}
+_SHOWN = ("order_id", "customer_id", "product_id", "quantity", "total_amount")
 
 
 def unusual_orders(orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
@@ -37,58 +44,58 @@ def unusual_orders(orders: DataFrame, customers: DataFrame, products: DataFrame)
         & F.coalesce(F.col("total_amount") >= 0, F.lit(True))
     )
     prices = products.select("product_id", "product_price")
-    measured = lookup(passing, prices, "product_id", spread="order_id").withColumns(
-        {f"x_{name}": F.expr(value) for name, (value, _) in _MEASURES.items()}
+    measured = materialize(
+        lookup(passing, prices, "product_id", spread="order_id").selectExpr(
+            *_SHOWN, *(f"{value} AS {name}" for name, (value, _) in _MEASURES.items())
+        )
     )
     tiers = customers.groupBy("customer_id").agg(F.min(F.lower("membership_tier")).alias("peers"))
     shelves = products.select("product_id", F.lower("category").alias("peers"))
-
-    scored, findings = measured, []
-    for owner, peers, habits in (("customer", tiers, _CUSTOMER_HABITS), ("product", shelves, _PRODUCT_HABITS)):
-        key = f"{owner}_id"
-        profiles = _profiles(measured, key, peers, habits).withColumnRenamed("habits", owner)
-        scored = lookup(scored, profiles, key, spread="order_id")
-        findings += [
-            F.struct(
-                F.round(_deviations(F.col(owner)[name], name), 3).alias("score"),
-                F.lit(f"{name} for the {owner}").alias("reason"),
-            )
-            for name in habits
-        ]
+    compared = with_dimensions(
+        measured, _profiles(measured, "customer", tiers), _profiles(measured, "product", shelves)
+    )
+    deviations = {
+        f"{habit} for the {owner}": _deviation(owner, habit)
+        for owner, habits in _HABITS.items()
+        for habit in habits
+    }
+    scores = F.col("scores")
+    largest = F.array_position(scores, F.array_max(scores)).cast("int")
+    reason = F.element_at(F.lit(list(deviations)), largest)
     return (
-        scored.withColumn("finding", F.greatest(*findings))
-        .select("order_id", "customer_id", "product_id", "quantity", "total_amount", "finding.*")
+        compared.withColumn("scores", F.array(*deviations.values()))
+        .select(*_SHOWN, F.round(F.array_max(scores), 3).alias("score"), reason.alias("reason"))
         .withColumn("needs_review", F.col("score") >= REVIEW_AT_DEVIATIONS)
     )
 
 
-def _profiles(measured: DataFrame, key: str, peers: DataFrame, habits: tuple[str, ...]) -> DataFrame:
-    """Per key and habit, the sums of the powers 0, 1 and 2 of its values, peers' share included."""
-    powers = [(name, power) for name in habits for power in range(3)]
+def _profiles(measured: DataFrame, owner: str, peers: DataFrame) -> DataFrame:
+    """The moments of each customer's or product's habits, with their peers' share added."""
+    key = f"{owner}_id"
+    moments = list(product(_HABITS[owner], _MOMENTS))
     own = materialize(
         measured.groupBy(key)
-        .agg(*(F.sum(F.pow(f"x_{name}", power)).alias(f"{name}_{power}") for name, power in powers))
+        .agg(*(F.expr(f"{_MOMENTS[m].format(habit)} AS {habit}_{m}") for habit, m in moments))
         .join(peers, key, "left")
         .fillna({"peers": ""})
     )
     usual = own.groupBy("peers").agg(
         *(
-            F.try_divide(F.sum(f"{name}_{power}"), F.sum(f"{name}_0")).alias(f"peer_{name}_{power}")
-            for name, power in powers
+            F.try_divide(F.sum(f"{habit}_{m}"), F.sum(f"{habit}_count")).alias(f"peer_{habit}_{m}")
+            for habit, m in moments
         )
     )
-
-    def sums(name: str) -> Column:
-        blend = "coalesce({0}_{1}, 0) + {2} * peer_{0}_{1}"
-        return F.array(*(F.expr(blend.format(name, power, PEER_ORDERS)) for power in range(3)))
-
-    blended = F.struct(*(sums(name).alias(name) for name in habits)).alias("habits")
-    return materialize(lookup(own, materialize(usual), "peers", spread=key).select(key, blended))
+    blended = (
+        f"coalesce({habit}_{m}, 0) + {PEER_ORDERS} * peer_{habit}_{m} AS {owner}_{habit}_{m}"
+        for habit, m in moments
+    )
+    with_peers = lookup(own, materialize(usual), "peers", spread=key)
+    return materialize(with_peers.selectExpr(key, *blended))
 
 
-def _deviations(sums: Column, name: str) -> Column:
-    value = F.col(f"x_{name}")
-    others = sums[0] - 1
-    mean = (sums[1] - value) / others
-    variance = (sums[2] - value * value) / others - mean * mean
-    return F.abs(value - mean) / F.sqrt(F.greatest(variance, F.lit(_MEASURES[name][1] ** 2)))
+def _deviation(owner: str, habit: str) -> Column:
+    count, total, squares = (F.col(f"{owner}_{habit}_{moment}") for moment in _MOMENTS)
+    value, least_spread = F.col(habit), _MEASURES[habit][1]
+    mean = (total - value) / (count - 1)
+    variance = (squares - value * value) / (count - 1) - mean * mean
+    return F.abs(value - mean) / F.sqrt(F.greatest(variance, F.lit(least_spread**2)))

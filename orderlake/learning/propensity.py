@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from orderlake.functions.rules import is_cancelled, is_sale
 from orderlake.functions.times import day_of
 from orderlake.learning.logistic import coarse_log, fit_chance
-from orderlake.operators.joins import lookup
+from orderlake.plans.facts import with_dimensions
 from orderlake.sources.scratch import materialize
 
 # Only the commonest tiers and categories get a weight of their own; the rest share one.
@@ -29,9 +29,7 @@ def cancellation_risks(
     """
     tiers = customers.groupBy("customer_id").agg(F.min(F.lower("membership_tier")).alias("tier"))
     shelves = products.groupBy("product_id").agg(F.min(F.lower("category")).alias("category"))
-    known = orders.dropna(subset=["order_status", "order_date"])
-    known = lookup(known, tiers, "customer_id", spread="order_id")
-    known = lookup(known, shelves, "product_id", spread="order_id")
+    known = with_dimensions(orders.dropna(subset=["order_status", "order_date"]), tiers, shelves)
 
     value = F.coalesce(F.col("quantity") * F.col("unit_price"), "total_amount")
     features = [
@@ -69,13 +67,14 @@ def repeat_purchase_scores(orders: DataFrame, as_of: date, horizon: timedelta) -
 
 def _buying_history(visits: DataFrame, as_of: date, horizon: timedelta) -> DataFrame:
     age = F.datediff(F.lit(as_of), "day")
+    recent = (F.count_if(age.between(1, days)).alias(f"visits_{days}") for days in ACTIVITY_PERIODS)
     return (
         visits.where(age > -horizon.days)
         .groupBy("customer_id")
         .agg(
             F.min(F.when(age > 0, age)).alias("recency_days"),
             F.max(age).alias("tenure_days"),
-            *(F.count_if(age.between(1, days)).alias(f"visits_{days}") for days in ACTIVITY_PERIODS),
+            *recent,
             F.bool_or(age <= 0).alias("bought_again"),
         )
         .where("recency_days IS NOT NULL")

@@ -22,7 +22,7 @@ def demand_forecast(
     spark: SparkSession, data_dir: str, first_day: date = date(2026, 7, 18)
 ) -> DataFrame:
     """Each category's units for two weeks, beside a naive baseline and what really sold."""
-    return demand.forecast_units(Dataset(spark, data_dir).fact(), first_day)
+    return demand.forecast_units(Dataset(spark, data_dir).fact("category"), first_day)
 
 
 def cancellation_risk(
@@ -39,7 +39,8 @@ def repeat_purchase_score(
     spark: SparkSession, data_dir: str, as_of: date = date(2026, 7, 1)
 ) -> DataFrame:
     """Each past buyer's chance of buying again in the next 31 days."""
-    return propensity.repeat_purchase_scores(Dataset(spark, data_dir).orders(), as_of, timedelta(31))
+    orders = Dataset(spark, data_dir).orders()
+    return propensity.repeat_purchase_scores(orders, as_of, timedelta(days=31))
 
 
 def customer_segments(spark: SparkSession, data_dir: str, as_of: date = REPORT_DAY) -> DataFrame:

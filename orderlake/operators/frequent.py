@@ -3,30 +3,80 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Mapping, Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# The sketches of all input splits are merged in this many tasks before one task merges those.
+MERGE_TASKS = 256
+# A key is hot if it alone would fill this many shuffle partitions, within the two shares below.
+HOT_PARTITIONS = 4
+MIN_HOT_SHARE = 0.0001
+MAX_HOT_SHARE = 0.005
 
-def frequent_values(value: Column, min_share: float, max_error: float) -> Column:
-    """An aggregate: the `item` and estimated `count` of values that fill `min_share` of the rows.
+Key = str | Sequence[str]
 
-    Estimates are within `max_error` times the number of rows, and no value that truly reaches the
-    share is missed.
+
+def key_columns(key: Key) -> list[str]:
+    """A key of one or several columns as a list of names."""
+    return [key] if isinstance(key, str) else list(key)
+
+
+def shuffle_partitions(rows: DataFrame) -> int:
+    """Into how many tasks the session spreads a shuffle."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def frequent_values(
+    rows: DataFrame, values: Mapping[str, Column], min_share: float, max_error: float
+) -> DataFrame:
+    """One row: `all_rows`, and under each name the values that fill `min_share` of the rows.
+
+    Each is a list of `item` and estimated `count`. Estimates are within `max_error` times the
+    number of rows, and no value that truly reaches the share is missed.
     """
-    reported = math.ceil(1 / (min_share - 2 * max_error)) + 1
+    reported = F.lit(math.ceil(1 / (min_share - 2 * max_error)) + 1)
     # A sketch that tracks n values miscounts by less than 3.5 / n of the rows.
-    tracked = max(math.ceil(3.5 / max_error), reported)
-    top = F.call_function("approx_top_k", value, F.lit(reported), F.lit(tracked))
-    floor = F.count("*") * (min_share - max_error)
-    return F.filter(top, lambda entry: entry["count"] >= floor)
+    tracked = F.lit(math.ceil(3.5 / max_error))
+    floor = F.sum("rows") * (min_share - max_error)
 
+    def sketch(name: str) -> Column:
+        return F.call_function("approx_top_k_accumulate", values[name], tracked).alias(name)
 
-def has_hot_key(rows: DataFrame, key: list[str], min_share: float = 0.005) -> Column:
-    """A test for the keys that each fill `min_share` of `rows`, which are scanned once for it.
+    def frequent(name: str) -> Column:
+        merged = F.call_function("approx_top_k_combine", F.col(name), tracked)
+        top = F.call_function("approx_top_k_estimate", merged, reported)
+        return F.when(floor > 0, F.filter(top, lambda entry: entry["count"] >= floor)).alias(name)
 
-    There can be only about `1 / min_share` of them, so they become a literal list.
+    return (
+        rows.groupBy(F.spark_partition_id() % MERGE_TASKS)
+        .agg(F.count("*").alias("rows"), *map(sketch, values))
+        .agg(F.coalesce(F.sum("rows"), F.lit(0)).alias("all_rows"), *map(frequent, values))
+    )
+
+
+class HotKeys:
+    """The keys that hold too many of `rows` for one task, for each of the given choices of key.
+
+    The rows are scanned once for all choices, and only when one is asked for. Few keys can be
+    that frequent, so they become a literal list. They steer a plan, but never change its result.
     """
-    fingerprint = F.xxhash64(*key)
-    (hot,) = rows.agg(frequent_values(fingerprint, min_share, min_share / 5)).first()
-    return fingerprint.isin([entry["item"] for entry in hot]) if hot else F.lit(False)
+
+    def __init__(self, rows: DataFrame, *keys: Key):
+        self._rows = rows
+        self._keys = [key_columns(key) for key in keys]
+
+    def test(self, key: Key) -> Column | None:
+        """Whether a row has a hot key; None if there is no such key."""
+        columns = key_columns(key)
+        entries = self._found[self._keys.index(columns)]
+        return F.xxhash64(*columns).isin([entry["item"] for entry in entries]) if entries else None
+
+    @cached_property
+    def _found(self) -> tuple:
+        share = HOT_PARTITIONS / shuffle_partitions(self._rows)
+        share = min(max(share, MIN_HOT_SHARE), MAX_HOT_SHARE)
+        fingerprints = {f"key_{index}": F.xxhash64(*key) for index, key in enumerate(self._keys)}
+        return frequent_values(self._rows, fingerprints, share, share / 5).first()[1:]

@@ -1,18 +1,23 @@
-"""Graph algorithms as joins and aggregates. Every iteration's result goes to shared storage."""
+"""Graph algorithms as joins and aggregates, with their iterations kept on shared storage."""
 
 from __future__ import annotations
 
 import itertools
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderlake.operators.frequent import HotKeys
 from orderlake.operators.joins import lookup
+from orderlake.operators.pairs import at_both_ends
 from orderlake.sources.scratch import materialize
 
+# Iterations that run as one plan share one shuffle of the edges.
+ITERATIONS_PER_PLAN = 5
+
 
 def both_ways(links: DataFrame) -> DataFrame:
-    """Undirected links between `a` and `b` as rows from `node` to `neighbour`, in both directions."""
+    """Undirected links between `a` and `b` as rows from `node` to `neighbour`, one each way."""
     directions = F.array(
         F.struct(F.col("a").alias("node"), F.col("b").alias("neighbour")),
         F.struct(F.col("b").alias("node"), F.col("a").alias("neighbour")),
@@ -24,31 +29,31 @@ def connected_components(links: DataFrame) -> DataFrame:
     """A `component` label for every `node` that occurs as `a` or `b` in `links`.
 
     This is randomised contraction (Bögeholz, Brand and Todor, 2020). Each node merges into the
-    neighbour with the lowest hash, which shrinks the graph by a constant factor whatever its
-    shape, so even a long chain takes a logarithmic number of steps. The label is one of the
-    component's nodes.
+    first of its neighbours in a random order, which shrinks the graph by a constant factor
+    whatever its shape, so even a long chain takes a logarithmic number of steps. The label is one
+    of the component's nodes.
     """
     edges = materialize(links.select("a", "b"))
     merges = []
     for step in itertools.count():
-        priority = F.xxhash64("neighbour", F.lit(step))
-        own_priority = F.xxhash64("node", F.lit(step))
-        target = F.when(F.min(priority) < own_priority, F.min_by("neighbour", priority))
+        rank, own_rank = _rank("neighbour", step), _rank("node", step)
+        target = F.when(F.min(rank) < own_rank, F.min_by("neighbour", rank))
         merged = both_ways(edges).groupBy("node").agg(F.coalesce(target, "node").alias("into"))
         merges.append(materialize(merged))
-        edges = lookup(edges, merges[-1].toDF("a", "into_a"), "a", spread="b")
-        edges = lookup(edges, merges[-1].toDF("b", "into_b"), "b", spread="a")
         edges = materialize(
-            edges.where("into_a != into_b")
+            at_both_ends(edges, merges[-1], "into")
+            .where("into_a != into_b")
             .selectExpr("least(into_a, into_b) AS a", "greatest(into_a, into_b) AS b")
             .distinct()
         )
         if edges.isEmpty():
             break
-    labels = merges[0].toDF("node", "component")
-    for merged in merges[1:]:
-        labels = lookup(labels, merged.toDF("component", "into"), "component", spread="node")
-        labels = labels.select("node", F.coalesce("into", "component").alias("component"))
+    # Going backwards, the large graphs of the first steps are joined only once each.
+    labels = merges[-1].toDF("node", "component")
+    for merged, smaller in reversed(list(itertools.pairwise(merges))):
+        known = labels.toDF("into", "component")
+        labels = lookup(merged, known, "into", spread="node", sized_like=smaller)
+        labels = labels.select("node", F.coalesce("component", "into").alias("component"))
     return labels
 
 
@@ -58,23 +63,18 @@ def page_rank(links: DataFrame, damping: float = 0.85, iterations: int = 20) ->
     Gives each `node` its `degree`, its total link `weight` and its `score`.
     """
     edges = materialize(both_ways(links))
-    nodes = materialize(
-        edges.groupBy("node").agg(F.count("*").alias("degree"), F.sum("weight").alias("weight"))
-    )
+    hot = HotKeys(edges, "neighbour")
+    totals = [F.count("*").alias("degree"), F.sum("weight").alias("weight")]
+    nodes = materialize(edges.groupBy("node").agg(*totals))
     count = max(nodes.count(), 1)
+    score = (1 - damping) / count + damping * F.sum(F.col("share") * F.col("weight"))
     scores = nodes.withColumn("score", F.lit(1 / count))
-    for _ in range(iterations):
+    for iteration in range(1, iterations + 1):
         shares = scores.selectExpr("node AS neighbour", "score / weight AS share")
-        received = F.sum(F.col("share") * F.col("weight"))
-        scores = materialize(
-            lookup(edges, shares, "neighbour", spread="node", how="inner")
-            .groupBy("node")
-            .agg(
-                F.count("*").alias("degree"),
-                F.sum("weight").alias("weight"),
-                ((1 - damping) / count + damping * received).alias("score"),
-            )
-        )
+        received = lookup(edges, shares, "neighbour", spread="node", hot=hot, sized_like=nodes)
+        scores = received.groupBy("node").agg(*totals, score.alias("score"))
+        if iteration % ITERATIONS_PER_PLAN == 0:
+            scores = materialize(scores)
     return scores
 
 
@@ -87,20 +87,31 @@ def communities(links: DataFrame, iterations: int = 6) -> DataFrame:
     that close votes do not depend on the order of adding.
     """
     edges = materialize(both_ways(links))
+    hot = HotKeys(edges, "neighbour")
     strongest = edges.groupBy("node").agg(F.max(F.struct("weight", "neighbour")).alias("link"))
-    labels = materialize(
+    labels = nodes = materialize(
         strongest.selectExpr(
             "node", "least(node, link.neighbour) AS label", "link.weight DIV 2 AS weight"
         )
     )
-    edges = edges.unionByName(labels.selectExpr("node", "node AS neighbour", "weight"))
-    for _ in range(iterations):
+    edges = edges.unionByName(nodes.selectExpr("node", "node AS neighbour", "weight"))
+    for iteration in range(1, iterations + 1):
         voters = labels.selectExpr("node AS neighbour", "label")
-        labels = materialize(
-            lookup(edges, voters, "neighbour", spread="node", how="inner")
+        labels = (
+            lookup(edges, voters, "neighbour", spread="node", hot=hot, sized_like=nodes)
             .groupBy("node", "label")
             .agg(F.sum("weight").alias("votes"))
             .groupBy("node")
             .agg(F.min(F.struct(-F.col("votes"), "label"))["label"].alias("label"))
         )
+        if iteration % ITERATIONS_PER_PLAN == 0:
+            labels = materialize(labels)
     return labels.select("node", "label")
+
+
+def _rank(node: str, step: int) -> Column:
+    """The nodes' order in a step. It lasts two steps, which is enough to collapse any star.
+
+    The first order is that of the ids, in which a star around its lowest id takes just one.
+    """
+    return F.col(node) if step < 2 else F.xxhash64(node, F.lit(step // 2))

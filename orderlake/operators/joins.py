@@ -8,43 +8,67 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.operators.frequent import has_hot_key
+from orderlake.operators.frequent import HotKeys, Key, key_columns, shuffle_partitions
+from orderlake.sources.scratch import materialize
 
+# Hot keys get several salts per task, because hashing leaves some tasks with more than others.
+SALTS_PER_TASK = 4
 # A stream cannot be searched for hot keys beforehand, so all its keys are split this many ways.
 STREAM_SALTS = 16
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the table's size, as known from its files, is within the session's broadcast limit."""
+    """Whether the table's size, as its files tell it, is within the session's broadcast limit."""
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     return int(str(size)) <= limit
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, on: str | Sequence[str], *, spread: str, how: str = "left"
+    rows: DataFrame,
+    table: DataFrame,
+    on: Key,
+    *,
+    spread: str,
+    how: str = "left",
+    hot: HotKeys | None = None,
+    sized_like: DataFrame | None = None,
 ) -> DataFrame:
     """A left or inner join of many `rows` to a `table` that has few rows per key.
 
     A small table is broadcast. Otherwise the rows of each hot key are dealt out over all tasks by
     their `spread` column, which should be close to unique, and only those keys' rows in `table`
     are copied. The key must have the same types on both sides.
+
+    Joins in a chain or a loop share one `hot`, so that finding hot keys never runs an earlier
+    join. `sized_like` is a stored frame at least as large as a `table` that is not stored itself.
     """
-    key = [on] if isinstance(on, str) else list(on)
-    if fits_broadcast(table):
+    key = key_columns(on)
+    if fits_broadcast(sized_like or table):
         return rows.join(F.broadcast(table), key, how)
     if rows.isStreaming:
-        is_hot, salts = F.lit(True), STREAM_SALTS
+        ways = F.lit(STREAM_SALTS)
+    elif (is_hot := (hot or HotKeys(rows, key)).test(key)) is not None:
+        ways = F.when(is_hot, SALTS_PER_TASK * shuffle_partitions(rows)).otherwise(1)
     else:
-        # Several salts per task, because hashing them leaves some tasks with more than others.
-        salts = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        is_hot = has_hot_key(rows, key)
-    ways = F.when(is_hot, salts).otherwise(1)
+        return rows.join(table, key, how)
     dealt = rows.withColumn("_salt", F.pmod(F.hash(spread), ways))
     copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
     return dealt.join(copied, [*key, "_salt"], how).drop("_salt")
 
 
+def multiplying_keys(keys: DataFrame) -> DataFrame:
+    """A stand-in for a table of `keys` and nothing else, on the right of a left join.
+
+    Only a repeated key changes the result of such a join. Those are normally few or none, so the
+    stand-in can be broadcast where the whole table would have made the other side shuffle.
+    """
+    if fits_broadcast(keys):
+        return keys
+    counts = keys.dropna().groupBy(*keys.columns).count().where("count > 1")
+    return materialize(counts.selectExpr(*keys.columns, "explode(sequence(1, count))")).drop("col")
+
+
 def null_safe_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     """Join on columns in which null is a value, as it is in a group's key."""
 

@@ -9,7 +9,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlake.operators.frequent import has_hot_key
+from orderlake.operators.frequent import HotKeys
 from orderlake.sources.scratch import control_rows, materialize
 
 
@@ -60,15 +60,13 @@ def with_previous(rows: DataFrame, key: list[str], order: list[str]) -> DataFram
     Ordinary keys use a window. Hot keys would put too many rows in one task that way, so their
     rows are numbered across tasks and joined to the number before. `order` must have no ties.
     """
-    is_hot = has_hot_key(rows, key)
+    is_hot = HotKeys(rows, key).test(key)
     before = F.lag(F.struct(*order)).over(Window.partitionBy(*key).orderBy(*order))
-    ordinary = rows.where(~is_hot).withColumn("previous", before)
-    hot = rows.where(is_hot)
-    if hot.isEmpty():
-        return ordinary
-    numbered = number_rows(hot, [*key, *order], "_position")
+    if is_hot is None:
+        return rows.withColumn("previous", before)
+    numbered = number_rows(rows.where(is_hot), [*key, *order], "_position")
     shifted = numbered.select(
         *key, (F.col("_position") + 1).alias("_position"), F.struct(*order).alias("previous")
     )
     linked = numbered.join(shifted, [*key, "_position"], "left").drop("_position")
-    return ordinary.unionByName(linked)
+    return rows.where(~is_hot).withColumn("previous", before).unionByName(linked)

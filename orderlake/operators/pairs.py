@@ -1,10 +1,11 @@
-"""Exact counts of the items that occur together, without expanding a huge group into all its pairs."""
+"""Exact counts of the items that occur together, without expanding a huge group into its pairs."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderlake.operators.frequent import HotKeys
 from orderlake.operators.joins import lookup
 from orderlake.sources.scratch import materialize
 
@@ -19,6 +20,13 @@ def pairs_in_array(rows: DataFrame, array: str, first: str, second: str) -> Data
     return heads.withColumn(second, F.explode(later)).drop("_index", array)
 
 
+def at_both_ends(pairs: DataFrame, values: DataFrame, name: str) -> DataFrame:
+    """Add `<name>_a` and `<name>_b` to stored pairs, from `values`: an item and its value."""
+    hot = HotKeys(pairs, "a", "b")
+    pairs = lookup(pairs, values.toDF("a", f"{name}_a"), "a", spread="b", hot=hot)
+    return lookup(pairs, values.toDF("b", f"{name}_b"), "b", spread="a", hot=hot)
+
+
 def repeated_pairs(members: DataFrame, tile_items: int = TILE_ITEMS) -> DataFrame:
     """The items `a` < `b` that share at least two groups, and their number of `shared` groups.
 
@@ -27,16 +35,20 @@ def repeated_pairs(members: DataFrame, tile_items: int = TILE_ITEMS) -> DataFram
     """
     sizes = members.groupBy("group").agg(F.count("*").alias("size"))
     oversized = materialize(sizes.where(F.col("size") > tile_items))
-    sized = lookup(members, oversized, "group", spread="item")
-    ordinary = sized.where("size IS NULL").groupBy("group").agg(_items())
-    pairs = pairs_in_array(ordinary.where("size(items) > 1"), "items", "a", "b").select("a", "b")
     if oversized.isEmpty():
-        counts = pairs.groupBy("a", "b").agg(F.count("*").alias("shared"))
+        counts = _pairs_in_groups(members).groupBy("a", "b").agg(F.count("*").alias("shared"))
     else:
+        sized = lookup(members, oversized, "group", spread="item")
+        pairs = _pairs_in_groups(sized.where("size IS NULL"))
         counts = _count_with_oversized(pairs, materialize(sized.dropna(subset="size")), tile_items)
     return counts.where("shared >= 2")
 
 
+def _pairs_in_groups(members: DataFrame) -> DataFrame:
+    groups = members.groupBy("group").agg(_items()).where("size(items) > 1")
+    return pairs_in_array(groups, "items", "a", "b").select("a", "b")
+
+
 def _count_with_oversized(pairs: DataFrame, members: DataFrame, tile_items: int) -> DataFrame:
     """Count `pairs` together with the pairs among the `members` of oversized groups.
 
@@ -48,13 +60,12 @@ def _count_with_oversized(pairs: DataFrame, members: DataFrame, tile_items: int)
     rank = F.struct("size", "group")
     largest = materialize(members.groupBy("item").agg(F.max(rank).alias("largest")))
     staying = lookup(members, largest, "item", spread="group").where(rank != F.col("largest"))
-    counts = (
+    counts = materialize(
         pairs.unionByName(_tiled_pairs(staying, tile_items))
         .groupBy("a", "b")
         .agg(F.count("*").alias("shared"))
     )
-    counts = lookup(materialize(counts), largest.toDF("a", "largest_a"), "a", spread="b")
-    counts = lookup(counts, largest.toDF("b", "largest_b"), "b", spread="a")
+    counts = at_both_ends(counts, largest, "largest")
     # Of the two groups that were sat out, only the smaller can hold both items.
     counts = counts.selectExpr(
         "a",

@@ -2,19 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlake.operators.joins import lookup
+from orderlake.operators.frequent import HotKeys
+from orderlake.operators.joins import lookup, multiplying_keys
 from orderlake.schemas import CLEAN_ORDER_COLUMNS
 
-FACT_COLUMNS = (
-    *CLEAN_ORDER_COLUMNS,
-    "customer_state",
-    "membership_tier",
-    "product_name",
-    "category",
-)
+ATTRIBUTES = ("customer_state", "membership_tier", "product_name", "category")
 _LINE_COLUMNS = (
     "order_id",
     "customer_id",
@@ -27,16 +24,26 @@ _LINE_COLUMNS = (
 )
 
 
-def order_fact(orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+def order_fact(
+    orders: DataFrame,
+    customers: DataFrame,
+    products: DataFrame,
+    attributes: Sequence[str] = ATTRIBUTES,
+) -> DataFrame:
     """Every cleaned order with its customer's state and tier and its product's name and category.
 
     An unknown id gives null attributes. A repeated id gives one row per match, which is why the
-    build checks these keys first.
+    build checks these keys first. Asking for fewer `attributes` gives the same rows, and spares
+    the orders a shuffle for a dimension that supplies none.
     """
-    customers = customers.selectExpr("customer_id", "state AS customer_state", "membership_tier")
-    products = products.select("product_id", "product_name", "category")
-    located = lookup(orders, customers, "customer_id", spread="order_id")
-    return lookup(located, products, "product_id", spread="order_id").select(*FACT_COLUMNS)
+
+    def needed(dimension: DataFrame, key: str) -> DataFrame:
+        supplied = [name for name in attributes if name in dimension.columns]
+        return dimension.select(key, *supplied) if supplied else multiplying_keys(dimension[[key]])
+
+    customers = needed(customers.withColumnRenamed("state", "customer_state"), "customer_id")
+    products = needed(products, "product_id")
+    return with_dimensions(orders, customers, products).select(*CLEAN_ORDER_COLUMNS, *attributes)
 
 
 def order_lines(orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
@@ -47,9 +54,7 @@ def order_lines(orders: DataFrame, customers: DataFrame, products: DataFrame) ->
     categories, `is_first_state` and `is_first_category` single out one of each.
     """
     states = _fold(customers, "customer_id", "state").withColumnRenamed("state", "customer_state")
-    categories = _fold(products, "product_id", "category")
-    located = lookup(orders, states, "customer_id", spread="order_id")
-    return lookup(located, categories, "product_id", spread="order_id").selectExpr(
+    return with_dimensions(orders, states, _fold(products, "product_id", "category")).selectExpr(
         *_LINE_COLUMNS,
         "coalesce(state_rows, 1) * coalesce(category_rows, 1) AS fact_rows",
         "coalesce(is_first_state, true) AS is_first_state",
@@ -62,6 +67,13 @@ def fold_fact(fact: DataFrame) -> DataFrame:
     return fact.groupBy(*_LINE_COLUMNS).agg(F.count("*").alias("fact_rows"))
 
 
+def with_dimensions(orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+    """Orders with all columns of the `customers` and `products` rows that have their ids."""
+    hot = HotKeys(orders, "customer_id", "product_id")
+    located = lookup(orders, customers, "customer_id", spread="order_id", hot=hot)
+    return lookup(located, products, "product_id", spread="order_id", hot=hot)
+
+
 def _fold(dimension: DataFrame, key: str, attribute: str) -> DataFrame:
     counted = dimension.groupBy(key, attribute).agg(F.count("*").alias(f"{attribute}_rows"))
     position = F.row_number().over(Window.partitionBy(key).orderBy(attribute))

@@ -82,9 +82,13 @@ def file_verdicts(files: DataFrame, typed: DataFrame) -> DataFrame:
 
 
 def not_yet_loaded(rows: DataFrame, ledger: DataFrame) -> DataFrame:
-    """The rows of order files that the ledger does not mark as loaded. Only the name counts."""
+    """The rows of order files that the ledger does not mark as loaded. Only the name counts.
+
+    The ledger gains one name a day however large the files are, so its names are broadcast, and
+    the rows are never shuffled by their file.
+    """
     loaded = ledger.where("status = 'SUCCESS'").select("file_name")
-    return rows.where(is_order_file()).join(loaded, "file_name", "left_anti")
+    return rows.where(is_order_file()).join(F.broadcast(loaded), "file_name", "left_anti")
 
 
 def loadable_orders(files: DataFrame, records: DataFrame, ledger: DataFrame) -> DataFrame:

@@ -81,13 +81,11 @@ def heavy_keys(orders: DataFrame, min_share: float = 0.01) -> DataFrame:
 
     None is missed, and none below nine tenths of that share is reported.
     """
-    found = orders.agg(
-        F.count("*").alias("all_orders"),
-        frequent_values(F.col("customer_id"), min_share, min_share / 20).alias("customer"),
-        frequent_values(F.col("product_id"), min_share, min_share / 20).alias("product"),
-    )
+    keys = {"customer": F.col("customer_id"), "product": F.col("product_id")}
     return (
-        found.unpivot("all_orders", ["customer", "product"], "key_type", "keys")
+        frequent_values(orders, keys, min_share, min_share / 20)
+        .withColumnRenamed("all_rows", "all_orders")
+        .unpivot("all_orders", list(keys), "key_type", "keys")
         .select("key_type", F.inline("keys").alias("key_id", "approx_orders"), "all_orders")
         .where("key_id IS NOT NULL")
     )

@@ -11,9 +11,9 @@ from orderlake.functions.money import money_total
 from orderlake.functions.rules import is_sale
 from orderlake.functions.times import month_of
 from orderlake.operators.graphs import page_rank
-from orderlake.operators.joins import lookup, null_safe_join
+from orderlake.operators.joins import null_safe_join
 from orderlake.operators.ordering import running_totals
-from orderlake.operators.pairs import repeated_pairs
+from orderlake.operators.pairs import at_both_ends, repeated_pairs
 from orderlake.schemas import MONEY_TOTAL
 from orderlake.sources.scratch import materialize
 
@@ -84,13 +84,13 @@ def bought_together(orders: DataFrame) -> DataFrame:
     members = _baskets(orders)
     baskets = members.select("group").distinct().count()
     counts = materialize(members.groupBy("item").count())
-    pairs = materialize(repeated_pairs(members)).toDF("product_a", "product_b", "pair_baskets")
-    pairs = lookup(pairs, counts.toDF("product_a", "a_baskets"), "product_a", spread="product_b")
-    pairs = lookup(pairs, counts.toDF("product_b", "b_baskets"), "product_b", spread="product_a")
-    observed = F.col("pair_baskets").cast("double") * baskets
-    lift = observed / (F.col("a_baskets").cast("double") * F.col("b_baskets"))
-    return pairs.select(
-        "product_a", "product_b", "pair_baskets", "a_baskets", "b_baskets", lift.alias("lift")
+    return at_both_ends(materialize(repeated_pairs(members)), counts, "baskets").selectExpr(
+        "a AS product_a",
+        "b AS product_b",
+        "shared AS pair_baskets",
+        "baskets_a AS a_baskets",
+        "baskets_b AS b_baskets",
+        f"double(shared) * {baskets} / (double(baskets_a) * baskets_b) AS lift",
     )
 
 
@@ -103,6 +103,5 @@ def affinity_rank(orders: DataFrame) -> DataFrame:
 def _baskets(orders: DataFrame) -> DataFrame:
     """A basket is the distinct products that one customer bought at the same instant."""
     sales = orders.where(is_sale()).select("customer_id", "order_date", "product_id").dropna()
-    return materialize(
-        sales.distinct().selectExpr("struct(customer_id, order_date) AS group", "product_id AS item")
-    )
+    basket = "struct(customer_id, order_date) AS group"
+    return materialize(sales.distinct().selectExpr(basket, "product_id AS item"))

@@ -20,7 +20,7 @@ def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's gap-free daily revenue, with running totals and the weekly change."""
-    return sales.revenue_trend(Dataset(spark, data_dir).fact())
+    return sales.revenue_trend(Dataset(spark, data_dir).fact("category"))
 
 
 def sales_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,17 +30,17 @@ def sales_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tier_discount_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cost and cancellation rate of each discount level per membership tier."""
-    return sales.discount_costs(Dataset(spark, data_dir).fact())
+    return sales.discount_costs(Dataset(spark, data_dir).fact("membership_tier"))
 
 
 def discount_response(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many more units a point of discount sells in each category."""
-    return sales.units_per_discount_point(Dataset(spark, data_dir).fact())
+    return sales.units_per_discount_point(Dataset(spark, data_dir).fact("category"))
 
 
 def top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best-selling products of each month and category."""
-    return products.best_sellers(Dataset(spark, data_dir).fact())
+    return products.best_sellers(Dataset(spark, data_dir).fact("category"))
 
 
 def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,8 +112,8 @@ def approx_unique_customers(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
     """Store a buyer sketch per day and category, and roll unique buyers up from those."""
-    sketches = stored(estimates.buyer_sketches(Dataset(spark, data_dir).fact()), target)
-    return estimates.roll_up_buyers(sketches)
+    sketches = estimates.buyer_sketches(Dataset(spark, data_dir).fact("category"))
+    return estimates.roll_up_buyers(stored(sketches, target))
 
 
 def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,7 +123,7 @@ def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The median and upper tail of order values per month and category."""
-    return estimates.order_value_quantiles(Dataset(spark, data_dir).fact())
+    return estimates.order_value_quantiles(Dataset(spark, data_dir).fact("category"))
 
 
 def approx_heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,4 +133,4 @@ def approx_heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_category_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many buyers each two categories share."""
-    return estimates.category_overlap(Dataset(spark, data_dir).fact())
+    return estimates.category_overlap(Dataset(spark, data_dir).fact("category"))

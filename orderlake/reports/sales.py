@@ -76,7 +76,7 @@ def unusual_days(lines: DataFrame, spreads: float = 5) -> DataFrame:
     Days without sales count as 0, which is how a missed load shows up.
     """
     daily = (
-        lines.where(is_sale())
+        lines.where(is_sale() & F.col("is_first_state"))
         .dropna(subset=["order_date", "category"])
         .groupBy("category", day_of("order_date").alias("sales_date"))
         .agg(F.count("*").alias("total_orders"))

@@ -7,29 +7,22 @@ headers are looked at first, and only files with the same header are read togeth
 from __future__ import annotations
 
 import csv
-import re
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orderlake.errors import SourceRejected
 from orderlake.functions import parsing
+from orderlake.sources.csv_scan import DIALECT, scan_fields
 from orderlake.sources.files import Entry, Files
 from orderlake.sources.scratch import control_rows
 
-DIALECT = {
-    "header": "true",
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
-}
 _HEADER_THREADS = 16
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
@@ -63,7 +56,7 @@ def open_csv(spark: SparkSession, path: str) -> CsvSource:
         parts, lines = [entry], [files.first_line(path)]
     headers = {
         part: tuple(next(csv.reader([line.removeprefix(_BYTE_ORDER_MARK)])))
-        for part, line in zip(parts, lines)
+        for part, line in zip(parts, lines, strict=True)
         if line is not None
     }
     return CsvSource(entry, headers)
@@ -85,7 +78,11 @@ def read_csv_text(
         text = ", ".join(f"{name} string" for name in columns)
         return control_rows(spark, [], f"file_name string, {text}, is_ragged boolean")
     scans = [
-        _bind(_read_fields(spark, parts, len(header)), header, columns, in_folder)
+        scan_fields(spark, parts, len(header)).select(
+            _delivery_name(in_folder).alias("file_name"),
+            *(_field(header, name).alias(name) for name in columns),
+            F.col("malformed").isNotNull().alias("is_ragged"),
+        )
         for (header, in_folder), parts in alike.items()
     ]
     return reduce(DataFrame.unionByName, scans)
@@ -98,12 +95,19 @@ def read_csv(spark: SparkSession, path: str, types: dict[str, str]) -> DataFrame
         raise SourceRejected(f"{path} is empty")
     if missing := [name for name in types if name not in source.columns]:
         raise SourceRejected(f"{path} lacks the columns {', '.join(missing)}")
-    columns = {name: parsing.or_fail(name, parsing.parse(name, kind)) for name, kind in types.items()}
-    first = next(iter(columns))
-    ragged = "raise_error('a record does not match its header')"
-    columns[first] = f"if(is_ragged, {ragged}, {columns[first]})"
-    records = read_csv_text(spark, [source], list(types))
-    return records.selectExpr(*(f"{value} AS {name}" for name, value in columns.items()))
+    parsed = read_csv_text(spark, [source], list(types)).selectExpr(
+        "*", *(f"{parsing.parse(name, kind)} AS parsed_{name}" for name, kind in types.items())
+    )
+    ragged = "if(is_ragged, 'a record does not match its header', NULL)"
+    invalid = (
+        f"if({parsing.is_invalid(name, f'parsed_{name}')}, 'invalid {name}: ' || {name}, NULL)"
+        for name in types
+    )
+    first, *others = types
+    return parsed.withColumn("problem", F.expr(f"coalesce({ragged}, {', '.join(invalid)})")).select(
+        F.expr(f"if(problem IS NULL, parsed_{first}, raise_error(problem)) AS {first}"),
+        *(F.col(f"parsed_{name}").alias(name) for name in others),
+    )
 
 
 def write_csv_by(rows: DataFrame, folder: str, column: str, *, keep_others: bool = False) -> None:
@@ -112,6 +116,8 @@ def write_csv_by(rows: DataFrame, folder: str, column: str, *, keep_others: bool
     With `keep_others`, subfolders for values that `rows` lacks stay. Rebalancing splits a value
     with many rows over several tasks and files.
     """
+    if not keep_others:
+        Files(rows.sparkSession).require_only(folder, f"{column}=*")
     writer = rows.hint("rebalance", column).write.options(**DIALECT, emptyValue="")
     writer = writer.option("partitionOverwriteMode", "dynamic" if keep_others else "static")
     writer.partitionBy(column).mode("overwrite").csv(folder)
@@ -123,28 +129,12 @@ def read_csv_export(spark: SparkSession, folder: str, schema: StructType) -> Dat
     return reader.schema(schema).csv(folder).select(*schema.names)
 
 
-def _read_fields(spark: SparkSession, parts: list[Entry], width: int) -> DataFrame:
-    """Records as `file_path`, one column per field position, and `malformed`."""
-    schema = ", ".join([*(f"field_{index} string" for index in range(width)), "malformed string"])
-    reader = spark.read.options(**DIALECT, multiLine=True, columnNameOfCorruptRecord="malformed")
-    records = reader.schema(schema).csv([_without_wildcards(part.path) for part in parts])
-    return records.select("_metadata.file_path", "*")
-
-
-def _bind(fields: DataFrame, header: Header, columns: Sequence[str], in_folder: bool) -> DataFrame:
-    segment = F.substring_index(F.substring_index("file_path", "/", -2 if in_folder else -1), "/", 1)
+def _delivery_name(in_folder: bool) -> Column:
+    """The base name of a record's file, or of the folder that the file is a part of."""
+    tail = F.substring_index("file_path", "/", -2 if in_folder else -1)
     # The path is a URI, in which a plus sign stands for itself.
-    file_name = F.url_decode(F.replace(segment, F.lit("+"), F.lit("%2B")))
-    absent = F.lit(None).cast("string")
-    return fields.select(
-        file_name.alias("file_name"),
-        *(
-            (F.col(f"field_{header.index(name)}") if name in header else absent).alias(name)
-            for name in columns
-        ),
-        F.col("malformed").isNotNull().alias("is_ragged"),
-    )
+    return F.url_decode(F.replace(F.substring_index(tail, "/", 1), F.lit("+"), F.lit("%2B")))
 
 
-def _without_wildcards(path: str) -> str:
-    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+def _field(header: Header, name: str) -> Column:
+    return F.col(f"field_{header.index(name)}") if name in header else F.lit(None).cast("string")

@@ -1,0 +1,94 @@
+"""CSV records as text fields, read by many tasks even when one file holds most of them.
+
+Spark either splits a CSV file or allows line breaks inside quotes, but not both. A line break is
+inside quotes when an odd number of quotes comes before it, and that count can be made in parallel.
+"""
+
+from __future__ import annotations
+
+import re
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from orderlake.operators.ordering import running_totals
+from orderlake.sources.files import Entry
+
+DIALECT = {
+    "header": "true",
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
+# A file up to this size is one task's work anyway.
+SPLIT_ABOVE_BYTES = 128 << 20
+# A record that seems to have more lines than this points to a stray quote.
+MAX_RECORD_LINES = 10_000
+
+_OPTIONS = {**DIALECT, "columnNameOfCorruptRecord": "malformed"}
+
+
+def scan_fields(
+    spark: SparkSession, files: Sequence[Entry], width: int, split_above: int = SPLIT_ABOVE_BYTES
+) -> DataFrame:
+    """The records below each header as `file_path`, `field_0` and so on, and `malformed`.
+
+    `malformed` is not null for a record that does not have `width` fields.
+    """
+    schema = ", ".join([*(f"field_{index} string" for index in range(width)), "malformed string"])
+    scans = []
+    if small := [_as_pattern(file.path) for file in files if file.size <= split_above]:
+        scans.append(_scan(spark, small, schema, multi_line=True))
+    if large := [_as_pattern(file.path) for file in files if file.size > split_above]:
+        scans.append(_scan_in_splits(spark, large, schema))
+    return reduce(DataFrame.unionByName, scans)
+
+
+def _scan(spark: SparkSession, paths: list[str], schema: str, *, multi_line: bool) -> DataFrame:
+    records = spark.read.options(**_OPTIONS, multiLine=multi_line).schema(schema).csv(paths)
+    return records.select("_metadata.file_path", "*")
+
+
+def _scan_in_splits(spark: SparkSession, paths: list[str], schema: str) -> DataFrame:
+    lines = spark.read.text(paths, lineSep="\n").selectExpr(
+        "_metadata.file_path",
+        "struct(_metadata.file_block_start, monotonically_increasing_id() AS line) AS place",
+        "value",
+        """(length(value) - length(replace(value, '"'))) % 2 AS toggles""",
+    )
+    toggles = lines.where("toggles = 1").groupBy("file_path").count().collect()
+    if not toggles:
+        return _scan(spark, paths, schema, multi_line=False)
+    if all(file["count"] % 2 == 0 for file in toggles):
+        counted, _ = running_totals(lines, ["file_path", "place"], toggled=F.col("toggles"))
+        if (records := _joined_records(counted)) is not None:
+            options = {**_OPTIONS, "header": "false"}
+            fields = F.from_csv(F.regexp_replace("value", r"\r\z", ""), schema, options)
+            return records.select("file_path", fields.alias("fields")).select(
+                "file_path", "fields.*"
+            )
+    # Quotes that do not pair up can only be told apart by reading each file from its start.
+    return _scan(spark, paths, schema, multi_line=True)
+
+
+def _joined_records(lines: DataFrame) -> DataFrame | None:
+    """One row per record: lines from one that opens a quote to the one that closes it are joined."""
+    is_whole = F.expr("toggles = 0 AND toggled % 2 = 0")
+    broken = lines.where(~is_whole).groupBy("file_path", F.expr("(toggled + 1) DIV 2"))
+    if not broken.count().where(F.col("count") > MAX_RECORD_LINES).isEmpty():
+        return None
+    in_order = F.sort_array(F.collect_list(F.struct("place", "value")))["value"]
+    joined = broken.agg(F.min("place").alias("place"), F.array_join(in_order, "\n").alias("value"))
+    columns = ["file_path", "place", "value"]
+    records = lines.where(is_whole).select(columns).unionByName(joined.select(columns))
+    records = records.where(F.col("value").rlike(r"\S"))
+    headers = records.groupBy("file_path").agg(F.min("place").alias("place"))
+    return records.join(headers, ["file_path", "place"], "left_anti")
+
+
+def _as_pattern(path: str) -> str:
+    """Spark takes every path for a glob, so its wildcards are escaped."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)

@@ -7,10 +7,14 @@ import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
 from dataclasses import dataclass
+from fnmatch import fnmatchcase
+from functools import cached_property
 from typing import Any
 
 from pyspark.sql import SparkSession
 
+_HIDDEN = (".", "_")
+
 
 @dataclass(frozen=True)
 class Entry:
@@ -30,9 +34,7 @@ class Files:
     """Hadoop's file system client, with the session's settings and credentials."""
 
     def __init__(self, spark: SparkSession):
-        self._jvm = spark.sparkContext._jvm
-        self._settings = spark._jsparkSession.sessionState().newHadoopConf()
-        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        self._spark = spark
 
     def exists(self, path: str) -> bool:
         system, location = self._locate(path)
@@ -51,16 +53,29 @@ class Files:
         if not system.exists(location):
             return []
         found = (_entry(status) for status in system.listStatus(location))
-        visible = (entry for entry in found if not entry.name.startswith((".", "_")))
+        visible = (entry for entry in found if not entry.name.startswith(_HIDDEN))
         return sorted(visible, key=lambda entry: entry.name)
 
+    def require_only(self, folder: str, pattern: str) -> None:
+        """Refuse a folder that is about to be overwritten if it holds anything else."""
+        if others := [name for name in self.names(folder) if not fnmatchcase(name, pattern)]:
+            raise FileExistsError(f"{folder} holds {others[0]}, which is no part of an export")
+
+    def names(self, folder: str) -> list[str]:
+        """The names of `entries`, for less than half the calls to the file system client."""
+        system, location = self._locate(folder)
+        if not system.exists(location):
+            return []
+        found = (status.getPath().getName() for status in system.listStatus(location))
+        return sorted(name for name in found if not name.startswith(_HIDDEN))
+
     def move(self, source: str, destination: str) -> None:
         """Move a file or folder to a name that is still free."""
         system, target = self._locate(destination)
         if system.exists(target):
             raise FileExistsError(f"{destination} already exists")
         system.mkdirs(target.getParent())
-        if not system.rename(self._path(source), target):
+        if not system.rename(self._locate(source)[1], target):
             raise OSError(f"could not move {source} to {destination}")
 
     def first_line(self, path: str) -> str | None:
@@ -70,7 +85,7 @@ class Files:
 
     def create_text(self, path: str, text: str) -> None:
         """Create a small file that appears complete or not at all."""
-        draft = posixpath.join(posixpath.dirname(path), f"_draft-{uuid.uuid4().hex}")
+        draft = draft_beside(path)
         system, location = self._locate(draft)
         with closing(system.create(location, False)) as stream:
             stream.write(bytearray(text.encode()))
@@ -85,19 +100,35 @@ class Files:
         system.deleteOnExit(location)
         return folder
 
+    @cached_property
+    def _settings(self) -> Any:
+        return self._spark._jsparkSession.sessionState().newHadoopConf()
+
+    @cached_property
+    def _path_class(self) -> Any:
+        return self._java("org.apache.hadoop.fs.Path")
+
+    def _java(self, name: str) -> Any:
+        return getattr(self._spark.sparkContext._jvm, name)
+
     def _locate(self, path: str) -> tuple[Any, Any]:
-        location = self._path(path)
+        location = self._path_class(path)
         return location.getFileSystem(self._settings), location
 
     @contextmanager
     def _open(self, path: str) -> Iterator[Any]:
         system, location = self._locate(path)
-        codecs = getattr(self._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")
+        codecs = self._java("org.apache.hadoop.io.compress.CompressionCodecFactory")
         codec = codecs(self._settings).getCodec(location)
         with closing(system.open(location)) as stream:
             plain = stream if codec is None else codec.createInputStream(stream)
-            decoded = getattr(self._jvm, "java.io.InputStreamReader")(plain, "UTF-8")
-            yield getattr(self._jvm, "java.io.BufferedReader")(decoded)
+            decoded = self._java("java.io.InputStreamReader")(plain, "UTF-8")
+            yield self._java("java.io.BufferedReader")(decoded)
+
+
+def draft_beside(path: str) -> str:
+    """A new name in the same folder that readers skip, to write to and then move to `path`."""
+    return posixpath.join(posixpath.dirname(path), f"_draft-{uuid.uuid4().hex}")
 
 
 def _entry(status: Any) -> Entry:

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from orderlake.sources.files import Files
+
 
 def read_json_arrays(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read files that each hold one array of records. Malformed JSON fails the job."""
@@ -13,6 +15,7 @@ def read_json_arrays(spark: SparkSession, path: str, schema: StructType | str) -
 
 def write_json_lines(rows: DataFrame, folder: str) -> None:
     """Replace `folder` with JSON Lines, which, unlike an array, any number of tasks can read."""
+    Files(rows.sparkSession).require_only(folder, "part-*.json*")
     rows.write.option("ignoreNullFields", False).mode("overwrite").json(folder)
 
 

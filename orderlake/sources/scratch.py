@@ -8,6 +8,7 @@ from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -49,7 +50,13 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def control_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
-    """A few control rows, such as one per file or model, as a frame that needs no Python worker."""
+    """A few control rows, such as one per file, as a frame that needs no Python worker."""
     struct = StructType.fromDDL(schema)
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty frame of any schema."""
+    columns = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
+    return spark.range(0).select(*columns)

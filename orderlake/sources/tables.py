@@ -1,20 +1,21 @@
 """Stored tables: Parquet folders that are replaced, or upserted into, one whole batch at a time.
 
-Each write is a dynamic overwrite of one `batch=N` partition. Spark stages those files and swaps
-them in only when the job has succeeded, so a failed job leaves the earlier rows in place and a
-table may be rebuilt from itself. A table has one writer at a time.
+Each write fills one `batch=N` partition. Its files are staged and swapped in only when the job has
+succeeded, so a failed job leaves the earlier rows in place and a table may be rebuilt from itself.
+A table has one writer at a time.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from orderlake.sources.files import Entry, Files
-from orderlake.sources.scratch import scratch_folder
+from orderlake.sources.files import Files, draft_beside
+from orderlake.sources.scratch import no_rows, scratch_folder
 
 # Changes are folded into the snapshot once they are this large next to it, or this many.
 COMPACT_AT_SHARE = 0.25
@@ -37,12 +38,12 @@ class Table:
 
     def batches(self) -> list[int]:
         """The numbers of the stored batches, ascending."""
-        folders = self._files.entries(self.path)
-        return sorted(int(folder.name.removeprefix("batch=")) for folder in folders)
+        return sorted(int(name.removeprefix("batch=")) for name in self._files.names(self.path))
 
     def size(self) -> int:
         """The stored size in bytes."""
-        return sum(file.size for number in self.batches() for file in self._batch_files(number))
+        folders = map(self._folder, self.batches())
+        return sum(file.size for folder in folders for file in self._files.entries(folder))
 
     def read(self) -> DataFrame:
         return self.read_numbered().drop("batch")
@@ -67,27 +68,30 @@ class Table:
 
     def write_batch(self, rows: DataFrame, number: int) -> None:
         """Store one batch, replacing an earlier attempt at it."""
-        numbered = rows.withColumn("batch", F.lit(number))
-        before = self._batch_files(number)
-        writer = numbered.write.option("partitionOverwriteMode", "dynamic").partitionBy("batch")
-        writer.mode("overwrite").parquet(self.path)
-        if self._batch_files(number) == before:
-            # A dynamic overwrite without rows writes nothing, which would keep the old ones.
-            empty = self.spark.range(0).select(
-                *(F.lit(None).cast(field.dataType).alias(field.name) for field in rows.schema)
-            )
-            empty.write.mode("overwrite").parquet(f"{self.path}/batch={number}")
+        numbered, folder = rows.withColumn("batch", F.lit(number)), self._folder(number)
+        if self._files.exists(folder):
+            before = self._files.names(folder)
+            self._overwrite(numbered, "dynamic")
+            if self._files.names(folder) == before:
+                # A dynamic overwrite without rows writes nothing, which would keep the old ones.
+                no_rows(self.spark, rows.schema).write.mode("overwrite").parquet(folder)
+        else:
+            draft = draft_beside(folder)
+            rows.write.parquet(draft)
+            self._files.move(draft, folder)
         self._schema = numbered.schema
 
     def truncate(self) -> None:
         """Overwrite the table with no batches at all."""
         if self.exists():
-            nothing = self.spark.range(0).withColumn("batch", F.lit(0))
-            writer = nothing.write.option("partitionOverwriteMode", "static").partitionBy("batch")
-            writer.mode("overwrite").parquet(self.path)
+            self._overwrite(self.spark.range(0).withColumn("batch", F.lit(0)), "static")
+
+    def _overwrite(self, numbered: DataFrame, mode: str) -> None:
+        writer = numbered.write.option("partitionOverwriteMode", mode).partitionBy("batch")
+        writer.mode("overwrite").parquet(self.path)
 
-    def _batch_files(self, number: int) -> list[Entry]:
-        return self._files.entries(f"{self.path}/batch={number}")
+    def _folder(self, number: int) -> str:
+        return f"{self.path}/batch={number}"
 
 
 class KeyedTable:
@@ -132,6 +136,20 @@ class KeyedTable:
         part = self._changes if number else self._snapshot
         return part.read_batch(number).where("NOT deleted").drop("deleted")
 
+    def greatest(self, column: str) -> Any:
+        """The greatest current value of a column, or None.
+
+        Every row of the last batch is current, so only rows that beat those are looked at, and
+        Parquet statistics skip the others.
+        """
+        rows = self.read()
+        if changes := self._changes.batches():
+            # The value travels as text, because a Python datetime would come back with a zone.
+            (floor,) = self.read_batch(changes[-1]).agg(F.max(column).cast("string")).first()
+            if floor is not None:
+                rows = rows.where(F.col(column) >= F.lit(floor).cast(rows.schema[column].dataType))
+        return rows.agg(F.max(column)).first()[0]
+
     def query(self) -> str:
         """SQL for the current rows whenever it runs, to define views with."""
         key = ", ".join(self.key)
@@ -166,8 +184,9 @@ class KeyedTable:
             markers = replacing.select(*self.key).distinct().withColumn("deleted", F.lit(True))
             batch = batch.unionByName(markers, allowMissingColumns=True)
         # Cast now, so that a batch of the wrong types fails here rather than on every later read.
-        columns = [F.col(field.name).cast(field.dataType) for field in self._snapshot.read().schema]
-        self._changes.write_batch(batch.select(*columns), number or stored[-1] + 1)
+        types = self._snapshot.read().dtypes
+        columns = [f"CAST({name} AS {kind}) AS {name}" for name, kind in types]
+        self._changes.write_batch(batch.selectExpr(*columns), number or stored[-1] + 1)
 
     def compact(self) -> None:
         """Fold the changes into the snapshot. The current rows are the same at every step."""
