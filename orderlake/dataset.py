@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.plans import facts, order_files, pricing, staging
-from orderlake.schemas import ORDER_TYPES, RAW_CUSTOMER_TYPES, ddl
+from orderlake.schemas import ORDER_TYPES, RAW_CUSTOMER_TYPES, REQUEST_TYPES, ddl
 
 # The shop times at which the order history and the landing files end. Reports that depend on
 # "now" default to these, so that the same extracts always give the same result.
@@ -50,10 +50,7 @@ EXTRACT_SCHEMAS = {
         "snapshot_date date, product_id bigint, warehouse string, quantity_on_hand int, "
         "reorder_level int, last_updated timestamp_ntz"
     ),
-    "order_requests": (
-        "request_id bigint, batch_date date, customer_id bigint, product_id bigint, quantity int, "
-        "discount_pct decimal(5,2), status string, order_date timestamp_ntz"
-    ),
+    "order_requests": ddl(REQUEST_TYPES),
 }
 
 

@@ -59,6 +59,8 @@ def parse(text: str, data_type: str) -> str:
         return decimal_number(text, data_type)
     if data_type == "timestamp_ntz":
         return shop_time(text)
+    if data_type == "date":
+        return f"date({shop_time(text)})"
     if data_type == "boolean":
         return flag(text)
     raise ValueError(f"no text form is defined for {data_type}")

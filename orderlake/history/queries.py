@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlake.dataset import Dataset
+from orderlake.dataset import HISTORY_END, LANDING_END, Dataset
 from orderlake.history import orders, snapshots
 from orderlake.sources.tables import stored
 
@@ -29,6 +29,18 @@ def customer_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshots.customer_changes(data.customers(), data.customers("crm_customers_next"))
 
 
+def customer_dimension_history(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
+    """Each customer's attributes with the period for which they held, written as a table."""
+    data = Dataset(spark, data_dir)
+    extracts = {
+        HISTORY_END.date(): data.customers(),
+        LANDING_END.date(): data.customers("crm_customers_next"),
+    }
+    return stored(snapshots.customer_periods(extracts), target)
+
+
 def catalog_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's price periods across the saved catalog pulls."""
     return snapshots.price_periods(Dataset(spark, data_dir).table("catalog_responses"))

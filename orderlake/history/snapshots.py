@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Mapping
+from datetime import date
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.operators.joins import last_per_key, null_safe_join
+from orderlake.operators.joins import last_per_key, null_safe_join, union_all
+from orderlake.operators.timelines import unchanged_periods
 from orderlake.plans.marts import DAILY_SALES_KEY
 from orderlake.plans.staging import clean_products
 from orderlake.sources.catalog_api import catalog_records, pull_verdicts
-from orderlake.sources.scratch import control_rows, materialize
+from orderlake.sources.scratch import materialize
 
 COMPARED_COLUMNS = ("first_name", "last_name", "email", "state", "membership_tier")
 
@@ -51,6 +55,26 @@ def customer_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
+def customer_periods(extracts: Mapping[date, DataFrame]) -> DataFrame:
+    """The customer dimension with history: a row for each period in which nothing changed.
+
+    `extracts` are the cleaned full extracts by the day that they were taken. Where one has
+    conflicting rows for an id, the period `is_ambiguous` and its attributes are null.
+    """
+    row = F.struct(*COMPARED_COLUMNS)
+    is_clear = F.min(row).eqNullSafe(F.max(row))
+    dated = [rows.withColumn("extract_date", F.lit(day)) for day, rows in extracts.items()]
+    snapshots = (
+        union_all(dated)
+        .where("customer_id IS NOT NULL")
+        .groupBy("customer_id", "extract_date")
+        .agg(F.when(is_clear, F.min(row)).alias("row"), (~is_clear).alias("is_ambiguous"))
+        .select("customer_id", "extract_date", "row.*", "is_ambiguous")
+    )
+    attributes = [*COMPARED_COLUMNS, "is_ambiguous"]
+    return unchanged_periods(snapshots, "customer_id", "extract_date", extracts, attributes)
+
+
 def price_periods(responses: DataFrame) -> DataFrame:
     """The periods in which each product kept its price and active flag, from saved catalog pulls.
 
@@ -61,26 +85,14 @@ def price_periods(responses: DataFrame) -> DataFrame:
     cleaned = clean_products(records, "pull_date", "response_id", "position", "problem")
     cleaned = materialize(cleaned.drop("product_name", "category"))
     good = pull_verdicts(cleaned, "pull_date").where("problem IS NULL").select("pull_date")
-    dates = sorted(date for (date,) in good.collect())
-    calendar = control_rows(
-        responses.sparkSession, zip(dates, [*dates[1:], None]), "pull_date date, next_pull date"
-    )
     listed = last_per_key(
         cleaned.where("product_id IS NOT NULL").drop("problem"),
         ["product_id", "pull_date"],
         ["response_id", "position"],
-    ).join(F.broadcast(calendar), "pull_date")
-
-    by_pull = Window.partitionBy("product_id").orderBy("pull_date")
-    due = F.lag(F.struct(F.col("next_pull").alias("pull_date"), "product_price", "is_active"))
-    continues = due.over(by_pull).eqNullSafe(F.struct("pull_date", "product_price", "is_active"))
-    return (
-        listed.withColumn("starts", ~continues)
-        .withColumn("valid_from", F.max(F.when(F.col("starts"), F.col("pull_date"))).over(by_pull))
-        .groupBy("product_id", "valid_from", "product_price", "is_active")
-        .agg(F.max_by("next_pull", "pull_date").alias("valid_to"))
-        .select("product_id", "valid_from", "valid_to", "product_price", "is_active")
     )
+    days = (day for (day,) in good.collect())
+    terms = ["product_price", "is_active"]
+    return unchanged_periods(listed, "product_id", "pull_date", days, terms)
 
 
 def restated_sales(old: DataFrame, new: DataFrame) -> DataFrame:

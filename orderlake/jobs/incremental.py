@@ -8,13 +8,16 @@ from urllib.parse import quote
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderlake.functions.money import money_total
 from orderlake.functions.times import day_of, shop_time_literal
 from orderlake.jobs.loads import upsert_orders
 from orderlake.jobs.warehouse import Warehouse
 from orderlake.plans.facts import order_fact
 from orderlake.plans.marts import daily_sales
 from orderlake.plans.staging import clean_customers, clean_orders, clean_products
+from orderlake.quality.layers import fact_drift
 from orderlake.sources.files import Files
+from orderlake.sources.scratch import materialize
 from orderlake.sources.tables import KeyedTable, Table
 
 LOOKBACK = timedelta(days=2)
@@ -49,8 +52,7 @@ def refresh_fact(
     A merge can itself move the cutoff. Retries that pass the same `run_id` reuse the cutoff of
     the first attempt, and so leave the same fact as a single undisturbed run.
     """
-    orders = warehouse.silver(clean_orders)
-    dimensions = warehouse.silver(clean_customers), warehouse.silver(clean_products)
+    orders, dimensions = warehouse.silver(clean_orders), _dimensions(warehouse)
     if full_refresh or not warehouse.fact.exists():
         warehouse.fact.replace(order_fact(orders, *dimensions))
         return None
@@ -60,6 +62,23 @@ def refresh_fact(
     return cutoff
 
 
+def repair_fact(warehouse: Warehouse) -> DataFrame:
+    """Merge exactly the orders on which the fact and raw disagree, and sum up what that changed.
+
+    The fact then has the orders that a full refresh would give it, but only the repaired ones are
+    written, and the others keep the attributes that they were sold with.
+    """
+    orders = warehouse.silver(clean_orders)
+    drift = materialize(fact_drift(orders, warehouse.fact.read()))
+    current = materialize(orders.join(drift.select("order_id"), "order_id", "left_semi"))
+    warehouse.fact.upsert(order_fact(current, *_dimensions(warehouse)), replacing=drift)
+    return drift.groupBy("drift", "fact_status", "raw_status").agg(
+        F.count("*").alias("orders"),
+        money_total("fact_amount").alias("amount_before"),
+        money_total("raw_amount").alias("amount_after"),
+    )
+
+
 def merge_arrivals(warehouse: Warehouse, arrivals: DataFrame) -> None:
     """Upsert validated files in name order, refreshing the fact after each, without checks.
 
@@ -95,6 +114,10 @@ def refresh_sales_days(mart: Table, lines: DataFrame, days: DataFrame) -> None:
     mart.replace(kept.unionByName(daily_sales(lines.where(is_touched("order_date")))))
 
 
+def _dimensions(warehouse: Warehouse) -> tuple[DataFrame, DataFrame]:
+    return warehouse.silver(clean_customers), warehouse.silver(clean_products)
+
+
 def _cutoff_of_run(warehouse: Warehouse, lookback: timedelta, run_id: str | None) -> datetime:
     if run_id is None:
         return lookback_cutoff(warehouse.fact, lookback)

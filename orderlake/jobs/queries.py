@@ -17,6 +17,7 @@ from orderlake.jobs.incremental import (
     merge_arrivals,
     refresh_fact,
     refresh_sales_days,
+    repair_fact,
     touched_days,
 )
 from orderlake.jobs.loads import load_product_pull, replace_raw, upsert_orders
@@ -84,6 +85,11 @@ def fact_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.fact.read()
 
 
+def fact_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the orders that the lookback missed into the fact, and sum up what that changed."""
+    return repair_fact(replay_daily_files(Dataset(spark, data_dir)))
+
+
 def fact_after_customer_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which orders take the later customer extract's attributes in a merge, and which do not."""
     data = Dataset(spark, data_dir)
@@ -101,7 +107,7 @@ def fact_after_customer_reload(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_sales_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Update the days of the stored sales mart that the daily files touch, and list what changed."""
+    """Update the days of the stored sales mart that the daily files touch, and list changes."""
     data = Dataset(spark, data_dir)
     warehouse, arrivals = restore_fact(data), data.arrivals()
     mart = warehouse.gold["mart_daily_sales"]
@@ -167,4 +173,5 @@ def publish_sales_to_database(
 ) -> DataFrame:
     """Publish the daily sales mart to a JDBC URL or a SQLite file, and give its control totals."""
     database = open_database(address or f"{scratch_folder(spark, 'database')}/warehouse.db")
-    return exports.publish_sales(marts.daily_sales(Dataset(spark, data_dir).order_lines()), database)
+    mart = marts.daily_sales(Dataset(spark, data_dir).order_lines())
+    return exports.publish_sales(mart, database)

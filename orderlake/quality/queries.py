@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.dataset import HISTORY_END, Dataset
 from orderlake.functions.rules import is_order_file
+from orderlake.history.snapshots import price_periods
 from orderlake.jobs.incremental import refresh_fact
 from orderlake.jobs.loads import replace_raw
 from orderlake.jobs.restore import replay_daily_files
@@ -16,7 +17,7 @@ from orderlake.plans.facts import fold_fact, order_fact
 from orderlake.plans.marts import daily_sales
 from orderlake.plans.order_files import file_verdicts, last_arrivals, type_orders
 from orderlake.plans.staging import clean_orders
-from orderlake.quality import checks, layers, quarantine, sources
+from orderlake.quality import checks, drift, layers, quarantine, sources
 from orderlake.sources.scratch import scratch_folder
 from orderlake.sources.tables import Table
 
@@ -49,7 +50,8 @@ def source_freshness(
     spark: SparkSession, data_dir: str, checked_at: datetime = HISTORY_END
 ) -> DataFrame:
     """Which feeds have missed their daily cadence."""
-    feeds = map(Dataset(spark, data_dir).table, ("order_history", "crm_customers", "inventory_feed"))
+    data = Dataset(spark, data_dir)
+    feeds = map(data.table, ("order_history", "crm_customers", "inventory_feed"))
     return sources.feed_freshness(*feeds, checked_at)
 
 
@@ -69,6 +71,19 @@ def amount_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return sources.wrong_amounts(Dataset(spark, data_dir).orders())
 
 
+def order_price_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delivered orders that were charged another price than the catalog's of their day."""
+    data = Dataset(spark, data_dir)
+    prices = price_periods(data.table("catalog_responses"))
+    return sources.mispriced_orders(clean_orders(last_arrivals(data.arrivals())), prices)
+
+
+def order_file_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each order file's mix of values is from that of the other files."""
+    records = Dataset(spark, data_dir).table("landing_orders").where(is_order_file())
+    return drift.file_drift(type_orders(records))
+
+
 def redelivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of landing files that share records."""
     return sources.overlapping_files(Dataset(spark, data_dir).table("landing_orders"))
@@ -91,8 +106,8 @@ def history_reload_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = replay_daily_files(data)
     replace_raw(warehouse, "orders", data.table("order_history"))
     refresh_fact(warehouse)
-    drift = layers.fact_drift(warehouse.silver(clean_orders), warehouse.fact.read())
-    return drift.where("drift != 'MISSING'").select(
+    differences = layers.fact_drift(warehouse.silver(clean_orders), warehouse.fact.read())
+    return differences.where("drift != 'MISSING'").select(
         "order_id",
         "drift",
         "fact_status",
@@ -125,5 +140,5 @@ def _latest_models(data: Dataset) -> dict[str, DataFrame]:
         "stg_customers": customers,
         "stg_products": products,
         "stg_inventory": data.inventory(),
-        "fct_orders": order_fact(orders, customers, products),
+        "fct_orders": order_fact(orders, customers, products, attributes=()),
     }

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.money import CENT, discounted_amount, money_sum
 from orderlake.functions.parsing import shop_time
-from orderlake.functions.times import seconds_between, shop_time_literal
+from orderlake.functions.times import day_of, seconds_between, shop_time_literal
 from orderlake.operators.joins import union_all
 from orderlake.operators.ordering import with_previous
 from orderlake.operators.pairs import pairs_in_array
+from orderlake.operators.timelines import as_of_lookup
 from orderlake.schemas import MONEY_TOTAL, ORDER_COLUMNS
 from orderlake.sources.scratch import materialize
 
@@ -21,7 +22,7 @@ from orderlake.sources.scratch import materialize
 def orphan_ids(
     orders: DataFrame, inventory: DataFrame, customers: DataFrame, products: DataFrame
 ) -> DataFrame:
-    """Ids that orders or stock rows use but the master data lacks, with the rows and money at stake.
+    """Ids that orders or stock rows use but the master data lacks, and what is at stake.
 
     Rows are totalled per id before the join, so a much-used id is looked up once.
     """
@@ -37,9 +38,7 @@ def orphan_ids(
             .groupBy(key)
             .agg(F.count("*").alias("child_rows"), money_sum("total_amount").alias("amount"))
             .join(parents.select(key).distinct(), key, "left_anti")
-            .select(
-                F.lit(name).alias("relation"), F.col(key).alias("missing_id"), "child_rows", "amount"
-            )
+            .selectExpr(f"'{name}' AS relation", f"{key} AS missing_id", "child_rows", "amount")
             for name, children, parents, key in relations
         ]
     )
@@ -104,6 +103,26 @@ def wrong_amounts(orders: DataFrame, tolerance: Decimal = CENT) -> DataFrame:
     )
 
 
+def mispriced_orders(orders: DataFrame, prices: DataFrame) -> DataFrame:
+    """Orders whose unit price is not the one that the catalog listed on their order day.
+
+    `prices` has each product's `product_price` from `valid_from` until before `valid_to`. Orders
+    for which it knows no price are left out. `overcharge` is negative when the shop lost money.
+    """
+    placed = orders.dropna(subset=["product_id", "unit_price", "order_date"]).select(
+        "order_id", "product_id", day_of("order_date").alias("order_day"), "quantity", "unit_price"
+    )
+    day = F.col("order_day")
+    listed = as_of_lookup(placed, prices, "product_id", "valid_from", day, spread="order_id")
+    return listed.where(
+        "unit_price != product_price AND (valid_to IS NULL OR order_day < valid_to)"
+    ).selectExpr(
+        *placed.columns,
+        "product_price AS catalog_price",
+        f"CAST(quantity * (unit_price - product_price) AS {MONEY_TOTAL}) AS overcharge",
+    )
+
+
 def delivered_record(records: DataFrame) -> Column:
     """The ten order fields exactly as written, as one value. Empty text and null are the same."""
     text = {name for name, kind in records.dtypes if kind == "string"}

@@ -86,6 +86,12 @@ def stock_days_of_cover(spark: SparkSession, data_dir: str, as_of: date = REPORT
     return stock.days_of_cover(data.inventory(), data.orders(), as_of)
 
 
+def replenishment_plan(spark: SparkSession, data_dir: str, as_of: date = REPORT_DAY) -> DataFrame:
+    """The active products that are due to be ordered, and how many units of each."""
+    data = Dataset(spark, data_dir)
+    return stock.replenishment(data.inventory(), data.orders(), data.current_products(), as_of)
+
+
 def stock_valuation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The value of the stock per warehouse and category."""
     data = Dataset(spark, data_dir)

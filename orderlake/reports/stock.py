@@ -7,13 +7,17 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.functions.money import money_total
 from orderlake.functions.rules import is_sale
 from orderlake.functions.times import day_of
 from orderlake.operators.joins import lookup
+from orderlake.operators.timelines import as_of_lookup
+
+# Safety stock of this many standard deviations lasts until a delivery 95 times in 100.
+SAFETY_DEVIATIONS = 1.645
 
 
 def stock_positions(inventory: DataFrame) -> DataFrame:
@@ -38,10 +42,11 @@ def stock_readings(archive: DataFrame) -> DataFrame:
     )
 
 
-def days_of_cover(inventory: DataFrame, orders: DataFrame, as_of: date, days: int = 28) -> DataFrame:
+def days_of_cover(
+    inventory: DataFrame, orders: DataFrame, as_of: date, days: int = 28
+) -> DataFrame:
     """How long each product's stock lasts at the pace of the `days` before `as_of`."""
-    is_recent = day_of("order_date").between(as_of - timedelta(days), as_of - timedelta(1))
-    sold = orders.where(is_sale() & is_recent & F.expr("product_id IS NOT NULL AND quantity > 0"))
+    sold = _recent_sales(orders, as_of, days)
     units = stock_positions(inventory).selectExpr("product_id", "stock", "0 AS quantity")
     return (
         units.unionByName(sold.selectExpr("product_id", "0 AS stock", "quantity"))
@@ -52,6 +57,51 @@ def days_of_cover(inventory: DataFrame, orders: DataFrame, as_of: date, days: in
     )
 
 
+def replenishment(
+    inventory: DataFrame,
+    orders: DataFrame,
+    products: DataFrame,
+    as_of: date,
+    *,
+    days: int = 56,
+    lead_days: int = 7,
+    review_days: int = 7,
+) -> DataFrame:
+    """How much of each active product to order, by its demand in the `days` before `as_of`.
+
+    A product is due when its stock might not last the `lead_days` of a delivery. It is then
+    filled up to last until the delivery after the next review. `products` has one row per id.
+    """
+    demand = (
+        _recent_sales(orders, as_of, days)
+        .groupBy("product_id", day_of("order_date"))
+        .agg(F.sum("quantity").cast("double").alias("units"))
+        .groupBy("product_id")
+        .agg(F.sum("units").alias("units"), F.sum(F.col("units") * F.col("units")).alias("squares"))
+    )
+    held = stock_positions(inventory).groupBy("product_id").agg(F.sum("stock").alias("stock"))
+    # Days without a sale have no row, but count in the mean and in the variance.
+    mean = F.col("units") / days
+    variance = F.greatest(F.col("squares") / days - mean * mean, F.lit(0.0))
+
+    def needed_for(period: int) -> Column:
+        return F.ceil(mean * period + SAFETY_DEVIATIONS * F.sqrt(variance * period))
+
+    stock = F.coalesce("stock", F.lit(0))
+    return (
+        demand.join(products.where("is_active").select("product_id"), "product_id", "left_semi")
+        .join(held, "product_id", "left")
+        .select(
+            "product_id",
+            stock.alias("stock_units"),
+            mean.alias("daily_demand"),
+            needed_for(lead_days).alias("reorder_point"),
+            (needed_for(lead_days + review_days) - stock).alias("order_units"),
+        )
+        .where("stock_units <= reorder_point AND order_units > 0")
+    )
+
+
 def valuation(inventory: DataFrame, products: DataFrame) -> DataFrame:
     """Stock at catalog prices per warehouse and category. `products` has one row per id."""
     prices = products.select("product_id", "category", "product_price", "is_active")
@@ -124,24 +174,21 @@ def outages(archive: DataFrame) -> DataFrame:
 
 
 def stock_before_orders(orders: DataFrame, archive: DataFrame) -> DataFrame:
-    """Each order with its product's last known stock before the order day.
-
-    This as-of join is an ordinary join to one timeline per product, which has an entry per
-    snapshot. The orders are neither sorted nor multiplied.
-    """
-    timelines = (
+    """Each order with its product's last known stock before the order day."""
+    counts = (
         stock_readings(archive)
         .groupBy("product_id", "snapshot_date")
         .agg(F.sum(F.greatest("quantity", F.lit(0))).alias("stock_units"))
-        .groupBy("product_id")
-        .agg(F.sort_array(F.collect_list(F.struct("snapshot_date", "stock_units"))).alias("timeline"))
     )
-    placed = orders.select("order_id", "product_id", "quantity", day_of("order_date").alias("day"))
-    earlier = F.filter("timeline", lambda entry: entry["snapshot_date"] < F.col("day"))
+    eve = F.date_sub(day_of("order_date"), 1).alias("eve")
+    placed = orders.select("order_id", "product_id", "quantity", eve)
     return (
-        lookup(placed, timelines, "product_id", spread="order_id")
-        .withColumn("known", F.try_element_at(earlier, F.lit(-1)))
-        .selectExpr(
-            "order_id", "product_id", "quantity", "known.*", "quantity > known.stock_units AS is_short"
-        )
+        as_of_lookup(placed, counts, "product_id", "snapshot_date", F.col("eve"), spread="order_id")
+        .drop("eve")
+        .withColumn("is_short", F.col("quantity") > F.col("stock_units"))
     )
+
+
+def _recent_sales(orders: DataFrame, as_of: date, days: int) -> DataFrame:
+    is_recent = day_of("order_date").between(as_of - timedelta(days), as_of - timedelta(1))
+    return orders.where(is_sale() & is_recent & F.expr("product_id IS NOT NULL AND quantity > 0"))

@@ -60,6 +60,16 @@ RAW_INVENTORY_TYPES = {
     "reorder_level": "int",
     "last_updated": "string",
 }
+REQUEST_TYPES = {
+    "request_id": "bigint",
+    "batch_date": "date",
+    "customer_id": "bigint",
+    "product_id": "bigint",
+    "quantity": "int",
+    "discount_pct": PERCENT,
+    "status": "string",
+    "order_date": "timestamp_ntz",
+}
 
 
 def ddl(types: dict[str, str]) -> str:

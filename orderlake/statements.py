@@ -7,15 +7,19 @@ A line `-- uses: a, b` makes other statements available as relations of those na
 from __future__ import annotations
 
 import re
+from functools import cache
 from pathlib import Path
 
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 
 
+def statement_names() -> set[str]:
+    return set(_files())
+
+
 def statement(name: str, *more_roots: Path) -> str:
     """The self-contained SQL called `name`, found in this package or under `more_roots`."""
-    roots = (Path(__file__).parent, *more_roots)
-    files = {path.stem: path for root in roots for path in root.glob("**/sql/*.sql")}
+    files = _files(*more_roots)
     relations: dict[str, str] = {}
 
     def define(relation: str) -> None:
@@ -29,3 +33,9 @@ def statement(name: str, *more_roots: Path) -> str:
     define(name)
     definitions = ",\n".join(f"{relation} AS (\n{text})" for relation, text in relations.items())
     return f"WITH {definitions}\nSELECT * FROM {name}"
+
+
+@cache
+def _files(*more_roots: Path) -> dict[str, Path]:
+    roots = (Path(__file__).parent, *more_roots)
+    return {path.stem: path for root in roots for path in root.glob("*/sql/*.sql")}

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import io
 import math
 import os
 from collections import Counter
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
@@ -12,11 +15,14 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from orderlake.dataset import EXTRACT_SCHEMAS
+from orderlake.jobs.loads import replace_raw
+from orderlake.jobs.restore import RAW_EXTRACTS
+from orderlake.jobs.warehouse import Warehouse
 from orderlake.schemas import ORDER_COLUMNS
 
 HEADER = ",".join(ORDER_COLUMNS)
@@ -28,6 +34,24 @@ def data_dir(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
+@contextmanager
+def settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name) for name in changes}
+    try:
+        for name, value in changes.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+def plan_of(frame: DataFrame, mode: str = "formatted") -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        frame.explain(mode)
+    return text.getvalue()
+
+
 def duckdb_over(folder: str | Path) -> duckdb.DuckDBPyConnection:
     """A connection with each extract of the folder as a view."""
     connection = duckdb.connect()
@@ -38,12 +62,17 @@ def duckdb_over(folder: str | Path) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def sql_rows(folder: str | Path, sql: str) -> list[tuple]:
+    with duckdb_over(folder) as connection:
+        return connection.sql(sql).fetchall()
+
+
 def rows_of(frame: DataFrame) -> list[tuple]:
     """A frame's rows as tuples, in an order that does not depend on how they were computed."""
     return _ordered(map(tuple, frame.collect()))
 
 
-def assert_same_rows(actual: DataFrame, expected: list[tuple]) -> None:
+def assert_same_rows(actual: DataFrame, expected: Iterable[tuple]) -> None:
     """Equal as bags of rows. Only floats are compared with a tolerance."""
     found, expected = rows_of(actual), _ordered(expected)
     if len(found) != len(expected) or not all(map(_alike, found, expected)):
@@ -60,27 +89,102 @@ def assert_matches_sql(actual: DataFrame, sql: str, folder: str | Path) -> None:
         expected = connection.sql(sql)
         types = (str(kind).lower() for kind in expected.types)
         assert actual.dtypes == [
-            (name, _SPARK_TYPES.get(kind, kind)) for name, kind in zip(expected.columns, types)
+            (name, _SPARK_TYPES.get(kind, kind))
+            for name, kind in zip(expected.columns, types, strict=True)
         ]
         assert_same_rows(actual, expected.fetchall())
 
 
+def arrow_table(rows: Iterable[dict], schema: str) -> pa.Table:
+    """The rows with the given columns, which are null where a row is silent."""
+    return pa.Table.from_pylist(list(rows), to_arrow_schema(StructType.fromDDL(schema)))
+
+
+def extract(spark: SparkSession, name: str, rows: Iterable[dict]) -> DataFrame:
+    """The rows as a frame with the columns of the named extract."""
+    schema = EXTRACT_SCHEMAS[name]
+    return spark.createDataFrame(arrow_table(rows, schema), schema)
+
+
 def write_extracts(folder: Path, **tables: list[dict]) -> str:
-    """A folder with all the extracts: the given rows, null where a row is silent, or no rows."""
+    """A folder with all the extracts: the given rows, or no rows."""
     folder.mkdir(parents=True, exist_ok=True)
     for name, schema in EXTRACT_SCHEMAS.items():
-        arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
-        rows = pa.Table.from_pylist(tables.get(name, []), arrow_schema)
-        pq.write_table(rows, folder / f"{name}.parquet")
+        pq.write_table(arrow_table(tables.get(name, []), schema), folder / f"{name}.parquet")
     return str(folder)
 
 
+def fill_raw(warehouse: Warehouse, **sources: list[dict]) -> Warehouse:
+    """Replace the named raw tables with the given rows."""
+    for source, rows in sources.items():
+        replace_raw(warehouse, source, extract(warehouse.spark, RAW_EXTRACTS[source], rows))
+    return warehouse
+
+
 def at(text: str) -> datetime:
     return datetime.fromisoformat(text)
 
 
-def order(order_id: int, **changes: object) -> dict:
+def order(order_id: int | None, **changes: object) -> dict:
     """An order history row. Money and times may be given as text."""
+    row = _order_fields(order_id, changes)
+    readers = dict.fromkeys(("unit_price", "discount_pct", "total_amount"), Decimal)
+    readers |= dict.fromkeys(("order_date", "updated_at"), at)
+    return {
+        name: readers[name](value) if name in readers and isinstance(value, str) else value
+        for name, value in row.items()
+    }
+
+
+def record(order_id: int | None, **changes: object) -> str:
+    """The same order as a CSV record under `HEADER`."""
+    row = _order_fields(order_id, changes)
+    return ",".join("" if row[name] is None else str(row[name]) for name in ORDER_COLUMNS)
+
+
+def write_csv(path: Path, *records: str, header: str = HEADER) -> str:
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_text("".join(f"{line}\n" for line in (header, *records)), "utf-8", newline="")
+    return str(path)
+
+
+def customer(customer_id: int | None, **changes: object) -> dict:
+    """A customer row. The person is made up for the tests."""
+    return {
+        "customer_id": customer_id,
+        "first_name": "Ada",
+        "last_name": "Test",
+        "email": f"user{customer_id}@example.test",
+        "state": "TX",
+        "membership_tier": "Basic",
+        "created_at": "2026-01-01",
+        **changes,
+    }
+
+
+def product(product_id: int | None, **changes: object) -> dict:
+    return {
+        "product_id": product_id,
+        "product_name": f"Product {product_id}",
+        "category": "Wallets",
+        "price": Decimal(10),
+        "active": True,
+        **changes,
+    }
+
+
+def stock(product_id: int | None, **changes: object) -> dict:
+    return {
+        "product_id": product_id,
+        "warehouse": "Dallas",
+        "quantity_on_hand": Decimal(20),
+        "reorder_level": 10,
+        "last_updated": "2026-07-31T08:00:00",
+        **changes,
+    }
+
+
+def _order_fields(order_id: int | None, changes: dict) -> dict:
     row = {
         "order_id": order_id,
         "customer_id": 1,
@@ -94,15 +198,10 @@ def order(order_id: int, **changes: object) -> dict:
         **changes,
     }
     row.setdefault("updated_at", row["order_date"])
-    readers = dict.fromkeys(("unit_price", "discount_pct", "total_amount"), Decimal)
-    readers |= dict.fromkeys(("order_date", "updated_at"), at)
-    return {
-        name: readers[name](value) if name in readers and isinstance(value, str) else value
-        for name, value in row.items()
-    }
+    return row
 
 
-def _ordered(rows) -> list[tuple]:
+def _ordered(rows: Iterable[tuple]) -> list[tuple]:
     def exact_part(row: tuple) -> list:
         return [(value is not None, 0 if isinstance(value, float) else value) for value in row]
 
