@@ -98,9 +98,16 @@ def load_product_pull(
 def load_order_history(warehouse: Warehouse, path: str) -> None:
     """Replace raw orders with the historical CSV.
 
-    The ledger is left alone, so daily files that were loaded before do not load again.
+    Parquet enforces no key, so the ids are checked in a pass of their own. The ledger is left
+    alone, so daily files that were loaded before do not load again.
     """
-    _load(warehouse, "orders", read_csv(warehouse.spark, path, RAW_ORDER_TYPES))
+    history = read_csv(warehouse.spark, path, RAW_ORDER_TYPES)
+    ids = read_csv(warehouse.spark, path, {"order_id": "bigint"}).groupBy("order_id").count()
+    if unfit := ids.where("order_id IS NULL OR count > 1").first():
+        if unfit.order_id is None:
+            raise SourceRejected(f"{path}: a row has no order_id")
+        raise SourceRejected(f"{path}: order {unfit.order_id} occurs more than once")
+    _load(warehouse, "orders", history)
 
 
 def load_inventory(warehouse: Warehouse, path: str) -> None:

@@ -6,7 +6,7 @@ import math
 from collections.abc import Mapping, Sequence
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 # The sketches of all input splits are merged in this many tasks before one task merges those.
@@ -32,28 +32,29 @@ def shuffle_partitions(rows: DataFrame) -> int:
 def frequent_values(
     rows: DataFrame, values: Mapping[str, Column], min_share: float, max_error: float
 ) -> DataFrame:
-    """One row: `all_rows`, and under each name the values that fill `min_share` of the rows.
+    """For each `name` in `values`, each `item` that fills `min_share` of `all_rows`.
 
-    Each is a list of `item` and estimated `count`. Estimates are within `max_error` times the
-    number of rows, and no value that truly reaches the share is missed.
+    The estimated `count` is within `max_error` times the number of rows, and no item that truly
+    reaches the share is missed. All values must have the same type.
     """
     reported = F.lit(math.ceil(1 / (min_share - 2 * max_error)) + 1)
     # A sketch that tracks n values miscounts by less than 3.5 / n of the rows.
     tracked = F.lit(math.ceil(3.5 / max_error))
-    floor = F.sum("rows") * (min_share - max_error)
-
-    def sketch(name: str) -> Column:
-        return F.call_function("approx_top_k_accumulate", values[name], tracked).alias(name)
-
-    def frequent(name: str) -> Column:
-        merged = F.call_function("approx_top_k_combine", F.col(name), tracked)
-        top = F.call_function("approx_top_k_estimate", merged, reported)
-        return F.when(floor > 0, F.filter(top, lambda entry: entry["count"] >= floor)).alias(name)
-
+    sketches = (
+        F.call_function("approx_top_k_accumulate", value, tracked).alias(name)
+        for name, value in values.items()
+    )
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), tracked)
+    top = F.call_function("approx_top_k_estimate", merged, reported)
     return (
         rows.groupBy(F.spark_partition_id() % MERGE_TASKS)
-        .agg(F.count("*").alias("rows"), *map(sketch, values))
-        .agg(F.coalesce(F.sum("rows"), F.lit(0)).alias("all_rows"), *map(frequent, values))
+        .agg(F.count("*").alias("rows"), *sketches)
+        .unpivot("rows", list(values), "name", "sketch")
+        # Without a grouping column, Spark 4.1 fails to combine sketches on an empty partition.
+        .groupBy("name")
+        .agg(top.alias("top"), F.sum("rows").alias("all_rows"))
+        .select("name", F.inline("top"), "all_rows")
+        .where(F.col("count") >= F.col("all_rows") * (min_share - max_error))
     )
 
 
@@ -71,12 +72,13 @@ class HotKeys:
     def test(self, key: Key) -> Column | None:
         """Whether a row has a hot key; None if there is no such key."""
         columns = key_columns(key)
-        entries = self._found[self._keys.index(columns)]
-        return F.xxhash64(*columns).isin([entry["item"] for entry in entries]) if entries else None
+        name = f"key_{self._keys.index(columns)}"
+        hot = [found.item for found in self._found if found.name == name]
+        return F.xxhash64(*columns).isin(hot) if hot else None
 
     @cached_property
-    def _found(self) -> tuple:
+    def _found(self) -> list[Row]:
         share = HOT_PARTITIONS / shuffle_partitions(self._rows)
         share = min(max(share, MIN_HOT_SHARE), MAX_HOT_SHARE)
         fingerprints = {f"key_{index}": F.xxhash64(*key) for index, key in enumerate(self._keys)}
-        return frequent_values(self._rows, fingerprints, share, share / 5).first()[1:]
+        return frequent_values(self._rows, fingerprints, share, share / 5).collect()

@@ -82,13 +82,8 @@ def heavy_keys(orders: DataFrame, min_share: float = 0.01) -> DataFrame:
     None is missed, and none below nine tenths of that share is reported.
     """
     keys = {"customer": F.col("customer_id"), "product": F.col("product_id")}
-    return (
-        frequent_values(orders, keys, min_share, min_share / 20)
-        .withColumnRenamed("all_rows", "all_orders")
-        .unpivot("all_orders", list(keys), "key_type", "keys")
-        .select("key_type", F.inline("keys").alias("key_id", "approx_orders"), "all_orders")
-        .where("key_id IS NOT NULL")
-    )
+    found = frequent_values(orders, keys, min_share, min_share / 20).where("item IS NOT NULL")
+    return found.toDF("key_type", "key_id", "approx_orders", "all_orders")
 
 
 def category_overlap(fact: DataFrame) -> DataFrame:

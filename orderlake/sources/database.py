@@ -7,12 +7,12 @@ import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import closing
 from dataclasses import dataclass, field
+from itertools import pairwise
 from pathlib import Path
 from typing import Protocol
 from urllib.parse import urlparse
 
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,11 +22,12 @@ INSERT_CHUNK_ROWS = 1000
 MAX_CONNECTIONS = 16
 _MIN_ROWS_PER_READER = 50_000
 _LOCK_WAIT_SECONDS = 3600
+_MAX_ROW_ID = 2**63 - 1
 
 
 class Database(Protocol):
     def read(self, spark: SparkSession, table: str, types: dict[str, str]) -> DataFrame:
-        """The given columns of every row. The first column is an integer key to split the read by."""
+        """The given columns of every row. The first is an integer key to split the read by."""
 
     def replace(self, rows: DataFrame, table: str) -> None:
         """Make `table` hold exactly `rows`."""
@@ -114,7 +115,7 @@ class SqliteDatabase:
                     for start in batch.column(0).to_pylist():
                         cursor = connection.execute(select, (start, min(start + step - 1, high)))
                         while rows := cursor.fetchmany(10_000):
-                            yield pa.record_batch(list(map(list, zip(*rows))), schema=schema)
+                            yield pa.record_batch(list(zip(*rows, strict=True)), schema=schema)
 
         starts = spark.range(low, high + 1, step, len(range(low, high + 1, step)))
         return _cast(starts.mapInArrow(read_ranges, ddl(stored)), types)
@@ -127,40 +128,42 @@ class SqliteDatabase:
             for name, kind in stored.items()
         )
         incoming = f"incoming_{uuid.uuid4().hex}"
-        self._transaction(
-            f"CREATE TABLE {incoming} ({columns})",
-            f"CREATE TABLE {incoming}_tasks (task INTEGER PRIMARY KEY)",
-        )
+        self._transaction(f"CREATE TABLE {incoming} ({columns})")
         try:
-            self._insert(_cast(rows, stored), incoming)
+            kept = [(0, 0), *self._insert(_cast(rows, stored), incoming), (_MAX_ROW_ID, 0)]
             self._transaction(
+                *(
+                    f"DELETE FROM {incoming} WHERE rowid > {last} AND rowid < {first}"
+                    for (_, last), (first, _) in pairwise(kept)
+                ),
                 f"DROP TABLE IF EXISTS {_quoted(table)}",
                 f"ALTER TABLE {incoming} RENAME TO {_quoted(table)}",
             )
         finally:
-            self._transaction(f"DROP TABLE IF EXISTS {incoming}", f"DROP TABLE {incoming}_tasks")
+            self._transaction(f"DROP TABLE IF EXISTS {incoming}")
+
+    def _insert(self, rows: DataFrame, table: str) -> list[tuple[int, int]]:
+        """Insert each partition in one transaction, and give the first and last row id of each.
 
-    def _insert(self, rows: DataFrame, table: str) -> None:
-        """Insert each partition in one transaction that also signs it off, so a retry adds nothing."""
+        Spark reports one successful attempt per partition, so any row outside these ranges was
+        left by an attempt that failed or was duplicated.
+        """
         path = str(Path(self.path).absolute())
         insert = f"INSERT INTO {table} VALUES ({', '.join('?' * len(rows.columns))})"
-        sign_off = f"INSERT OR IGNORE INTO {table}_tasks VALUES (?)"
 
         def insert_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             with closing(sqlite3.connect(path, timeout=_LOCK_WAIT_SECONDS)) as connection:
-                is_first_attempt = None
                 for batch in batches:
-                    values = list(zip(*(column.to_pylist() for column in batch.columns)))
-                    if is_first_attempt is None:
-                        task = TaskContext.get().partitionId()
-                        is_first_attempt = connection.execute(sign_off, (task,)).rowcount == 1
-                    if is_first_attempt:
-                        for start in range(0, len(values), INSERT_CHUNK_ROWS):
-                            connection.executemany(insert, values[start : start + INSERT_CHUNK_ROWS])
+                    for start in range(0, batch.num_rows, INSERT_CHUNK_ROWS):
+                        chunk = batch.slice(start, INSERT_CHUNK_ROWS).to_pydict()
+                        connection.executemany(insert, zip(*chunk.values(), strict=True))
+                (last,) = connection.execute("SELECT last_insert_rowid()").fetchone()
+                count = connection.total_changes
                 connection.commit()
-            yield from ()
+            if count:
+                yield pa.record_batch({"first": [last - count + 1], "last": [last]})
 
-        rows.mapInArrow(insert_partition, "done int").write.format("noop").mode("append").save()
+        return sorted(rows.mapInArrow(insert_partition, "first bigint, last bigint").collect())
 
     def _transaction(self, *statements: str) -> None:
         with closing(sqlite3.connect(self.path, timeout=_LOCK_WAIT_SECONDS)) as connection:
