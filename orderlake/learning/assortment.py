@@ -2,34 +2,32 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.functions.rules import is_sale
-from orderlake.operators.graphs import both_ways, communities
+from orderlake.operators.graphs import item_communities
 from orderlake.operators.joins import lookup
 from orderlake.operators.ordering import number_rows
-from orderlake.operators.pairs import at_both_ends
 from orderlake.sources.scratch import materialize
 
-# Two products are related if a customer first bought them within this many products of each other.
-CONTEXT = 8
-# An account with more products than this is shared by many people, and is read as several.
-STRAND_PRODUCTS = 1000
+# A customer's taste is modelled as a mix of this many families.
 FAVOURITE_FAMILIES = 2
-# How much the shop's best sellers count, next to 1 for all of a customer's families together.
+# How much the shop's best sellers count, next to 1 for a customer's first family.
 BEST_SELLER_WEIGHT = 2.0
 
-_SCORE_UNITS = 1_000_000
+# Evidence is counted in whole millionths, whose sums do not depend on the order of adding.
+_EVIDENCE_UNITS = 1_000_000
+_SLOTS_PER_ROW = 1000
 
 
 def purchases(orders: DataFrame) -> DataFrame:
-    """For each customer and product that they bought, how many `times` and when `first`."""
+    """For each customer and product that they bought, how many `times`."""
     return materialize(
         orders.where(is_sale())
         .dropna(subset=["customer_id", "product_id"])
         .groupBy("customer_id", "product_id")
-        .agg(F.count("*").alias("times"), F.min("order_date").alias("first"))
+        .agg(F.count("*").alias("times"))
     )
 
 
@@ -37,21 +35,20 @@ def families(bought: DataFrame) -> DataFrame:
     """Group the products of `purchases` into families that the same customers buy.
 
     Gives each product its `family_id`, which is the family's product with the most `buyers`, and
-    the `family_size`. A product that is bought with no other more than by chance stands alone.
+    the `family_size`. A product whose buyers have no taste in common stands alone.
     """
-    labels = communities(_related_products(bought)).withColumnRenamed("node", "product_id")
-    products = materialize(
-        bought.groupBy("product_id")
-        .agg(F.count("*").alias("buyers"))
-        .join(labels, "product_id", "left")
-        .withColumn("label", F.coalesce("label", "product_id"))
-    )
+    links = bought.selectExpr("customer_id AS owner", "product_id AS item")
+    products = item_communities(links).toDF("product_id", "buyers", "label")
     named = products.groupBy("label").agg(
         F.min_by("product_id", F.struct(-F.col("buyers"), "product_id")).alias("family_id"),
         F.count("*").alias("family_size"),
     )
-    labelled = lookup(products, named, "label", spread="product_id")
-    return labelled.select("product_id", "family_id", "family_size", "buyers")
+    return lookup(products, named, "label", spread="product_id").selectExpr(
+        "product_id",
+        "coalesce(family_id, product_id) AS family_id",
+        "coalesce(family_size, 1) AS family_size",
+        "buyers",
+    )
 
 
 def recommend(bought: DataFrame, count: int = 10) -> DataFrame:
@@ -60,7 +57,7 @@ def recommend(bought: DataFrame, count: int = 10) -> DataFrame:
     A customer has a few shelves: their favourite families, and one with all products. A product
     scores the customer's liking for a shelf times its share of that shelf's buyers. Shelves are
     sorted by buyers, so the best new products lie within the first `count` places plus one for each
-    product already bought there. No customer is ever scored against the whole catalog.
+    product already bought there. That gives the same lists as scoring the whole catalog would.
     """
     products = materialize(families(bought))
     # The shelf with all products has no family id.
@@ -80,47 +77,19 @@ def recommend(bought: DataFrame, count: int = 10) -> DataFrame:
     best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
     return (
         offers.selectExpr("customer_id", "product_id", "liking * buyers / shelf_buyers AS score")
-        .unionByName(bought.drop("first"), allowMissingColumns=True)
+        .unionByName(bought, allowMissingColumns=True)
         .groupBy("customer_id", "product_id")
-        .agg(F.max("score").alias("score"), F.max("times").alias("times"))
-        .where("times IS NULL")
+        .agg(F.max("score").alias("score"), F.count("times").alias("purchases"))
+        .where("purchases = 0")
         .select("customer_id", F.row_number().over(best_first).alias("position"), "product_id")
         .where(F.col("position") <= count)
     )
 
 
-def _related_products(bought: DataFrame) -> DataFrame:
-    """Links between products that more customers buy close together than their popularity explains.
-
-    Every purchase is set beside the `CONTEXT` before it, as words are in a sentence, so the work
-    grows with the purchases and not with their square.
-    """
-    strands = F.ceil(F.count("*") / STRAND_PRODUCTS).alias("strands")
-    shared = materialize(bought.groupBy("customer_id").agg(strands).where("strands > 1"))
-    stranded = lookup(bought, shared, "customer_id", spread="product_id")
-    strand = F.pmod(F.xxhash64("product_id"), "strands")
-    in_order = Window.partitionBy("customer_id", strand).orderBy("first", "product_id")
-    earlier = F.array(*(F.lag("product_id", back).over(in_order) for back in range(1, CONTEXT + 1)))
-    links = materialize(
-        stranded.select("product_id", earlier.alias("earlier"))
-        .select("product_id", F.explode("earlier").alias("other"))
-        .where("other IS NOT NULL")
-        .selectExpr("least(product_id, other) AS a", "greatest(product_id, other) AS b")
-        .groupBy("a", "b")
-        .agg(F.count("*").alias("customers"))
-    )
-    degrees = materialize(both_ways(links).groupBy("node").agg(F.sum("customers").alias("degree")))
-    total = degrees.agg(F.sum("degree")).first()[0] or 1
-    links = at_both_ends(links.where("customers > 1"), degrees, "degree")
-    by_chance = F.col("degree_a") / total * F.col("degree_b")
-    surprise = _whole(F.log(F.col("customers") / (1 + by_chance)))
-    return links.select("a", "b", surprise.alias("weight")).where("weight > 0")
-
-
 def _likings(bought: DataFrame, products: DataFrame) -> DataFrame:
-    """Each customer's shelves, with their `liking` for each and how many products they own on it."""
+    """Each customer's shelves, with their `liking` for each and the products `owned` on it."""
     # Buying what few others buy says more about a customer's taste.
-    evidence = _whole(F.col("times") / F.sqrt("buyers")) + 1
+    evidence = F.ceil(_EVIDENCE_UNITS * F.col("times") / F.sqrt("buyers"))
     tastes = materialize(
         lookup(bought, products, "product_id", spread="customer_id")
         .groupBy("customer_id", "family_id")
@@ -143,12 +112,7 @@ def _likings(bought: DataFrame, products: DataFrame) -> DataFrame:
 
 def _each_slot(ranges: DataFrame) -> DataFrame:
     """One row per `slot` of each range. A long range is cut up and shuffled before it expands."""
-    starts = F.sequence("first_slot", "last_slot", F.lit(STRAND_PRODUCTS))
-    end = F.least("last_slot", F.col("start") + (STRAND_PRODUCTS - 1))
+    starts = F.sequence("first_slot", "last_slot", F.lit(_SLOTS_PER_ROW))
+    end = F.least("last_slot", F.col("start") + (_SLOTS_PER_ROW - 1))
     pieces = ranges.withColumn("start", F.explode(starts)).repartition("customer_id", "start")
     return pieces.withColumn("slot", F.explode(F.sequence("start", end)))
-
-
-def _whole(score: Column) -> Column:
-    """A score in whole millionths, whose sums are exact."""
-    return (score * _SCORE_UNITS).cast("bigint")

@@ -94,10 +94,9 @@ def _means() -> list[Column]:
 
 
 def _nearest(centres: np.ndarray) -> Column:
-    distances = F.array(
-        *(
-            sum((F.col(axis) - value) * (F.col(axis) - value) for axis, value in zip(_AXES, centre))
-            for centre in centres.tolist()
-        )
-    )
+    def squared_distance(centre: list[float]) -> Column:
+        gaps = (f"({axis} - {value:.17e})" for axis, value in zip(_AXES, centre, strict=True))
+        return F.expr(" + ".join(f"{gap} * {gap}" for gap in gaps))
+
+    distances = F.array(*map(squared_distance, centres.tolist()))
     return (F.array_position(distances, F.array_min(distances)) - 1).cast("int").alias("segment")

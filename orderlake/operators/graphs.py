@@ -14,6 +14,8 @@ from orderlake.sources.scratch import materialize
 
 # Iterations that run as one plan share one shuffle of the edges.
 ITERATIONS_PER_PLAN = 5
+# An owner's vote grows with the cube of the items behind it, up to this many.
+CONVINCING_ITEMS = 3
 
 
 def both_ways(links: DataFrame) -> DataFrame:
@@ -78,35 +80,59 @@ def page_rank(links: DataFrame, damping: float = 0.85, iterations: int = 20) ->
     return scores
 
 
-def communities(links: DataFrame, iterations: int = 6) -> DataFrame:
-    """A `label` for every `node` of `links`, shared by nodes that are densely linked.
+def item_communities(links: DataFrame, iterations: int = 4) -> DataFrame:
+    """Each item's number of `owners`, and a `label` that items with the same owners share.
 
-    This is label propagation (Raghavan, Albert and Kumara, 2007): every node takes the label with
-    the most `weight` among its neighbours. Its own label votes with half the weight of its
-    strongest link, which keeps pairs from swapping labels for ever. Weights should be integers, so
-    that close votes do not depend on the order of adding.
+    `links` has distinct, stored `owner` and `item` rows. This is label propagation (Raghavan,
+    Albert and Kumara, 2007) between the two sides in turn, so every link votes and no two items
+    are ever paired. The label is null unless at least two of the item's owners vote for it.
+
+    Owners start with the label of any one of their items. After that, an owner's vote for an item
+    counts only the other items that have the label, or an item would keep confirming itself.
     """
-    edges = materialize(both_ways(links))
-    hot = HotKeys(edges, "neighbour")
-    strongest = edges.groupBy("node").agg(F.max(F.struct("weight", "neighbour")).alias("link"))
-    labels = nodes = materialize(
-        strongest.selectExpr(
-            "node", "least(node, link.neighbour) AS label", "link.weight DIV 2 AS weight"
+    hot = HotKeys(links, "owner", "item")
+    items = materialize(links.groupBy("item").agg(F.count("*").alias("owners")))
+    items = items.withColumn("label", F.col("item"))
+    for iteration in range(iterations):
+        volumes = items.groupBy("label").agg(F.sum("owners").alias("volume"))
+        sized = lookup(items.select("item", "label"), volumes, "label", spread="item")
+        labelled = lookup(links, sized, "item", spread="owner", hot=hot, sized_like=items)
+        if iteration == 0:
+            any_label = F.min_by(F.struct("label", "volume"), F.xxhash64("label")).alias("choice")
+            owners = labelled.groupBy("owner").agg(any_label, F.count("*").alias("links"))
+            vote = F.expr("if(links > 1, 1, 0)")
+        else:
+            owners = _choices(labelled.withColumn("vote", F.lit(1)), "owner")
+            other_items = F.expr("choice.voters - if(label = choice.label, 1, 0)")
+            vote = F.pow(F.least(other_items, F.lit(CONVINCING_ITEMS)), 3).cast("int")
+        ballots = lookup(labelled, materialize(owners), "owner", spread="item", hot=hot)
+        ballots = ballots.select("item", "choice.label", "choice.volume", vote.alias("vote"))
+        items = materialize(
+            _choices(ballots, "item").selectExpr("item", "links AS owners", "choice.*")
         )
-    )
-    edges = edges.unionByName(nodes.selectExpr("node", "node AS neighbour", "weight"))
-    for iteration in range(1, iterations + 1):
-        voters = labels.selectExpr("node AS neighbour", "label")
-        labels = (
-            lookup(edges, voters, "neighbour", spread="node", hot=hot, sized_like=nodes)
-            .groupBy("node", "label")
-            .agg(F.sum("weight").alias("votes"))
-            .groupBy("node")
-            .agg(F.min(F.struct(-F.col("votes"), "label"))["label"].alias("label"))
+    return items.selectExpr("item", "owners", "if(voters > 1, label, NULL) AS label")
+
+
+def _choices(ballots: DataFrame, node: str) -> DataFrame:
+    """Per node, its number of `links` and its `choice` of label.
+
+    Votes are divided by the root of a label's `volume`, its links in all, as in a cosine. Without
+    that, the label of the most popular items would swallow the others.
+    """
+    strength = F.struct(F.col("votes") / F.sqrt("volume"), F.bitwise_not("label"))
+    return (
+        ballots.groupBy(node, "label", "volume")
+        .agg(
+            F.sum("vote").alias("votes"),
+            F.count_if(F.col("vote") > 0).alias("voters"),
+            F.count("*").alias("links"),
         )
-        if iteration % ITERATIONS_PER_PLAN == 0:
-            labels = materialize(labels)
-    return labels.select("node", "label")
+        .groupBy(node)
+        .agg(
+            F.max_by(F.struct("label", "volume", "voters"), strength).alias("choice"),
+            F.sum("links").alias("links"),
+        )
+    )
 
 
 def _rank(node: str, step: int) -> Column:

@@ -112,8 +112,7 @@ def test_recommendations_are_whole_when_few_products_are_left(spark, odd_dir, no
     recommendations(spark, odd_dir)
 
 
-def test_families_recover_planted_tastes_despite_a_shared_account(spark, monkeypatch):
-    monkeypatch.setattr(assortment, "STRAND_PRODUCTS", 10)
+def test_families_recover_planted_tastes_despite_a_shared_account(spark):
     random, tastes = Random(1), [range(start, start + 8) for start in range(0, 40, 8)]
     bought = [(buyer, item) for buyer in range(150) for item in random.sample(tastes[buyer % 5], 4)]
     bought += [(999, item) for item in range(41)]
