@@ -7,24 +7,24 @@ import inspect
 import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
-from datetime import timedelta
+from datetime import date, timedelta
 from importlib import import_module
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.errors import BuildFailed, OrderlakeError, SourceRejected, summary
-from orderlake.jobs import build, daily, exports, incremental, ingest, loads
+from orderlake.jobs import build, daily, exports, ingest, loads, repairs
 from orderlake.jobs.warehouse import Warehouse
 from orderlake.plans.pricing import highest_order_id
-from orderlake.plans.staging import STAGING_MODELS
-from orderlake.quality import checks
+from orderlake.plans.staging import STAGING_MODELS, clean_orders
+from orderlake.quality import checks, layers
 from orderlake.schemas import REQUEST_TYPES
 from orderlake.session import build_session
 from orderlake.sources.csv_files import read_csv
 from orderlake.sources.database import open_database
 from orderlake.sources.landing import LandingFolder
-from orderlake.sources.scratch import control_rows
+from orderlake.sources.scratch import control_rows, materialize
 from orderlake.streaming.landing import start_daily_runs
 
 log = logging.getLogger(__name__)
@@ -132,7 +132,23 @@ def _build(warehouse: Warehouse, args: Namespace) -> None:
 @command("repair-fact")
 def _repair_fact(warehouse: Warehouse, args: Namespace) -> DataFrame:
     """Merge the orders that the lookback missed, without a full refresh."""
-    return incremental.repair_fact(warehouse)
+    return repairs.repair_fact(warehouse)
+
+
+@command("backfill-customers")
+def _backfill_customers(warehouse: Warehouse, args: Namespace) -> DataFrame:
+    """Fill in the state and tier of orders whose customer was extracted after them."""
+    return repairs.backfill_customers(warehouse)
+
+
+@command("reconcile", argument("--orders", "list orders instead of days", action="store_true"))
+def _reconcile(warehouse: Warehouse, args: Namespace) -> DataFrame:
+    """Show the days, or the orders, on which the gold layer disagrees with raw."""
+    orders, fact = warehouse.silver(clean_orders), warehouse.built("fct_orders")
+    if args.orders:
+        return layers.fact_drift(orders, fact)
+    days = layers.reconcile_days(orders, fact, warehouse.built("mart_daily_sales"))
+    return days.where("NOT balanced").orderBy("order_day")
 
 
 @command("daily", *LANDING, argument("--all", "go on until no file remains", action="store_true"))
@@ -172,12 +188,19 @@ def _ledger(warehouse: Warehouse, args: Namespace) -> DataFrame:
 
 
 @command("check", argument("--violations", "list the offenders", action="store_true"))
-def _check(warehouse: Warehouse, args: Namespace) -> DataFrame:
+def _check(warehouse: Warehouse, args: Namespace) -> None:
     """Run the data checks on the stored tables without building anything."""
     models = {model.name: warehouse.silver(model) for model in STAGING_MODELS}
     models |= {name: table.read() for name, table in warehouse.gold.items() if table.exists()}
     runnable = [check for check in checks.WAREHOUSE_CHECKS if check.model in models]
-    return (checks.check_violations if args.violations else checks.check_report)(models, runnable)
+    if args.violations:
+        result = failures = materialize(checks.check_violations(models, runnable))
+    else:
+        result = materialize(checks.check_report(models, runnable))
+        failures = result.where("failures > 0")
+    _present(result, args)
+    if not failures.isEmpty():
+        raise BuildFailed("the stored tables do not pass the data checks")
 
 
 @command("compact")
@@ -195,14 +218,14 @@ def _compact(warehouse: Warehouse, args: Namespace) -> None:
 def _intake(warehouse: Warehouse, args: Namespace) -> DataFrame:
     """Price and number order requests, and write them as daily order files."""
     requests = read_csv(warehouse.spark, args.requests, REQUEST_TYPES)
-    products, last_id = _gold(warehouse, "dim_products"), highest_order_id(warehouse.orders.read())
-    return exports.take_in_requests(requests, products, last_id, args.folder)
+    last_id = highest_order_id(warehouse.loaded("orders"))
+    return exports.take_in_requests(requests, warehouse.built("dim_products"), last_id, args.folder)
 
 
 @command("export-orders", argument("folder", "replaced by one subfolder per order day"))
 def _export_orders(warehouse: Warehouse, args: Namespace) -> None:
     """Export raw orders as CSV."""
-    exports.export_orders_by_day(warehouse.orders.read(), args.folder)
+    exports.export_orders_by_day(warehouse.loaded("orders"), args.folder)
 
 
 @command(
@@ -212,7 +235,7 @@ def _export_orders(warehouse: Warehouse, args: Namespace) -> None:
 )
 def _publish_sales(warehouse: Warehouse, args: Namespace) -> DataFrame:
     """Publish the daily sales mart to a database and verify it."""
-    mart = _gold(warehouse, "mart_daily_sales")
+    mart = warehouse.built("mart_daily_sales")
     return exports.publish_sales(mart, open_database(args.database), args.table)
 
 
@@ -245,24 +268,37 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark = build_session(args.master, dict(setting.split("=", 1) for setting in args.conf))
     try:
         if args.command == "query":
-            result = extract_queries()[args.name](spark, args.extracts)
+            query = extract_queries()[args.name]
+            result = query(spark, args.folder, **_parameters(query, args.set))
         else:
             run, _ = _COMMANDS[args.command]
             result = run(Warehouse(spark, args.warehouse, catalog=args.catalog), args)
-        if result is not None and args.output:
-            result.write.parquet(args.output)
-        elif result is not None:
-            result.show(args.rows, truncate=False)
+        if result is not None:
+            _present(result, args)
     except (OrderlakeError, FileNotFoundError, FileExistsError, StreamingQueryException) as error:
         log.error("%s", summary(error))
         return 1
     return 0
 
 
-def _gold(warehouse: Warehouse, name: str) -> DataFrame:
-    if not warehouse.gold[name].exists():
-        raise BuildFailed(f"{name} has not been built")
-    return warehouse.gold[name].read()
+def _present(result: DataFrame, args: Namespace) -> None:
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show(args.rows, truncate=False)
+
+
+def _parameters(query: Callable[..., DataFrame], assignments: Sequence[str]) -> dict[str, object]:
+    """A query's optional parameters from `name=value` text. Days and times are in ISO form."""
+    _, _, *optional = inspect.signature(query).parameters.values()
+    defaults = {parameter.name: parameter.default for parameter in optional}
+    parameters = {}
+    for name, _, text in (assignment.partition("=") for assignment in assignments):
+        if name not in defaults:
+            raise OrderlakeError(f"{query.__name__} takes {list(defaults)}, but not {name}")
+        is_time = isinstance(defaults[name], date)
+        parameters[name] = defaults[name].fromisoformat(text) if is_time else text
+    return parameters
 
 
 def _landing(warehouse: Warehouse, args: Namespace) -> LandingFolder:
@@ -288,5 +324,6 @@ def _parser() -> argparse.ArgumentParser:
     commands.add_parser("queries", help="List the jobs and reports that run on extracts.")
     query = commands.add_parser("query", parents=[shared], help="Run one of them.")
     query.add_argument("name", choices=extract_queries(), metavar="name")
-    query.add_argument("extracts", help="a folder of Parquet extracts")
+    query.add_argument("folder", help="a folder of Parquet extracts or, for reports, a warehouse")
+    query.add_argument("--set", action="append", default=[], help="such as as_of=2026-09-01")
     return parser

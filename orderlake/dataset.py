@@ -1,6 +1,7 @@
 """A folder of Parquet extracts, and the models that are derived from them on the fly.
 
-The `queries` module of each package runs its jobs on such a folder.
+The `queries` module of each package runs its jobs on such a folder. Reports, audits and learned
+models that need only orders, customers, products and stock also run on a warehouse's folder.
 """
 
 from __future__ import annotations
@@ -11,8 +12,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlake.errors import TableMissing
+from orderlake.jobs.warehouse import Warehouse
 from orderlake.plans import facts, order_files, pricing, staging
 from orderlake.schemas import ORDER_TYPES, RAW_CUSTOMER_TYPES, REQUEST_TYPES, ddl
+from orderlake.sources.files import Files
 
 # The shop times at which the order history and the landing files end. Reports that depend on
 # "now" default to these, so that the same extracts always give the same result.
@@ -53,6 +57,14 @@ EXTRACT_SCHEMAS = {
     "order_requests": ddl(REQUEST_TYPES),
 }
 
+# The extract that holds each raw table.
+RAW_EXTRACTS = {
+    "orders": "order_history",
+    "customers": "crm_customers",
+    "products": "product_catalog",
+    "inventory": "inventory_feed",
+}
+
 
 class Dataset:
     """Each extract is a file or a folder called `<name>.parquet`."""
@@ -108,3 +120,32 @@ class Dataset:
         return order_files.loadable_orders(
             self.landing_files(), self.table("landing_orders"), self.table("ingestion_control")
         )
+
+
+class WarehouseDataset(Dataset):
+    """A warehouse in place of extracts. The fact is the stored one, so reports need no joins."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        self.warehouse = Warehouse(spark, self.folder)
+
+    def table(self, name: str) -> DataFrame:
+        for source, extract in RAW_EXTRACTS.items():
+            if extract == name:
+                return self.warehouse.loaded(source)
+        raise TableMissing(f"a warehouse keeps no {name}; use a folder of extracts")
+
+    def current_products(self) -> DataFrame:
+        return self.warehouse.built("dim_products")
+
+    def fact(self, *attributes: str) -> DataFrame:
+        return self.warehouse.built("fct_orders")
+
+    def order_lines(self) -> DataFrame:
+        return facts.fold_fact(self.fact())
+
+
+def open_dataset(spark: SparkSession, folder: str) -> Dataset:
+    """The warehouse in `folder`, or else its extracts."""
+    is_warehouse = Files(spark).exists(posixpath.join(folder, "raw", "orders"))
+    return (WarehouseDataset if is_warehouse else Dataset)(spark, folder)

@@ -9,6 +9,10 @@ class SourceRejected(OrderlakeError, ValueError):
     """A source is unfit to load. Its target table was left as it was."""
 
 
+class TableMissing(OrderlakeError):
+    """A job needs a table that has not been loaded or built."""
+
+
 class BuildFailed(OrderlakeError):
     """A data check failed, or a model could not be built."""
 

@@ -22,6 +22,15 @@ def money_total(amount: Column | str) -> Column:
     return F.coalesce(F.sum(amount), F.lit(0)).cast(MONEY_TOTAL)
 
 
+def in_cents(amount: str) -> Column:
+    """An amount as a whole number, which sums much faster and holds up to 9 * 10^16 in money."""
+    return (F.col(amount) * 100).cast("bigint")
+
+
+def from_cents(cents: str) -> Column:
+    return (F.col(cents) * F.lit(CENT)).cast(MONEY_TOTAL)
+
+
 def mean_amount(total: Column, count: Column) -> Column:
     """A mean rounded once to cents.
 

@@ -84,7 +84,7 @@ def price_periods(responses: DataFrame) -> DataFrame:
     records = catalog_records(responses.select("pull_date", "response_id", "http_status", "body"))
     cleaned = clean_products(records, "pull_date", "response_id", "position", "problem")
     cleaned = materialize(cleaned.drop("product_name", "category"))
-    good = pull_verdicts(cleaned, "pull_date").where("problem IS NULL").select("pull_date")
+    good = pull_verdicts(cleaned).where("problem IS NULL").select("pull_date")
     listed = last_per_key(
         cleaned.where("product_id IS NOT NULL").drop("problem"),
         ["product_id", "pull_date"],

@@ -1,24 +1,24 @@
-"""Keeping the stored fact and the daily sales mart current without rebuilding history."""
+"""Keeping the stored fact current without rebuilding history."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import datetime, timedelta
+from functools import partial
 from urllib.parse import quote
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.functions.money import money_total
-from orderlake.functions.times import day_of, shop_time_literal
+from orderlake.functions.times import shop_time_literal
 from orderlake.jobs.loads import upsert_orders
+from orderlake.jobs.parallel import side_by_side
 from orderlake.jobs.warehouse import Warehouse
 from orderlake.plans.facts import order_fact
-from orderlake.plans.marts import daily_sales
+from orderlake.plans.order_files import last_arrivals
 from orderlake.plans.staging import clean_customers, clean_orders, clean_products
-from orderlake.quality.layers import fact_drift
 from orderlake.sources.files import Files
-from orderlake.sources.scratch import materialize
-from orderlake.sources.tables import KeyedTable, Table
+from orderlake.sources.tables import KeyedTable
 
 LOOKBACK = timedelta(days=2)
 # The cutoff of a fact that exists but has no dated row.
@@ -30,10 +30,12 @@ def lookback_cutoff(fact: KeyedTable, lookback: timedelta = LOOKBACK) -> datetim
 
     The clock plays no part, so a pause loses nothing, but one future-dated row moves it for all.
     """
-    newest = fact.greatest("updated_at")
-    if newest is None:
-        return EARLIEST_CUTOFF
-    return max(newest, datetime.min + lookback) - lookback
+    return _cutoff_before(fact.greatest("updated_at"), lookback)
+
+
+def enriched(warehouse: Warehouse, orders: DataFrame) -> DataFrame:
+    """Cleaned orders as fact rows, with the attributes that the warehouse has now."""
+    return order_fact(orders, warehouse.silver(clean_customers), warehouse.silver(clean_products))
 
 
 def refresh_fact(
@@ -52,70 +54,71 @@ def refresh_fact(
     A merge can itself move the cutoff. Retries that pass the same `run_id` reuse the cutoff of
     the first attempt, and so leave the same fact as a single undisturbed run.
     """
-    orders, dimensions = warehouse.silver(clean_orders), _dimensions(warehouse)
     if full_refresh or not warehouse.fact.exists():
-        warehouse.fact.replace(order_fact(orders, *dimensions))
+        warehouse.fact.replace(enriched(warehouse, warehouse.silver(clean_orders)))
         return None
     cutoff = _cutoff_of_run(warehouse, lookback, run_id)
-    recent = orders.where(F.col("updated_at") >= shop_time_literal(cutoff))
-    warehouse.fact.upsert(order_fact(recent, *dimensions))
+    _merge_since(warehouse, cutoff)
     return cutoff
 
 
-def repair_fact(warehouse: Warehouse) -> DataFrame:
-    """Merge exactly the orders on which the fact and raw disagree, and sum up what that changed.
-
-    The fact then has the orders that a full refresh would give it, but only the repaired ones are
-    written, and the others keep the attributes that they were sold with.
-    """
-    orders = warehouse.silver(clean_orders)
-    drift = materialize(fact_drift(orders, warehouse.fact.read()))
-    current = materialize(orders.join(drift.select("order_id"), "order_id", "left_semi"))
-    warehouse.fact.upsert(order_fact(current, *_dimensions(warehouse)), replacing=drift)
-    return drift.groupBy("drift", "fact_status", "raw_status").agg(
-        F.count("*").alias("orders"),
-        money_total("fact_amount").alias("amount_before"),
-        money_total("raw_amount").alias("amount_after"),
-    )
-
-
 def merge_arrivals(warehouse: Warehouse, arrivals: DataFrame) -> None:
-    """Upsert validated files in name order, refreshing the fact after each, without checks.
-
-    The files cannot be merged at once, because each moves the cutoff for the next.
-    """
+    """Upsert validated files in name order, merging the fact after each, without checks."""
     for (file_name,) in sorted(arrivals.select("file_name").distinct().collect()):
-        upsert_orders(warehouse, arrivals.where(F.col("file_name") == file_name))
-        refresh_fact(warehouse)
+        load = partial(upsert_orders, warehouse, arrivals.where(F.col("file_name") == file_name))
+        _, cutoff = side_by_side(warehouse.spark, [load, partial(lookback_cutoff, warehouse.fact)])
+        _merge_since(warehouse, cutoff)
 
 
-def touched_days(before: DataFrame, changes: DataFrame) -> DataFrame:
-    """Each `sales_date` that changed orders fall on, or fell on before they changed."""
-    replaced = before.join(changes.select("order_id"), "order_id", "left_semi")
-    day = day_of("order_date").alias("sales_date")
-    return replaced.select(day).unionByName(changes.select(day)).distinct()
+def merge_backlog(warehouse: Warehouse, arrivals: DataFrame) -> None:
+    """Leave the same raw orders and fact as `merge_arrivals`, in far fewer steps.
 
+    A file that brings the newest update so far fixes the next file's cutoff in advance. So a run
+    of such files is merged at once, with every row held against the cutoff of its own file.
+    """
+    waiting = dict(sorted(arrivals.groupBy("file_name").agg(F.max("updated_at")).collect()))
+    while waiting:
+        cutoffs = _foreseeable_cutoffs(warehouse, waiting)
+        run, first = arrivals.where(F.col("file_name").isin(list(cutoffs))), min(cutoffs)
+        limits = F.array(*map(shop_time_literal, cutoffs.values()))
+        own_cutoff = F.map_from_arrays(F.lit(list(cutoffs)), limits)[F.col("file_name")]
+        caught = clean_orders(run, "file_name").where(F.col("updated_at") >= own_cutoff)
+        # The first merge also takes the recent raw orders, unless its file has just replaced them.
+        replaced = run.where(F.col("file_name") == first).select("order_id")
+        recent = _updated_since(warehouse, cutoffs[first]).join(replaced, "order_id", "left_anti")
+        merged = last_arrivals(caught.unionByName(recent, allowMissingColumns=True))
+        upsert_orders(warehouse, last_arrivals(run))
+        warehouse.fact.upsert(enriched(warehouse, merged))
+        waiting = {name: newest for name, newest in waiting.items() if name not in cutoffs}
+
+
+def _foreseeable_cutoffs(
+    warehouse: Warehouse, newest_updates: Mapping[str, datetime | None]
+) -> dict[str, datetime]:
+    """The cutoffs of the next files, up to the first file after which the cutoff might fall."""
+    tables = (warehouse.fact, warehouse.orders)
+    mark, in_raw = side_by_side(
+        warehouse.spark, [partial(table.greatest, "updated_at") for table in tables]
+    )
+    cutoffs = {}
+    for file_name, newest in newest_updates.items():
+        cutoffs[file_name] = _cutoff_before(mark, LOOKBACK)
+        if newest is None or mark is None or newest < max(mark, in_raw or mark):
+            break
+        mark = newest
+    return cutoffs
 
-def refresh_sales_days(mart: Table, lines: DataFrame, days: DataFrame) -> None:
-    """Recompute the given days of the stored daily sales mart from the current order lines.
 
-    Buyer counts cannot be corrected by subtraction, so a day is recomputed whole. Groups that
-    lost all their sales disappear. The list of days is no longer than the calendar.
-    """
-    dates = [day for (day,) in days.collect()]
-    if not dates:
-        return
+def _merge_since(warehouse: Warehouse, cutoff: datetime) -> None:
+    warehouse.fact.upsert(enriched(warehouse, _updated_since(warehouse, cutoff)))
 
-    def is_touched(column: str) -> Column:
-        day = day_of(column)
-        return F.when(day.isNull(), None in dates).otherwise(day.isin(list(filter(None, dates))))
 
-    kept = mart.read().where(~is_touched("sales_date"))
-    mart.replace(kept.unionByName(daily_sales(lines.where(is_touched("order_date")))))
+def _updated_since(warehouse: Warehouse, cutoff: datetime) -> DataFrame:
+    return warehouse.silver(clean_orders).where(F.col("updated_at") >= shop_time_literal(cutoff))
 
 
-def _dimensions(warehouse: Warehouse) -> tuple[DataFrame, DataFrame]:
-    return warehouse.silver(clean_customers), warehouse.silver(clean_products)
+def _cutoff_before(newest: datetime | None, lookback: timedelta) -> datetime:
+    return EARLIEST_CUTOFF if newest is None else max(newest, datetime.min + lookback) - lookback
 
 
 def _cutoff_of_run(warehouse: Warehouse, lookback: timedelta, run_id: str | None) -> datetime:

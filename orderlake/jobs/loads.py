@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -80,19 +81,36 @@ def load_product_files(warehouse: Warehouse, path: str) -> None:
     _load(warehouse, "products", read_json_arrays(warehouse.spark, path, ddl(RAW_PRODUCT_TYPES)))
 
 
-def load_product_pull(
-    warehouse: Warehouse, urls: DataFrame, fetch: catalog_api.Fetcher | None = None
-) -> None:
-    """Replace raw products with one pull of the product service's pages, each fetched once.
+def load_product_pulls(
+    warehouse: Warehouse, requests: DataFrame, fetch: catalog_api.Fetcher | None = None
+) -> dict[date, str | None]:
+    """Replace raw products with each good pull in date order, and give every pull's problem.
 
-    A single bad page refuses the whole pull, because a partial catalog would orphan orders.
+    `requests` has the `url` of each page under its `pull_date`, and each is fetched once. A single
+    bad page refuses its whole pull, because a partial catalog would orphan orders.
     """
     fetch = fetch or catalog_api.http_fetcher()
-    records = materialize(catalog_api.catalog_records(fetch(urls.select("url").distinct())))
-    verdict = catalog_api.pull_verdicts(records).first()
-    if verdict.problem:
-        raise SourceRejected(f"the catalog pull was refused: {verdict.problem}")
-    replace_raw(warehouse, "products", records.where("position IS NOT NULL"))
+    responses = fetch(requests.select("pull_date", "url").distinct())
+    records = materialize(catalog_api.catalog_records(responses))
+    verdicts = catalog_api.pull_verdicts(records).select("pull_date", "problem")
+    problems = dict(sorted(verdicts.collect()))
+    for pull_date, problem in problems.items():
+        if problem:
+            log.warning("the catalog pull of %s was refused: %s", pull_date, problem)
+        else:
+            pulled = records.where(F.col("pull_date") == pull_date)
+            replace_raw(warehouse, "products", pulled.where("position IS NOT NULL"))
+    return problems
+
+
+def load_product_pull(
+    warehouse: Warehouse, urls: DataFrame, fetch: catalog_api.Fetcher | None = None
+) -> None:
+    """Replace raw products with today's pull of `urls`. A refused pull raises SourceRejected."""
+    today = warehouse.clock().date()
+    problems = load_product_pulls(warehouse, urls.withColumn("pull_date", F.lit(today)), fetch)
+    if problem := problems.get(today, "no pages"):
+        raise SourceRejected(f"the catalog pull was refused: {problem}")
 
 
 def load_order_history(warehouse: Warehouse, path: str) -> None:

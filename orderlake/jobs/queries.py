@@ -2,52 +2,48 @@
 
 from __future__ import annotations
 
-import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.dataset import Dataset
-from orderlake.errors import SourceRejected
 from orderlake.functions.times import shop_time_literal
 from orderlake.history.orders import change_counts
 from orderlake.history.snapshots import restated_sales
-from orderlake.jobs import build, exports
-from orderlake.jobs.incremental import (
-    merge_arrivals,
-    refresh_fact,
-    refresh_sales_days,
-    repair_fact,
-    touched_days,
+from orderlake.jobs import build, exports, repairs
+from orderlake.jobs.incremental import merge_arrivals, merge_backlog, refresh_fact
+from orderlake.jobs.loads import load_product_pulls, replace_raw, upsert_orders
+from orderlake.jobs.parallel import side_by_side
+from orderlake.jobs.restore import (
+    after_daily_files,
+    before_daily_files,
+    load_latest,
+    restore_fact,
+    restore_warehouse,
 )
-from orderlake.jobs.loads import load_product_pull, replace_raw, upsert_orders
-from orderlake.jobs.restore import load_latest, replay_daily_files, restore_fact, restore_warehouse
 from orderlake.jobs.warehouse import Warehouse
 from orderlake.plans import marts, pricing
+from orderlake.plans.corrections import corrected, orders_of_visits, sales_of, touched_visits
 from orderlake.plans.facts import fold_fact
 from orderlake.plans.order_files import last_arrivals
-from orderlake.plans.staging import clean_products
+from orderlake.plans.staging import clean_products, rounded_orders
 from orderlake.schemas import RAW_PRODUCT_TYPES, ddl
 from orderlake.sources.catalog_api import replay_fetcher
 from orderlake.sources.database import open_database
 from orderlake.sources.scratch import control_rows, materialize, scratch_folder
 
-log = logging.getLogger(__name__)
-
 
 def load_products_api(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the saved catalog pulls in date order, and give the products that raw is left with."""
     responses = Dataset(spark, data_dir).table("catalog_responses")
     warehouse = Warehouse.temporary(spark)
-    products, pulled_on = control_rows(spark, [], ddl(RAW_PRODUCT_TYPES)), None
-    for (pull_date,) in sorted(responses.select("pull_date").distinct().collect()):
-        pull = responses.where(F.col("pull_date") == pull_date)
-        try:
-            load_product_pull(warehouse, pull.select("url"), replay_fetcher(pull))
-        except SourceRejected as error:
-            log.warning("%s: %s", pull_date, error)
-        else:
-            products, pulled_on = warehouse.raw["products"].read(), pull_date
+    problems = load_product_pulls(warehouse, responses, replay_fetcher(responses))
+    pulled_on = max((day for day, problem in problems.items() if not problem), default=None)
+    if pulled_on:
+        products = warehouse.loaded("products")
+    else:
+        products = control_rows(spark, [], ddl(RAW_PRODUCT_TYPES))
     return clean_products(products).select(F.lit(pulled_on).cast("date").alias("pull_date"), "*")
 
 
@@ -63,9 +59,9 @@ def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 def gated_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build, load the latest deliveries, build again, and report what the checks held back."""
     data = Dataset(spark, data_dir)
-    warehouse = restore_warehouse(data)
+    warehouse, arrivals = side_by_side(spark, [partial(restore_warehouse, data), data.arrivals])
     build.build_warehouse(warehouse)
-    load_latest(warehouse, data)
+    load_latest(warehouse, arrivals, data.table("crm_customers_next"))
     report = build.build_warehouse(warehouse)
     described = build.describe_build(warehouse, report, list(warehouse.gold))
     return described.select("model", "status", "blocked_by", "row_count")
@@ -73,21 +69,31 @@ def gated_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fct_orders_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact after it has been merged, with a two-day lookback, after each daily file."""
-    return replay_daily_files(Dataset(spark, data_dir)).fact.read()
+    warehouse, arrivals = before_daily_files(Dataset(spark, data_dir))
+    merge_arrivals(warehouse, arrivals)
+    return warehouse.fact.read()
 
 
 def fact_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact after the latest deliveries and a full refresh, which recovers late orders."""
     data = Dataset(spark, data_dir)
-    warehouse = restore_fact(data)
-    load_latest(warehouse, data)
+    warehouse, arrivals = before_daily_files(data)
+    load_latest(warehouse, arrivals, data.table("crm_customers_next"))
     refresh_fact(warehouse, full_refresh=True)
     return warehouse.fact.read()
 
 
 def fact_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the orders that the lookback missed into the fact, and sum up what that changed."""
-    return repair_fact(replay_daily_files(Dataset(spark, data_dir)))
+    return repairs.repair_fact(after_daily_files(Dataset(spark, data_dir)))
+
+
+def late_customer_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill in the fact's orders whose customer first appears in the later extract."""
+    data = Dataset(spark, data_dir)
+    warehouse = restore_fact(data)
+    replace_raw(warehouse, "customers", data.table("crm_customers_next"))
+    return repairs.backfill_customers(warehouse)
 
 
 def fact_after_customer_reload(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,22 +113,33 @@ def fact_after_customer_reload(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_sales_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Update the days of the stored sales mart that the daily files touch, and list changes."""
+    """Correct the stored sales mart for the daily files, and list the groups that changed."""
     data = Dataset(spark, data_dir)
-    warehouse, arrivals = restore_fact(data), data.arrivals()
-    mart = warehouse.gold["mart_daily_sales"]
-    before = materialize(marts.daily_sales(data.order_lines()))
-    mart.replace(before)
-    days = touched_days(warehouse.fact.read(), arrivals)
-    merge_arrivals(warehouse, arrivals)
-    refresh_sales_days(mart, fold_fact(warehouse.fact.read()), days)
-    return restated_sales(before, mart.read())
+    opening_totals = partial(materialize, marts.daily_totals(data.order_lines()))
+    (warehouse, arrivals), totals = side_by_side(
+        spark, [partial(before_daily_files, data), opening_totals]
+    )
+    mart, before = warehouse.gold["mart_daily_sales"], warehouse.fact.read()
+    mart.replace(sales_of(totals))
+
+    merge_backlog(warehouse, arrivals)
+    visits = materialize(touched_visits(before, arrivals))
+    old_lines = fold_fact(orders_of_visits(before, visits))
+    new_lines = fold_fact(orders_of_visits(warehouse.fact.read(), visits))
+    mart.replace(sales_of(corrected(totals, old_lines, new_lines)))
+    return restated_sales(sales_of(totals), mart.read())
+
+
+def upserted_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw orders after the backlog of daily files has been upserted in one step."""
+    warehouse, arrivals = _raw_orders_and_backlog(Dataset(spark, data_dir))
+    upsert_orders(warehouse, last_arrivals(arrivals))
+    return rounded_orders(warehouse.orders.read())
 
 
 def upsert_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the backlog of daily files in one step, and account for each file's rows."""
-    data = Dataset(spark, data_dir)
-    warehouse, arrivals = restore_warehouse(data, "orders"), data.arrivals()
+    warehouse, arrivals = _raw_orders_and_backlog(Dataset(spark, data_dir))
     before = warehouse.orders.read()
     upsert_orders(warehouse, last_arrivals(arrivals))
     return change_counts(before, arrivals)
@@ -175,3 +192,9 @@ def publish_sales_to_database(
     database = open_database(address or f"{scratch_folder(spark, 'database')}/warehouse.db")
     mart = marts.daily_sales(Dataset(spark, data_dir).order_lines())
     return exports.publish_sales(mart, database)
+
+
+def _raw_orders_and_backlog(data: Dataset) -> tuple[Warehouse, DataFrame]:
+    restore = partial(restore_warehouse, data, "orders")
+    warehouse, arrivals = side_by_side(data.spark, [restore, data.arrivals])
+    return warehouse, arrivals

@@ -4,29 +4,28 @@ from __future__ import annotations
 
 from functools import partial
 
-from orderlake.dataset import Dataset
-from orderlake.jobs.incremental import merge_arrivals, refresh_fact
+from pyspark.sql import DataFrame
+
+from orderlake.dataset import RAW_EXTRACTS, Dataset
+from orderlake.jobs.incremental import merge_backlog, refresh_fact
 from orderlake.jobs.loads import replace_raw, upsert_orders
 from orderlake.jobs.parallel import side_by_side
 from orderlake.jobs.warehouse import Warehouse
+from orderlake.operators.sizes import on_idle_cores
 from orderlake.plans.order_files import last_arrivals
 
-# The extract that holds each raw table.
-RAW_EXTRACTS = {
-    "orders": "order_history",
-    "customers": "crm_customers",
-    "products": "product_catalog",
-    "inventory": "inventory_feed",
-}
-
 
 def restore_warehouse(data: Dataset, *sources: str, ledger: bool = False) -> Warehouse:
     """A warehouse with the named raw tables, by default all four, and nothing in gold."""
     warehouse = Warehouse.temporary(data.spark)
-    loads = [
-        partial(replace_raw, warehouse, source, data.table(RAW_EXTRACTS[source]))
-        for source in sources or RAW_EXTRACTS
-    ]
+
+    def load(source: str) -> None:
+        rows = data.table(RAW_EXTRACTS[source])
+        if source == "orders":
+            rows = on_idle_cores(rows, "order_id")
+        replace_raw(warehouse, source, rows)
+
+    loads = [partial(load, source) for source in sources or RAW_EXTRACTS]
     if ledger:
         loads.append(partial(warehouse.ledger.restore, data.table("ingestion_control")))
     side_by_side(data.spark, loads)
@@ -40,19 +39,25 @@ def restore_fact(data: Dataset) -> Warehouse:
     return warehouse
 
 
-def replay_daily_files(data: Dataset) -> Warehouse:
-    """A warehouse whose fact has then been merged after each of the loadable daily files."""
+def before_daily_files(data: Dataset) -> tuple[Warehouse, DataFrame]:
+    """That warehouse, and the rows of the loadable daily files that it has yet to take."""
     warehouse, arrivals = side_by_side(data.spark, [partial(restore_fact, data), data.arrivals])
-    merge_arrivals(warehouse, arrivals)
+    return warehouse, arrivals
+
+
+def after_daily_files(data: Dataset) -> Warehouse:
+    """That warehouse as it stands once its fact has been merged after each of those files."""
+    warehouse, arrivals = before_daily_files(data)
+    merge_backlog(warehouse, arrivals)
     return warehouse
 
 
-def load_latest(warehouse: Warehouse, data: Dataset) -> None:
-    """Bring raw up to date with the daily files and the later customer extract. Gold stays."""
+def load_latest(warehouse: Warehouse, arrivals: DataFrame, customers: DataFrame) -> None:
+    """Bring raw up to date with daily files and a later customer extract. Gold stays."""
     side_by_side(
-        data.spark,
+        warehouse.spark,
         [
-            lambda: upsert_orders(warehouse, last_arrivals(data.arrivals())),
-            lambda: replace_raw(warehouse, "customers", data.table("crm_customers_next")),
+            partial(upsert_orders, warehouse, last_arrivals(arrivals)),
+            partial(replace_raw, warehouse, "customers", customers),
         ],
     )

@@ -7,6 +7,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orderlake.errors import TableMissing
 from orderlake.functions.times import utc_now
 from orderlake.jobs.ledger import Ledger
 from orderlake.plans.staging import STAGING_MODELS, StagingModel
@@ -35,8 +36,8 @@ class Warehouse:
         self.clock = clock
         self.ledger = Ledger(spark, f"{root}/raw/ingestion_control")
         self.order_stage = Table(spark, f"{root}/raw/orders_daily_stage")
-        self.orders = KeyedTable(spark, f"{root}/raw/orders", ["order_id"])
-        self.fact = KeyedTable(spark, f"{root}/gold/fct_orders", ["order_id"])
+        self.orders = KeyedTable(spark, f"{root}/raw/orders", ["order_id"], "updated_at")
+        self.fact = KeyedTable(spark, f"{root}/gold/fct_orders", ["order_id"], "updated_at")
         self.raw = {
             "orders": self.orders,
             "customers": Table(spark, f"{root}/raw/customers"),
@@ -57,9 +58,21 @@ class Warehouse:
         """An empty warehouse on shared storage that lasts as long as the application."""
         return cls(spark, scratch_folder(spark, "warehouse"))
 
+    def loaded(self, source: str) -> DataFrame:
+        """A raw table as it is now. One that was never loaded raises TableMissing."""
+        if not self.raw[source].exists():
+            raise TableMissing(f"the raw {source} table has not been loaded in {self.root}")
+        return self.raw[source].read()
+
     def silver(self, model: StagingModel) -> DataFrame:
         """A raw table as it is now, cleaned."""
-        return model(self.raw[model.source].read())
+        return model(self.loaded(model.source))
+
+    def built(self, model: str) -> DataFrame:
+        """A gold table as it is now. One that was never built raises TableMissing."""
+        if not self.gold[model].exists():
+            raise TableMissing(f"{model} has not been built in {self.root}")
+        return self.gold[model].read()
 
     def publish_silver(self, model: StagingModel) -> str:
         """Define a model's view and return its name. The view follows every later load."""

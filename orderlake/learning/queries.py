@@ -10,7 +10,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.dataset import HISTORY_END, Dataset
+from orderlake.dataset import HISTORY_END, open_dataset
 from orderlake.functions.times import day_of
 from orderlake.learning import assortment, demand, outliers, propensity, segments
 from orderlake.reports.customers import rfm_measures
@@ -22,14 +22,14 @@ def demand_forecast(
     spark: SparkSession, data_dir: str, first_day: date = date(2026, 7, 18)
 ) -> DataFrame:
     """Each category's units for two weeks, beside a naive baseline and what really sold."""
-    return demand.forecast_units(Dataset(spark, data_dir).fact("category"), first_day)
+    return demand.forecast_units(open_dataset(spark, data_dir).fact("category"), first_day)
 
 
 def cancellation_risk(
     spark: SparkSession, data_dir: str, learn_before: date = date(2026, 6, 1)
 ) -> DataFrame:
     """Each later order's chance of being cancelled."""
-    data = Dataset(spark, data_dir)
+    data = open_dataset(spark, data_dir)
     return propensity.cancellation_risks(
         data.orders(), data.customers(), data.products(), learn_before
     )
@@ -39,29 +39,30 @@ def repeat_purchase_score(
     spark: SparkSession, data_dir: str, as_of: date = date(2026, 7, 1)
 ) -> DataFrame:
     """Each past buyer's chance of buying again in the next 31 days."""
-    orders = Dataset(spark, data_dir).orders()
+    orders = open_dataset(spark, data_dir).orders()
     return propensity.repeat_purchase_scores(orders, as_of, timedelta(days=31))
 
 
 def customer_segments(spark: SparkSession, data_dir: str, as_of: date = REPORT_DAY) -> DataFrame:
     """Buyers in five segments by recency, frequency and spend."""
-    return segments.segment_buyers(rfm_measures(Dataset(spark, data_dir).orders(), as_of))
+    return segments.segment_buyers(rfm_measures(open_dataset(spark, data_dir).orders(), as_of))
 
 
 def product_families(spark: SparkSession, data_dir: str) -> DataFrame:
     """The families of products that the same customers buy."""
-    return assortment.families(assortment.purchases(Dataset(spark, data_dir).orders()))
+    return assortment.families(assortment.purchases(open_dataset(spark, data_dir).orders()))
 
 
 def product_recommendations(
     spark: SparkSession, data_dir: str, learn_before: date = date(2026, 7, 1)
 ) -> DataFrame:
     """Ten products for each buyer that they have not bought yet."""
-    earlier = Dataset(spark, data_dir).orders().where(day_of("order_date") < F.lit(learn_before))
+    orders = open_dataset(spark, data_dir).orders()
+    earlier = orders.where(day_of("order_date") < F.lit(learn_before))
     return assortment.recommend(assortment.purchases(earlier))
 
 
 def suspicious_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid orders, scored by how unlike their customer's and product's usual orders they are."""
-    data = Dataset(spark, data_dir)
+    data = open_dataset(spark, data_dir)
     return outliers.unusual_orders(data.orders(), data.customers(), data.current_products())

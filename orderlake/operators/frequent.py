@@ -9,6 +9,8 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from orderlake.operators.sizes import shuffle_partitions
+
 # The sketches of all input splits are merged in this many tasks before one task merges those.
 MERGE_TASKS = 256
 # A key is hot if it alone would fill this many shuffle partitions, within the two shares below.
@@ -24,11 +26,6 @@ def key_columns(key: Key) -> list[str]:
     return [key] if isinstance(key, str) else list(key)
 
 
-def shuffle_partitions(rows: DataFrame) -> int:
-    """Into how many tasks the session spreads a shuffle."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def frequent_values(
     rows: DataFrame, values: Mapping[str, Column], min_share: float, max_error: float
 ) -> DataFrame:

@@ -8,7 +8,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.operators.frequent import HotKeys, Key, key_columns, shuffle_partitions
+from orderlake.operators.frequent import HotKeys, Key, key_columns
+from orderlake.operators.sizes import fits_broadcast, shuffle_partitions
 from orderlake.sources.scratch import materialize
 
 # Hot keys get several salts per task, because hashing leaves some tasks with more than others.
@@ -17,13 +18,6 @@ SALTS_PER_TASK = 4
 STREAM_SALTS = 16
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the table's size, as its files tell it, is within the session's broadcast limit."""
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(size)) <= limit
-
-
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -33,8 +27,9 @@ def lookup(
     how: str = "left",
     hot: HotKeys | None = None,
     sized_like: DataFrame | None = None,
+    keep_salt: bool = False,
 ) -> DataFrame:
-    """A left or inner join of many `rows` to a `table` that has few rows per key.
+    """A left, inner, semi or anti join of many `rows` to a `table` that has few rows per key.
 
     A small table is broadcast. Otherwise the rows of each hot key are dealt out over all tasks by
     their `spread` column, which should be close to unique, and only those keys' rows in `table`
@@ -42,19 +37,26 @@ def lookup(
 
     Joins in a chain or a loop share one `hot`, so that finding hot keys never runs an earlier
     join. `sized_like` is a stored frame at least as large as a `table` that is not stored itself.
+
+    `keep_salt` adds a `salt` column, which is 0 unless the row's key was dealt out. Grouping by
+    the key and the salt then reuses the join's shuffle.
     """
-    key = key_columns(on)
+    key, is_hot, ways = key_columns(on), None, STREAM_SALTS
     if fits_broadcast(sized_like or table):
-        return rows.join(F.broadcast(table), key, how)
-    if rows.isStreaming:
-        ways = F.lit(STREAM_SALTS)
-    elif (is_hot := (hot or HotKeys(rows, key)).test(key)) is not None:
-        ways = F.when(is_hot, SALTS_PER_TASK * shuffle_partitions(rows)).otherwise(1)
+        table = F.broadcast(table)
+    elif rows.isStreaming:
+        is_hot = F.lit(True)
     else:
-        return rows.join(table, key, how)
-    dealt = rows.withColumn("_salt", F.pmod(F.hash(spread), ways))
-    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
-    return dealt.join(copied, [*key, "_salt"], how).drop("_salt")
+        is_hot = (hot or HotKeys(rows, key)).test(key)
+        ways = SALTS_PER_TASK * shuffle_partitions(rows)
+    if is_hot is None:
+        joined = rows.join(table, key, how)
+        return joined.withColumn("salt", F.lit(0)) if keep_salt else joined
+    own_salt = F.when(is_hot, 1 + F.pmod(F.hash(spread), F.lit(ways))).otherwise(0)
+    all_salts = F.when(is_hot, F.sequence(F.lit(1), F.lit(ways))).otherwise(F.lit([0]))
+    copied = table.withColumn("salt", F.explode(all_salts))
+    joined = rows.withColumn("salt", own_salt).join(copied, [*key, "salt"], how)
+    return joined if keep_salt else joined.drop("salt")
 
 
 def multiplying_keys(keys: DataFrame) -> DataFrame:

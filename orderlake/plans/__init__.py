@@ -1 +1 @@
-"""The warehouse's models as lazy plans: frames in, frames out, nothing stored."""
+"""The warehouse's models as plans: frames in, frames out."""

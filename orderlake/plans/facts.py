@@ -51,7 +51,8 @@ def order_lines(orders: DataFrame, customers: DataFrame, products: DataFrame) ->
 
     Repeats are folded on the small side of each join, so counting lines counts distinct orders
     and the orders never have to be shuffled by their id. Should an order have several states or
-    categories, `is_first_state` and `is_first_category` single out one of each.
+    categories, `is_first_state` and `is_first_category` single out one of each. `salt` is that of
+    the join to the customers.
     """
     states = _fold(customers, "customer_id", "state").withColumnRenamed("state", "customer_state")
     return with_dimensions(orders, states, _fold(products, "product_id", "category")).selectExpr(
@@ -59,19 +60,29 @@ def order_lines(orders: DataFrame, customers: DataFrame, products: DataFrame) ->
         "coalesce(state_rows, 1) * coalesce(category_rows, 1) AS fact_rows",
         "coalesce(is_first_state, true) AS is_first_state",
         "coalesce(is_first_category, true) AS is_first_category",
+        "salt",
     )
 
 
 def fold_fact(fact: DataFrame) -> DataFrame:
     """The order lines of a stored fact, whose attributes may be older than the dimensions'."""
-    return fact.groupBy(*_LINE_COLUMNS).agg(F.count("*").alias("fact_rows"))
+    lines = fact.groupBy(*_LINE_COLUMNS).agg(F.count("*").alias("fact_rows"))
+    return lines.selectExpr(
+        "*",
+        "rank() OVER (PARTITION BY order_id ORDER BY customer_state) = 1 AS is_first_state",
+        "rank() OVER (PARTITION BY order_id ORDER BY category) = 1 AS is_first_category",
+        "0 AS salt",
+    )
 
 
 def with_dimensions(orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
-    """Orders with all columns of the `customers` and `products` rows that have their ids."""
+    """Orders with all columns of the `customers` and `products` rows that have their ids.
+
+    Customers come last, so that totals per `customer_id` and `salt` need no further shuffle.
+    """
     hot = HotKeys(orders, "customer_id", "product_id")
-    located = lookup(orders, customers, "customer_id", spread="order_id", hot=hot)
-    return lookup(located, products, "product_id", spread="order_id", hot=hot)
+    shelved = lookup(orders, products, "product_id", spread="order_id", hot=hot)
+    return lookup(shelved, customers, "customer_id", spread="order_id", hot=hot, keep_salt=True)
 
 
 def _fold(dimension: DataFrame, key: str, attribute: str) -> DataFrame:

@@ -5,49 +5,67 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.functions.money import mean_amount, money_sum
+from orderlake.functions.money import from_cents, in_cents, mean_amount
 from orderlake.functions.rules import is_sale, stock_status
 from orderlake.functions.times import day_of
 from orderlake.operators.joins import lookup
 
 DAILY_SALES_KEY = ("sales_date", "category", "customer_state")
+# What is added up over order lines. The last two count the rows with a quantity and an amount.
+_TOTALS = ("orders", "units", "cents", "counted_rows", "priced_rows")
 
 
 def daily_sales(lines: DataFrame) -> DataFrame:
     """Orders, buyers, units, revenue and average order value per day, category and state.
 
-    Null is a group of its own, so orders of unknown customers and products still count. Totalling
-    per buyer first makes the buyer count exact and leaves the busiest account one row per group.
+    Null is a group of its own, so orders of unknown customers and products still count.
     """
+    return daily_totals(lines).select(*DAILY_SALES_KEY, *sales_measures())
+
+
+def daily_totals(lines: DataFrame) -> DataFrame:
+    """The sums behind `daily_sales`. Those of different buyers can be added and subtracted.
+
+    Totalling per buyer first makes the buyer count exact. Only the few accounts that are busy
+    enough to have been salted still have several rows in a group after that.
+    """
+    is_whole, buyer = F.col("salt") == 0, F.col("customer_id")
+    buyers = F.count(F.when(is_whole, buyer)) + F.count_distinct(F.when(~is_whole, buyer))
     return (
         lines.where(is_sale())
         .withColumn("sales_date", day_of("order_date"))
-        .groupBy(*DAILY_SALES_KEY, "customer_id")
-        .agg(*buyer_totals())
+        .groupBy(*DAILY_SALES_KEY, "customer_id", "salt")
+        .agg(*line_totals())
         .groupBy(*DAILY_SALES_KEY)
-        .agg(*sales_measures(F.sum("orders"), F.count("customer_id")))
+        .agg(*summed_totals(), buyers.alias("buyers"))
     )
 
 
-def buyer_totals() -> list[Column]:
-    """Aggregates over order lines that `sales_measures` can add up further."""
+def line_totals() -> list[Column]:
+    """Aggregates over order lines, which `summed_totals` can add up further."""
     fact_rows = F.col("fact_rows")
     return [
         F.count("*").alias("orders"),
         F.sum(F.col("quantity") * fact_rows).alias("units"),
-        money_sum(F.col("total_amount") * fact_rows).alias("amount"),
-        F.sum(F.when(F.col("total_amount").isNotNull(), fact_rows)).alias("priced_rows"),
+        F.sum(in_cents("total_amount") * fact_rows).alias("cents"),
+        F.expr("sum(if(quantity IS NULL, 0, fact_rows)) AS counted_rows"),
+        F.expr("sum(if(total_amount IS NULL, 0, fact_rows)) AS priced_rows"),
     ]
 
 
-def sales_measures(total_orders: Column, unique_customers: Column) -> list[Column]:
-    """The five sales measures over `buyer_totals`. Orders without an amount do not lower the mean."""
+def summed_totals() -> list[Column]:
+    return [F.sum(name).alias(name) for name in _TOTALS]
+
+
+def sales_measures() -> list[Column]:
+    """The five measures of a row of totals and `buyers`. A missing amount is not one of zero."""
+    revenue = F.when(F.col("priced_rows") > 0, from_cents("cents"))
     return [
-        total_orders.alias("total_orders"),
-        unique_customers.alias("unique_customers"),
-        F.sum("units").alias("units_sold"),
-        money_sum("amount").alias("revenue"),
-        mean_amount(money_sum("amount"), F.sum("priced_rows")).alias("average_order_value"),
+        F.col("orders").alias("total_orders"),
+        F.col("buyers").alias("unique_customers"),
+        F.expr("if(counted_rows > 0, units, NULL) AS units_sold"),
+        revenue.alias("revenue"),
+        mean_amount(revenue, F.col("priced_rows")).alias("average_order_value"),
     ]
 
 

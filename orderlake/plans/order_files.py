@@ -1,8 +1,8 @@
 """From delivered order records to the typed rows that may be loaded.
 
 Three frames describe a landing folder, whether it is read from disk or from an extract:
-`files` has `file_name` and `columns`, the names in its header; `records` has `file_name` and the
-ten order fields as delivered; `ledger` has each known `file_name` with its load `status`.
+`files` has `file_name` and `columns`, the names in its header; `records` has `file_name`,
+`line_id` and the ten order fields as delivered; `ledger` has each `file_name` with its `status`.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from orderlake.functions import parsing
 from orderlake.functions.rules import has_unknown_status, is_order_file
-from orderlake.operators.joins import last_per_key
+from orderlake.operators.joins import last_per_key, lookup
 from orderlake.operators.ordering import number_rows
 from orderlake.schemas import ORDER_COLUMNS, ORDER_TYPES
 from orderlake.sources.scratch import materialize
@@ -81,14 +81,11 @@ def file_verdicts(files: DataFrame, typed: DataFrame) -> DataFrame:
     )
 
 
-def not_yet_loaded(rows: DataFrame, ledger: DataFrame) -> DataFrame:
-    """The rows of order files that the ledger does not mark as loaded. Only the name counts.
-
-    The ledger gains one name a day however large the files are, so its names are broadcast, and
-    the rows are never shuffled by their file.
-    """
+def not_yet_loaded(records: DataFrame, ledger: DataFrame) -> DataFrame:
+    """The records of order files that the ledger does not mark as loaded. Only the name counts."""
     loaded = ledger.where("status = 'SUCCESS'").select("file_name")
-    return rows.where(is_order_file()).join(F.broadcast(loaded), "file_name", "left_anti")
+    delivered = records.where(is_order_file())
+    return lookup(delivered, loaded, "file_name", spread="line_id", how="left_anti")
 
 
 def loadable_orders(files: DataFrame, records: DataFrame, ledger: DataFrame) -> DataFrame:

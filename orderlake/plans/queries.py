@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.dataset import Dataset
-from orderlake.plans import marts, staging
+from orderlake.operators.sizes import on_idle_cores
+from orderlake.plans import facts, marts, staging
 from orderlake.sources.tables import stored
 
 
@@ -45,7 +46,9 @@ def dim_products(spark: SparkSession, data_dir: str, target: str | None = None)
 
 def fct_orders(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The order fact, built in full."""
-    return stored(Dataset(spark, data_dir).fact(), target)
+    data = Dataset(spark, data_dir)
+    orders = staging.clean_orders(on_idle_cores(data.table("order_history"), "order_id"))
+    return stored(facts.order_fact(orders, data.customers(), data.products()), target)
 
 
 def mart_daily_sales(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

@@ -6,12 +6,12 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlake.dataset import HISTORY_END, Dataset
+from orderlake.dataset import HISTORY_END, Dataset, open_dataset
 from orderlake.functions.rules import is_order_file
 from orderlake.history.snapshots import price_periods
 from orderlake.jobs.incremental import refresh_fact
 from orderlake.jobs.loads import replace_raw
-from orderlake.jobs.restore import replay_daily_files
+from orderlake.jobs.restore import after_daily_files
 from orderlake.operators.joins import upserted
 from orderlake.plans.facts import fold_fact, order_fact
 from orderlake.plans.marts import daily_sales
@@ -42,7 +42,7 @@ def quality_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def referential_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer and product ids that are used but unknown."""
-    data = Dataset(spark, data_dir)
+    data = open_dataset(spark, data_dir)
     return sources.orphan_ids(data.orders(), data.inventory(), data.customers(), data.products())
 
 
@@ -50,7 +50,7 @@ def source_freshness(
     spark: SparkSession, data_dir: str, checked_at: datetime = HISTORY_END
 ) -> DataFrame:
     """Which feeds have missed their daily cadence."""
-    data = Dataset(spark, data_dir)
+    data = open_dataset(spark, data_dir)
     feeds = map(data.table, ("order_history", "crm_customers", "inventory_feed"))
     return sources.feed_freshness(*feeds, checked_at)
 
@@ -68,7 +68,7 @@ def quarantine_order_rows(
 
 def amount_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders whose amount is missing or more than a cent off."""
-    return sources.wrong_amounts(Dataset(spark, data_dir).orders())
+    return sources.wrong_amounts(open_dataset(spark, data_dir).orders())
 
 
 def order_price_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,19 +91,19 @@ def redelivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def double_submitted_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders that repeat a purchase within a minute."""
-    return sources.double_submissions(Dataset(spark, data_dir).orders())
+    return sources.double_submissions(open_dataset(spark, data_dir).orders())
 
 
 def fact_drift_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders that the lookback left missing or out of date in the fact."""
-    warehouse = replay_daily_files(Dataset(spark, data_dir))
+    warehouse = after_daily_files(Dataset(spark, data_dir))
     return layers.fact_drift(warehouse.silver(clean_orders), warehouse.fact.read())
 
 
 def history_reload_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders that the fact still holds after a history reload took them from raw."""
     data = Dataset(spark, data_dir)
-    warehouse = replay_daily_files(data)
+    warehouse = after_daily_files(data)
     replace_raw(warehouse, "orders", data.table("order_history"))
     refresh_fact(warehouse)
     differences = layers.fact_drift(warehouse.silver(clean_orders), warehouse.fact.read())
@@ -120,7 +120,7 @@ def history_reload_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, whether the incrementally built gold layer agrees with raw."""
-    warehouse = replay_daily_files(Dataset(spark, data_dir))
+    warehouse = after_daily_files(Dataset(spark, data_dir))
     fact = warehouse.fact.read()
     return layers.reconcile_days(warehouse.silver(clean_orders), fact, daily_sales(fold_fact(fact)))
 

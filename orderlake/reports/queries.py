@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlake.dataset import HISTORY_END, Dataset
+from orderlake.dataset import HISTORY_END, open_dataset
 from orderlake.reports import customers, estimates, products, sales, stock
 from orderlake.sources.tables import stored
 
@@ -15,102 +15,102 @@ REPORT_DAY = HISTORY_END.date()
 
 def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales measures for every combination of month, category and state."""
-    return sales.cube(Dataset(spark, data_dir).order_lines())
+    return sales.cube(open_dataset(spark, data_dir).order_lines())
 
 
 def sales_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's gap-free daily revenue, with running totals and the weekly change."""
-    return sales.revenue_trend(Dataset(spark, data_dir).fact("category"))
+    return sales.revenue_trend(open_dataset(spark, data_dir).fact("category"))
 
 
 def sales_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days on which a category sold far more or less than usual."""
-    return sales.unusual_days(Dataset(spark, data_dir).order_lines())
+    return sales.unusual_days(open_dataset(spark, data_dir).order_lines())
 
 
 def tier_discount_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cost and cancellation rate of each discount level per membership tier."""
-    return sales.discount_costs(Dataset(spark, data_dir).fact("membership_tier"))
+    return sales.discount_costs(open_dataset(spark, data_dir).fact("membership_tier"))
 
 
 def discount_response(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many more units a point of discount sells in each category."""
-    return sales.units_per_discount_point(Dataset(spark, data_dir).fact("category"))
+    return sales.units_per_discount_point(open_dataset(spark, data_dir).fact("category"))
 
 
 def top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best-selling products of each month and category."""
-    return products.best_sellers(Dataset(spark, data_dir).fact("category"))
+    return products.best_sellers(open_dataset(spark, data_dir).fact("category"))
 
 
 def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products classed A, B or C by their cumulative share of revenue."""
-    return products.abc_classes(Dataset(spark, data_dir).orders())
+    return products.abc_classes(open_dataset(spark, data_dir).orders())
 
 
 def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of products that repeatedly share a checkout."""
-    return products.bought_together(Dataset(spark, data_dir).orders())
+    return products.bought_together(open_dataset(spark, data_dir).orders())
 
 
 def product_affinity_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products ranked by how central they are among those bought together."""
-    return products.affinity_rank(Dataset(spark, data_dir).orders())
+    return products.affinity_rank(open_dataset(spark, data_dir).orders())
 
 
 def customer_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each buyer's spend, buying rhythm, cancellations and favourite category."""
-    return customers.lifetime_value(Dataset(spark, data_dir).order_lines())
+    return customers.lifetime_value(open_dataset(spark, data_dir).order_lines())
 
 
 def customer_rfm(spark: SparkSession, data_dir: str, as_of: date = REPORT_DAY) -> DataFrame:
     """Each buyer's recency, frequency and spend, graded from 1 to 5."""
-    return customers.rfm_scores(Dataset(spark, data_dir).orders(), as_of)
+    return customers.rfm_scores(open_dataset(spark, data_dir).orders(), as_of)
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each month's first-time buyers return in later months."""
-    return customers.cohorts(Dataset(spark, data_dir).orders())
+    return customers.cohorts(open_dataset(spark, data_dir).orders())
 
 
 def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accounts of both customer extracts, grouped by shared email addresses."""
-    data = Dataset(spark, data_dir)
+    data = open_dataset(spark, data_dir)
     accounts = data.customers().unionByName(data.customers("crm_customers_next"))
     return customers.identity_clusters(accounts)
 
 
 def stock_days_of_cover(spark: SparkSession, data_dir: str, as_of: date = REPORT_DAY) -> DataFrame:
     """How long each product's stock will last, and which stock is idle."""
-    data = Dataset(spark, data_dir)
+    data = open_dataset(spark, data_dir)
     return stock.days_of_cover(data.inventory(), data.orders(), as_of)
 
 
 def replenishment_plan(spark: SparkSession, data_dir: str, as_of: date = REPORT_DAY) -> DataFrame:
     """The active products that are due to be ordered, and how many units of each."""
-    data = Dataset(spark, data_dir)
+    data = open_dataset(spark, data_dir)
     return stock.replenishment(data.inventory(), data.orders(), data.current_products(), as_of)
 
 
 def stock_valuation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The value of the stock per warehouse and category."""
-    data = Dataset(spark, data_dir)
+    data = open_dataset(spark, data_dir)
     return stock.valuation(data.inventory(), data.current_products())
 
 
 def stock_transfer_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The moves between warehouses that would lift low stock."""
-    return stock.transfer_plan(Dataset(spark, data_dir).inventory())
+    return stock.transfer_plan(open_dataset(spark, data_dir).inventory())
 
 
 def stockout_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stretch for which a product was out of stock in a warehouse."""
-    return stock.outages(Dataset(spark, data_dir).table("inventory_archive"))
+    return stock.outages(open_dataset(spark, data_dir).table("inventory_archive"))
 
 
 def orders_against_stock(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order with the stock that was last known when it was taken."""
-    data = Dataset(spark, data_dir)
+    data = open_dataset(spark, data_dir)
     return stock.stock_before_orders(data.orders(), data.table("inventory_archive"))
 
 
@@ -118,25 +118,25 @@ def approx_unique_customers(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
     """Store a buyer sketch per day and category, and roll unique buyers up from those."""
-    sketches = estimates.buyer_sketches(Dataset(spark, data_dir).fact("category"))
+    sketches = estimates.buyer_sketches(open_dataset(spark, data_dir).fact("category"))
     return estimates.roll_up_buyers(stored(sketches, target))
 
 
 def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily, weekly and monthly active buyers for every day."""
-    return estimates.active_buyers(Dataset(spark, data_dir).orders())
+    return estimates.active_buyers(open_dataset(spark, data_dir).orders())
 
 
 def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The median and upper tail of order values per month and category."""
-    return estimates.order_value_quantiles(Dataset(spark, data_dir).fact("category"))
+    return estimates.order_value_quantiles(open_dataset(spark, data_dir).fact("category"))
 
 
 def approx_heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers and products with at least one percent of all orders."""
-    return estimates.heavy_keys(Dataset(spark, data_dir).orders())
+    return estimates.heavy_keys(open_dataset(spark, data_dir).orders())
 
 
 def approx_category_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many buyers each two categories share."""
-    return estimates.category_overlap(Dataset(spark, data_dir).fact("category"))
+    return estimates.category_overlap(open_dataset(spark, data_dir).fact("category"))

@@ -9,7 +9,7 @@ from orderlake.functions.money import money_total
 from orderlake.functions.rules import is_cancelled, is_sale
 from orderlake.functions.times import day_of, month_of
 from orderlake.operators.calendar import fill_days
-from orderlake.plans.marts import buyer_totals, sales_measures
+from orderlake.plans.marts import line_totals, sales_measures, summed_totals
 from orderlake.schemas import MONEY_TOTAL
 
 
@@ -19,34 +19,40 @@ def cube(lines: DataFrame) -> DataFrame:
     The `all_*` flags tell a column that is rolled up from one whose value is null. Buyer counts
     are exact at every level. Lines are totalled per buyer before the cube multiplies them.
     """
-    dimensions = ("sales_month", "category", "customer_state")
-    buyers = (
+    flags = {
+        "all_months": "sales_month",
+        "all_categories": "category",
+        "all_states": "customer_state",
+    }
+    # An order with two categories or states counts in each, but only once in their total.
+    counted_once = {
+        "across_categories": "is_first_category",
+        "across_states": "is_first_state",
+        "across_both": "is_first_category AND is_first_state",
+    }
+    orders = F.expr(
+        """CASE WHEN all_categories AND all_states THEN across_both
+                WHEN all_categories THEN across_categories
+                WHEN all_states THEN across_states ELSE orders END"""
+    )
+    return (
         lines.where(is_sale())
         .withColumn("sales_month", month_of("order_date"))
-        .groupBy(*dimensions, "customer_id")
+        .groupBy(*flags.values(), "customer_id", "salt")
         .agg(
-            *buyer_totals(),
-            F.count_if("is_first_category").alias("across_categories"),
-            F.count_if("is_first_state").alias("across_states"),
-            F.count_if(F.col("is_first_category") & F.col("is_first_state")).alias("across_both"),
+            *line_totals(),
+            *(F.count_if(F.expr(once)).alias(name) for name, once in counted_once.items()),
         )
+        .cube(*flags.values())
+        .agg(
+            *((F.grouping(column) == 1).alias(flag) for flag, column in flags.items()),
+            *summed_totals(),
+            *(F.sum(name).alias(name) for name in counted_once),
+            F.count_distinct("customer_id").alias("buyers"),
+        )
+        .withColumn("orders", orders)
+        .select(*flags, *flags.values(), *sales_measures())
     )
-    all_months, all_categories, all_states = (F.grouping(name) == 1 for name in dimensions)
-    # An order with two categories or states counts in each, but only once in their total.
-    total_orders = (
-        F.when(all_categories & all_states, F.sum("across_both"))
-        .when(all_categories, F.sum("across_categories"))
-        .when(all_states, F.sum("across_states"))
-        .otherwise(F.sum("orders"))
-    )
-    cubed = buyers.cube(*dimensions).agg(
-        all_months.alias("all_months"),
-        all_categories.alias("all_categories"),
-        all_states.alias("all_states"),
-        *sales_measures(total_orders, F.count_distinct("customer_id")),
-    )
-    flags = ["all_months", "all_categories", "all_states"]
-    return cubed.select(*flags, *cubed.drop(*flags).columns)
 
 
 def revenue_trend(fact: DataFrame) -> DataFrame:

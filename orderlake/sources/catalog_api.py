@@ -20,7 +20,7 @@ from orderlake.schemas import MONEY, RAW_PRODUCT_TYPES
 TIMEOUT_SECONDS = 30
 MAX_CONNECTIONS = 16
 
-# Turns a frame of distinct `url` values into `url`, `http_status` and `body`.
+# Adds `http_status` and `body` to distinct requests, each a `pull_date` and a `url`.
 Fetcher = Callable[[DataFrame], DataFrame]
 
 _WHOLE_NUMBER = r"^ *[+-]?[0-9]+([.]0+)? *\z"
@@ -41,22 +41,32 @@ def http_fetcher(timeout: float = TIMEOUT_SECONDS, connections: int = MAX_CONNEC
             return None, None
 
     def get_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        schema = pa.schema({"url": pa.string(), "http_status": pa.int32(), "body": pa.string()})
         for batch in batches:
-            for url in batch.column("url").to_pylist():
+            for index, url in enumerate(batch.column("url").to_pylist()):
                 status, body = get(url)
-                yield pa.record_batch([[url], [status], [body]], schema=schema)
+                yield (
+                    batch.slice(index, 1)
+                    .append_column("http_status", pa.array([status], pa.int32()))
+                    .append_column("body", pa.array([body], pa.string()))
+                )
 
-    def fetch(urls: DataFrame) -> DataFrame:
-        spread = urls.repartition(connections, "url")
-        return spread.mapInArrow(get_all, "url string, http_status int, body string")
+    def fetch(requests: DataFrame) -> DataFrame:
+        schema = f"{requests.schema.toDDL()}, http_status int, body string"
+        return requests.repartition(connections, "url").mapInArrow(get_all, schema)
 
     return fetch
 
 
 def replay_fetcher(saved: DataFrame) -> Fetcher:
-    """Answer from the saved responses of one pull, to load it again without the service."""
-    return lambda urls: urls.join(saved.select("url", "http_status", "body"), "url", "left")
+    """Answer from saved responses, to load pulls again without the service."""
+
+    def fetch(requests: DataFrame) -> DataFrame:
+        key = requests.columns
+        answered = saved.join(requests, key, "left_semi").select(*key, "http_status", "body")
+        unanswered = requests.join(saved.select(*key), key, "left_anti")
+        return answered.unionByName(unanswered, allowMissingColumns=True)
+
+    return fetch
 
 
 def catalog_records(responses: DataFrame) -> DataFrame:
@@ -110,11 +120,11 @@ def catalog_records(responses: DataFrame) -> DataFrame:
     return typed.select(*carried, "position", *RAW_PRODUCT_TYPES, problem.alias("problem"))
 
 
-def pull_verdicts(records: DataFrame, *pull: str) -> DataFrame:
+def pull_verdicts(records: DataFrame) -> DataFrame:
     """Per pull, its number of `records` and the `problem` that makes it unusable, if any."""
     count = F.count("position")
     problem = F.coalesce(F.min("problem"), F.when(count == 0, "no records"))
-    return records.groupBy(*pull).agg(count.alias("records"), problem.alias("problem"))
+    return records.groupBy("pull_date").agg(count.alias("records"), problem.alias("problem"))
 
 
 def _is_given(name: str) -> str:

@@ -62,12 +62,19 @@ class Files:
             raise FileExistsError(f"{folder} holds {others[0]}, which is no part of an export")
 
     def names(self, folder: str) -> list[str]:
-        """The names of `entries`, for less than half the calls to the file system client."""
+        """The names of `entries`, fetched from the JVM in one piece however many there are."""
         system, location = self._locate(folder)
         if not system.exists(location):
             return []
-        found = (status.getPath().getName() for status in system.listStatus(location))
-        return sorted(name for name in found if not name.startswith(_HIDDEN))
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(system.listStatus(location))
+        listing = self._java("scala.Predef").genericWrapArray(paths).mkString("\0")
+        found = map(posixpath.basename, listing.split("\0"))
+        return sorted(name for name in found if name and not name.startswith(_HIDDEN))
+
+    def size(self, path: str) -> int:
+        """The bytes of a file, or of all files under a folder."""
+        system, location = self._locate(path)
+        return system.getContentSummary(location).getLength()
 
     def move(self, source: str, destination: str) -> None:
         """Move a file or folder to a name that is still free."""

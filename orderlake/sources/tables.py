@@ -10,10 +10,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from orderlake.sources.buckets import Buckets, bucket_count
 from orderlake.sources.files import Files, draft_beside
 from orderlake.sources.scratch import no_rows, scratch_folder
 
@@ -40,21 +41,30 @@ class Table:
         """The numbers of the stored batches, ascending."""
         return sorted(int(name.removeprefix("batch=")) for name in self._files.names(self.path))
 
+    def folder(self, number: int) -> str:
+        """Where the files of one batch lie."""
+        return f"{self.path}/batch={number}"
+
     def size(self) -> int:
         """The stored size in bytes."""
-        folders = map(self._folder, self.batches())
-        return sum(file.size for folder in folders for file in self._files.entries(folder))
+        return sum(self._files.size(self.folder(number)) for number in self.batches())
 
     def read(self) -> DataFrame:
         return self.read_numbered().drop("batch")
 
     def read_numbered(self) -> DataFrame:
         """All rows, each with the `batch` that it was written in."""
-        reader = self.spark.read if self._schema is None else self.spark.read.schema(self._schema)
-        rows = reader.parquet(self.path)
+        if self._schema is not None:
+            return self.spark.read.schema(self._schema).parquet(self.path)
+        rows = self.spark.read.parquet(self.path)
         self._schema = rows.schema
         return rows
 
+    def types(self) -> dict[str, str]:
+        """The stored columns and their types."""
+        fields = self._schema or self.read_numbered().schema
+        return {field.name: field.dataType.simpleString() for field in fields[:-1]}
+
     def read_batch(self, number: int) -> DataFrame:
         return self.read_numbered().where(F.col("batch") == number).drop("batch")
 
@@ -68,7 +78,7 @@ class Table:
 
     def write_batch(self, rows: DataFrame, number: int) -> None:
         """Store one batch, replacing an earlier attempt at it."""
-        numbered, folder = rows.withColumn("batch", F.lit(number)), self._folder(number)
+        numbered, folder = rows.withColumn("batch", F.lit(number)), self.folder(number)
         if self._files.exists(folder):
             before = self._files.names(folder)
             self._overwrite(numbered, "dynamic")
@@ -90,9 +100,6 @@ class Table:
         writer = numbered.write.option("partitionOverwriteMode", mode).partitionBy("batch")
         writer.mode("overwrite").parquet(self.path)
 
-    def _folder(self, number: int) -> str:
-        return f"{self.path}/batch={number}"
-
 
 class KeyedTable:
     """A snapshot plus batches of changes, in which the latest batch holding a key wins.
@@ -101,14 +108,24 @@ class KeyedTable:
     rewrite the table. An upsert therefore writes only its own rows, and `compact` folds them into
     the snapshot now and then. Frames that were read earlier stay valid through upserts, but not
     through `replace` or `compact`. Keys are never null; a key may have several rows.
+
+    A table whose keys have few rows each can be given a `bucket_order`. Once it is large,
+    compaction buckets it by key and sorts each bucket by that column. From then on, reading it
+    and grouping it by key shuffle only the changes.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str]):
+    def __init__(
+        self, spark: SparkSession, path: str, key: Sequence[str], bucket_order: str | None = None
+    ):
         self.spark = spark
         self.path = path
         self.key = list(key)
+        self.bucket_order = bucket_order
+        self._files = Files(spark)
         self._snapshot = Table(spark, f"{path}/part=snapshot")
         self._changes = Table(spark, f"{path}/part=changes")
+        # The note lies among the files that it describes, so it is swapped out together with them.
+        self._bucket_note = f"{self._snapshot.folder(0)}/_buckets"
 
     def exists(self) -> bool:
         return self._snapshot.exists()
@@ -119,12 +136,18 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The current rows."""
-        rows = self._snapshot.read_numbered()
+        rows, buckets = self._snapshot.read_numbered(), self._buckets()
+        if buckets:
+            rows = buckets.read(self._snapshot.folder(0), rows.drop("batch"))
+            rows = rows.withColumn("batch", F.lit(0))
         if self._changes.exists():
             changes = self._changes.read_numbered()
-            latest = changes.groupBy(*self.key).agg(F.max("batch").alias("latest_batch"))
+            if buckets:
+                changes = changes.repartition(buckets.count, *self.key)
+            latest = changes.groupBy(*self.key).agg(F.expr("max(batch) AS latest_batch"))
+            # Spark keeps the buckets through a union only if the catalog table is not its first.
             rows = (
-                rows.unionByName(changes)
+                changes.unionByName(rows)
                 .join(latest, self.key, "left")
                 .where("batch = coalesce(latest_batch, 0)")
                 .select(*rows.columns)
@@ -139,16 +162,17 @@ class KeyedTable:
     def greatest(self, column: str) -> Any:
         """The greatest current value of a column, or None.
 
-        Every row of the last batch is current, so only rows that beat those are looked at, and
-        Parquet statistics skip the others.
+        Every row of the last batch is current, and usually none of the others beats them, which
+        Parquet statistics show without reading those. Only otherwise are the batches merged.
         """
-        rows = self.read()
-        if changes := self._changes.batches():
-            # The value travels as text, because a Python datetime would come back with a zone.
-            (floor,) = self.read_batch(changes[-1]).agg(F.max(column).cast("string")).first()
-            if floor is not None:
-                rows = rows.where(F.col(column) >= F.lit(floor).cast(rows.schema[column].dataType))
-        return rows.agg(F.max(column)).first()[0]
+        changes = self._changes.batches()
+        best = _top(self.read_batch(changes[-1] if changes else 0), column)
+        if changes:
+            kind = self._snapshot.types()[column]
+            beats = F.col(column) > F.lit(best.text).cast(kind) if best else F.lit(True)
+            if _top(self._snapshot.read().unionByName(self._changes.read()).where(beats), column):
+                best = _top(self.read().where(beats), column) or best
+        return best.value if best else None
 
     def query(self) -> str:
         """SQL for the current rows whenever it runs, to define views with."""
@@ -184,25 +208,51 @@ class KeyedTable:
             markers = replacing.select(*self.key).distinct().withColumn("deleted", F.lit(True))
             batch = batch.unionByName(markers, allowMissingColumns=True)
         # Cast now, so that a batch of the wrong types fails here rather than on every later read.
-        types = self._snapshot.read().dtypes
+        types = self._snapshot.types().items()
         columns = [f"CAST({name} AS {kind}) AS {name}" for name, kind in types]
         self._changes.write_batch(batch.selectExpr(*columns), number or stored[-1] + 1)
 
     def compact(self) -> None:
         """Fold the changes into the snapshot. The current rows are the same at every step."""
+        if count := self._wanted_buckets():
+            rows = self.read().withColumns({"deleted": F.lit(False), "batch": F.lit(0)})
+            if not rows.isEmpty():
+                buckets = Buckets(self.key, self.bucket_order, count)
+                buckets.overwrite(self._snapshot.path, rows, partition="batch")
+                self._files.create_text(self._bucket_note, str(count))
+                self._changes.truncate()
         if self._changes.exists():
             self.replace(self.read())
 
     def compact_if_due(self) -> None:
-        """Compact once reading the changes costs a noticeable share of reading the table."""
-        size = self._changes.size()
-        large = size >= COMPACT_MIN_BYTES and size >= COMPACT_AT_SHARE * self._snapshot.size()
-        if large or len(self._changes.batches()) >= COMPACT_AT_BATCHES:
+        """Compact once the changes make reading the table noticeably dearer."""
+        batches, size = len(self._changes.batches()), self._changes.size()
+        is_dear = size >= COMPACT_MIN_BYTES and (
+            size >= COMPACT_AT_SHARE * self._snapshot.size()
+            or (self._wanted_buckets() and not self._buckets())
+        )
+        if is_dear or batches >= COMPACT_AT_BATCHES:
             self.compact()
 
+    def _buckets(self) -> Buckets | None:
+        if not (self.bucket_order and self._files.exists(self._bucket_note)):
+            return None
+        return Buckets(self.key, self.bucket_order, int(self._files.first_line(self._bucket_note)))
+
+    def _wanted_buckets(self) -> int | None:
+        if not self.bucket_order:
+            return None
+        return bucket_count(self._snapshot.size() + self._changes.size())
+
 
 def stored(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Replace the table at `path`, by default a new one on shared storage, and read it back."""
     table = Table(rows.sparkSession, path or scratch_folder(rows.sparkSession, "table"))
     table.replace(rows)
     return table.read()
+
+
+def _top(rows: DataFrame, column: str) -> Row | None:
+    """The greatest `value`, also as `text`, since a Python datetime would go back with a zone."""
+    values = rows.selectExpr(f"{column} AS value").dropna().orderBy(F.desc("value")).limit(1)
+    return values.selectExpr("value", "CAST(value AS string) AS text").first()

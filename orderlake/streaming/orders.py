@@ -8,16 +8,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from orderlake.jobs.incremental import refresh_sales_days, touched_days
 from orderlake.jobs.loads import as_raw
 from orderlake.jobs.warehouse import Warehouse
 from orderlake.operators.joins import last_per_key, upserted
+from orderlake.plans.corrections import corrected, orders_of_visits, sales_of, touched_visits
 from orderlake.plans.facts import order_lines
-from orderlake.plans.marts import daily_sales
+from orderlake.plans.marts import daily_totals
 from orderlake.plans.order_files import not_yet_loaded, type_orders
 from orderlake.plans.staging import clean_orders
 from orderlake.schemas import ORDER_COLUMNS
-from orderlake.sources.tables import Table
+from orderlake.sources.tables import Table, stored
 from orderlake.streaming.batches import start_batches
 
 
@@ -27,26 +27,25 @@ def start_order_upsert(
     folder: str,
     *,
     every: str | None = None,
-    before_upsert: Callable[[DataFrame], None] | None = None,
+    before_upsert: Callable[[DataFrame, int], None] | None = None,
 ) -> StreamingQuery:
     """Upsert streamed order records into raw orders, setting unusable ones aside one by one.
 
     The row from the last file by name, and the last line in it, wins even if it arrives first.
     Rows without a key or with an unreadable value go to `<folder>/quarantine` as they came.
-    `before_upsert` is shown each batch's winning rows while raw orders are still unchanged.
+    `before_upsert` gets each batch's winning rows and number while raw orders are still unchanged.
     """
     quarantine = Table(warehouse.spark, f"{folder}/quarantine")
-    winners = Table(warehouse.spark, f"{folder}/winners")
 
     def upsert(batch: DataFrame, number: int) -> None:
         due = not_yet_loaded(batch, warehouse.ledger.read())
-        rejected = due.where("reason IS NOT NULL")
-        quarantine.write_batch(rejected.select("file_name", "line_id", "original.*", "reason"), number)
-        changes = _newer_than_stored(warehouse, due.where("reason IS NULL").drop("reason", "original"))
+        usable, rejected = due.where("reason IS NULL"), due.where("reason IS NOT NULL")
+        as_delivered = rejected.select("file_name", "line_id", "original.*", "reason")
+        quarantine.write_batch(as_delivered, number)
+        changes = _newer_than_stored(warehouse, usable.drop("reason", "original"))
         if before_upsert:
-            winners.replace(changes)
-            changes = winners.read()
-            before_upsert(changes)
+            changes = stored(changes, f"{folder}/winners")
+            before_upsert(changes, number)
         warehouse.orders.upsert(changes)
         warehouse.orders.compact_if_due()
 
@@ -62,29 +61,39 @@ def start_daily_sales(
     *,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Upsert like `start_order_upsert`, and recompute the mart's days that each batch touches.
+    """Upsert like `start_order_upsert`, and correct the stored mart after each batch.
 
     A cancelled or moved order takes its earlier sale back. There is no lookback and no gate. The
-    mart is updated before raw orders are, so a replay can still see which days an order has left.
+    history is totalled once; after that, a batch joins and groups only its own buyers' orders.
+    So nothing else may change raw orders, and new dimensions call for a new `folder`.
     """
-    mart = warehouse.gold["mart_daily_sales"]
+    mart, totals = warehouse.gold["mart_daily_sales"], Table(warehouse.spark, f"{folder}/totals")
 
     def lines(raw_orders: DataFrame) -> DataFrame:
         return order_lines(clean_orders(raw_orders), customers, products)
 
-    def restate(changes: DataFrame) -> None:
-        before = warehouse.orders.read()
-        after = upserted(before, changes, ["order_id"])
-        refresh_sales_days(mart, lines(after), touched_days(before, changes))
-
+    def restate(changes: DataFrame, number: int) -> None:
+        # The totals say how many batches they include, so a replay does not correct them twice.
+        if totals.read().where(F.col("batches") > number).isEmpty():
+            before = warehouse.orders.read()
+            visits = stored(touched_visits(before, changes), f"{folder}/visits")
+            old = stored(orders_of_visits(before, visits), f"{folder}/visited_orders")
+            new = upserted(old, changes, ["order_id"])
+            after = corrected(totals.read().drop("batches"), lines(old), lines(new))
+            totals.replace(after.withColumn("batches", F.lit(number + 1)))
+        mart.replace(sales_of(totals.read()))
+
+    if not totals.exists():
+        history = daily_totals(lines(warehouse.loaded("orders")))
+        totals.replace(history.withColumn("batches", F.lit(0)))
     if not mart.exists():
-        mart.replace(daily_sales(lines(warehouse.orders.read())))
+        mart.replace(sales_of(totals.read()))
     return start_order_upsert(records, warehouse, folder, every=every, before_upsert=restate)
 
 
 def _screened(records: DataFrame) -> DataFrame:
     typed = type_orders(records.withColumn("original", F.struct(*ORDER_COLUMNS)))
-    reason = F.expr("CASE WHEN order_id IS NULL THEN 'NULL_KEY' WHEN has_bad_value THEN 'BAD_VALUE' END")
+    reason = F.when(F.isnull("order_id"), "NULL_KEY").when(F.col("has_bad_value"), "BAD_VALUE")
     return typed.select(
         "file_name",
         "line_id",
@@ -100,6 +109,6 @@ def _newer_than_stored(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
     if not warehouse.orders.exists():
         return last
     place = F.struct("source_file", "source_line")
-    stored = warehouse.orders.read().where("source_file IS NOT NULL")
-    placed = last.join(stored.select("order_id", place.alias("stored_place")), "order_id", "left")
+    known = warehouse.orders.read().where("source_file IS NOT NULL")
+    placed = last.join(known.select("order_id", place.alias("stored_place")), "order_id", "left")
     return placed.where(F.coalesce(place > F.col("stored_place"), F.lit(True))).drop("stored_place")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import SparkSession
@@ -10,7 +11,7 @@ from pyspark.sql import SparkSession
 from orderlake.jobs.warehouse import Warehouse
 from orderlake.session import build_session
 from tests.odd_extracts import odd_extracts
-from tests.support import settings, write_extracts
+from tests.support import AS_IF_LARGE, data_dir, settings, write_extracts
 
 
 @pytest.fixture(scope="session")
@@ -18,28 +19,23 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     home = tmp_path_factory.mktemp("spark")
     session = build_session(
         # Tasks get a second attempt, as they do on a cluster.
-        "local[4,2]",
+        "local[*,2]",
         {
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "4",
+            # A zone with daylight saving shows up any shop time that is mistaken for an instant.
+            "spark.sql.session.timeZone": "America/Chicago",
             "spark.sql.warehouse.dir": str(home / "catalog"),
             "spark.driver.extraJavaOptions": f"-Dderby.system.home={home}",
         },
     )
     session.sparkContext.setLogLevel("OFF")
-    # A zone with daylight saving shows up any shop time that is mistaken for an instant.
-    session.conf.set("spark.sql.session.timeZone", "America/Chicago")
     return session
 
 
 @pytest.fixture
 def no_broadcast(spark: SparkSession) -> Iterator[None]:
-    """Plan as if every table were too large to broadcast and every shuffle partition were full."""
-    large = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    with settings(spark, large):
+    with settings(spark, AS_IF_LARGE):
         yield
 
 
@@ -63,3 +59,36 @@ def gated_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) ->
 @pytest.fixture(scope="session")
 def empty_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_extracts(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="session")
+def scenes(
+    spark: SparkSession, odd_dir: str, gated_dir: str, empty_dir: str
+) -> dict[str, tuple[SparkSession, str]]:
+    """Each kind of extracts, with the session to run on it."""
+    large = spark.newSession()
+    for name, value in AS_IF_LARGE.items():
+        large.conf.set(name, value)
+    return {
+        "shop": (spark, data_dir("sf0.001")),
+        "odd": (large, odd_dir),
+        "gated": (spark, gated_dir),
+        "empty": (spark, empty_dir),
+    }
+
+
+@pytest.fixture(scope="module")
+def comparisons(request: pytest.FixtureRequest, scenes: dict) -> Iterator[dict[tuple, Future]]:
+    """The module's `compare` function, started for each `scene` and `name` that is to be tested.
+
+    On small inputs a query is mostly planning, which takes one core, so several run at a time.
+    """
+    cases = [
+        (item.callspec.params["scene"], item.callspec.params["name"])
+        for item in request.session.items
+        if item.module is request.module and "comparisons" in item.fixturenames
+    ]
+    with ThreadPoolExecutor(6) as pool:
+        compare = request.module.compare
+        yield {(scene, name): pool.submit(compare, name, *scenes[scene]) for scene, name in cases}
+        pool.shutdown(cancel_futures=True)

@@ -19,14 +19,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from orderlake.dataset import EXTRACT_SCHEMAS
+from orderlake.dataset import EXTRACT_SCHEMAS, RAW_EXTRACTS
 from orderlake.jobs.loads import replace_raw
-from orderlake.jobs.restore import RAW_EXTRACTS
 from orderlake.jobs.warehouse import Warehouse
 from orderlake.schemas import ORDER_COLUMNS
 
 HEADER = ",".join(ORDER_COLUMNS)
 
+# Plan as if every table were too large to broadcast and every shuffle partition were full.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 _SPARK_TYPES = {"integer": "int", "varchar": "string", "timestamp": "timestamp_ntz"}
 
 

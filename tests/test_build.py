@@ -3,12 +3,15 @@
 from datetime import timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from orderlake.errors import BuildFailed
 from orderlake.jobs.build import build_warehouse
-from orderlake.jobs.incremental import EARLIEST_CUTOFF, refresh_fact, repair_fact
+from orderlake.jobs.incremental import EARLIEST_CUTOFF, merge_arrivals, merge_backlog, refresh_fact
 from orderlake.jobs.loads import upsert_orders
+from orderlake.jobs.repairs import backfill_customers, repair_fact
 from orderlake.jobs.warehouse import Warehouse
+from orderlake.operators.joins import union_all
 from orderlake.quality import checks
 from tests.support import at, customer, extract, fill_raw, order, product, rows_of, stock
 
@@ -140,3 +143,39 @@ def test_a_merge_never_deletes_but_a_repair_does(built):
     assert rows_of(repaired) == [("DIFFERENT", 1), ("MISSING", 1), ("VANISHED", 1)]
     assert fact(built, "customer_state") == {1: "CA", 3: "CA", 4: "TX", 5: "CA"}
     assert repair_fact(built).isEmpty()
+
+
+@pytest.mark.parametrize("merge", [merge_arrivals, merge_backlog])
+def test_a_backlog_follows_a_cutoff_that_rises_and_falls(built, merge):
+    def version(order_id, quantity, day):
+        return order(order_id, quantity=quantity, updated_at=day and f"2026-08-{day}T12:00:00")
+
+    # Raw is ahead of the fact, but the first file takes back what would have moved the cutoff.
+    upsert(built, version(8, 2, 31), version(9, 2, 22))
+    files = {
+        "a": [version(8, 3, 10), version(5, 3, 24)],
+        "b": [version(5, 4, 28), version(6, 4, 22)],
+        "c": [version(5, 5, 29), version(6, 5, 25), version(1, 5, None)],
+        "d": [version(5, 6, 27), version(7, 6, 24)],
+        "e": [version(2, 7, 25)],
+    }
+    arrivals = [
+        extract(built.spark, "order_history", rows).withColumn("file_name", F.lit(name))
+        for name, rows in files.items()
+    ]
+    merge(built, union_all(arrivals))
+    assert fact(built, "quantity") == {1: 1, 2: 7, 3: 1, 4: 1, 5: 6, 6: 5, 9: 2}
+    in_raw = dict(rows_of(built.orders.read().select("order_id", "quantity")))
+    assert in_raw == {1: 5, 2: 7, 3: 1, 4: 1, 5: 6, 6: 5, 7: 6, 8: 3, 9: 2}
+
+
+def test_a_backfill_fills_only_blank_orders_of_customers_who_are_now_clear(warehouse):
+    orders = [order(number, customer_id=number) for number in range(1, 5)]
+    fill_raw(warehouse, orders=orders, customers=[customer(1)], products=[product(1)] * 2)
+    refresh_fact(warehouse)
+    later = [customer(number, state="CA") for number in (1, 2, 2, 3)] + [customer(3)]
+    fill_raw(warehouse, customers=later)
+    assert rows_of(backfill_customers(warehouse)) == [(2, 2, "CA", "Basic")]
+    assert fact(warehouse, "customer_state") == {1: "TX", 2: "CA", 3: None, 4: None}
+    assert warehouse.fact.read().count() == 8
+    assert backfill_customers(warehouse).isEmpty()

@@ -33,6 +33,7 @@ def test_from_bootstrap_to_publishing(spark, run, tmp_path, caplog):
         "--orders": write_csv(tmp_path / "history.csv", record(1)),
         "--inventory": stock,
     }
+    assert run("build", home)[0] == 1
     assert run("bootstrap", home, *(word for pair in sources.items() for word in pair))[0] == 0
     assert run("publish-sales", home, tmp_path / "out.db")[0] == 1
 
@@ -40,7 +41,8 @@ def test_from_bootstrap_to_publishing(spark, run, tmp_path, caplog):
     write_csv(landing / "orders_2.csv", record(3, status="returned"))
     assert run("daily", home, landing, "--all")[0] == 1
     assert "order_status has 1 accepted_values failures" in caplog.text
-    assert "|returned|1|" in run("check", home, "--violations")[1]
+    code, shown = run("check", home, "--violations")
+    assert (code, "|returned|1|" in shown) == (1, True)
     assert "|orders_2.csv|1|SUCCESS|false|true|" in run("pending", home, landing)[1]
 
     assert run("ingest", home, write_csv(tmp_path / "orders_fix.csv", record(3)))[0] == 0
@@ -48,8 +50,16 @@ def test_from_bootstrap_to_publishing(spark, run, tmp_path, caplog):
     assert run("compact", home)[0] == 0
     assert "|30.00|" in run("sql", home, "SELECT revenue FROM gold_mart_daily_sales")[1]
     assert "|3|3|30.00|" in run("publish-sales", home, tmp_path / "out.db")[1]
+    assert run("check", home)[0] == 0
+    assert "false" not in run("reconcile", home)[1]
 
-    asked = write_csv(tmp_path / "new.csv", "1,2026-08-14,1,1,2,50,,", header=",".join(REQUEST_TYPES))
+    assert "|1|3|0|30.00|" in run("query", "customer_value", home)[1]
+    assert "|1|5|3|30.00|" in run("query", "customer_rfm", home, "--set", "as_of=2026-07-25")[1]
+    assert run("query", "customer_rfm", home, "--set", "today=2026-07-25")[0] == 1
+    assert run("query", "stockout_episodes", home)[0] == 1
+
+    request = "1,2026-08-14,1,1,2,50,,"
+    asked = write_csv(tmp_path / "new.csv", request, header=",".join(REQUEST_TYPES))
     assert "|WRITTEN|1|0|4|4|10.00|" in run("intake", home, asked, tmp_path / "intake")[1]
 
 

@@ -28,10 +28,10 @@ def labels(spark):
     return materialize(control_rows(spark, rows, "key bigint, label string"))
 
 
-@pytest.mark.parametrize("how", ["left", "inner"])
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 def test_a_salted_lookup_equals_a_plain_join(skewed, labels, no_broadcast, how):
     joined = joins.lookup(skewed, labels, "key", spread="id", how=how)
-    assert "_salt" in plan_of(joined)
+    assert "salt" in plan_of(joined)
     assert_same_rows(joined, rows_of(skewed.join(labels, "key", how)))
 
 
@@ -133,13 +133,14 @@ def test_page_rank_follows_its_definition(spark):
     assert_same_rows(ranked.select("node", "score"), scores.items())
 
 
-def test_communities_separate_two_cliques_with_a_weak_bridge(spark):
-    cliques = [(*pair, 10) for nodes in (range(5), range(5, 10)) for pair in combinations(nodes, 2)]
-    links = control_rows(spark, [*cliques, (4, 5, 1)], "a int, b int, weight bigint")
-    labels = dict(graphs.communities(links).collect())
-    assert len({labels[node] for node in range(5)}) == 1
-    assert len({labels[node] for node in range(5, 10)}) == 1
-    assert labels[0] != labels[9]
+def test_item_communities_separate_two_crowds_with_a_weak_bridge(spark):
+    crowds = [(owner, item) for owner in range(12) for item in range(10) if owner % 2 == item // 5]
+    links = materialize(control_rows(spark, [*crowds, (0, 5), (99, 99)], "owner int, item int"))
+    labels = dict(graphs.item_communities(links).select("item", "label").collect())
+    assert len({labels[item] for item in range(5)}) == 1
+    assert len({labels[item] for item in range(5, 10)}) == 1
+    assert len({labels[0], labels[9], None}) == 3
+    assert labels[99] is None
 
 
 def test_fill_days_gives_every_series_the_whole_calendar(spark):

@@ -34,6 +34,12 @@ def test_daily_sales_reads_only_its_columns_and_never_shuffles_by_order(data, no
     assert "order_id" not in shuffle_keys(mart)
 
 
+def test_totals_per_buyer_reuse_the_shuffle_of_the_salted_customer_join(data, no_broadcast):
+    plan = plan_of(marts.daily_sales(data.order_lines()), "simple")
+    assert re.search(r"Exchange hashpartitioning\(customer_id#\w+, salt", plan)
+    assert not re.search(r"Exchange hashpartitioning\(sales_date[^)]*, salt", plan)
+
+
 def test_a_report_by_category_does_not_shuffle_orders_by_customer(data):
     limit = {"spark.sql.autoBroadcastJoinThreshold": "1000"}
     with settings(data.spark, limit):

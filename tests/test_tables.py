@@ -7,10 +7,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import SparkRuntimeException
 
-from orderlake.sources import scratch, tables
+from orderlake.sources import buckets, scratch, tables
 from orderlake.sources.scratch import control_rows, materialize, scratch_folder
 from orderlake.sources.tables import KeyedTable, Table
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, plan_of, rows_of
 
 
 def pairs(spark, *rows):
@@ -83,6 +83,40 @@ def test_compaction_is_due_after_many_batches_and_changes_no_row(spark, keyed, m
         assert_same_rows(keyed.read(), [(1, 1), (2, value), (3, 3)])
 
 
+def test_a_large_table_is_bucketed_and_then_shuffles_only_its_changes(
+    spark, tmp_path, monkeypatch, no_broadcast
+):
+    monkeypatch.setattr(tables, "COMPACT_MIN_BYTES", 0)
+    monkeypatch.setattr(tables, "COMPACT_AT_SHARE", 100)
+    monkeypatch.setattr(tables, "bucket_count", lambda _: 8)
+    table = KeyedTable(spark, str(tmp_path / "large table"), ["key"], bucket_order="value")
+    expected = {key: -key for key in range(100)}
+    table.replace(pairs(spark, *expected.items()))
+    for changes, batches in (({5: 5, 100: 1}, [0]), ({5: None, 6: 6, 101: 2}, [0, 1])):
+        table.upsert(pairs(spark, *changes.items()))
+        table.compact_if_due()
+        expected |= changes
+        assert table.batches() == batches
+
+    reopened = KeyedTable(spark, table.path, ["key"], bucket_order="value")
+    per_key = reopened.read().groupBy("key").sum("value")
+    plan = plan_of(per_key, "simple")
+    assert "Bucketed: true" in plan
+    assert "ENSURE_REQUIREMENTS" not in plan
+    assert_same_rows(per_key, expected.items())
+    table.compact()
+    assert_same_rows(spark.sql(table.query()), expected.items())
+    assert not spark.catalog.listTables(pattern="orderlake_*")
+
+    table.replace(pairs(spark, (1, 1), (2, 2)))
+    assert_same_rows(reopened.read().groupBy("key").sum("value"), [(1, 1), (2, 2)])
+
+
+def test_the_bucket_count_follows_the_size():
+    counts = [buckets.bucket_count(size) for size in (0, 1 << 30, 10 << 30, 3 << 40, 100 << 40)]
+    assert counts == [None, None, 64, 16_384, buckets.MAX_BUCKETS]
+
+
 @settings(max_examples=4, deadline=None)
 @given(st.lists(st.dictionaries(st.integers(0, 5), st.none() | st.integers(0, 9)), max_size=3))
 def test_upserts_behave_like_a_dictionary_even_when_repeated(spark, batches):
