@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from orderlake.errors import TableMissing
 from orderlake.jobs.warehouse import Warehouse
-from orderlake.plans import facts, order_files, pricing, staging
+from orderlake.plans import facts, lookback, order_files, pricing, staging
 from orderlake.schemas import ORDER_TYPES, RAW_CUSTOMER_TYPES, REQUEST_TYPES, ddl
 from orderlake.sources.files import Files
 
@@ -121,6 +121,10 @@ class Dataset:
             self.landing_files(), self.table("landing_orders"), self.table("ingestion_control")
         )
 
+    def merged(self, arrivals: DataFrame) -> DataFrame:
+        """The orders in `arrivals` as the fact holds them after a merge behind each file."""
+        return lookback.merged_versions(self.orders(), staging.clean_orders(arrivals, "file_name"))
+
 
 class WarehouseDataset(Dataset):
     """A warehouse in place of extracts. The fact is the stored one, so reports need no joins."""

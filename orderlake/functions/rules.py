@@ -32,6 +32,11 @@ def has_unknown_status() -> Column:
     return ~clean_status().isin(*ORDER_STATUSES)
 
 
+def lacks_required_value() -> Column:
+    """Whether a typed order has no customer, no product or no quantity."""
+    return F.expr("customer_id IS NULL OR product_id IS NULL OR quantity IS NULL")
+
+
 def is_cancelled() -> Column:
     """Whether a cleaned order was cancelled; null when it has no status."""
     return F.col("order_status") == "cancelled"

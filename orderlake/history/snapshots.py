@@ -47,7 +47,7 @@ def customer_changes(old: DataFrame, new: DataFrame) -> DataFrame:
         "customer_id",
         """CASE WHEN NOT is_clear THEN 'AMBIGUOUS' WHEN old IS NULL THEN 'ADDED'
            WHEN new IS NULL THEN 'REMOVED' ELSE 'CHANGED' END AS change""",
-        f"CASE WHEN is_clear AND old != new THEN concat_ws(',', {differing}) END AS changed_columns",
+        f"if(is_clear AND old != new, concat_ws(',', {differing}), NULL) AS changed_columns",
         "CASE WHEN is_clear THEN old.state END AS old_state",
         "CASE WHEN is_clear THEN new.state END AS new_state",
         "CASE WHEN is_clear THEN old.membership_tier END AS old_tier",

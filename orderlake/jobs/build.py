@@ -13,11 +13,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.errors import BuildFailed, summary
-from orderlake.jobs.incremental import LOOKBACK, refresh_fact
+from orderlake.jobs.incremental import refresh_fact
 from orderlake.jobs.parallel import side_by_side
 from orderlake.jobs.warehouse import Warehouse
 from orderlake.operators.joins import union_all
 from orderlake.plans.facts import fold_fact
+from orderlake.plans.lookback import LOOKBACK
 from orderlake.plans.marts import daily_sales, inventory_health
 from orderlake.plans.staging import STAGING_MODELS, StagingModel
 from orderlake.quality.checks import WAREHOUSE_CHECKS, Check, check_report

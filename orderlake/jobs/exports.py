@@ -16,6 +16,8 @@ from orderlake.sources.database import Database
 from orderlake.sources.json_files import read_json_arrays, read_json_lines, write_json_lines
 from orderlake.sources.scratch import materialize
 
+PUBLISH_ATTEMPTS = 3
+
 
 def take_in_requests(
     requests: DataFrame, products: DataFrame, last_order_id: int, folder: str
@@ -32,10 +34,14 @@ def take_in_requests(
             F.count_if(~F.col("known_product")).alias("unknown_requests"),
         )
     )
-    refused = [day for (day,) in batches.where("unknown_requests > 0").select("batch_date").collect()]
-    orders = number_requests(priced.where(~F.col("batch_date").isin(refused)), last_order_id)
-    orders = orders.withColumn("updated_at", F.col("order_date"))
-    write_csv_by(orders.select("batch_date", *ORDER_COLUMNS), folder, "batch_date", keep_others=True)
+    unknown = dict(batches.select("batch_date", "unknown_requests").collect())
+    is_refused = F.col("batch_date").isin([day for day, count in unknown.items() if count])
+    orders = (
+        number_requests(priced.where(~is_refused), last_order_id)
+        .withColumn("updated_at", F.col("order_date"))
+        .select("batch_date", *ORDER_COLUMNS)
+    )
+    write_csv_by(orders, folder, "batch_date", keep_others=True)
     written = orders.groupBy("batch_date").agg(
         F.min("order_id").alias("first_order_id"),
         F.max("order_id").alias("last_order_id"),
@@ -63,17 +69,21 @@ def export_catalog(spark: SparkSession, arrays: str, folder: str) -> DataFrame:
     return read_json_lines(spark, folder, schema)
 
 
-def publish_sales(mart: DataFrame, database: Database, table: str = "mart_daily_sales") -> DataFrame:
+def publish_sales(
+    mart: DataFrame, database: Database, table: str = "mart_daily_sales"
+) -> DataFrame:
     """Replace a database table with the daily sales mart, and return its control totals.
 
-    The totals are read back from the database; PublishFailed is raised if they differ from the
-    mart's, as they would if a retried task had sent its rows twice.
+    The totals are read back from the database. They differ from the mart's if an executor was
+    lost right after it committed, so that its rows were sent twice. The table is then written
+    again, and PublishFailed is raised if that does not help.
     """
     mart = materialize(mart)
-    database.replace(mart, table)
     types = {"total_orders": "bigint", **dict(mart.dtypes)}
-    published = materialize(sales_totals(database.read(mart.sparkSession, table, types)))
-    both = published.unionByName(sales_totals(mart))
-    if not both.groupBy(*both.columns).count().where("count != 2").isEmpty():
-        raise PublishFailed(f"the control totals of {table} differ from those of the mart")
-    return published
+    for _ in range(PUBLISH_ATTEMPTS):
+        database.replace(mart, table)
+        published = materialize(sales_totals(database.read(mart.sparkSession, table, types)))
+        both = published.unionByName(sales_totals(mart))
+        if both.groupBy(*both.columns).count().where("count != 2").isEmpty():
+            return published
+    raise PublishFailed(f"the control totals of {table} differ from those of the mart")

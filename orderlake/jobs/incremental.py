@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from datetime import datetime, timedelta
 from functools import partial
 from urllib.parse import quote
@@ -15,22 +14,15 @@ from orderlake.jobs.loads import upsert_orders
 from orderlake.jobs.parallel import side_by_side
 from orderlake.jobs.warehouse import Warehouse
 from orderlake.plans.facts import order_fact
-from orderlake.plans.order_files import last_arrivals
+from orderlake.plans.lookback import LOOKBACK, cutoff_before
 from orderlake.plans.staging import clean_customers, clean_orders, clean_products
 from orderlake.sources.files import Files
 from orderlake.sources.tables import KeyedTable
 
-LOOKBACK = timedelta(days=2)
-# The cutoff of a fact that exists but has no dated row.
-EARLIEST_CUTOFF = datetime(1900, 1, 1)
-
 
 def lookback_cutoff(fact: KeyedTable, lookback: timedelta = LOOKBACK) -> datetime:
-    """The fact's newest update less the lookback.
-
-    The clock plays no part, so a pause loses nothing, but one future-dated row moves it for all.
-    """
-    return _cutoff_before(fact.greatest("updated_at"), lookback)
+    """The cutoff of the stored fact's next merge."""
+    return cutoff_before(fact.greatest("updated_at"), lookback)
 
 
 def enriched(warehouse: Warehouse, orders: DataFrame) -> DataFrame:
@@ -70,55 +62,9 @@ def merge_arrivals(warehouse: Warehouse, arrivals: DataFrame) -> None:
         _merge_since(warehouse, cutoff)
 
 
-def merge_backlog(warehouse: Warehouse, arrivals: DataFrame) -> None:
-    """Leave the same raw orders and fact as `merge_arrivals`, in far fewer steps.
-
-    A file that brings the newest update so far fixes the next file's cutoff in advance. So a run
-    of such files is merged at once, with every row held against the cutoff of its own file.
-    """
-    waiting = dict(sorted(arrivals.groupBy("file_name").agg(F.max("updated_at")).collect()))
-    while waiting:
-        cutoffs = _foreseeable_cutoffs(warehouse, waiting)
-        run, first = arrivals.where(F.col("file_name").isin(list(cutoffs))), min(cutoffs)
-        limits = F.array(*map(shop_time_literal, cutoffs.values()))
-        own_cutoff = F.map_from_arrays(F.lit(list(cutoffs)), limits)[F.col("file_name")]
-        caught = clean_orders(run, "file_name").where(F.col("updated_at") >= own_cutoff)
-        # The first merge also takes the recent raw orders, unless its file has just replaced them.
-        replaced = run.where(F.col("file_name") == first).select("order_id")
-        recent = _updated_since(warehouse, cutoffs[first]).join(replaced, "order_id", "left_anti")
-        merged = last_arrivals(caught.unionByName(recent, allowMissingColumns=True))
-        upsert_orders(warehouse, last_arrivals(run))
-        warehouse.fact.upsert(enriched(warehouse, merged))
-        waiting = {name: newest for name, newest in waiting.items() if name not in cutoffs}
-
-
-def _foreseeable_cutoffs(
-    warehouse: Warehouse, newest_updates: Mapping[str, datetime | None]
-) -> dict[str, datetime]:
-    """The cutoffs of the next files, up to the first file after which the cutoff might fall."""
-    tables = (warehouse.fact, warehouse.orders)
-    mark, in_raw = side_by_side(
-        warehouse.spark, [partial(table.greatest, "updated_at") for table in tables]
-    )
-    cutoffs = {}
-    for file_name, newest in newest_updates.items():
-        cutoffs[file_name] = _cutoff_before(mark, LOOKBACK)
-        if newest is None or mark is None or newest < max(mark, in_raw or mark):
-            break
-        mark = newest
-    return cutoffs
-
-
 def _merge_since(warehouse: Warehouse, cutoff: datetime) -> None:
-    warehouse.fact.upsert(enriched(warehouse, _updated_since(warehouse, cutoff)))
-
-
-def _updated_since(warehouse: Warehouse, cutoff: datetime) -> DataFrame:
-    return warehouse.silver(clean_orders).where(F.col("updated_at") >= shop_time_literal(cutoff))
-
-
-def _cutoff_before(newest: datetime | None, lookback: timedelta) -> datetime:
-    return EARLIEST_CUTOFF if newest is None else max(newest, datetime.min + lookback) - lookback
+    recent = warehouse.silver(clean_orders).where(F.col("updated_at") >= shop_time_literal(cutoff))
+    warehouse.fact.upsert(enriched(warehouse, recent))
 
 
 def _cutoff_of_run(warehouse: Warehouse, lookback: timedelta, run_id: str | None) -> datetime:

@@ -49,7 +49,7 @@ def log_progress(file_name: str, step: str) -> None:
 
 
 def read_order_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """The typed records of those files whose header has all ten order columns, without loading them.
+    """The typed records of the files that have all ten order columns, without loading them.
 
     A value that cannot be read is null and sets `has_bad_value`.
     """
@@ -100,7 +100,8 @@ def ingest_order_files(
         loaded = [name for name, result in results.items() if result.outcome == "LOADED"]
         _upsert_staged(warehouse, loaded)
     except Exception as error:
-        warehouse.ledger.record(entry.failed(warehouse.clock(), summary(error)) for entry in attempts)
+        now, reason = warehouse.clock(), summary(error)
+        warehouse.ledger.record(entry.failed(now, reason) for entry in attempts)
         raise
     for name in loaded:
         progress(name, "upserted")
@@ -108,8 +109,8 @@ def ingest_order_files(
     now = warehouse.clock()
     outcomes = [(entry, results[entry.file_name]) for entry in attempts]
     warehouse.ledger.record(
-        entry.failed(now, result.reason) if result.reason else entry.succeeded(now, result.row_count)
-        for entry, result in outcomes
+        entry.failed(now, file.reason) if file.reason else entry.succeeded(now, file.row_count)
+        for entry, file in outcomes
     )
     for _, result in outcomes:
         progress(result.file_name, result.outcome.lower())

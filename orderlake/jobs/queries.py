@@ -12,7 +12,7 @@ from orderlake.functions.times import shop_time_literal
 from orderlake.history.orders import change_counts
 from orderlake.history.snapshots import restated_sales
 from orderlake.jobs import build, exports, repairs
-from orderlake.jobs.incremental import merge_arrivals, merge_backlog, refresh_fact
+from orderlake.jobs.incremental import merge_arrivals, refresh_fact
 from orderlake.jobs.loads import load_product_pulls, replace_raw, upsert_orders
 from orderlake.jobs.parallel import side_by_side
 from orderlake.jobs.restore import (
@@ -24,14 +24,15 @@ from orderlake.jobs.restore import (
 )
 from orderlake.jobs.warehouse import Warehouse
 from orderlake.plans import marts, pricing
-from orderlake.plans.corrections import corrected, orders_of_visits, sales_of, touched_visits
-from orderlake.plans.facts import fold_fact
+from orderlake.plans.corrections import corrected_totals, sales_of
+from orderlake.plans.facts import order_lines
 from orderlake.plans.order_files import last_arrivals
 from orderlake.plans.staging import clean_products, rounded_orders
 from orderlake.schemas import RAW_PRODUCT_TYPES, ddl
 from orderlake.sources.catalog_api import replay_fetcher
 from orderlake.sources.database import open_database
 from orderlake.sources.scratch import control_rows, materialize, scratch_folder
+from orderlake.sources.tables import Table
 
 
 def load_products_api(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,19 +115,21 @@ def fact_after_customer_reload(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_sales_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correct the stored sales mart for the daily files, and list the groups that changed."""
-    data = Dataset(spark, data_dir)
-    opening_totals = partial(materialize, marts.daily_totals(data.order_lines()))
-    (warehouse, arrivals), totals = side_by_side(
-        spark, [partial(before_daily_files, data), opening_totals]
-    )
-    mart, before = warehouse.gold["mart_daily_sales"], warehouse.fact.read()
-    mart.replace(sales_of(totals))
-
-    merge_backlog(warehouse, arrivals)
-    visits = materialize(touched_visits(before, arrivals))
-    old_lines = fold_fact(orders_of_visits(before, visits))
-    new_lines = fold_fact(orders_of_visits(warehouse.fact.read(), visits))
-    mart.replace(sales_of(corrected(totals, old_lines, new_lines)))
+    data, folder = Dataset(spark, data_dir), scratch_folder(spark, "restatement")
+    mart = Table(spark, f"{folder}/mart_daily_sales")
+    lines_of = partial(order_lines, customers=data.customers(), products=data.products())
+
+    def first_build() -> DataFrame:
+        totals = materialize(marts.daily_totals(lines_of(data.orders())))
+        mart.replace(sales_of(totals))
+        return totals
+
+    def changed_orders() -> DataFrame:
+        merged = data.merged(data.arrivals())
+        return materialize(merged.where("file_name IS NOT NULL").drop("file_name"))
+
+    totals, changes = side_by_side(spark, [first_build, changed_orders])
+    mart.replace(sales_of(corrected_totals(totals, data.orders(), changes, lines_of, folder)))
     return restated_sales(sales_of(totals), mart.read())
 
 

@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from orderlake.dataset import RAW_EXTRACTS, Dataset
-from orderlake.jobs.incremental import merge_backlog, refresh_fact
+from orderlake.jobs.incremental import enriched, refresh_fact
 from orderlake.jobs.loads import replace_raw, upsert_orders
 from orderlake.jobs.parallel import side_by_side
 from orderlake.jobs.warehouse import Warehouse
@@ -47,8 +47,14 @@ def before_daily_files(data: Dataset) -> tuple[Warehouse, DataFrame]:
 
 def after_daily_files(data: Dataset) -> Warehouse:
     """That warehouse as it stands once its fact has been merged after each of those files."""
-    warehouse, arrivals = before_daily_files(data)
-    merge_backlog(warehouse, arrivals)
+
+    def changes() -> tuple[DataFrame, DataFrame]:
+        arrivals = data.arrivals()
+        return last_arrivals(arrivals), data.merged(arrivals).where("file_name IS NOT NULL")
+
+    warehouse, (loaded, merged) = side_by_side(data.spark, [partial(restore_fact, data), changes])
+    upsert_orders(warehouse, loaded)
+    warehouse.fact.upsert(enriched(warehouse, merged))
     return warehouse
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
@@ -16,28 +16,40 @@ PRIOR_ROWS = 5
 COEFFICIENT_DECIMALS = 5
 
 
-def fit_chance(training: DataFrame, label: Column, features: Sequence[Column]) -> Column:
-    """Learn the chance that `label` is true, and return it as an expression over `features`.
+def fit_chance(
+    training: DataFrame,
+    label: Column,
+    measures: Sequence[Column],
+    levels: Mapping[str, Sequence[str]] | None = None,
+) -> Column:
+    """Learn the chance that `label` is true, and return it as a column expression.
 
-    Null features count as 0. Rows with the same features are fitted as one weighted row, so
-    coarse features make the iterations far cheaper than the single pass over `training`.
+    The features are the `measures`, with null as 0, and an indicator for each of the `levels` of
+    the named columns. Rows with the same features are fitted as one weighted row, so coarse
+    measures make the iterations far cheaper than the single pass over `training`.
     """
-    values = [F.coalesce(feature.cast("double"), F.lit(0.0)) for feature in features]
-    names = [f"x{index}" for index in range(len(values))]
-    examples = training.select(label.cast("int"), *values).toDF("label", *names)
-    cells = materialize(examples.groupBy(*examples.columns).count())
+    levels = levels or {}
+    named = {f"x{index}": _number(measure) for index, measure in enumerate(measures)}
+    indicators = [_number(F.col(name) == level) for name in levels for level in levels[name]]
+    examples = training.withColumns({"label": label.cast("int"), **named})
+    cells = materialize(examples.groupBy("label", *named, *levels).count())
     classes = dict(cells.groupBy("label").sum("count").collect())
     rows = sum(classes.values())
     if len(classes) < 2:
         return F.lit((classes.get(1, 0) + 1) / (rows + 2))
     learner = LogisticRegression(weightCol="count", regParam=PRIOR_ROWS / rows, maxIter=50)
-    model = learner.fit(cells.withColumn("features", array_to_vector(F.array(*names))))
+    model = learner.fit(cells.withColumn("features", array_to_vector(F.array(*named, *indicators))))
     log_odds = F.lit(round(model.intercept, COEFFICIENT_DECIMALS))
-    for weight, value in zip(model.coefficients.toArray().tolist(), values, strict=True):
+    weights = model.coefficients.toArray().tolist()
+    for weight, value in zip(weights, [*named.values(), *indicators], strict=True):
         log_odds += round(weight, COEFFICIENT_DECIMALS) * value
     return 1 / (1 + F.exp(-log_odds))
 
 
 def coarse_log(value: Column | str, steps: int) -> Column:
     """The logarithm of one plus a value, in `steps` steps per unit. Null and negatives give 0."""
-    return F.round(F.log1p(F.greatest(value, F.lit(0))) * steps) / steps
+    return F.rint(F.log1p(F.greatest(value, F.lit(0))) * steps) / steps
+
+
+def _number(feature: Column) -> Column:
+    return F.coalesce(feature.cast("double"), F.lit(0.0))

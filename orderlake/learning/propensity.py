@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.functions.rules import is_cancelled, is_sale
@@ -27,22 +27,21 @@ def cancellation_risks(
     Only what is known when an order is placed is used: its discount, value, quantity and hour,
     the customer's tier and the product's category. `is_cancelled` is there to test the score.
     """
-    tiers = customers.groupBy("customer_id").agg(F.min(F.lower("membership_tier")).alias("tier"))
-    shelves = products.groupBy("product_id").agg(F.min(F.lower("category")).alias("category"))
+    tiers = _one_per_id(customers, "customer_id", "membership_tier").toDF("customer_id", "tier")
+    shelves = _one_per_id(products, "product_id", "category")
     known = with_dimensions(orders.dropna(subset=["order_status", "order_date"]), tiers, shelves)
 
-    value = F.coalesce(F.col("quantity") * F.col("unit_price"), "total_amount")
-    features = [
-        F.round(F.least(F.greatest("discount_pct", F.lit(0)), F.lit(25)) / 5),
+    value = F.coalesce(F.col("quantity") * F.col("unit_price").cast("double"), "total_amount")
+    measures = [
+        F.expr("rint(least(greatest(double(discount_pct), 0), 25) / 5)"),
         coarse_log(value, steps=2),
         value.isNull(),
         coarse_log("quantity", steps=3),
         F.hour("order_date") < NIGHT_ENDS_AT_HOUR,
-        *_indicators(tiers, "tier"),
-        *_indicators(shelves, "category"),
     ]
+    levels = {"tier": _commonest(tiers, "tier"), "category": _commonest(shelves, "category")}
     is_past = day_of("order_date") < F.lit(learn_before)
-    risk = fit_chance(known.where(is_past), is_cancelled(), features)
+    risk = fit_chance(known.where(is_past), is_cancelled(), measures, levels)
     return known.where(~is_past).select(
         "order_id", is_cancelled().alias("is_cancelled"), risk.alias("risk")
     )
@@ -81,6 +80,11 @@ def _buying_history(visits: DataFrame, as_of: date, horizon: timedelta) -> DataF
     )
 
 
-def _indicators(dimension: DataFrame, column: str) -> list[Column]:
+def _one_per_id(dimension: DataFrame, key: str, column: str) -> DataFrame:
+    """One lower-cased value per id, so that a repeated id does not multiply its orders."""
+    return materialize(dimension.groupBy(key).agg(F.min(F.lower(column)).alias(column)))
+
+
+def _commonest(dimension: DataFrame, column: str) -> list[str]:
     levels = dimension.groupBy(column).count().dropna().orderBy(F.desc("count"), column)
-    return [F.col(column) == level for level, _ in levels.take(COMMON_LEVELS)]
+    return [level for level, _ in levels.take(COMMON_LEVELS)]

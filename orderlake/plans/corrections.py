@@ -7,35 +7,40 @@ are taken out and their new ones put in.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.functions.times import day_of
-from orderlake.operators.joins import lookup, union_all
+from orderlake.operators.joins import lookup, union_all, upserted
 from orderlake.plans.marts import DAILY_SALES_KEY, daily_totals, sales_measures
+from orderlake.sources.tables import stored
 
 
-def touched_visits(before: DataFrame, changes: DataFrame) -> DataFrame:
-    """Each `visit`, a customer and a day, that changed orders belong to or used to belong to."""
-    replaced = before.join(changes.select("order_id"), "order_id", "left_semi")
-    return replaced.select(_visit()).unionByName(changes.select(_visit())).distinct()
-
+def corrected_totals(
+    totals: DataFrame,
+    orders: DataFrame,
+    changes: DataFrame,
+    lines_of: Callable[[DataFrame], DataFrame],
+    folder: str,
+) -> DataFrame:
+    """The `daily_totals` of cleaned `orders`, once `changes` have been upserted into those.
 
-def orders_of_visits(orders: DataFrame, visits: DataFrame) -> DataFrame:
-    """The orders that belong to any of the stored `visits`."""
+    A group that lost all its sales stays, with totals of zero. The work tables under `folder` are
+    replaced by the next call.
+    """
+    replaced = orders.join(changes.select("order_id"), "order_id", "left_semi")
+    touched = replaced.select(_visit()).unionByName(changes.select(_visit())).distinct()
+    visits = stored(touched, f"{folder}/visits")
     visited = lookup(orders.select("*", _visit()), visits, "visit", spread="order_id", how="semi")
-    return visited.drop("visit")
+    old = stored(visited.drop("visit"), f"{folder}/visited_orders")
 
-
-def corrected(totals: DataFrame, old_lines: DataFrame, new_lines: DataFrame) -> DataFrame:
-    """`daily_totals` after a change, given all old and all new order lines of the same visits.
-
-    A group that lost all its sales stays, with totals of zero.
-    """
     sums = totals.drop(*DAILY_SALES_KEY).columns
-    taken_out = daily_totals(old_lines).withColumns({name: -F.col(name) for name in sums})
+    taken_out = daily_totals(lines_of(old)).withColumns({name: -F.col(name) for name in sums})
+    put_in = daily_totals(lines_of(upserted(old, changes, ["order_id"])))
     return (
-        union_all([totals, daily_totals(new_lines), taken_out])
+        union_all([totals, taken_out, put_in])
         .groupBy(*DAILY_SALES_KEY)
         .agg(*(F.sum(name).alias(name) for name in sums))
     )
@@ -47,5 +52,5 @@ def sales_of(totals: DataFrame) -> DataFrame:
 
 
 def _visit() -> Column:
-    """A hash is enough: two visits that share one are both recomputed, which changes nothing."""
+    """A customer's day, hashed. Two that share a hash are both recomputed, which is harmless."""
     return F.xxhash64("customer_id", day_of("order_date")).alias("visit")

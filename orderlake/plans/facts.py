@@ -51,11 +51,15 @@ def order_lines(orders: DataFrame, customers: DataFrame, products: DataFrame) ->
 
     Repeats are folded on the small side of each join, so counting lines counts distinct orders
     and the orders never have to be shuffled by their id. Should an order have several states or
-    categories, `is_first_state` and `is_first_category` single out one of each. `salt` is that of
-    the join to the customers.
+    categories, `is_first_state` and `is_first_category` single out one of each. Customers are
+    joined last, so that totals per `customer_id` and `salt` need no further shuffle.
     """
     states = _fold(customers, "customer_id", "state").withColumnRenamed("state", "customer_state")
-    return with_dimensions(orders, states, _fold(products, "product_id", "category")).selectExpr(
+    categories = _fold(products, "product_id", "category")
+    hot = HotKeys(orders, "customer_id", "product_id")
+    shelved = lookup(orders, categories, "product_id", spread="order_id", hot=hot)
+    lines = lookup(shelved, states, "customer_id", spread="order_id", hot=hot, keep_salt=True)
+    return lines.selectExpr(
         *_LINE_COLUMNS,
         "coalesce(state_rows, 1) * coalesce(category_rows, 1) AS fact_rows",
         "coalesce(is_first_state, true) AS is_first_state",
@@ -76,13 +80,10 @@ def fold_fact(fact: DataFrame) -> DataFrame:
 
 
 def with_dimensions(orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
-    """Orders with all columns of the `customers` and `products` rows that have their ids.
-
-    Customers come last, so that totals per `customer_id` and `salt` need no further shuffle.
-    """
+    """Orders with all columns of the `customers` and `products` rows that have their ids."""
     hot = HotKeys(orders, "customer_id", "product_id")
-    shelved = lookup(orders, products, "product_id", spread="order_id", hot=hot)
-    return lookup(shelved, customers, "customer_id", spread="order_id", hot=hot, keep_salt=True)
+    located = lookup(orders, customers, "customer_id", spread="order_id", hot=hot)
+    return lookup(located, products, "product_id", spread="order_id", hot=hot)
 
 
 def _fold(dimension: DataFrame, key: str, attribute: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.functions import parsing
-from orderlake.functions.rules import has_unknown_status, is_order_file
+from orderlake.functions.rules import has_unknown_status, is_order_file, lacks_required_value
 from orderlake.operators.joins import last_per_key, lookup
 from orderlake.operators.ordering import number_rows
 from orderlake.schemas import ORDER_COLUMNS, ORDER_TYPES
@@ -52,10 +52,7 @@ def file_verdicts(files: DataFrame, typed: DataFrame) -> DataFrame:
     would load but then fail a check of the build. Rows are counted per key before they are counted
     per file, so a large file is spread over all tasks.
     """
-    offends = (
-        F.expr("customer_id IS NULL OR product_id IS NULL OR quantity IS NULL OR total_amount < 0")
-        | has_unknown_status()
-    )
+    offends = lacks_required_value() | has_unknown_status() | (F.col("total_amount") < 0)
     contents = typed.groupBy("file_name").agg(
         F.count("*").alias("rows"),
         F.count("order_id").alias("keyed_rows"),

@@ -22,7 +22,9 @@ def price_requests(requests: DataFrame, products: DataFrame) -> DataFrame:
 
     `products` has one row per id. Inactive products are priced too.
     """
-    prices = products.selectExpr("product_id", "product_price AS unit_price", "true AS known_product")
+    prices = products.selectExpr(
+        "product_id", "product_price AS unit_price", "true AS known_product"
+    )
     return lookup(requests, prices, "product_id", spread="request_id").withColumns(
         {
             "known_product": F.col("known_product").isNotNull(),

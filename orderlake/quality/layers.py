@@ -45,18 +45,25 @@ def fact_drift(orders: DataFrame, fact: DataFrame) -> DataFrame:
     )
 
 
-def reconcile_days(orders: DataFrame, fact: DataFrame, daily_sales: DataFrame) -> DataFrame:
-    """Per order day, the row counts of raw and the fact, and the revenue of raw and the mart."""
-    day = day_of("order_date").alias("order_day")
-    raw_side = orders.groupBy(day).agg(
-        F.count("*").alias("raw_rows"),
-        money_total(F.when(is_sale(), F.col("total_amount"))).alias("raw_revenue"),
-    )
-    fact_side = fact.groupBy(day).agg(F.count("*").alias("fact_rows"))
-    mart_side = daily_sales.selectExpr("sales_date AS order_day", "revenue AS mart_revenue")
+def reconcile_days(orders: DataFrame, fact: DataFrame, mart: DataFrame | None = None) -> DataFrame:
+    """Per order day, the row counts of raw and the fact, and the revenue of raw and the mart.
+
+    Without a stored `mart`, its revenue is the one that a rebuild from the fact would give.
+    """
+
+    def per_day(rows: DataFrame, count: str, revenue: str) -> DataFrame:
+        return rows.groupBy(day_of("order_date").alias("order_day")).agg(
+            F.count("*").alias(count),
+            money_total(F.when(is_sale(), F.col("total_amount"))).alias(revenue),
+        )
+
+    gold = per_day(fact, "fact_rows", "mart_revenue")
+    if mart is not None:
+        published = mart.selectExpr("sales_date AS order_day", "revenue AS mart_revenue")
+        gold = gold.drop("mart_revenue").unionByName(published, allowMissingColumns=True)
     return (
-        raw_side.unionByName(fact_side, allowMissingColumns=True)
-        .unionByName(mart_side, allowMissingColumns=True)
+        per_day(orders, "raw_rows", "raw_revenue")
+        .unionByName(gold, allowMissingColumns=True)
         .groupBy("order_day")
         .agg(
             F.coalesce(F.sum("raw_rows"), F.lit(0)).alias("raw_rows"),

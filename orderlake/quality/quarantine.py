@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.functions.rules import has_unknown_status
+from orderlake.functions.rules import has_unknown_status, lacks_required_value
 from orderlake.operators.joins import lookup
 from orderlake.plans.order_files import type_orders
 from orderlake.schemas import ORDER_COLUMNS
@@ -28,7 +28,7 @@ def judge_rows(records: DataFrame) -> DataFrame:
         .when(F.col("copies").isNotNull(), "DUPLICATE_KEY")
         .when(F.col("has_bad_number"), "BAD_NUMBER")
         .when(F.col("has_bad_time"), "BAD_TIME")
-        .when(F.expr("customer_id IS NULL OR product_id IS NULL OR quantity IS NULL"), "MISSING_VALUE")
+        .when(lacks_required_value(), "MISSING_VALUE")
         .when(has_unknown_status(), "BAD_STATUS")
         .when(F.col("total_amount") < 0, "NEGATIVE_AMOUNT")
     )

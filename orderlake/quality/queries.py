@@ -13,8 +13,7 @@ from orderlake.jobs.incremental import refresh_fact
 from orderlake.jobs.loads import replace_raw
 from orderlake.jobs.restore import after_daily_files
 from orderlake.operators.joins import upserted
-from orderlake.plans.facts import fold_fact, order_fact
-from orderlake.plans.marts import daily_sales
+from orderlake.plans.facts import order_fact
 from orderlake.plans.order_files import file_verdicts, last_arrivals, type_orders
 from orderlake.plans.staging import clean_orders
 from orderlake.quality import checks, drift, layers, quarantine, sources
@@ -96,8 +95,9 @@ def double_submitted_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_drift_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders that the lookback left missing or out of date in the fact."""
-    warehouse = after_daily_files(Dataset(spark, data_dir))
-    return layers.fact_drift(warehouse.silver(clean_orders), warehouse.fact.read())
+    data = Dataset(spark, data_dir)
+    arrivals = data.arrivals()
+    return layers.fact_drift(clean_orders(last_arrivals(arrivals)), data.merged(arrivals))
 
 
 def history_reload_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,9 +120,13 @@ def history_reload_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, whether the incrementally built gold layer agrees with raw."""
-    warehouse = after_daily_files(Dataset(spark, data_dir))
-    fact = warehouse.fact.read()
-    return layers.reconcile_days(warehouse.silver(clean_orders), fact, daily_sales(fold_fact(fact)))
+    data = Dataset(spark, data_dir)
+    arrivals = data.arrivals()
+    untouched = data.orders().join(arrivals.select("order_id"), "order_id", "left_anti")
+    raw = untouched.unionByName(clean_orders(last_arrivals(arrivals)))
+    merged = untouched.unionByName(data.merged(arrivals).drop("file_name"))
+    fact = order_fact(merged, data.customers(), data.products(), attributes=())
+    return layers.reconcile_days(raw, fact)
 
 
 def lookback_sizing(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlake.functions.money import money_total
+from orderlake.functions.money import from_cents, in_cents, money_total
 from orderlake.functions.rules import is_cancelled, is_sale
 from orderlake.functions.times import day_of, month_of
 from orderlake.operators.graphs import connected_components
@@ -26,21 +26,22 @@ RFM_GRADES = 5
 def lifetime_value(lines: DataFrame) -> DataFrame:
     """Each buyer's orders, cancellations, spend, buying days and favourite category."""
     counts_once = F.col("is_first_state") & F.col("is_first_category")
+    cents = in_cents("total_amount") * F.col("fact_rows")
     categories = (
         lines.dropna(subset=["customer_id", "order_status"])
         .groupBy("customer_id", F.when(is_sale(), F.col("category")).alias("category"))
         .agg(
             F.count_if(is_sale() & counts_once).alias("sold"),
             F.count_if(is_cancelled() & counts_once).alias("cancelled"),
-            money_total(F.when(is_sale(), F.col("total_amount") * F.col("fact_rows"))).alias("spend"),
+            F.coalesce(F.sum(F.when(is_sale(), cents)), F.lit(0)).alias("cents"),
             F.collect_set(F.when(is_sale(), day_of("order_date"))).alias("days"),
         )
     )
-    favourite = F.when(F.col("category").isNotNull(), F.struct(-F.col("spend"), "category"))
+    favourite = F.when(F.col("category").isNotNull(), F.struct(-F.col("cents"), "category"))
     buyers = categories.groupBy("customer_id").agg(
         F.sum("sold").alias("total_orders"),
         F.sum("cancelled").alias("cancelled_orders"),
-        money_total("spend").alias("revenue"),
+        F.sum("cents").alias("cents"),
         F.sort_array(F.array_distinct(F.flatten(F.collect_list("days")))).alias("days"),
         F.min(favourite)["category"].alias("top_category"),
     )
@@ -49,7 +50,7 @@ def lifetime_value(lines: DataFrame) -> DataFrame:
         "customer_id",
         "total_orders",
         "cancelled_orders",
-        "revenue",
+        from_cents("cents").alias("revenue"),
         F.array_min("days").alias("first_sale_date"),
         F.array_max("days").alias("last_sale_date"),
         F.size("days").cast("bigint").alias("buying_days"),

@@ -101,7 +101,7 @@ def unusual_days(lines: DataFrame, spreads: float = 5) -> DataFrame:
 
 
 def discount_costs(fact: DataFrame) -> DataFrame:
-    """Per membership tier and discount level, what the discount cost and how often orders cancel."""
+    """Per membership tier and discount level, its cost and how often its orders are cancelled."""
     gross = F.col("quantity") * F.col("unit_price")
     is_priced = is_sale() & F.expr(
         "quantity IS NOT NULL AND unit_price IS NOT NULL AND total_amount IS NOT NULL"

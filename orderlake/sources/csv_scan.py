@@ -75,7 +75,7 @@ def _scan_in_splits(spark: SparkSession, paths: list[str], schema: str) -> DataF
 
 
 def _joined_records(lines: DataFrame) -> DataFrame | None:
-    """One row per record: lines from one that opens a quote to the one that closes it are joined."""
+    """One row per record, joining the lines from an opening quote to its closing one."""
     is_whole = F.expr("toggles = 0 AND toggled % 2 = 0")
     broken = lines.where(~is_whole).groupBy("file_path", F.expr("(toggled + 1) DIV 2"))
     if not broken.count().where(F.col("count") > MAX_RECORD_LINES).isEmpty():

@@ -68,7 +68,8 @@ def overdue_orders(watched: DataFrame, now: datetime) -> DataFrame:
 
 
 def _slow_orders(events: DataFrame, limit: timedelta) -> DataFrame:
-    starts = events.where("is_processing").groupBy("order_id").agg(F.min("at").alias("processing_at"))
+    processing = events.where("is_processing")
+    starts = processing.groupBy("order_id").agg(F.min("at").alias("processing_at"))
     return (
         lookup(events, starts, "order_id", spread="at", how="inner")
         .groupBy("order_id", "processing_at")
@@ -137,7 +138,8 @@ def start_feed_monitor(
         firsts = batch.groupBy("record").agg(F.min("file_name").alias("file_name"))
         if origins.exists():
             known = origins.read().toDF("record", "lost_by")
-            firsts = firsts.join(known, "record", "left").where("lost_by IS NULL OR file_name < lost_by")
+            compared = firsts.join(known, "record", "left")
+            firsts = compared.where("lost_by IS NULL OR file_name < lost_by")
         else:
             firsts = firsts.withColumn("lost_by", F.lit(None).cast("string"))
         moves = Table(spark, f"{folder}/moves")

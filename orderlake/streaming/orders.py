@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,8 +11,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from orderlake.jobs.loads import as_raw
 from orderlake.jobs.warehouse import Warehouse
-from orderlake.operators.joins import last_per_key, upserted
-from orderlake.plans.corrections import corrected, orders_of_visits, sales_of, touched_visits
+from orderlake.operators.joins import last_per_key
+from orderlake.plans.corrections import corrected_totals, sales_of
 from orderlake.plans.facts import order_lines
 from orderlake.plans.marts import daily_totals
 from orderlake.plans.order_files import not_yet_loaded, type_orders
@@ -68,23 +69,18 @@ def start_daily_sales(
     So nothing else may change raw orders, and new dimensions call for a new `folder`.
     """
     mart, totals = warehouse.gold["mart_daily_sales"], Table(warehouse.spark, f"{folder}/totals")
-
-    def lines(raw_orders: DataFrame) -> DataFrame:
-        return order_lines(clean_orders(raw_orders), customers, products)
+    lines_of = partial(order_lines, customers=customers, products=products)
 
     def restate(changes: DataFrame, number: int) -> None:
         # The totals say how many batches they include, so a replay does not correct them twice.
         if totals.read().where(F.col("batches") > number).isEmpty():
-            before = warehouse.orders.read()
-            visits = stored(touched_visits(before, changes), f"{folder}/visits")
-            old = stored(orders_of_visits(before, visits), f"{folder}/visited_orders")
-            new = upserted(old, changes, ["order_id"])
-            after = corrected(totals.read().drop("batches"), lines(old), lines(new))
+            before, orders = totals.read().drop("batches"), warehouse.silver(clean_orders)
+            after = corrected_totals(before, orders, clean_orders(changes), lines_of, folder)
             totals.replace(after.withColumn("batches", F.lit(number + 1)))
         mart.replace(sales_of(totals.read()))
 
     if not totals.exists():
-        history = daily_totals(lines(warehouse.loaded("orders")))
+        history = daily_totals(lines_of(warehouse.silver(clean_orders)))
         totals.replace(history.withColumn("batches", F.lit(0)))
     if not mart.exists():
         mart.replace(sales_of(totals.read()))

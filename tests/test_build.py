@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from orderlake.errors import BuildFailed
 from orderlake.jobs.build import build_warehouse
-from orderlake.jobs.incremental import EARLIEST_CUTOFF, merge_arrivals, merge_backlog, refresh_fact
+from orderlake.jobs.incremental import merge_arrivals, refresh_fact
 from orderlake.jobs.loads import upsert_orders
 from orderlake.jobs.repairs import backfill_customers, repair_fact
 from orderlake.jobs.warehouse import Warehouse
 from orderlake.operators.joins import union_all
+from orderlake.plans.lookback import EARLIEST_CUTOFF, merged_versions
+from orderlake.plans.staging import clean_orders
 from orderlake.quality import checks
 from tests.support import at, customer, extract, fill_raw, order, product, rows_of, stock
 
@@ -145,13 +147,11 @@ def test_a_merge_never_deletes_but_a_repair_does(built):
     assert repair_fact(built).isEmpty()
 
 
-@pytest.mark.parametrize("merge", [merge_arrivals, merge_backlog])
-def test_a_backlog_follows_a_cutoff_that_rises_and_falls(built, merge):
+def test_a_backlog_follows_a_cutoff_that_rises_and_falls(built):
     def version(order_id, quantity, day):
         return order(order_id, quantity=quantity, updated_at=day and f"2026-08-{day}T12:00:00")
 
-    # Raw is ahead of the fact, but the first file takes back what would have moved the cutoff.
-    upsert(built, version(8, 2, 31), version(9, 2, 22))
+    # File d takes back the newest update, which lets order 6 of file c in two merges late.
     files = {
         "a": [version(8, 3, 10), version(5, 3, 24)],
         "b": [version(5, 4, 28), version(6, 4, 22)],
@@ -159,14 +159,18 @@ def test_a_backlog_follows_a_cutoff_that_rises_and_falls(built, merge):
         "d": [version(5, 6, 27), version(7, 6, 24)],
         "e": [version(2, 7, 25)],
     }
-    arrivals = [
-        extract(built.spark, "order_history", rows).withColumn("file_name", F.lit(name))
-        for name, rows in files.items()
-    ]
-    merge(built, union_all(arrivals))
-    assert fact(built, "quantity") == {1: 1, 2: 7, 3: 1, 4: 1, 5: 6, 6: 5, 9: 2}
+    arrivals = union_all(
+        [
+            extract(built.spark, "order_history", rows).withColumn("file_name", F.lit(name))
+            for name, rows in files.items()
+        ]
+    )
+    foreseen = merged_versions(built.silver(clean_orders), clean_orders(arrivals, "file_name"))
+    assert dict(rows_of(foreseen.select("order_id", "quantity"))) == {1: 1, 2: 7, 5: 6, 6: 5}
+    merge_arrivals(built, arrivals)
+    assert fact(built, "quantity") == {1: 1, 2: 7, 3: 1, 4: 1, 5: 6, 6: 5}
     in_raw = dict(rows_of(built.orders.read().select("order_id", "quantity")))
-    assert in_raw == {1: 5, 2: 7, 3: 1, 4: 1, 5: 6, 6: 5, 7: 6, 8: 3, 9: 2}
+    assert in_raw == {1: 5, 2: 7, 3: 1, 4: 1, 5: 6, 6: 5, 7: 6, 8: 3}
 
 
 def test_a_backfill_fills_only_blank_orders_of_customers_who_are_now_clear(warehouse):

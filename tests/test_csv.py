@@ -67,7 +67,9 @@ def scan_in_splits(spark, *paths):
 @pytest.mark.parametrize(
     ("notes", "ending"), [(AWKWARD, "\n"), (AWKWARD, "\r\n"), (["plain", 'a,"b"'], "\n")]
 )
-def test_a_large_file_is_split_without_cutting_a_record(spark, tmp_path, no_broadcast, notes, ending):
+def test_a_large_file_is_split_without_cutting_a_record(
+    spark, tmp_path, no_broadcast, notes, ending
+):
     random, expected = Random(2), []
     for name in ("a.csv", "b.csv"):
         records = [(f"{name}{n}", random.choice(notes), random.choice(notes)) for n in range(150)]

@@ -88,7 +88,9 @@ def test_heavy_keys_miss_none_and_invent_none(spark, folder):
     exact = {
         (kind, key): count
         for kind in ("customer", "product")
-        for key, count in sql_rows(folder, f"SELECT {kind}_id, count(*) FROM order_history GROUP BY 1")
+        for key, count in sql_rows(
+            folder, f"SELECT {kind}_id, count(*) FROM order_history GROUP BY 1"
+        )
         if key is not None
     }
     found = {row[:2]: row for row in queries.approx_heavy_keys(spark, folder).collect()}
@@ -107,7 +109,8 @@ def test_category_overlap_for_every_pair(spark, folder):
     )
     buyers = {category: set(ids) for category, ids in listed}
     found = queries.approx_category_overlap(spark, folder).collect()
-    assert sorted(row[:2] for row in found) == sorted((a, b) for a in buyers for b in buyers if a < b)
+    pairs = [(a, b) for a in buyers for b in buyers if a < b]
+    assert sorted(row[:2] for row in found) == sorted(pairs)
     for a, b, either, both in found:
         union = len(buyers[a] | buyers[b])
         assert is_close(either, union)

@@ -2,6 +2,7 @@
 
 from collections import Counter, defaultdict
 from datetime import date, timedelta
+from itertools import islice
 from random import Random
 
 import numpy as np
@@ -27,9 +28,9 @@ from tests.support import (
 JUNE, JULY = date(2026, 6, 1), date(2026, 7, 1)
 
 
-@pytest.fixture(scope="module")
-def shop():
-    return data_dir("sf0.1")
+@pytest.fixture(scope="module", params=["sf0.01", "sf0.1"])
+def shop(request):
+    return data_dir(request.param)
 
 
 def area_under_curve(labels, scores):
@@ -56,7 +57,7 @@ def test_the_forecast_beats_repeating_last_week(spark, shop):
 
 
 def test_cancellation_risk_beats_ranking_by_discount_and_is_calibrated(spark, shop):
-    discounts = dict(sql_rows(shop, "SELECT order_id, coalesce(discount_pct, 0) FROM order_history"))
+    discounts = dict(sql_rows(shop, "SELECT order_id, ifnull(discount_pct, 0) FROM order_history"))
     ids, cancelled, risks = zip(*queries.cancellation_risk(spark, shop).collect(), strict=True)
     naive = area_under_curve(cancelled, [discounts[order_id] for order_id in ids])
     assert area_under_curve(cancelled, risks) >= naive + 0.04
@@ -85,7 +86,7 @@ def recommendations(spark, folder):
     """Each buyer's list, having checked that it is whole, in order and new to them."""
     owned = purchases_by_customer(folder, "order_date < '2026-07-01'")
     known, lists = set().union(*owned.values()), defaultdict(list)
-    for buyer, position, product_id in sorted(queries.product_recommendations(spark, folder).collect()):
+    for buyer, position, product_id in rows_of(queries.product_recommendations(spark, folder)):
         lists[buyer].append(product_id)
         assert position == len(lists[buyer])
     assert lists.keys() <= owned.keys()
@@ -102,9 +103,9 @@ def test_recommendations_hit_more_often_than_best_sellers(spark, shop):
     hits = naive_hits = 0
     for buyer, later in purchases_by_customer(shop, "order_date >= '2026-07-01'").items():
         if buyer in owned:
-            popular = [item for item in ranking[: 10 + len(owned[buyer])] if item not in owned[buyer]]
+            popular = (item for item in ranking if item not in owned[buyer])
             hits += not later.isdisjoint(lists[buyer])
-            naive_hits += not later.isdisjoint(popular[:10])
+            naive_hits += not later.isdisjoint(islice(popular, 10))
     assert hits > naive_hits
 
 
@@ -124,6 +125,13 @@ def test_families_recover_planted_tastes_despite_a_shared_account(spark):
     assert sorted(found.values(), key=min) == [*map(set, tastes), {40}]
 
 
+def test_best_sellers_do_not_pull_the_catalog_into_one_family(spark):
+    products = queries.product_families(spark, data_dir("sf0.01")).collect()
+    sizes = [row.family_size for row in products]
+    assert max(sizes) < len(sizes) / 5
+    assert np.median(sizes) >= 5
+
+
 def test_only_planted_outliers_need_review(spark):
     random = Random(1)
     usual = [
@@ -150,7 +158,8 @@ def test_neither_later_orders_nor_partitioning_change_a_model(spark):
 
     def tampered(rows, day, column, value):
         is_later = F.col("order_date").cast("date") >= F.lit(day)
-        return rows.withColumn(column, F.when(is_later, value).otherwise(rows[column])).repartition(3)
+        changed = F.when(is_later, value).otherwise(rows[column])
+        return rows.withColumn(column, changed).repartition(3)
 
     def forecast(fact):
         return demand.forecast_units(fact, JULY).drop("actual_units")

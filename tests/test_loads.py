@@ -14,6 +14,7 @@ from orderlake.errors import PublishFailed, SourceRejected
 from orderlake.jobs import exports, loads
 from orderlake.jobs.ingest import ingest_order_file
 from orderlake.jobs.warehouse import Warehouse
+from orderlake.operators.joins import union_all
 from orderlake.plans.staging import clean_orders, clean_products
 from orderlake.schemas import RAW_CUSTOMER_TYPES, RAW_INVENTORY_TYPES
 from orderlake.sources import catalog_api, database
@@ -154,6 +155,18 @@ def test_publishing_fails_when_the_database_loses_rows(spark, tmp_path):
         exports.publish_sales(control_rows(spark, MART, MART_SCHEMA), Lossy(str(tmp_path / "a.db")))
 
 
+def test_publishing_writes_again_when_rows_arrived_twice(spark, tmp_path):
+    copies = iter([2, 1])
+
+    class Echoing(SqliteDatabase):
+        def replace(self, rows, table):
+            super().replace(union_all([rows] * next(copies)), table)
+
+    target = Echoing(str(tmp_path / "a.db"))
+    totals = exports.publish_sales(control_rows(spark, MART, MART_SCHEMA), target)
+    assert rows_of(totals.select("mart_rows")) == [(1,), (2,)]
+
+
 def pull(warehouse, folder, *bodies):
     """Pull pages that are files, which the HTTP client opens like any other URL."""
     pages = [folder / f"page-{number}.json" for number in range(len(bodies))]

@@ -20,7 +20,9 @@ from tests.support import (
 
 ORDERS = [
     order(1, order_date="2026-08-20T00:00:00"),
-    order(2, customer_id=2, total_amount="10.005", status=" Shipped ", order_date="2026-08-20T23:59"),
+    order(
+        2, customer_id=2, total_amount="10.005", status=" Shipped ", order_date="2026-08-20T23:59"
+    ),
     order(3, quantity=5, total_amount="50", status="CANCELLED", order_date="2026-08-20T12:00"),
     order(4, status=None, order_date="2026-08-20T12:00"),
     order(5, customer_id=9, product_id=9, total_amount="0", order_date="2026-08-21T12:00"),
@@ -52,7 +54,8 @@ def test_daily_sales(spark):
 
 def test_a_repeated_dimension_id_multiplies_amounts_but_not_orders(spark):
     inputs = cleaned(spark, [order(1)], [customer(1)] * 2, [product(1)] * 3)
-    assert facts.order_fact(*inputs).count() == facts.order_fact(*inputs, attributes=()).count() == 6
+    assert facts.order_fact(*inputs).count() == 6
+    assert facts.order_fact(*inputs, attributes=()).count() == 6
     for lines in (facts.order_lines(*inputs), facts.fold_fact(facts.order_fact(*inputs))):
         assert rows_of(marts.daily_sales(lines))[0][3:] == (1, 1, 6, 60, 10)
 
