@@ -23,6 +23,7 @@ from orderlake.schemas import REQUEST_TYPES
 from orderlake.session import build_session
 from orderlake.sources.csv_files import read_csv
 from orderlake.sources.database import open_database
+from orderlake.sources.json_files import write_json_lines
 from orderlake.sources.landing import LandingFolder
 from orderlake.sources.scratch import control_rows, materialize
 from orderlake.streaming.landing import start_daily_runs
@@ -228,6 +229,12 @@ def _export_orders(warehouse: Warehouse, args: Namespace) -> None:
     exports.export_orders_by_day(warehouse.loaded("orders"), args.folder)
 
 
+@command("export-products", argument("folder", "replaced by files with one record per line"))
+def _export_products(warehouse: Warehouse, args: Namespace) -> None:
+    """Export raw products as JSON."""
+    write_json_lines(warehouse.loaded("products").drop("loaded_at"), args.folder)
+
+
 @command(
     "publish-sales",
     argument("database", DATABASE),
@@ -272,7 +279,8 @@ def main(argv: Sequence[str] | None = None) -> int:
             result = query(spark, args.folder, **_parameters(query, args.set))
         else:
             run, _ = _COMMANDS[args.command]
-            result = run(Warehouse(spark, args.warehouse, catalog=args.catalog), args)
+            warehouse = Warehouse(spark, args.warehouse, catalog=args.catalog, null_words=args.null)
+            result = run(warehouse, args)
         if result is not None:
             _present(result, args)
     except (OrderlakeError, FileNotFoundError, FileExistsError, StreamingQueryException) as error:
@@ -319,6 +327,7 @@ def _parser() -> argparse.ArgumentParser:
         options = commands.add_parser(name, parents=[shared], help=purpose, description=purpose)
         options.add_argument("warehouse", help="the folder that holds the warehouse's tables")
         options.add_argument("--catalog", action="store_true", help="keep views in Spark's catalog")
+        options.add_argument("--null", action="append", default=[], help="CSV text that means null")
         for flag, settings in arguments:
             options.add_argument(flag, **settings)
     commands.add_parser("queries", help="List the jobs and reports that run on extracts.")

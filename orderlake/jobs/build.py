@@ -47,6 +47,11 @@ class ModelResult:
 
     @property
     def failed_checks(self) -> list[Check]:
+        return [check for check in self.broken_checks if check.severity == "ERROR"]
+
+    @property
+    def broken_checks(self) -> list[Check]:
+        """The checks that have failures, including those that only warn."""
         return [check for check, count in self.failures.items() if count]
 
     @property
@@ -64,22 +69,25 @@ class BuildReport:
         return not any(result.blocks_descendants for result in self.models.values())
 
     def tally(self) -> dict[str, int]:
-        """How many models and checks, taken together, passed, failed or were skipped."""
-        statuses = Counter(result.status for result in self.models.values())
-        ran = [count for result in self.models.values() for count in result.failures.values()]
+        """How many models and checks, taken together, passed, warned, failed or were skipped."""
+        results = self.models.values()
+        statuses = Counter(result.status for result in results)
+        broken = Counter(check.severity for result in results for check in result.broken_checks)
+        ran = sum(len(result.failures) for result in results)
         return {
-            "passed": statuses["BUILT"] + ran.count(0),
-            "failed": statuses["ERROR"] + len(ran) - ran.count(0),
-            "skipped": statuses["SKIPPED"] + len(self.checks) - len(ran),
+            "passed": statuses["BUILT"] + ran - broken.total(),
+            "warned": broken["WARN"],
+            "failed": statuses["ERROR"] + broken["ERROR"],
+            "skipped": statuses["SKIPPED"] + len(self.checks) - ran,
         }
 
     def problems(self) -> list[str]:
-        """One line for each model error and failed check."""
+        """One line for each model error and each check that failed or warns."""
         lines = [f"{name}: {result.error}" for name, result in self.models.items() if result.error]
         return lines + [
             f"{name}.{check.column} has {result.failures[check]} {check.name} failures"
             for name, result in self.models.items()
-            for check in result.failed_checks
+            for check in result.broken_checks
         ]
 
     def raise_if_failed(self) -> None:
@@ -143,7 +151,7 @@ def build_warehouse(
     )
     report = BuildReport({name: results[name] for name in (*silver, *gold)}, checks)
     for problem in report.problems():
-        log.error("%s", problem)
+        log.log(logging.WARNING if report.ok else logging.ERROR, "%s", problem)
     log.info("build %s: %s", "succeeded" if report.ok else "failed", report.tally())
     return report
 

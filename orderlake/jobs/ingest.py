@@ -117,8 +117,10 @@ def ingest_order_files(
     return list(results.values())
 
 
-def _typed_records(spark: SparkSession, sources: list[CsvSource]) -> DataFrame:
-    typed = type_orders(read_csv_text(spark, sources, ORDER_COLUMNS))
+def _typed_records(
+    spark: SparkSession, sources: list[CsvSource], null_words: Sequence[str] = ()
+) -> DataFrame:
+    typed = type_orders(read_csv_text(spark, sources, ORDER_COLUMNS, null_words))
     return typed.select("file_name", *ORDER_COLUMNS, "has_bad_value")
 
 
@@ -126,7 +128,7 @@ def _stage(warehouse: Warehouse, paths: list[str]) -> list[Row]:
     """Read and type the files once, into the stage table, and give each file's verdict."""
     spark = warehouse.spark
     sources = [open_csv(spark, path) for path in paths]
-    typed = _typed_records(spark, sources)
+    typed = _typed_records(spark, sources, warehouse.null_words)
     warehouse.order_stage.replace(typed.withColumn("loaded_at", F.lit(warehouse.clock())))
     headers = control_rows(
         spark,

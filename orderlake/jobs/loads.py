@@ -119,9 +119,10 @@ def load_order_history(warehouse: Warehouse, path: str) -> None:
     Parquet enforces no key, so the ids are checked in a pass of their own. The ledger is left
     alone, so daily files that were loaded before do not load again.
     """
-    history = read_csv(warehouse.spark, path, RAW_ORDER_TYPES)
-    ids = read_csv(warehouse.spark, path, {"order_id": "bigint"}).groupBy("order_id").count()
-    if unfit := ids.where("order_id IS NULL OR count > 1").first():
+    history = read_csv(warehouse.spark, path, RAW_ORDER_TYPES, warehouse.null_words)
+    ids = read_csv(warehouse.spark, path, {"order_id": "bigint"}, warehouse.null_words)
+    unfit_ids = ids.groupBy("order_id").count().where("order_id IS NULL OR count > 1")
+    if unfit := unfit_ids.orderBy("order_id").first():
         if unfit.order_id is None:
             raise SourceRejected(f"{path}: a row has no order_id")
         raise SourceRejected(f"{path}: order {unfit.order_id} occurs more than once")
@@ -130,7 +131,8 @@ def load_order_history(warehouse: Warehouse, path: str) -> None:
 
 def load_inventory(warehouse: Warehouse, path: str) -> None:
     """Replace raw inventory with the stock feed CSV."""
-    _load(warehouse, "inventory", read_csv(warehouse.spark, path, RAW_INVENTORY_TYPES))
+    feed = read_csv(warehouse.spark, path, RAW_INVENTORY_TYPES, warehouse.null_words)
+    _load(warehouse, "inventory", feed)
 
 
 def bootstrap(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +19,8 @@ class Warehouse:
     """All state lies under `root`, so a job that starts afresh needs nothing but that path.
 
     With `catalog`, views are kept in Spark's catalog under names like `silver.stg_orders`.
-    Otherwise they are temporary views with names like `silver_stg_orders`.
+    Otherwise they are temporary views with names like `silver_stg_orders`. In CSV sources only an
+    empty field is null, since `NA` can be a real code; `null_words` names further spellings.
     """
 
     def __init__(
@@ -28,11 +29,13 @@ class Warehouse:
         root: str,
         *,
         catalog: bool = False,
+        null_words: Sequence[str] = (),
         clock: Callable[[], datetime] = utc_now,
     ):
         self.spark = spark
         self.root = root
         self.catalog = catalog
+        self.null_words = null_words
         self.clock = clock
         self.ledger = Ledger(spark, f"{root}/raw/ingestion_control")
         self.order_stage = Table(spark, f"{root}/raw/orders_daily_stage")

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,6 +30,7 @@ class Check:
 
     `suspect` is SQL that selects rows. Each such row is a failure, unless `per_value` is set:
     then each value of the column is one failure if at least that many of those rows hold it.
+    A failure of `severity` ERROR stops what is built from the model; one of WARN is only reported.
     """
 
     model: str
@@ -37,6 +38,7 @@ class Check:
     column: str
     suspect: str
     per_value: int | None = None
+    severity: str = "ERROR"
 
 
 def unique(model: str, column: str) -> Check:
@@ -60,6 +62,11 @@ def non_negative(model: str, column: str) -> Check:
     return Check(model, "non_negative", column, f"{column} < 0")
 
 
+def warning(check: Check) -> Check:
+    """The same check, but one that holds nothing back."""
+    return replace(check, severity="WARN")
+
+
 WAREHOUSE_CHECKS = (
     unique("stg_orders", "order_id"),
     not_null("stg_orders", "order_id"),
@@ -81,25 +88,27 @@ WAREHOUSE_CHECKS = (
 def check_report(
     models: Mapping[str, DataFrame], checks: Sequence[Check] = WAREHOUSE_CHECKS
 ) -> DataFrame:
-    """One row per check with its number of `failures`, and `status` PASS or ERROR.
+    """One row per check with its number of `failures`, and `status` PASS or its severity.
 
     All the row checks of a model share one scan.
     """
+
+    def result(check: Check, failures: Column) -> list[Column]:
+        status = F.when(failures == 0, "PASS").otherwise(check.severity)
+        return [*_labels(check), failures.alias("failures"), status.alias("status")]
+
     counts = [
-        _failing_values(models[check.model], check).agg(
-            *_labels(check), F.count("*").alias("failures")
-        )
+        _failing_values(models[check.model], check).agg(*result(check, F.count("*")))
         for check in checks
         if check.per_value
     ]
     for model, row_checks in _row_checks(checks).items():
         results = [
-            F.struct(*_labels(check), F.count_if(F.expr(check.suspect)).alias("failures"))
-            for check in row_checks
+            F.struct(*result(check, F.count_if(F.expr(check.suspect)))) for check in row_checks
         ]
         counted = _suspect_rows(models[model], row_checks).agg(F.array(*results).alias("results"))
         counts.append(counted.select(F.inline("results")))
-    return union_all(counts).withColumn("status", F.expr("if(failures = 0, 'PASS', 'ERROR')"))
+    return union_all(counts)
 
 
 def check_violations(

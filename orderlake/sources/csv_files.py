@@ -63,12 +63,15 @@ def open_csv(spark: SparkSession, path: str) -> CsvSource:
 
 
 def read_csv_text(
-    spark: SparkSession, sources: Iterable[CsvSource], columns: Sequence[str]
+    spark: SparkSession,
+    sources: Iterable[CsvSource],
+    columns: Sequence[str],
+    null_words: Sequence[str] = (),
 ) -> DataFrame:
     """The records of `sources` as `file_name`, the text of `columns`, and `is_ragged`.
 
-    Empty fields and absent columns are null, and other columns are dropped. `is_ragged` marks a
-    record with more or fewer fields than its header, as when a file was cut off in transit.
+    Empty fields, `null_words` and absent columns are null, and other columns are dropped.
+    `is_ragged` marks a record with more or fewer fields than its header, as in a cut-off file.
     """
     alike = defaultdict(list)
     for source in sources:
@@ -80,7 +83,7 @@ def read_csv_text(
     scans = [
         scan_fields(spark, parts, len(header)).select(
             _delivery_name(in_folder).alias("file_name"),
-            *(_field(header, name).alias(name) for name in columns),
+            *(_field(header, name, null_words).alias(name) for name in columns),
             F.col("malformed").isNotNull().alias("is_ragged"),
         )
         for (header, in_folder), parts in alike.items()
@@ -88,14 +91,16 @@ def read_csv_text(
     return reduce(DataFrame.unionByName, scans)
 
 
-def read_csv(spark: SparkSession, path: str, types: dict[str, str]) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, types: dict[str, str], null_words: Sequence[str] = ()
+) -> DataFrame:
     """A CSV source as typed rows. A record that cannot be read fails the job that uses it."""
     source = open_csv(spark, path)
     if source.columns is None:
         raise SourceRejected(f"{path} is empty")
     if missing := [name for name in types if name not in source.columns]:
         raise SourceRejected(f"{path} lacks the columns {', '.join(missing)}")
-    parsed = read_csv_text(spark, [source], list(types)).selectExpr(
+    parsed = read_csv_text(spark, [source], list(types), null_words).selectExpr(
         "*", *(f"{parsing.parse(name, kind)} AS parsed_{name}" for name, kind in types.items())
     )
     ragged = "if(is_ragged, 'a record does not match its header', NULL)"
@@ -136,5 +141,8 @@ def _delivery_name(in_folder: bool) -> Column:
     return F.url_decode(F.replace(F.substring_index(tail, "/", 1), F.lit("+"), F.lit("%2B")))
 
 
-def _field(header: Header, name: str) -> Column:
-    return F.col(f"field_{header.index(name)}") if name in header else F.lit(None).cast("string")
+def _field(header: Header, name: str, null_words: Sequence[str]) -> Column:
+    if name not in header:
+        return F.lit(None).cast("string")
+    text = F.col(f"field_{header.index(name)}")
+    return F.when(~text.isin(*null_words), text) if null_words else text

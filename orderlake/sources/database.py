@@ -7,7 +7,7 @@ import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import closing
 from dataclasses import dataclass, field
-from itertools import pairwise
+from itertools import islice, pairwise
 from pathlib import Path
 from typing import Protocol
 from urllib.parse import urlparse
@@ -151,12 +151,17 @@ class SqliteDatabase:
         path = str(Path(self.path).absolute())
         insert = f"INSERT INTO {table} VALUES ({', '.join('?' * len(rows.columns))})"
 
+        def python_values(column: pa.Array) -> list:
+            # NumPy is much faster, but would turn integers with nulls into floats.
+            is_exact = not (pa.types.is_integer(column.type) and column.null_count)
+            return (column.to_numpy(zero_copy_only=False) if is_exact else column).tolist()
+
         def insert_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             with closing(sqlite3.connect(path, timeout=_LOCK_WAIT_SECONDS)) as connection:
                 for batch in batches:
-                    for start in range(0, batch.num_rows, INSERT_CHUNK_ROWS):
-                        chunk = batch.slice(start, INSERT_CHUNK_ROWS).to_pydict()
-                        connection.executemany(insert, zip(*chunk.values(), strict=True))
+                    records = zip(*map(python_values, batch.columns), strict=True)
+                    while chunk := list(islice(records, INSERT_CHUNK_ROWS)):
+                        connection.executemany(insert, chunk)
                 (last,) = connection.execute("SELECT last_insert_rowid()").fetchone()
                 count = connection.total_changes
                 connection.commit()

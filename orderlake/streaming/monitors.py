@@ -93,7 +93,7 @@ def start_stock_alerts(
         "snapshot_date",
         F.array_position(F.lit(list(STOCK_STATUSES)), stock_status()).cast("int").alias("rank"),
     )
-    snapshots = KeyedTable(feeds.sparkSession, f"{folder}/snapshots", ALERT_KEY)
+    snapshots = KeyedTable(feeds.sparkSession, f"{folder}/snapshots", ALERT_KEY, "snapshot_date")
 
     def worst(rows: DataFrame) -> DataFrame:
         return rows.groupBy(*ALERT_KEY, "snapshot_date").agg(F.min("rank").alias("rank"))
@@ -126,7 +126,7 @@ def start_feed_monitor(
     rows are repeats. When an earlier file arrives late, the original moves to it.
     """
     spark = records.sparkSession
-    origins = KeyedTable(spark, f"{folder}/origins", ["record"])
+    origins = KeyedTable(spark, f"{folder}/origins", ["record"], "file_name")
     tallies = KeyedTable(spark, f"{folder}/tallies", ["file_name"])
     marked = records.select(
         "file_name",

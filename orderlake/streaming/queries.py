@@ -44,7 +44,7 @@ def stream_hourly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_customer_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shopping sessions, kept from the order stream."""
     data, folder = Dataset(spark, data_dir), scratch_folder(spark, "stream")
-    sessions = KeyedTable(spark, f"{folder}/sessions", sales.SESSION_KEY)
+    sessions = KeyedTable(spark, f"{folder}/sessions", sales.SESSION_KEY, "session_start")
     stream = clean_orders(data.stream("order_history"))
     sales.start_customer_sessions(stream, sessions, folder).awaitTermination()
     return sessions.read()
@@ -55,7 +55,7 @@ def stream_overdue_orders(
 ) -> DataFrame:
     """The streamed orders that stayed in processing for more than two days."""
     data, folder = Dataset(spark, data_dir), scratch_folder(spark, "stream")
-    watched = KeyedTable(spark, f"{folder}/findings", monitors.WATCH_KEY)
+    watched = KeyedTable(spark, f"{folder}/findings", monitors.WATCH_KEY, "deadline")
     monitors.start_order_watch(data.stream("landing_orders"), watched, folder).awaitTermination()
     return monitors.overdue_orders(watched.read(), now)
 
@@ -63,7 +63,7 @@ def stream_overdue_orders(
 def stream_stock_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The changes of stock status, kept from a stream of the archived feeds."""
     data, folder = Dataset(spark, data_dir), scratch_folder(spark, "stream")
-    alerts = KeyedTable(spark, f"{folder}/alerts", monitors.ALERT_KEY)
+    alerts = KeyedTable(spark, f"{folder}/alerts", monitors.ALERT_KEY, "snapshot_date")
     monitors.start_stock_alerts(data.stream("inventory_archive"), alerts, folder).awaitTermination()
     return alerts.read()
 

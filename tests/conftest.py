@@ -26,7 +26,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
             # A zone with daylight saving shows up any shop time that is mistaken for an instant.
             "spark.sql.session.timeZone": "America/Chicago",
             "spark.sql.warehouse.dir": str(home / "catalog"),
-            "spark.driver.extraJavaOptions": f"-Dderby.system.home={home}",
+            "spark.buffer.pageSize": "1m",
+            "spark.driver.extraJavaOptions": f"-Dderby.system.home={home} -XX:+UseParallelGC",
         },
     )
     session.sparkContext.setLogLevel("OFF")
@@ -78,17 +79,25 @@ def scenes(
 
 
 @pytest.fixture(scope="module")
-def comparisons(request: pytest.FixtureRequest, scenes: dict) -> Iterator[dict[tuple, Future]]:
-    """The module's `compare` function, started for each `scene` and `name` that is to be tested.
+def comparisons(request: pytest.FixtureRequest, scenes: dict) -> Iterator[dict[str, Future]]:
+    """The module's `compare` function, started with the parameters of each test that needs it.
 
     On small inputs a query is mostly planning, which takes one core, so several run at a time.
     """
-    cases = [
-        (item.callspec.params["scene"], item.callspec.params["name"])
-        for item in request.session.items
-        if item.module is request.module and "comparisons" in item.fixturenames
-    ]
+
+    def compare(scene: str, **parameters: object) -> None:
+        request.module.compare(*scenes[scene], **parameters)
+
     with ThreadPoolExecutor(6) as pool:
-        compare = request.module.compare
-        yield {(scene, name): pool.submit(compare, name, *scenes[scene]) for scene, name in cases}
+        yield {
+            test.nodeid: pool.submit(compare, **test.callspec.params)
+            for test in request.session.items
+            if test.module is request.module and "comparison" in test.fixturenames
+        }
         pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def comparison(request: pytest.FixtureRequest, comparisons: dict[str, Future]) -> Future:
+    """This test's own comparison. Asking for its result raises what it found wrong."""
+    return comparisons[request.node.nodeid]

@@ -51,7 +51,7 @@ def test_a_clean_build_passes_nine_models_and_fourteen_checks(spark, tmp_path):
     warehouse = fill_raw(Warehouse(spark, str(tmp_path / "warehouse"), catalog=True), **CLEAN)
     report = build_warehouse(warehouse)
     report.raise_if_failed()
-    assert report.tally() == {"passed": 23, "failed": 0, "skipped": 0}
+    assert report.tally() == {"passed": 23, "warned": 0, "failed": 0, "skipped": 0}
     upsert(warehouse, order(3, status=" Shipped"))
     assert spark.table("silver.stg_orders").where("order_status = 'shipped'").count() == 1
 
@@ -84,7 +84,7 @@ def test_a_failed_check_holds_back_only_its_descendants(warehouse, source, bad_r
 def test_a_model_error_fails_the_build_but_not_the_other_models(warehouse):
     fill_raw(warehouse, **{**CLEAN, "customers": [customer(1, created_at="soon")]})
     report = build_warehouse(warehouse)
-    assert report.tally() == {"passed": 22, "failed": 1, "skipped": 0}
+    assert report.tally() == {"passed": 22, "warned": 0, "failed": 1, "skipped": 0}
     assert "invalid created_at: soon" in report.models["dim_customers"].error
     assert not warehouse.gold["dim_customers"].exists()
 
@@ -97,6 +97,16 @@ def test_a_team_can_add_its_own_check(warehouse):
     assert report.models["mart_daily_sales"].blocked_by == ("stg_orders",)
 
 
+def test_a_warning_is_reported_but_holds_nothing_back(warehouse):
+    fill_raw(warehouse, **{**CLEAN, "customers": [customer(1, state=None)]})
+    report = build_warehouse(
+        warehouse, checks=[checks.warning(checks.not_null("stg_customers", "state"))]
+    )
+    assert report.ok
+    assert report.tally() == {"passed": 9, "warned": 1, "failed": 0, "skipped": 0}
+    assert report.problems() == ["stg_customers.state has 1 not_null failures"]
+
+
 def test_a_merge_takes_only_what_changed_since_the_cutoff(built):
     upsert(
         built,

@@ -51,6 +51,8 @@ def test_from_bootstrap_to_publishing(spark, run, tmp_path, caplog):
     assert "|30.00|" in run("sql", home, "SELECT revenue FROM gold_mart_daily_sales")[1]
     assert "|3|3|30.00|" in run("publish-sales", home, tmp_path / "out.db")[1]
     assert run("check", home)[0] == 0
+    assert run("export-products", home, tmp_path / "catalog")[0] == 0
+    assert spark.read.json(str(tmp_path / "catalog")).first().price == 10
     assert "false" not in run("reconcile", home)[1]
 
     assert "|1|3|0|30.00|" in run("query", "customer_value", home)[1]

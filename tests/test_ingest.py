@@ -91,6 +91,14 @@ def test_the_ledger_follows_a_failure_and_its_correction(spark, tmp_path):
     assert failed.completed_at < loaded.started_at < loaded.completed_at
 
 
+def test_only_the_named_words_mean_null(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"), null_words=["NA"])
+    with pytest.raises(SourceRejected, match="BAD_VALUE"):
+        ingest_order_file(warehouse, write_csv(tmp_path / NAME, record(1, quantity="null")))
+    ingest_order_file(warehouse, write_csv(tmp_path / NAME, record(1, quantity="NA"), record(2)))
+    assert quantities(warehouse) == [(1, None), (2, 1)]
+
+
 def test_a_missing_path_leaves_the_ledger_alone(warehouse, tmp_path):
     with pytest.raises(FileNotFoundError):
         ingest_order_file(warehouse, str(tmp_path / NAME))
