@@ -116,12 +116,11 @@ def load_product_pull(
 def load_order_history(warehouse: Warehouse, path: str) -> None:
     """Replace raw orders with the historical CSV.
 
-    Parquet enforces no key, so the ids are checked in a pass of their own. The ledger is left
+    Parquet enforces no key, so the ids are checked before the table is touched. The ledger is left
     alone, so daily files that were loaded before do not load again.
     """
-    history = read_csv(warehouse.spark, path, RAW_ORDER_TYPES, warehouse.null_words)
-    ids = read_csv(warehouse.spark, path, {"order_id": "bigint"}, warehouse.null_words)
-    unfit_ids = ids.groupBy("order_id").count().where("order_id IS NULL OR count > 1")
+    history = materialize(read_csv(warehouse.spark, path, RAW_ORDER_TYPES, warehouse.null_words))
+    unfit_ids = history.groupBy("order_id").count().where("order_id IS NULL OR count > 1")
     if unfit := unfit_ids.orderBy("order_id").first():
         if unfit.order_id is None:
             raise SourceRejected(f"{path}: a row has no order_id")

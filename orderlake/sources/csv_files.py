@@ -81,7 +81,7 @@ def read_csv_text(
         text = ", ".join(f"{name} string" for name in columns)
         return control_rows(spark, [], f"file_name string, {text}, is_ragged boolean")
     scans = [
-        scan_fields(spark, parts, len(header)).select(
+        scan_fields(spark, parts, header).select(
             _delivery_name(in_folder).alias("file_name"),
             *(_field(header, name, null_words).alias(name) for name in columns),
             F.col("malformed").isNotNull().alias("is_ragged"),

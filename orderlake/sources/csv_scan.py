@@ -8,13 +8,14 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
-from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
-from orderlake.operators.ordering import running_totals
+from orderlake.operators.joins import lookup, union_all
 from orderlake.sources.files import Entry
+from orderlake.sources.scratch import materialize
 
 DIALECT = {
     "header": "true",
@@ -32,61 +33,92 @@ _OPTIONS = {**DIALECT, "columnNameOfCorruptRecord": "malformed"}
 
 
 def scan_fields(
-    spark: SparkSession, files: Sequence[Entry], width: int, split_above: int = SPLIT_ABOVE_BYTES
+    spark: SparkSession,
+    files: Sequence[Entry],
+    header: Sequence[str],
+    split_above: int = SPLIT_ABOVE_BYTES,
 ) -> DataFrame:
-    """The records below each header as `file_path`, `field_0` and so on, and `malformed`.
+    """The records of files with the same `header` as `file_path`, `field_0` and on, `malformed`.
 
-    `malformed` is not null for a record that does not have `width` fields.
+    `malformed` is not null for a record that has more or fewer fields than the header.
     """
-    schema = ", ".join([*(f"field_{index} string" for index in range(width)), "malformed string"])
     scans = []
     if small := [_as_pattern(file.path) for file in files if file.size <= split_above]:
-        scans.append(_scan(spark, small, schema, multi_line=True))
+        scans.append(_scan(spark, small, header, multi_line=True))
     if large := [_as_pattern(file.path) for file in files if file.size > split_above]:
-        scans.append(_scan_in_splits(spark, large, schema))
-    return reduce(DataFrame.unionByName, scans)
+        scans.append(_scan_in_splits(spark, large, header))
+    return union_all(scans)
 
 
-def _scan(spark: SparkSession, paths: list[str], schema: str, *, multi_line: bool) -> DataFrame:
-    records = spark.read.options(**_OPTIONS, multiLine=multi_line).schema(schema).csv(paths)
-    return records.select("_metadata.file_path", "*")
+def _scan(
+    spark: SparkSession, paths: list[str], header: Sequence[str], *, multi_line: bool
+) -> DataFrame:
+    # Spark warns about every file unless the schema has the header's names, which may be unusable.
+    names = [*header, "malformed"]
+    if len({name.lower() for name in names if re.fullmatch(r"[A-Za-z]\w*", name)}) < len(names):
+        names = _columns(header)
+    reader = spark.read.options(**_OPTIONS, multiLine=multi_line).schema(_all_text(names))
+    records = reader.csv(paths).select("_metadata.file_path", "*")
+    return records.toDF("file_path", *_columns(header))
 
 
-def _scan_in_splits(spark: SparkSession, paths: list[str], schema: str) -> DataFrame:
+def _scan_in_splits(spark: SparkSession, paths: list[str], header: Sequence[str]) -> DataFrame:
     lines = spark.read.text(paths, lineSep="\n").selectExpr(
         "_metadata.file_path",
-        "struct(_metadata.file_block_start, monotonically_increasing_id() AS line) AS place",
+        "_metadata.file_block_start AS split",
+        "monotonically_increasing_id() AS line",
         "value",
-        """(length(value) - length(replace(value, '"'))) % 2 AS toggles""",
+        """(octet_length(value) - octet_length(replace(value, '"'))) % 2 AS toggles""",
     )
-    toggles = lines.where("toggles = 1").groupBy("file_path").count().collect()
-    if not toggles:
-        return _scan(spark, paths, schema, multi_line=False)
-    if all(file["count"] % 2 == 0 for file in toggles):
-        counted, _ = running_totals(lines, ["file_path", "place"], toggled=F.col("toggles"))
-        if (records := _joined_records(counted)) is not None:
-            options = {**_OPTIONS, "header": "false"}
+    splits = materialize(lines.groupBy("file_path", "split").agg(F.sum("toggles").alias("toggles")))
+    toggles = [count for _, count in splits.groupBy("file_path").sum("toggles").collect()]
+    if not any(toggles):
+        return _scan(spark, paths, header, multi_line=False)
+    if all(count % 2 == 0 for count in toggles):
+        if (records := _joined_records(_with_running_toggles(lines, splits))) is not None:
+            schema, options = _all_text(_columns(header)).toDDL(), {**_OPTIONS, "header": "false"}
             fields = F.from_csv(F.regexp_replace("value", r"\r\z", ""), schema, options)
-            return records.select("file_path", fields.alias("fields")).select(
-                "file_path", "fields.*"
-            )
+            return records.withColumn("fields", fields).select("file_path", "fields.*")
     # Quotes that do not pair up can only be told apart by reading each file from its start.
-    return _scan(spark, paths, schema, multi_line=True)
+    return _scan(spark, paths, header, multi_line=True)
+
+
+def _with_running_toggles(lines: DataFrame, splits: DataFrame) -> DataFrame:
+    """Each line with its `place`, and how many lines of its file have `toggled` quotes so far."""
+    through_split = F.sum("toggles").over(Window.partitionBy("file_path").orderBy("split"))
+    starts = splits.withColumn("before", through_split - F.col("toggles")).drop("toggles")
+    in_split = F.sum("toggles").over(Window.partitionBy("file_path", "split").orderBy("line"))
+    return materialize(
+        lines.join(starts, ["file_path", "split"]).select(
+            "file_path",
+            F.struct("split", "line").alias("place"),
+            "value",
+            "toggles",
+            (F.col("before") + in_split).alias("toggled"),
+        )
+    )
 
 
 def _joined_records(lines: DataFrame) -> DataFrame | None:
     """One row per record, joining the lines from an opening quote to its closing one."""
-    is_whole = F.expr("toggles = 0 AND toggled % 2 = 0")
+    is_whole, has_text = F.expr("toggles = 0 AND toggled % 2 = 0"), F.col("value").rlike(r"\S")
     broken = lines.where(~is_whole).groupBy("file_path", F.expr("(toggled + 1) DIV 2"))
     if not broken.count().where(F.col("count") > MAX_RECORD_LINES).isEmpty():
         return None
     in_order = F.sort_array(F.collect_list(F.struct("place", "value")))["value"]
     joined = broken.agg(F.min("place").alias("place"), F.array_join(in_order, "\n").alias("value"))
     columns = ["file_path", "place", "value"]
-    records = lines.where(is_whole).select(columns).unionByName(joined.select(columns))
-    records = records.where(F.col("value").rlike(r"\S"))
-    headers = records.groupBy("file_path").agg(F.min("place").alias("place"))
-    return records.join(headers, ["file_path", "place"], "left_anti")
+    records = lines.where(is_whole & has_text).select(columns).unionByName(joined.select(columns))
+    headers = lines.where(has_text).groupBy("file_path").agg(F.min("place").alias("place"))
+    return lookup(records, materialize(headers), headers.columns, spread="place", how="left_anti")
+
+
+def _columns(header: Sequence[str]) -> list[str]:
+    return [*(f"field_{index}" for index in range(len(header))), "malformed"]
+
+
+def _all_text(names: Sequence[str]) -> StructType:
+    return StructType([StructField(name, StringType()) for name in names])
 
 
 def _as_pattern(path: str) -> str:

@@ -29,6 +29,12 @@ def test_each_part_is_bound_by_its_own_header(spark, tmp_path):
     assert_same_rows(rows, [(1, Decimal("2.5")), (2, Decimal("3.5")), (3, None)])
 
 
+@pytest.mark.parametrize("extra", ["ID", "id", "malformed", "file_path", "_metadata", "a.b`", ""])
+def test_an_extra_column_may_have_any_name(spark, tmp_path, extra):
+    path = write_csv(tmp_path / "feed.csv", "1,x,2", header=f"id,{extra},price")
+    assert rows_of(read_csv(spark, path, TYPES)) == [(1, 2)]
+
+
 def test_a_file_name_is_not_taken_for_a_pattern(spark, tmp_path):
     name = "orders_[1] a+b%20é*.csv"
     path = write_csv(tmp_path / name, "1", header="id")
@@ -60,8 +66,8 @@ def scan_in_splits(spark, *paths):
     """The number of input splits, and the records, when every file counts as large."""
     entries = [Files(spark).describe(str(path)) for path in paths]
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "700"}):
-        fields = csv_scan.scan_fields(spark, entries, 3, split_above=0).drop("file_path")
-        return fields.rdd.getNumPartitions(), rows_of(fields)
+        fields = csv_scan.scan_fields(spark, entries, ["id", "x", "y"], split_above=0)
+        return fields.rdd.getNumPartitions(), rows_of(fields.drop("file_path"))
 
 
 @pytest.mark.parametrize(
