@@ -59,16 +59,23 @@ def lookup(
     return joined if keep_salt else joined.drop("salt")
 
 
-def multiplying_keys(keys: DataFrame) -> DataFrame:
-    """A stand-in for a table of `keys` and nothing else, on the right of a left join.
+def once_per_match(
+    rows: DataFrame, keys: DataFrame, *, spread: str, hot: HotKeys | None = None
+) -> DataFrame:
+    """A left join to a table of `keys` and nothing else.
 
-    Only a repeated key changes the result of such a join. Those are normally few or none, so the
-    stand-in can be broadcast where the whole table would have made the other side shuffle.
+    Only a repeated key changes the result of such a join. Those are normally few or none, so
+    counting them spares `rows` the shuffle that a join to the whole table would need.
     """
     if fits_broadcast(keys):
-        return keys
-    counts = keys.dropna().groupBy(*keys.columns).count().where("count > 1")
-    return materialize(counts.selectExpr(*keys.columns, "explode(sequence(1, count))")).drop("col")
+        return lookup(rows, keys, keys.columns, spread=spread)
+    counts = keys.dropna().groupBy(*keys.columns).agg(F.count("*").alias("_matches"))
+    repeats = materialize(counts.where("_matches > 1"))
+    if repeats.isEmpty():
+        return rows
+    counted = lookup(rows, repeats, keys.columns, spread=spread, hot=hot)
+    copies = F.expr("explode(sequence(1, coalesce(_matches, 1)))")
+    return counted.withColumn("_matches", copies).drop("_matches")
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.operators.frequent import HotKeys
-from orderlake.operators.joins import lookup, multiplying_keys
+from orderlake.operators.joins import lookup, once_per_match
 from orderlake.schemas import CLEAN_ORDER_COLUMNS
 
 ATTRIBUTES = ("customer_state", "membership_tier", "product_name", "category")
@@ -36,14 +36,17 @@ def order_fact(
     build checks these keys first. Asking for fewer `attributes` gives the same rows, and spares
     the orders a shuffle for a dimension that supplies none.
     """
-
-    def needed(dimension: DataFrame, key: str) -> DataFrame:
-        supplied = [name for name in attributes if name in dimension.columns]
-        return dimension.select(key, *supplied) if supplied else multiplying_keys(dimension[[key]])
-
-    customers = needed(customers.withColumnRenamed("state", "customer_state"), "customer_id")
-    products = needed(products, "product_id")
-    return with_dimensions(orders, customers, products).select(*CLEAN_ORDER_COLUMNS, *attributes)
+    dimensions = {
+        "customer_id": customers.withColumnRenamed("state", "customer_state"),
+        "product_id": products,
+    }
+    fact, hot = orders, HotKeys(orders, *dimensions)
+    for key, dimension in dimensions.items():
+        if supplied := [name for name in attributes if name in dimension.columns]:
+            fact = lookup(fact, dimension.select(key, *supplied), key, spread="order_id", hot=hot)
+        else:
+            fact = once_per_match(fact, dimension.select(key), spread="order_id", hot=hot)
+    return fact.select(*CLEAN_ORDER_COLUMNS, *attributes)
 
 
 def order_lines(orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:

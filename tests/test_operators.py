@@ -48,8 +48,13 @@ def test_a_lookup_broadcasts_only_within_the_limit(skewed, labels, request):
     assert "Broadcast" not in plan_of(joins.lookup(skewed, labels, "key", spread="id"))
 
 
-def test_multiplying_keys_keep_only_the_repeats(labels, no_broadcast):
-    assert rows_of(joins.multiplying_keys(labels.select("key"))) == [(0,), (0,)]
+def test_once_per_match_equals_a_left_join_and_needs_none_without_repeats(
+    skewed, labels, no_broadcast
+):
+    keys = labels.select("key")
+    multiplied = joins.once_per_match(skewed, keys, spread="id")
+    assert_same_rows(multiplied, rows_of(skewed.join(keys, "key", "left")))
+    assert "Join" not in plan_of(joins.once_per_match(skewed, keys.distinct(), spread="id"))
 
 
 def test_hot_keys(skewed):
