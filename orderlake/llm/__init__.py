@@ -5,9 +5,9 @@ empty, any other column may be present under any name, and an empty frame gives
 Nothing else in the library depends on this package; README.md in this folder is its guide.
 """
 
-import sys
-
 from pyspark import cloudpickle
 
+import orderlake
+
 # Tasks carry the helpers that they call, so executors need not have this library installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+cloudpickle.register_pickle_by_value(orderlake)

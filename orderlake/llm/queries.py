@@ -8,7 +8,11 @@ from pyspark.sql import functions as F
 from orderlake.llm.curriculum import plan_mix, ramp_schedules
 from orderlake.llm.documents import read_table
 from orderlake.llm.exact_copies import copy_groups
+from orderlake.llm.packing import plan_batches
 from orderlake.llm.repeated_lines import apply_bitmaps, keep_bitmaps
+from orderlake.llm.token_shards import write_token_shards
+from orderlake.llm.warc import read_pages, resolve_revisits, write_archives
+from orderlake.sources.scratch import materialize, scratch_folder
 
 
 def curriculum_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -20,10 +24,33 @@ def curriculum_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.min("position").alias("first_position"),
         F.max("position").alias("last_position"),
     )
-    return (
-        mix.sizes.join(uses, "doc_key", "left")
-        .fillna({"taken": 0})
-        .drop("doc_key", "source")
+    return mix.sizes.join(uses, "doc_key", "left").fillna({"taken": 0}).drop("doc_key", "source")
+
+
+def stored_token_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Write the documents as token shards; per document, its place and checksum as read back."""
+    docs = read_table(spark, sf_dir, "documents")
+    shards = write_token_shards(docs, scratch_folder(spark, "tokens"))
+    checksum = F.crc32("token_ids").alias("ids_crc32")
+    return shards.documents().select("doc_id", "start", "n_tokens", checksum)
+
+
+def bucketed_batches(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per training sequence, its length bucket, its batch and its row in that batch."""
+    return plan_batches(read_table(spark, sf_dir, "documents"))
+
+
+def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Write the pages as web archives; per page, its record and payload digest as read back."""
+    archives = write_archives(read_table(spark, sf_dir, "pages"), scratch_folder(spark, "archives"))
+    pages = materialize(read_pages(archives).drop("url", "payload"))
+    return resolve_revisits(pages, "page_id", "payload_bytes", "payload_digest").selectExpr(
+        "page_id",
+        "coalesce(response.payload_bytes, payload_bytes) AS payload_bytes",
+        "coalesce(response.payload_digest, payload_digest) AS payload_digest",
+        "record_type",
+        "response.page_id AS refers_to",
+        "status",
     )
 
 
