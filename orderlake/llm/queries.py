@@ -8,12 +8,18 @@ from pyspark.sql import functions as F
 from orderlake.llm.curriculum import plan_mix, ramp_schedules
 from orderlake.llm.documents import read_table
 from orderlake.llm.exact_copies import copy_groups
+from orderlake.llm.jaccard_join import similarity_groups
 from orderlake.llm.packing import plan_batches
 from orderlake.llm.repeated_lines import apply_bitmaps, keep_bitmaps
+from orderlake.llm.repeated_passages import remove_repeated_passages
 from orderlake.llm.token_shards import write_token_shards
+from orderlake.llm.toxicity import ToxicityClassifier, fit_classifier
 from orderlake.llm.warc import read_pages, resolve_revisits, write_archives
 from orderlake.sources.scratch import materialize, scratch_folder
 
+# The labels of one document in five are never learned from, so that they can judge the model.
+IS_HELD_OUT = "coalesce(crc32(cast(doc_id AS string)) % 5 = 0, false)"
+
 
 def curriculum_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document, the words `taken` by a mix that ramps up to weights 1, 2, 3, and where."""
@@ -54,6 +60,36 @@ def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def toxicity_classifier(spark: SparkSession, sf_dir: str) -> ToxicityClassifier:
+    """The classifier fitted on those of the corpus's labels that are not held out."""
+    labels = read_table(spark, sf_dir, "labels").where(f"NOT {IS_HELD_OUT}")
+    return fit_classifier(read_table(spark, sf_dir, "documents"), labels)
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document, its toxicity score, judged by 0.5 and by its language's own threshold."""
+    docs = read_table(spark, sf_dir, "documents")
+    verdicts = toxicity_classifier(spark, sf_dir).verdicts(docs)
+    return verdicts.selectExpr(
+        "doc_id",
+        f"{IS_HELD_OUT} AS held_out",
+        "score",
+        "int(score >= 0.5) AS predicted",
+        "threshold",
+        "rejected",
+    )
+
+
+def deduplicated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document, its text without the passages of 50 words that an earlier document has."""
+    return remove_repeated_passages(read_table(spark, sf_dir, "documents")).drop("doc_key")
+
+
+def near_copy_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document, its group of near copies and the number of documents that it is linked to."""
+    return similarity_groups(read_table(spark, sf_dir, "documents")).drop("doc_key", "kept")
+
+
 def exact_copy_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document, which of the documents with the same text stays."""
     return copy_groups(read_table(spark, sf_dir, "documents"))

@@ -27,13 +27,13 @@ class Words:
     """The words of several texts in one sequence; those of text i begin at `bounds[i]`."""
 
     def __init__(self, texts: pa.Array, rule: bytes):
-        self.texts = texts.cast(pa.large_binary()).to_pylist()
+        self._texts = texts.cast(pa.large_binary()).to_pylist()
         # The padding lets eight bytes be loaded at any word.
-        self._data = b" ".join([b"", *self.texts, b" " * 8]).translate(rule)
+        self._data = b" ".join([b"", *self._texts, b" " * 8]).translate(rule)
         inside = np.frombuffer(self._data, np.uint8) != ord(" ")
         edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
         self._starts, self._lengths = edges[::2].copy(), edges[1::2] - edges[::2]
-        self._text_starts = 1 + offsets([len(text) + 1 for text in self.texts])
+        self._text_starts = 1 + offsets([len(text) + 1 for text in self._texts])
         self.bounds = np.searchsorted(self._starts, self._text_starts)
         self.counts = np.diff(self.bounds)
 
@@ -48,11 +48,14 @@ class Words:
         np.add.at(hashes, word, scrambled(rest + skipped.astype(np.uint64)))
         return hashes
 
-    def byte_range(self, text: int, start: int, end: int) -> tuple[int, int]:
-        """Where in a text its words from `start` up to `end` lie."""
-        first, last = self.bounds[text] + start, self.bounds[text] + end - 1
-        origin = self._text_starts[text]
-        return self._starts[first] - origin, self._starts[last] + self._lengths[last] - origin
+    def without(self, text: int, spans: list[tuple[int, int]]) -> str:
+        """A text less the words from each start up to each end. The spans are sorted and apart."""
+        content, origin, kept, position = self._texts[text], self._text_starts[text], [], 0
+        for start, end in spans:
+            first, last = self.bounds[text] + start, self.bounds[text] + end - 1
+            kept.append(content[position : self._starts[first] - origin])
+            position = self._starts[last] + self._lengths[last] - origin
+        return b"".join([*kept, content[position:]]).decode(errors="replace")
 
     def _load(self, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         at_any_byte = np.ndarray(len(self._data) - 7, "<u8", self._data, strides=1)
