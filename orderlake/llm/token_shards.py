@@ -25,7 +25,7 @@ from orderlake.llm.task_files import (
     write_file,
     write_manifest,
 )
-from orderlake.llm.tokens import ENCODE_BYTES, Encoder, read_tokenizer
+from orderlake.llm.tokens import ENCODE_BYTES, worker_encoder
 from orderlake.llm.wavelet import SUFFIX, Shard, encode_shard
 from orderlake.llm.words import offsets, text_slices
 from orderlake.sources.scratch import materialize
@@ -45,13 +45,11 @@ def write_token_shards(
 ) -> TokenShards:
     """Tokenise `docs` into one wavelet matrix for every `shard_text_bytes` of text, at most."""
     require_unused(docs.sparkSession, folder)
-    definition = read_tokenizer(tokenizer_path)
+    encoder = worker_encoder(docs.sparkSession, tokenizer_path)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
         for part, batch in enumerate(text_slices(batches, shard_text_bytes)):
-            encoder = encoder or Encoder(definition)
-            tokens, bounds = encoder.encode(batch["text"])
+            tokens, bounds = encoder().encode(batch["text"])
             tokens = np.insert(tokens, bounds[1:], end_id)
             content = encode_shard(batch["doc_id"], np.diff(bounds) + 1, tokens)
             listed = {

@@ -7,13 +7,14 @@ from __future__ import annotations
 
 import json
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
 
 from orderlake.llm.words import offsets, text_slices
@@ -21,15 +22,12 @@ from orderlake.llm.words import offsets, text_slices
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 # The more text is encoded at once, the more of its words are repeats.
 ENCODE_BYTES = 8 << 20
-REMEMBERED_PIECES = 500_000
+REMEMBERED_BYTES = 48 << 20
 PIECES_PER_CALL = 256
 
 
 def read_tokenizer(path: str | None = None) -> str:
-    """The text of a tokenizer file, by default from the folder that TOKENIZER_DIR names.
-
-    It travels with the tasks, so executors need no copy of the file.
-    """
+    """The text of a tokenizer file, by default from the folder that TOKENIZER_DIR names."""
     return Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)).read_text("utf-8")
 
 
@@ -48,7 +46,7 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._token_bytes = _token_bytes(json.loads(definition))
-        self._known: dict[str, bytes] = {}
+        self._known = self._known_ids = pa.chunked_array([], pa.large_binary())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all the texts, none of them null, and the offsets at which each text's begin."""
@@ -58,27 +56,34 @@ class Encoder:
         is_cut = _safe_cuts(data)
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
-        pieces = _strings(data, cuts).dictionary_encode()
+        pieces = _binaries(data, cuts).dictionary_encode()
         ids, piece_bounds = _contents(self._recall(pieces.dictionary).take(pieces.indices))
         return ids.view(np.uint32), piece_bounds[np.searchsorted(cuts, text_bounds)] // 4
 
     def _recall(self, pieces: pa.Array) -> pa.Array:
         """The ids of each piece, as bytes."""
-        if len(self._known) > REMEMBERED_PIECES:
-            self._known.clear()
-        wanted = pieces.to_numpy(zero_copy_only=False).tolist()
-        if new := [piece for piece in wanted if piece not in self._known]:
-            self._known.update(zip(new, self._encode_pieces(pa.array(new, pa.large_string()))))
-        return pa.array(map(self._known.get, wanted), pa.large_binary(), size=len(wanted))
-
-    def _encode_pieces(self, pieces: pa.Array) -> np.ndarray:
+        if self._known.nbytes + self._known_ids.nbytes > REMEMBERED_BYTES:
+            # Frequent pieces are met early, so the later half is the one to forget.
+            early = self._known.num_chunks // 2
+            self._known = pa.chunked_array(self._known.chunks[:early], pa.large_binary())
+            self._known_ids = pa.chunked_array(self._known_ids.chunks[:early], pa.large_binary())
+        matches = pc.index_in(self._known, pieces)
+        found = matches.drop_null().to_numpy()
+        new = np.delete(np.arange(len(pieces)), found)
+        new_ids = self._encode_pieces(pieces.take(new))
+        ids = pa.concat_arrays([*self._known_ids.filter(matches.is_valid()).chunks, new_ids])
+        self._known = pa.chunked_array([*self._known.chunks, pieces.take(new)])
+        self._known_ids = pa.chunked_array([*self._known_ids.chunks, new_ids])
+        return ids.take(np.argsort(np.concatenate([found, new])))
+
+    def _encode_pieces(self, pieces: pa.Array) -> pa.Array:
         """Encode runs of pieces as one text, and tell their ids apart by the bytes they cover."""
         data, bounds = _contents(pieces)
         breaks = ~_safe_cuts(data)[bounds]
         breaks[::PIECES_PER_CALL] = True
-        ids, _ = self._encode_whole(_strings(data, bounds[breaks]))
+        ids, _ = self._encode_whole(_binaries(data, bounds[breaks]).cast(pa.large_string()))
         id_bounds = np.searchsorted(offsets(self._token_bytes[ids]), bounds)
-        return _strings(ids, 4 * id_bounds, pa.large_binary()).to_numpy(zero_copy_only=False)
+        return _binaries(ids, 4 * id_bounds)
 
     def _encode_whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         encode = self._tokenizer.encode_batch_fast
@@ -86,15 +91,26 @@ class Encoder:
         return np.fromiter(chain.from_iterable(ids), np.uint32), offsets(list(map(len, ids)))
 
 
+def worker_encoder(spark: SparkSession, tokenizer_path: str | None) -> Callable[[], Encoder]:
+    """A function that gives a task its worker's encoder. Executors need no copy of the file."""
+    shared = spark.sparkContext.broadcast({"definition": read_tokenizer(tokenizer_path)})
+
+    def encoder() -> Encoder:
+        # A worker keeps a broadcast's value from task to task, and with it the pieces it has met.
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = Encoder(shared.value["definition"])
+        return shared.value["encoder"]
+
+    return encoder
+
+
 def with_tokens(texts: DataFrame, tokenizer_path: str | None = None, *, ids: bool) -> DataFrame:
     """Replace `text`, which has no nulls, by `n_tokens` and, if `ids` is set, `token_ids`."""
-    definition = read_tokenizer(tokenizer_path)
+    encoder = worker_encoder(texts.sparkSession, tokenizer_path)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
         for batch in text_slices(batches, ENCODE_BYTES):
-            encoder = encoder or Encoder(definition)
-            tokens, bounds = encoder.encode(batch["text"])
+            tokens, bounds = encoder().encode(batch["text"])
             batch = batch.drop_columns("text").append_column("n_tokens", pa.array(np.diff(bounds)))
             if ids:
                 lists = pa.ListArray.from_arrays(bounds, tokens.view(np.int32))
@@ -147,6 +163,6 @@ def _contents(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
-def _strings(data: np.ndarray, bounds: np.ndarray, kind: pa.DataType | None = None) -> pa.Array:
+def _binaries(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
     buffers = [None, pa.py_buffer(bounds), pa.py_buffer(data)]
-    return pa.Array.from_buffers(kind or pa.large_string(), len(bounds) - 1, buffers)
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)

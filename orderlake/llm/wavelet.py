@@ -12,6 +12,7 @@ ones before every 512 bits, followed by the bits.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -25,6 +26,8 @@ SUFFIX = ".wavelet"
 
 _BLOCK_WORDS = 8
 _BLOCK_BITS = 64 * _BLOCK_WORDS
+# Splitting so few tokens at a time keeps their places in the processor's cache.
+_SPLIT_TOKENS = 1 << 15
 _LOW_BITS = np.array([(1 << count) - 1 for count in range(65)], np.uint64)
 
 
@@ -37,7 +40,10 @@ def encode_shard(doc_ids: pa.Array, lengths: np.ndarray, tokens: np.ndarray) ->
     for shift in reversed(range(highest.bit_length())):
         bits = (tokens & (1 << shift)) != 0
         parts.append(_encode_plane(bits))
-        tokens = tokens.take(_zeros_first(bits))
+        after_split = np.empty_like(tokens)
+        for stretch, places, moved_to in _moves(bits):
+            after_split[moved_to] = tokens[stretch].take(places)
+        tokens = after_split
     compressor = zstandard.ZstdCompressor(level=1, write_checksum=True)
     frames = [compressor.compress(part) for part in parts]
     header = [len(tokens), len(lengths), len(frames) - 1, *map(len, frames)]
@@ -83,7 +89,8 @@ class Shard:
         tokens = np.zeros(self.size, np.min_scalar_type((1 << len(self._planes)) - 1))
         for shift, plane in enumerate(reversed(self._planes)):
             bits, before_split = plane.bits(), np.empty_like(tokens)
-            before_split[_zeros_first(bits)] = tokens
+            for stretch, places, moved_to in _moves(bits):
+                before_split[stretch][places] = tokens[moved_to]
             tokens = before_split | (bits.astype(tokens.dtype) << shift)
         return tokens
 
@@ -140,8 +147,15 @@ def _encode_plane(bits: np.ndarray) -> bytes:
     return offsets(ones).astype("<u4").tobytes() + packed
 
 
-def _zeros_first(bits: np.ndarray) -> np.ndarray:
-    return np.concatenate([np.flatnonzero(~bits), np.flatnonzero(bits)])
+def _moves(bits: np.ndarray) -> Iterator[tuple[slice, np.ndarray, slice]]:
+    """The stable split by the bits, as places within stretches and where those move to."""
+    next_free = [0, len(bits) - np.count_nonzero(bits)]
+    for start in range(0, len(bits), _SPLIT_TOKENS):
+        stretch = slice(start, start + _SPLIT_TOKENS)
+        for bit, has_bit in enumerate((~bits[stretch], bits[stretch])):
+            (places,) = has_bit.nonzero()
+            yield stretch, places, slice(next_free[bit], next_free[bit] + len(places))
+            next_free[bit] += len(places)
 
 
 def _holder(counts: np.ndarray, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -74,7 +74,7 @@ def test_an_oversized_item_is_a_portion_of_its_own():
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_the_encoder_gives_the_ids_of_the_plain_tokenizer(name, monkeypatch):
-    monkeypatch.setattr(tokens, "REMEMBERED_PIECES", 300)
+    monkeypatch.setattr(tokens, "REMEMBERED_BYTES", 5000)
     path = str(Path(os.environ["TOKENIZER_DIR"], name))
     encoder, plain = tokens.Encoder(tokens.read_tokenizer(path)), Tokenizer.from_file(path)
 
