@@ -14,22 +14,25 @@ may be approximate and hashes may collide.
 
 from __future__ import annotations
 
+import hashlib
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.llm.shingles import as_binaries, shingle_sets
+from orderlake.llm.shingles import shingle_sets
 from orderlake.llm.words import is_new, offsets, text_slices
 from orderlake.sources.scratch import materialize
 
 # A task counts the shingles of about this much text, and a later one holds as much in memory.
 BUCKET_BYTES = 16 << 20
+POSTED_BYTES = 2 << 20
 
 # Shingles common enough to flood a bucket are found in a sample, and then not shuffled at all.
 SAMPLED_PER_BUCKET = 16
@@ -46,13 +49,16 @@ _POSTINGS = "bucket int, holders array<long>, counts array<int>, shingles array<
 _RESULTS = (
     "bucket int, holders array<long>, rarities array<int>, pivots array<long>, votes array<int>"
 )
-_PROFILES = "doc_key long, doc_id long, n_shingles long, pivots array<long>, shingles binary"
+_PROFILES = (
+    "doc_key long, doc_id long, n_shingles long, pivots array<long>, digest binary, text string"
+)
 
 
 def profile_documents(texts: DataFrame, width: int, min_percent: int) -> DataFrame:
     """Per document, stored: `doc_key`, `doc_id`, `n_shingles` and its sorted `pivots`.
 
-    Documents with pivots also have their set as `shingles`, and its `digest`.
+    Documents with pivots also have their set's `digest`, and their `text`, which takes half the
+    space of the set.
     """
     count, size = texts.agg(F.count("*"), F.sum(F.octet_length("text") + 64)).first()
     cores = texts.sparkSession.sparkContext.defaultParallelism
@@ -63,19 +69,17 @@ def profile_documents(texts: DataFrame, width: int, min_percent: int) -> DataFra
     postings = texts.mapInArrow(election.post, _POSTINGS).repartitionById(buckets, "bucket")
     results = postings.mapInArrow(election.count, _RESULTS).repartitionById(buckets, "bucket")
     home = F.pmod("doc_key", F.lit(_PRIME)) * _MULTIPLIER % _PRIME % buckets
-    profiles = (
+    return materialize(
         texts.withColumn("bucket", home.cast("int"))
         .repartitionById(buckets, "bucket")
         .groupBy("bucket")
         .cogroup(results.groupBy("bucket"))
         .applyInArrow(lambda docs, sent: election.profile(docs, sent), _PROFILES)
     )
-    digest = F.when(F.size("pivots") > 0, F.unhex(F.sha2("shingles", 256)))
-    return materialize(profiles.withColumn("digest", digest))
 
 
-def _common_shingles(sample: DataFrame, width: int) -> dict[str, np.ndarray]:
-    """Each `shingle` that several sampled documents hold, with its `rarity` and `pivot`."""
+def _common_shingles(sample: DataFrame, width: int) -> pd.DataFrame:
+    """The `rarity` and `pivot` of the shingles that several sampled documents hold, by hash."""
 
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
@@ -91,8 +95,9 @@ def _common_shingles(sample: DataFrame, width: int) -> dict[str, np.ndarray]:
         .orderBy(F.desc("holders"), "shingle")
         .limit(MAX_COMMON)
         .toArrow()
+        .to_pandas()
     )
-    return {name: common[name].to_numpy() for name in ("shingle", "rarity", "pivot")}
+    return common[["rarity", "pivot"]].set_index(common["shingle"].to_numpy().view(np.uint64))
 
 
 @dataclass(frozen=True)
@@ -102,13 +107,13 @@ class _Election:
     width: int
     min_percent: int
     buckets: int
-    common: dict[str, np.ndarray]
+    common: pd.DataFrame
 
     def post(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Send one half of each shingle's hash to the bucket that the other half chooses."""
-        for batch in text_slices(batches, BUCKET_BYTES):
-            holders, shingles = _flattened(batch, self._sets(batch))
-            is_rare = self._among_common(shingles) < 0
+        for batch in text_slices(batches, POSTED_BYTES):
+            holders, shingles = _flattened(batch, shingle_sets(batch["text"], self.width))
+            is_rare = self.common.index.get_indexer(shingles) < 0
             holders, shingles = holders[is_rare], shingles[is_rare]
             buckets, order = _sorted_buckets((shingles >> 32) * self.buckets >> 32)
             firsts = np.flatnonzero(is_new(buckets, holders[order]))
@@ -140,52 +145,47 @@ class _Election:
         buckets, order = _sorted_buckets(homes)
         yield pa.record_batch(_bundled(buckets, **{name: results[name][order] for name in results}))
 
-    def profile(self, docs: pa.Table, results: pa.Table) -> pa.Table:
+    def profile(self, docs: pa.Table, sent: pa.Table) -> pa.Table:
         """Give each document of a bucket the pivots that its rarest shingles elected."""
         docs = docs.sort_by("doc_key")
-        keys = docs["doc_key"].to_numpy()
-        sets = [found for batch in docs.to_batches() for found in self._sets(batch)]
-        sizes = np.array(list(map(len, sets)), np.int64)
-        holders, shingles = _flattened(docs, sets)
-        places = self._among_common(shingles)
-        holders, places = holders[places >= 0], places[places >= 0]
-        sent = _unbundled(results)
-        results = _tallied(
-            holders=np.append(sent["holders"], holders),
-            rarities=np.append(sent["rarities"], self.common["rarity"][places]),
-            pivots=np.append(sent["pivots"], self.common["pivot"][places]),
-            votes=np.append(sent["votes"], np.ones_like(holders)),
-        )
-        doc = np.searchsorted(keys, results["holders"])
+        ballots, sizes, digests = [_unbundled(sent)], [], []
+        for batch in text_slices(docs.to_batches(), POSTED_BYTES):
+            sets = shingle_sets(batch["text"], self.width)
+            sizes += map(len, sets)
+            digests += (hashlib.sha256(found).digest() for found in sets)
+            ballots.append(self._common_ballots(*_flattened(batch, sets)))
+        results = _tallied(**{name: np.hstack([b[name] for b in ballots]) for name in ballots[0]})
+
+        doc = np.searchsorted(docs["doc_key"].to_numpy(), results["holders"])
         votes_before = offsets(results["votes"])
         from_here_on = votes_before[np.searchsorted(doc, doc, "right")] - votes_before[:-1]
-        is_rare_enough = 100 * from_here_on >= self.min_percent * sizes[doc]
+        is_rare_enough = 100 * from_here_on >= self.min_percent * np.array(sizes)[doc]
         doc, pivots = np.unique([doc[is_rare_enough], results["pivots"][is_rare_enough]], axis=1)
-        counts = np.bincount(doc, minlength=len(keys))
-        needed = [found if count else found[:0] for found, count in zip(sets, counts, strict=True)]
+        counts = np.bincount(doc, minlength=len(docs))
         return pa.table(
             {
-                "doc_key": keys,
+                "doc_key": docs["doc_key"],
                 "doc_id": docs["doc_id"],
                 "n_shingles": sizes,
                 "pivots": pa.ListArray.from_arrays(offsets(counts), pivots),
-                "shingles": as_binaries(needed),
+                "digest": pa.array(digests, pa.binary(), mask=counts == 0),
+                "text": pc.if_else(counts > 0, docs["text"], None),
             }
         )
 
-    def _sets(self, batch: pa.RecordBatch) -> list[np.ndarray]:
-        parts = text_slices([batch])
-        return [found for part in parts for found in shingle_sets(part["text"], self.width)]
-
-    def _among_common(self, shingles: np.ndarray) -> np.ndarray:
-        """Each shingle's place among the common ones, or -1."""
-        places = pc.index_in(shingles.view(np.int64), pa.array(self.common["shingle"]))
-        return places.fill_null(-1).to_numpy()
+    def _common_ballots(self, holders: np.ndarray, shingles: np.ndarray) -> dict[str, np.ndarray]:
+        """What `count` would have said about those shingles that were too common to be sent."""
+        places = self.common.index.get_indexer(shingles)
+        holders, found = holders[places >= 0], self.common.iloc[places[places >= 0]]
+        return {
+            "holders": holders,
+            "rarities": found["rarity"].to_numpy(),
+            "pivots": found["pivot"].to_numpy(),
+            "votes": np.ones_like(holders),
+        }
 
 
-def _flattened(
-    docs: pa.RecordBatch | pa.Table, sets: list[np.ndarray]
-) -> tuple[np.ndarray, np.ndarray]:
+def _flattened(docs: pa.RecordBatch, sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """The holder and the hash of every shingle of the documents."""
     return np.repeat(docs["doc_key"].to_numpy(), list(map(len, sets))), np.concatenate(sets)
 

@@ -28,9 +28,9 @@ from pyspark.sql import functions as F
 
 from orderlake.llm.documents import distinct_documents, id_order
 from orderlake.llm.first_pivots import profile_documents
-from orderlake.llm.shingles import as_sets, distances_to
+from orderlake.llm.shingles import distances_to, shingle_sets
 from orderlake.llm.voronoi import PIVOTS, WORTHWHILE, Member, assign, in_core, join_region
-from orderlake.llm.words import offsets
+from orderlake.llm.words import offsets, text_slices
 from orderlake.operators.graphs import connected_components
 from orderlake.operators.joins import lookup, union_all
 from orderlake.sources.scratch import materialize
@@ -41,7 +41,7 @@ MIN_PERCENT = 80
 MEMBER_LOAD = 2_000
 TASK_LOAD = 3_000_000
 
-_MEMBER = ["node", "copies", "load", "marks", "shingles"]
+_MEMBER = ["node", "copies", "load", "marks", "text"]
 
 
 def similarity_groups(
@@ -59,10 +59,14 @@ def similarity_groups(
     nodes = materialize(
         profiles.where("digest IS NOT NULL")
         .groupBy("digest", "n_shingles", "pivots")
-        .agg(F.min(document).alias("first"), F.count("*").alias("copies"))
+        .agg(
+            F.min(document).alias("first"),
+            F.count("*").alias("copies"),
+            F.any_value("text").alias("text"),
+        )
         .withColumn("node", F.col("first.doc_key"))
     )
-    links = materialize(_join_regions(_first_regions(nodes, profiles), min_percent, task_load))
+    links = materialize(_join_regions(_first_regions(nodes), width, min_percent, task_load))
 
     edges = links.where("node != partner").selectExpr("node AS a", "partner AS b").distinct()
     counts = links.groupBy("node").agg(F.sum("links").alias("links"))
@@ -78,7 +82,7 @@ def similarity_groups(
     )
     leaders = labelled.groupBy("component").agg(F.min("first").alias("leader"))
     led = lookup(labelled, leaders, "component", spread="digest", sized_like=labelled)
-    grouped = profiles.drop("shingles").where("digest IS NOT NULL")
+    grouped = profiles.where("digest IS NOT NULL")
     return (
         lookup(grouped, led, "digest", spread="doc_key", sized_like=labelled)
         .unionByName(profiles.where("digest IS NULL"), allowMissingColumns=True)
@@ -102,25 +106,22 @@ def drop_near_copies(
     return kept.select("row.*")
 
 
-def _first_regions(nodes: DataFrame, profiles: DataFrame) -> DataFrame:
+def _first_regions(nodes: DataFrame) -> DataFrame:
     """The members of the first pivots' regions. Two meet under the first pivot that they share."""
-    places = nodes.select("*", F.posexplode("pivots").alias("earlier", "region")).select(
+    return nodes.select("*", F.posexplode("pivots").alias("earlier", "region")).select(
         "region",
         "node",
         "copies",
         (F.col("n_shingles") + MEMBER_LOAD).alias("load"),
         F.slice("pivots", 1, F.col("earlier")).alias("marks"),
+        "text",
     )
-    shared = places.groupBy("region").count().where("count > 1")
-    places = lookup(places, shared, "region", spread="node", how="left_semi", sized_like=nodes)
-    return places.join(profiles.select(F.col("doc_key").alias("node"), "shingles"), "node")
 
 
-def _join_regions(members: DataFrame, min_percent: int, task_load: int) -> DataFrame:
+def _join_regions(members: DataFrame, width: int, min_percent: int, task_load: int) -> DataFrame:
     """Rows of a `node`, a `partner` that it is connected to, and a part of its number of `links`."""
     tasks, links = [], []
     while True:
-        members = materialize(members)
         loads = members.groupBy("region").agg(F.sum("load").alias("total"), F.count("*").alias("n"))
         large = materialize(loads.where(f"total > {task_load} AND n > 2").drop("n"))
         if large.isEmpty():
@@ -128,19 +129,19 @@ def _join_regions(members: DataFrame, min_percent: int, task_load: int) -> DataF
             break
         sized = lookup(members, large, "region", spread="node")
         tasks.append(_whole(sized.where("total IS NULL")))
-        measured = materialize(_measure(sized.dropna(subset="total"), min_percent, task_load))
+        too_large = sized.where("total IS NOT NULL")
+        measured = materialize(_measure(too_large, width, min_percent, task_load))
         judged = lookup(measured, materialize(_judge(measured)), "region", spread="node")
         crowds = materialize(judged.where("NOT is_split"))
         links.append(_core_links(crowds))
         tasks.append(_tiles(crowds, task_load))
-        members = _parts(judged.where("is_split"))
+        members = materialize(_parts(judged.where("is_split")))
 
     def join_tasks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in batch.to_pylist())
         found = (
             link
-            for (region, _), task in groupby(rows, itemgetter("region", "tile"))
-            for link in join_region(region, list(map(_member, task)), min_percent)
+            for (region, _), task in groupby(_members(batches, width), itemgetter(0))
+            for link in join_region(region, [member for _, member in task], min_percent)
         )
         while some := list(islice(found, 10_000)):
             yield pa.record_batch(list(np.array(some, np.int64).T), ["node", "partner", "links"])
@@ -158,21 +159,25 @@ def _whole(members: DataFrame) -> DataFrame:
     return members.select("region", F.lit([0, 0]).alias("tile"), *_MEMBER)
 
 
-def _member(row: dict) -> Member:
-    shingles = np.frombuffer(row["shingles"], np.uint64)
-    return Member(row["node"], row["copies"], row["marks"], shingles)
+def _members(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple[tuple, Member]]:
+    """Each row's region and tile, and the member that it holds."""
+    for batch in text_slices(batches):
+        rows = batch.drop_columns("text").to_pylist()
+        for row, shingles in zip(rows, shingle_sets(batch["text"], width), strict=True):
+            member = Member(row["node"], row["copies"], row["marks"], shingles)
+            yield (row["region"], row["tile"]), member
 
 
-def _measure(members: DataFrame, min_percent: int, task_load: int) -> DataFrame:
+def _measure(members: DataFrame, width: int, min_percent: int, task_load: int) -> DataFrame:
     """Add each member's `home` pivot, all the pivots that it is `inside` of, and `in_core`.
 
     A region is measured in slices of one task's load, each of which gets a copy of its pivots.
     """
 
     def measure(rows: pa.Table) -> pa.Table:
-        pivots = as_sets(rows.filter(rows["pivot"].is_valid()).sort_by("pivot")["shingles"])
+        pivots = shingle_sets(rows.filter(rows["pivot"].is_valid()).sort_by("pivot")["text"], width)
         rows = rows.filter(rows["pivot"].is_null()).select(["region", *_MEMBER])
-        sets = as_sets(rows["shingles"])
+        sets = shingle_sets(rows["text"], width)
         homes, inside = assign(distances_to(sets, pivots), min_percent)
         regions = pa.ListArray.from_arrays(offsets(inside.sum(axis=1)), np.nonzero(inside)[1])
         return (
@@ -185,7 +190,7 @@ def _measure(members: DataFrame, min_percent: int, task_load: int) -> DataFrame:
     draw = F.xxhash64("region", "node")
     pivots = (
         members.groupBy("region", "slices", F.pmod(draw, F.lit(PIVOTS)).alias("pivot"))
-        .agg(F.min_by("shingles", draw).alias("shingles"))
+        .agg(F.min_by("text", draw).alias("text"))
         .withColumn("slice", F.expr("explode(sequence(0, slices - 1))"))
     )
     kept = members.select("region", *_MEMBER).schema.toDDL()

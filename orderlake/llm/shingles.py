@@ -60,11 +60,3 @@ def overlaps(sets: Sequence[np.ndarray]) -> np.ndarray:
         table[holders[start:end], columns[start:end] - columns[start]] = 1
         shared += (table @ table.T).astype(np.int64)
     return shared
-
-
-def as_binaries(sets: Sequence[np.ndarray]) -> pa.Array:
-    return pa.array([values.tobytes() for values in sets], pa.binary())
-
-
-def as_sets(binaries: pa.Array | pa.ChunkedArray) -> list[np.ndarray]:
-    return [np.frombuffer(binary, np.uint64) for binary in binaries.to_pylist()]
