@@ -7,6 +7,8 @@ Invalid text gives null whether or not ANSI mode is on; `or_fail` turns that int
 
 from __future__ import annotations
 
+from orderlake.schemas import UNROUNDED
+
 INTEGER_TEXT = r"^ *[+-]?[0-9]+ *\z"
 NUMBER_TEXT = r"^ *[+-]?[0-9]+([.][0-9]+)? *\z"
 _DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
@@ -24,6 +26,16 @@ def decimal_number(text: str, data_type: str) -> str:
     return f"try_cast(CASE WHEN {text} RLIKE r'{NUMBER_TEXT}' THEN {text} END AS {data_type})"
 
 
+def unrounded_number(text: str) -> str:
+    """Number text cut to six decimals in such a way that it later rounds as the text itself would.
+
+    Later rounding is to two decimals at most, so of the digits from the sixth on it only matters
+    whether any is not zero. The first such digit takes the sixth place.
+    """
+    no_number, last_digits = f"(?s)^(?!{NUMBER_TEXT}).*", "(?<=[.][0-9]{5})0*([1-9])[0-9]*"
+    return f"try_cast(regexp_replace({text}, r'{last_digits}|{no_number}', '$1') AS {UNROUNDED})"
+
+
 def whole_number(text: str, data_type: str) -> str:
     """Number text as an integer, rounded half to even; null if it does not fit."""
     # After the first decimal it only matters whether any digit is not zero.
@@ -55,6 +67,8 @@ def parse(text: str, data_type: str) -> str:
         return f"nullif({text}, '')"
     if data_type in ("int", "bigint"):
         return whole_number(text, data_type)
+    if data_type == UNROUNDED:
+        return unrounded_number(text)
     if data_type.startswith("decimal"):
         return decimal_number(text, data_type)
     if data_type == "timestamp_ntz":

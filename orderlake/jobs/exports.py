@@ -11,7 +11,7 @@ from orderlake.functions.times import day_of
 from orderlake.jobs.control_totals import sales_totals
 from orderlake.plans.pricing import number_requests, price_requests
 from orderlake.schemas import ORDER_COLUMNS, RAW_PRODUCT_TYPES, ddl
-from orderlake.sources.csv_files import read_csv_export, write_csv_by
+from orderlake.sources.csv_files import empty_csv_parts, read_csv_export, write_csv_by
 from orderlake.sources.database import Database
 from orderlake.sources.json_files import read_json_arrays, read_json_lines, write_json_lines
 from orderlake.sources.scratch import materialize
@@ -25,7 +25,8 @@ def take_in_requests(
     """Price and number each day's order requests, and write them as CSV under their date.
 
     A day that names an unknown product is refused whole and uses no ids. A rerun replaces the
-    output of the days that it writes. Returns one summary row per day.
+    output of all its days, so one that is now refused is left without orders. Returns one summary
+    row per day.
     """
     priced = price_requests(requests, products)
     batches = materialize(
@@ -35,12 +36,14 @@ def take_in_requests(
         )
     )
     unknown = dict(batches.select("batch_date", "unknown_requests").collect())
-    is_refused = F.col("batch_date").isin([day for day, count in unknown.items() if count])
+    refused = [day for day, count in unknown.items() if count]
     orders = (
-        number_requests(priced.where(~is_refused), last_order_id)
+        number_requests(priced.where(~F.col("batch_date").isin(refused)), last_order_id)
         .withColumn("updated_at", F.col("order_date"))
         .select("batch_date", *ORDER_COLUMNS)
     )
+    # Later days take over a refused day's ids, so its earlier orders have to go first.
+    empty_csv_parts(orders, folder, "batch_date", refused)
     write_csv_by(orders, folder, "batch_date", keep_others=True)
     written = orders.groupBy("batch_date").agg(
         F.min("order_id").alias("first_order_id"),
@@ -79,7 +82,7 @@ def publish_sales(
     again, and PublishFailed is raised if that does not help.
     """
     mart = materialize(mart)
-    types = {"total_orders": "bigint", **dict(mart.dtypes)}
+    types = {"sales_date": "date", **dict(mart.dtypes)}
     for _ in range(PUBLISH_ATTEMPTS):
         database.replace(mart, table)
         published = materialize(sales_totals(database.read(mart.sparkSession, table, types)))

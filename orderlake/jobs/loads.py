@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -18,7 +19,7 @@ from orderlake.schemas import (
     RAW_INVENTORY_TYPES,
     RAW_ORDER_TYPES,
     RAW_PRODUCT_TYPES,
-    ddl,
+    UNROUNDED,
 )
 from orderlake.sources import catalog_api
 from orderlake.sources.csv_files import read_csv
@@ -45,10 +46,13 @@ class LoadResult:
     error: str | None = None
 
 
-def as_raw(warehouse: Warehouse, source: str, rows: DataFrame) -> DataFrame:
+def as_raw(
+    warehouse: Warehouse, source: str, rows: DataFrame, carried: Sequence[str] = ()
+) -> DataFrame:
     """`rows` in the shape of a raw table, stamped with one load time unless they have one.
 
     Orders also remember the `file_name` and `line_id` that they came from, where those are known.
+    Of all other columns, only the `carried` ones stay.
     """
     columns = [f"CAST({name} AS {kind}) AS {name}" for name, kind in _RAW_TYPES[source].items()]
     if source == "orders":
@@ -57,7 +61,7 @@ def as_raw(warehouse: Warehouse, source: str, rows: DataFrame) -> DataFrame:
         columns += [f"{file_name} AS source_file", f"{line_id} AS source_line"]
     if "loaded_at" not in rows.columns:
         rows = rows.withColumn("loaded_at", F.lit(warehouse.clock()))
-    return rows.selectExpr(*columns, "loaded_at")
+    return rows.selectExpr(*columns, *(f"`{name}`" for name in carried), "loaded_at")
 
 
 def replace_raw(warehouse: Warehouse, source: str, rows: DataFrame) -> None:
@@ -71,14 +75,18 @@ def upsert_orders(warehouse: Warehouse, orders: DataFrame) -> None:
 
 
 def load_customers(warehouse: Warehouse, database: Database, table: str = "customers") -> None:
-    """Replace raw customers with the operational customer table, which is read only once."""
-    extract = materialize(database.read(warehouse.spark, table, RAW_CUSTOMER_TYPES))
-    _load(warehouse, "customers", extract)
+    """Replace raw customers with the operational table. Columns that no model uses stay as text."""
+    extract = database.read(warehouse.spark, table, RAW_CUSTOMER_TYPES, keep_others=True)
+    _load(warehouse, "customers", materialize(extract))
 
 
 def load_product_files(warehouse: Warehouse, path: str) -> None:
-    """Replace raw products with the records of JSON array files."""
-    _load(warehouse, "products", read_json_arrays(warehouse.spark, path, ddl(RAW_PRODUCT_TYPES)))
+    """Replace raw products with the records of JSON array files, converted as a pull's are."""
+    records = read_json_arrays(warehouse.spark, path, catalog_api.RECORD_FIELDS)
+    typed = catalog_api.typed_products(records.select(F.struct("*").alias("record")), UNROUNDED)
+    refusal = "raise_error('a value cannot be converted: ' || to_json(record))"
+    checked = typed.withColumn("product_id", F.expr(f"if(is_unreadable, {refusal}, product_id)"))
+    _load(warehouse, "products", checked.select(*RAW_PRODUCT_TYPES))
 
 
 def load_product_pulls(
@@ -129,8 +137,9 @@ def load_order_history(warehouse: Warehouse, path: str) -> None:
 
 
 def load_inventory(warehouse: Warehouse, path: str) -> None:
-    """Replace raw inventory with the stock feed CSV."""
-    feed = read_csv(warehouse.spark, path, RAW_INVENTORY_TYPES, warehouse.null_words)
+    """Replace raw inventory with the stock feed CSV. Columns that no model uses stay as text."""
+    spark, null_words = warehouse.spark, warehouse.null_words
+    feed = read_csv(spark, path, RAW_INVENTORY_TYPES, null_words, keep_others=True)
     _load(warehouse, "inventory", feed)
 
 
@@ -178,5 +187,6 @@ def _load(warehouse: Warehouse, source: str, rows: DataFrame) -> None:
     """An empty source is far more often an outage than the truth, so it is refused."""
     if rows.isEmpty():
         raise SourceRejected(f"the {source} source has no rows")
-    replace_raw(warehouse, source, rows)
+    undeclared = [name for name in rows.columns if name not in _RAW_TYPES[source]]
+    warehouse.raw[source].replace(as_raw(warehouse, source, rows, undeclared))
     log.info("loaded raw %s", source)

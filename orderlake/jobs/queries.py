@@ -31,7 +31,7 @@ from orderlake.plans.staging import clean_products, rounded_orders
 from orderlake.schemas import RAW_PRODUCT_TYPES, ddl
 from orderlake.sources.catalog_api import replay_fetcher
 from orderlake.sources.database import open_database
-from orderlake.sources.scratch import control_rows, materialize, scratch_folder
+from orderlake.sources.scratch import control_rows, materialize, mounted_folder, scratch_folder
 from orderlake.sources.tables import Table
 
 
@@ -192,7 +192,7 @@ def publish_sales_to_database(
     spark: SparkSession, data_dir: str, address: str | None = None
 ) -> DataFrame:
     """Publish the daily sales mart to a JDBC URL or a SQLite file, and give its control totals."""
-    database = open_database(address or f"{scratch_folder(spark, 'database')}/warehouse.db")
+    database = open_database(address or f"{mounted_folder(spark, 'database')}/warehouse.db")
     mart = marts.daily_sales(Dataset(spark, data_dir).order_lines())
     return exports.publish_sales(mart, database)
 

@@ -11,7 +11,6 @@ from orderlake.jobs.incremental import enriched, refresh_fact
 from orderlake.jobs.loads import replace_raw, upsert_orders
 from orderlake.jobs.parallel import side_by_side
 from orderlake.jobs.warehouse import Warehouse
-from orderlake.operators.sizes import on_idle_cores
 from orderlake.plans.order_files import last_arrivals
 
 
@@ -20,10 +19,7 @@ def restore_warehouse(data: Dataset, *sources: str, ledger: bool = False) -> War
     warehouse = Warehouse.temporary(data.spark)
 
     def load(source: str) -> None:
-        rows = data.table(RAW_EXTRACTS[source])
-        if source == "orders":
-            rows = on_idle_cores(rows, "order_id")
-        replace_raw(warehouse, source, rows)
+        replace_raw(warehouse, source, data.table(RAW_EXTRACTS[source]))
 
     loads = [partial(load, source) for source in sources or RAW_EXTRACTS]
     if ledger:

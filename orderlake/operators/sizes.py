@@ -2,11 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
-
-# Less input than this per task is not worth a task; more is split by the file source itself.
-MIN_TASK_BYTES = 512 << 10
-SPLIT_BYTES = 4 << 20
+from pyspark.sql import DataFrame, SparkSession
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -25,8 +21,14 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def on_idle_cores(rows: DataFrame, key: str) -> DataFrame:
-    """Deal an input that is too small to be split over all cores. A larger one is left alone."""
-    cores, size = rows.sparkSession.sparkContext.defaultParallelism, estimated_bytes(rows)
-    tasks = min(cores, size // MIN_TASK_BYTES)
-    return rows.repartition(tasks, key) if tasks > 1 and size < cores * SPLIT_BYTES else rows
+def split_bytes(spark: SparkSession) -> int:
+    """How much of a file the session gives to one task."""
+    return spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+
+
+def input_bytes(rows: DataFrame) -> int:
+    """The size of all that the rows are computed from, leaving out inputs of unknown size."""
+    unknown = rows.sparkSession._jsparkSession.sessionState().conf().defaultSizeInBytes()
+    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
+    sizes = (int(str(inputs.apply(n).computeStats().sizeInBytes())) for n in range(inputs.size()))
+    return sum(size for size in sizes if size < unknown)

@@ -1,5 +1,8 @@
 """Declared schemas. Nothing in the library infers a type from text."""
 
+import re
+from collections.abc import Iterable
+
 # The columns that every order file must have, in the order used for messages and exports.
 ORDER_COLUMNS = (
     "order_id",
@@ -75,3 +78,17 @@ REQUEST_TYPES = {
 def ddl(types: dict[str, str]) -> str:
     """A column-to-type mapping as a schema string."""
     return ", ".join(f"{name} {data_type}" for name, data_type in types.items())
+
+
+def undeclared_columns(found: Iterable[str], declared: Iterable[str]) -> dict[str, str]:
+    """The other columns of a source, each with a plain name under which a raw table can hold it."""
+    declared, stored = set(declared), {}
+    taken = {*declared, "loaded_at", "batch"}
+    for name in found:
+        if name not in declared:
+            free = re.sub(r"\W", "_", name) or "unnamed"
+            while free.lower() in taken:
+                free += "_"
+            taken.add(free.lower())
+            stored[name] = free
+    return stored

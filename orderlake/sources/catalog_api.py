@@ -23,6 +23,9 @@ MAX_CONNECTIONS = 16
 # Adds `http_status` and `body` to distinct requests, each a `pull_date` and a `url`.
 Fetcher = Callable[[DataFrame], DataFrame]
 
+# A record whose values may be of any JSON type until `typed_products` has converted them.
+RECORD_FIELDS = ", ".join(f"{name} variant" for name in RAW_PRODUCT_TYPES)
+
 _WHOLE_NUMBER = r"^ *[+-]?[0-9]+([.]0+)? *\z"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -76,19 +79,34 @@ def catalog_records(responses: DataFrame) -> DataFrame:
     gives a single row with a null position.
     """
     carried = [name for name in responses.columns if name not in ("http_status", "body")]
-    fields = ", ".join(f"{name} variant" for name in RAW_PRODUCT_TYPES)
     # On its own, the JSON reader would take a lone object for an array and ignore trailing text.
+    # Only exactly one value can be both a whole field of an object and a whole element of an array.
     envelope = F.from_json(
         F.concat(F.lit('{"records":'), "body", F.lit(',"complete":true}')),
-        f"records array<struct<{fields}>>, complete boolean",
+        f"records array<struct<{RECORD_FIELDS}>>, complete boolean",
         _STRICT_JSON,
     )
+    is_one_value = "envelope.complete <=> true AND json_array_length('[' || body || ']') <=> 1"
     records = responses.withColumn("envelope", envelope).select(
         *carried,
         "http_status",
-        F.expr("envelope.records IS NOT NULL AND envelope.complete <=> true").alias("is_array"),
-        F.posexplode_outer("envelope.records").alias("position", "record"),
+        F.expr(f"envelope.records IS NOT NULL AND {is_one_value}").alias("is_array"),
+        "envelope.records",
     )
+    exploded = records.select("*", F.posexplode_outer("records").alias("position", "record"))
+    typed = typed_products(exploded.drop("records"), MONEY)
+    problem = (
+        F.when(F.col("http_status").isNull(), "no answer")
+        .when(F.col("http_status") >= 400, F.format_string("HTTP status %d", "http_status"))
+        .when(~F.col("is_array"), "the body is not a JSON array of objects")
+        .when(F.expr("position IS NOT NULL AND record IS NULL"), "a record is not an object")
+        .when(F.col("is_unreadable"), "a record has a value that cannot be converted")
+    )
+    return typed.select(*carried, "position", *RAW_PRODUCT_TYPES, problem.alias("problem"))
+
+
+def typed_products(records: DataFrame, price_type: str) -> DataFrame:
+    """Add the product columns, converted from each JSON `record`, and `is_unreadable`."""
     text = records.withColumns({f"{name}_text": F.expr(_text(name)) for name in RAW_PRODUCT_TYPES})
     typed = text.selectExpr(
         "*",
@@ -97,27 +115,18 @@ def catalog_records(responses: DataFrame) -> DataFrame:
         "product_name_text AS product_name",
         "category_text AS category",
         # A JSON number with an exponent is held as a double; in quotes it is not number text.
-        f"""coalesce({parsing.decimal_number("price_text", MONEY)},
+        f"""coalesce({parsing.parse("price_text", price_type)},
             CASE WHEN schema_of_variant(record.price) = 'DOUBLE'
-            THEN try_cast(record.price AS {MONEY}) END) AS price""",
+            THEN try_cast(record.price AS {price_type}) END) AS price""",
         f"{parsing.flag('active_text')} AS active",
     )
-    unreadable = " OR ".join(
-        [
-            *(f"({name}_text IS NULL AND {_is_given(name)})" for name in RAW_PRODUCT_TYPES),
-            "(product_id IS NULL AND product_id_text IS NOT NULL)",
-            parsing.is_invalid("price_text", "price"),
-            "(active IS NULL AND active_text IS NOT NULL)",
-        ]
-    )
-    problem = (
-        F.when(F.col("http_status").isNull(), "no answer")
-        .when(F.col("http_status") >= 400, F.format_string("HTTP status %d", "http_status"))
-        .when(~F.col("is_array"), "the body is not a JSON array of objects")
-        .when(F.expr("position IS NOT NULL AND record IS NULL"), "a record is not an object")
-        .when(F.expr(unreadable), "a record has a value that cannot be converted")
-    )
-    return typed.select(*carried, "position", *RAW_PRODUCT_TYPES, problem.alias("problem"))
+    unreadable = [
+        *(f"({name}_text IS NULL AND {_is_given(name)})" for name in RAW_PRODUCT_TYPES),
+        "(product_id IS NULL AND product_id_text IS NOT NULL)",
+        parsing.is_invalid("price_text", "price"),
+        "(active IS NULL AND active_text IS NOT NULL)",
+    ]
+    return typed.withColumn("is_unreadable", F.expr(" OR ".join(unreadable)))
 
 
 def pull_verdicts(records: DataFrame) -> DataFrame:

@@ -2,26 +2,41 @@
 
 Given a schema, Spark binds CSV columns by position and would silently swap reordered ones. So the
 headers are looked at first, and only files with the same header are read together.
+
+Whether a line break ends a record depends on all that stands before it, so every file is cut into
+fields from its start, by one task and by the same rules at any size. Files and parts are read in
+parallel, and the records of a large file are dealt out before they are typed.
 """
 
 from __future__ import annotations
 
 import csv
+import math
+import re
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from orderlake.errors import SourceRejected
 from orderlake.functions import parsing
-from orderlake.sources.csv_scan import DIALECT, scan_fields
+from orderlake.operators.sizes import split_bytes
+from orderlake.schemas import undeclared_columns
 from orderlake.sources.files import Entry, Files
-from orderlake.sources.scratch import control_rows
+from orderlake.sources.scratch import control_rows, no_rows
+
+DIALECT = {
+    "header": "true",
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
 
 _HEADER_THREADS = 16
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
@@ -65,25 +80,27 @@ def open_csv(spark: SparkSession, path: str) -> CsvSource:
 def read_csv_text(
     spark: SparkSession,
     sources: Iterable[CsvSource],
-    columns: Sequence[str],
+    columns: Sequence[str] | Mapping[str, str],
     null_words: Sequence[str] = (),
 ) -> DataFrame:
     """The records of `sources` as `file_name`, the text of `columns`, and `is_ragged`.
 
     Empty fields, `null_words` and absent columns are null, and other columns are dropped.
     `is_ragged` marks a record with more or fewer fields than its header, as in a cut-off file.
+    A mapping as `columns` also renames them.
     """
+    aliases = columns if isinstance(columns, Mapping) else {name: name for name in columns}
     alike = defaultdict(list)
     for source in sources:
         for part, header in source.headers.items():
             alike[header, source.entry.is_folder].append(part)
     if not alike:
-        text = ", ".join(f"{name} string" for name in columns)
+        text = ", ".join(f"{name} string" for name in aliases.values())
         return control_rows(spark, [], f"file_name string, {text}, is_ragged boolean")
     scans = [
-        scan_fields(spark, parts, header).select(
+        _scan_fields(spark, parts, header).select(
             _delivery_name(in_folder).alias("file_name"),
-            *(_field(header, name, null_words).alias(name) for name in columns),
+            *(_field(header, name, null_words).alias(alias) for name, alias in aliases.items()),
             F.col("malformed").isNotNull().alias("is_ragged"),
         )
         for (header, in_folder), parts in alike.items()
@@ -92,15 +109,26 @@ def read_csv_text(
 
 
 def read_csv(
-    spark: SparkSession, path: str, types: dict[str, str], null_words: Sequence[str] = ()
+    spark: SparkSession,
+    path: str,
+    types: dict[str, str],
+    null_words: Sequence[str] = (),
+    *,
+    keep_others: bool = False,
 ) -> DataFrame:
-    """A CSV source as typed rows. A record that cannot be read fails the job that uses it."""
+    """A CSV source as typed rows. A record that cannot be read fails the job that uses it.
+
+    With `keep_others`, the columns that `types` does not name follow as text.
+    """
     source = open_csv(spark, path)
     if source.columns is None:
         raise SourceRejected(f"{path} is empty")
     if missing := [name for name in types if name not in source.columns]:
         raise SourceRejected(f"{path} lacks the columns {', '.join(missing)}")
-    parsed = read_csv_text(spark, [source], list(types), null_words).selectExpr(
+    found = dict.fromkeys(name for header in source.headers.values() for name in header)
+    carried = undeclared_columns(found, types) if keep_others else {}
+    aliases = {name: name for name in types} | {name: f"other_{n}" for n, name in enumerate(carried)}
+    parsed = read_csv_text(spark, [source], aliases, null_words).selectExpr(
         "*", *(f"{parsing.parse(name, kind)} AS parsed_{name}" for name, kind in types.items())
     )
     ragged = "if(is_ragged, 'a record does not match its header', NULL)"
@@ -112,6 +140,7 @@ def read_csv(
     return parsed.withColumn("problem", F.expr(f"coalesce({ragged}, {', '.join(invalid)})")).select(
         F.expr(f"if(problem IS NULL, parsed_{first}, raise_error(problem)) AS {first}"),
         *(F.col(f"parsed_{name}").alias(name) for name in others),
+        *(F.col(aliases[name]).alias(stored) for name, stored in carried.items()),
     )
 
 
@@ -128,12 +157,43 @@ def write_csv_by(rows: DataFrame, folder: str, column: str, *, keep_others: bool
     writer.partitionBy(column).mode("overwrite").csv(folder)
 
 
+def empty_csv_parts(like: DataFrame, folder: str, column: str, values: Iterable) -> None:
+    """Leave just a header in those subfolders of a `write_csv_by` export that exist."""
+    spark = like.sparkSession
+    for path in (f"{folder}/{column}={value}" for value in values):
+        if Files(spark).exists(path):
+            nothing = no_rows(spark, like.drop(column).schema)
+            nothing.write.options(**DIALECT).mode("overwrite").csv(path)
+
+
 def read_csv_export(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """Read back what `write_csv_by` wrote, given the schema of the rows that it got."""
     reader = spark.read.options(**DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST")
     return reader.schema(schema).csv(folder).select(*schema.names)
 
 
+def _scan_fields(spark: SparkSession, files: Sequence[Entry], header: Header) -> DataFrame:
+    """The records of files with the same `header` as `file_path`, `field_0` and on, `malformed`."""
+    fields = [*(f"field_{index}" for index in range(len(header))), "malformed"]
+    # Spark warns about every file unless the schema has the header's names, which may be unusable.
+    names = [*header, "malformed"]
+    if len({name.lower() for name in names if re.fullmatch(r"[A-Za-z]\w*", name)}) < len(names):
+        names = fields
+    # Spark takes every path for a glob, so its wildcards are escaped.
+    paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", file.path) for file in files]
+    records = (
+        spark.read.options(**DIALECT, multiLine=True, columnNameOfCorruptRecord="malformed")
+        .schema(StructType([StructField(name, StringType()) for name in names]))
+        .csv(paths)
+        .select("_metadata.file_path", "*")
+        .toDF("file_path", *fields)
+    )
+    tasks = sum(math.ceil(file.size / split_bytes(spark)) for file in files)
+    if tasks > len(files):
+        return records.repartition(tasks, F.monotonically_increasing_id())
+    return records
+
+
 def _delivery_name(in_folder: bool) -> Column:
     """The base name of a record's file, or of the folder that the file is a part of."""
     tail = F.substring_index("file_path", "/", -2 if in_folder else -1)

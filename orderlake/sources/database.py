@@ -3,31 +3,37 @@
 from __future__ import annotations
 
 import sqlite3
+import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import closing
 from dataclasses import dataclass, field
-from itertools import islice, pairwise
+from itertools import islice
 from pathlib import Path
 from typing import Protocol
 from urllib.parse import urlparse
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from orderlake.schemas import ddl
+from orderlake.schemas import undeclared_columns
 
 INSERT_CHUNK_ROWS = 1000
 MAX_CONNECTIONS = 16
 _MIN_ROWS_PER_READER = 50_000
-_LOCK_WAIT_SECONDS = 3600
-_MAX_ROW_ID = 2**63 - 1
+_LOCK_WAIT_SECONDS = 60
 
 
 class Database(Protocol):
-    def read(self, spark: SparkSession, table: str, types: dict[str, str]) -> DataFrame:
-        """The given columns of every row. The first is an integer key to split the read by."""
+    def read(
+        self, spark: SparkSession, table: str, types: dict[str, str], *, keep_others: bool = False
+    ) -> DataFrame:
+        """The given columns of every row, and with `keep_others` the remaining ones as text.
+
+        The first is a number or a date with evenly spread values, to split the read by.
+        """
 
     def replace(self, rows: DataFrame, table: str) -> None:
         """Make `table` hold exactly `rows`."""
@@ -54,17 +60,24 @@ class JdbcDatabase:
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = MAX_CONNECTIONS
 
-    def read(self, spark: SparkSession, table: str, types: dict[str, str]) -> DataFrame:
-        key = next(iter(types))
-        reader = spark.read.format("jdbc").options(
-            url=self.url, dbtable=table, fetchsize=10_000, **self.options
-        )
-        low, high = reader.load().agg(F.min(key), F.max(key)).first()
+    def read(
+        self, spark: SparkSession, table: str, types: dict[str, str], *, keep_others: bool = False
+    ) -> DataFrame:
+        """The database itself finds the key's bounds, which an index answers at once."""
+
+        def load(source: str, **options: object) -> DataFrame:
+            reader = spark.read.format("jdbc").options(url=self.url, fetchsize=10_000, **options)
+            return reader.options(dbtable=source, **self.options).load()
+
+        rows, first = load(table), next(iter(types))
+        key = next((name for name in rows.columns if name.lower() == first), first)
+        dialect = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
+        bounds = "(SELECT MIN({0}) AS low_key, MAX({0}) AS high_key FROM {1}) key_bounds"
+        low, high = load(bounds.format(dialect.quoteIdentifier(key), table)).first()
         if low is not None:
-            reader = reader.options(
-                partitionColumn=key, lowerBound=low, upperBound=high, numPartitions=self.connections
-            )
-        return _cast(reader.load(), types)
+            split = {"partitionColumn": key, "lowerBound": low, "upperBound": high}
+            rows = load(table, numPartitions=self.connections, **split)
+        return _cast(rows, types, _others(rows.columns, types) if keep_others else {})
 
     def replace(self, rows: DataFrame, table: str) -> None:
         """Truncate rather than drop, so that the table's grants, indexes and views stay."""
@@ -89,7 +102,9 @@ class SqliteDatabase:
     path: str
     connections: int = MAX_CONNECTIONS
 
-    def read(self, spark: SparkSession, table: str, types: dict[str, str]) -> DataFrame:
+    def read(
+        self, spark: SparkSession, table: str, types: dict[str, str], *, keep_others: bool = False
+    ) -> DataFrame:
         """Each task reads its own range of row ids, which needs no index."""
         if not Path(self.path).is_file():
             raise FileNotFoundError(f"no such database: {self.path}")
@@ -98,8 +113,10 @@ class SqliteDatabase:
         with closing(sqlite3.connect(uri, uri=True)) as connection:
             (low,) = connection.execute(f"SELECT ifnull(min(rowid), 0) FROM {source}").fetchone()
             (high,) = connection.execute(f"SELECT ifnull(max(rowid), 0) FROM {source}").fetchone()
+            found = [name for name, *_ in connection.execute(f"SELECT * FROM {source}").description]
         step = max((high - low) // self.connections + 1, _MIN_ROWS_PER_READER)
-        stored = _stored_types(types)
+        others = _others(found, types) if keep_others else {}
+        stored = _stored_types(types) | dict.fromkeys(others, "string")
         columns = ", ".join(
             f"t.{_quoted(name)}" if kind == "bigint" else f"CAST(t.{_quoted(name)} AS TEXT)"
             for name, kind in stored.items()
@@ -118,63 +135,56 @@ class SqliteDatabase:
                             yield pa.record_batch(list(zip(*rows, strict=True)), schema=schema)
 
         starts = spark.range(low, high + 1, step, len(range(low, high + 1, step)))
-        return _cast(starts.mapInArrow(read_ranges, ddl(stored)), types)
+        return _cast(starts.mapInArrow(read_ranges, from_arrow_schema(schema)), types, others)
 
     def replace(self, rows: DataFrame, table: str) -> None:
-        """Fill a new table and swap it in, so that readers never see a partial one."""
-        stored = _stored_types(dict(rows.dtypes))
+        """Fill a new table and swap it in, so that readers never see a partial one.
+
+        SQLite admits one writer per file. So that no task waits for another, each inserts into a
+        file of its own. One task then has SQLite copy those files' records, without decoding them.
+        """
+        stored, path = _stored_types(dict(rows.dtypes)), Path(self.path).absolute()
         columns = ", ".join(
             f"{_quoted(name)} {'INTEGER' if kind == 'bigint' else 'TEXT'}"
             for name, kind in stored.items()
         )
-        incoming = f"incoming_{uuid.uuid4().hex}"
-        self._transaction(f"CREATE TABLE {incoming} ({columns})")
-        try:
-            kept = [(0, 0), *self._insert(_cast(rows, stored), incoming), (_MAX_ROW_ID, 0)]
-            self._transaction(
-                *(
-                    f"DELETE FROM {incoming} WHERE rowid > {last} AND rowid < {first}"
-                    for (_, last), (first, _) in pairwise(kept)
-                ),
-                f"DROP TABLE IF EXISTS {_quoted(table)}",
-                f"ALTER TABLE {incoming} RENAME TO {_quoted(table)}",
-            )
-        finally:
-            self._transaction(f"DROP TABLE IF EXISTS {incoming}")
-
-    def _insert(self, rows: DataFrame, table: str) -> list[tuple[int, int]]:
-        """Insert each partition in one transaction, and give the first and last row id of each.
-
-        Spark reports one successful attempt per partition, so any row outside these ranges was
-        left by an attempt that failed or was duplicated.
-        """
-        path = str(Path(self.path).absolute())
-        insert = f"INSERT INTO {table} VALUES ({', '.join('?' * len(rows.columns))})"
+        target = _quoted(table)
 
         def python_values(column: pa.Array) -> list:
             # NumPy is much faster, but would turn integers with nulls into floats.
             is_exact = not (pa.types.is_integer(column.type) and column.null_count)
             return (column.to_numpy(zero_copy_only=False) if is_exact else column).tolist()
 
-        def insert_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            with closing(sqlite3.connect(path, timeout=_LOCK_WAIT_SECONDS)) as connection:
+        def write_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            part = f"{folder}/{uuid.uuid4().hex}.db"
+            insert = f"INSERT INTO part VALUES ({', '.join('?' * len(stored))})"
+            with closing(sqlite3.connect(part)) as connection, connection:
+                connection.execute(f"CREATE TABLE part ({columns})")
                 for batch in batches:
                     records = zip(*map(python_values, batch.columns), strict=True)
                     while chunk := list(islice(records, INSERT_CHUNK_ROWS)):
                         connection.executemany(insert, chunk)
-                (last,) = connection.execute("SELECT last_insert_rowid()").fetchone()
-                count = connection.total_changes
-                connection.commit()
-            if count:
-                yield pa.record_batch({"first": [last - count + 1], "last": [last]})
-
-        return sorted(rows.mapInArrow(insert_partition, "first bigint, last bigint").collect())
+            yield pa.record_batch({"part": [part]})
 
-    def _transaction(self, *statements: str) -> None:
-        with closing(sqlite3.connect(self.path, timeout=_LOCK_WAIT_SECONDS)) as connection:
-            # Without this setting, a view over the table being swapped would stop the rename.
-            connection.execute("PRAGMA legacy_alter_table = ON")
-            connection.executescript(f"BEGIN IMMEDIATE; {'; '.join(statements)}; COMMIT;")
+        def swap_in(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            incoming = f"incoming_{uuid.uuid4().hex}"
+            with closing(sqlite3.connect(path, timeout=_LOCK_WAIT_SECONDS)) as connection:
+                # Without this setting, a view over the table being swapped would stop the rename.
+                connection.execute("PRAGMA legacy_alter_table = ON")
+                connection.execute(f"CREATE TABLE {incoming} ({columns})")
+                for batch in parts:
+                    for part in batch["part"].to_pylist():
+                        connection.execute("ATTACH ? AS sent", (part,))
+                        copy = f"INSERT INTO {incoming} SELECT * FROM sent.part; DETACH sent"
+                        connection.executescript(copy)
+                    yield batch
+                swap = f"DROP TABLE IF EXISTS {target}; ALTER TABLE {incoming} RENAME TO {target}"
+                connection.executescript(f"BEGIN IMMEDIATE; {swap}; COMMIT")
+
+        with tempfile.TemporaryDirectory(prefix=f"{path.name}-parts-", dir=path.parent) as folder:
+            by_place = _cast(rows, stored).toDF(*(f"field_{place}" for place in range(len(stored))))
+            written = by_place.mapInArrow(write_part, "part string")
+            written.repartition(1).mapInArrow(swap_in, "part string").collect()
 
 
 def _stored_types(types: dict[str, str]) -> dict[str, str]:
@@ -184,8 +194,21 @@ def _stored_types(types: dict[str, str]) -> dict[str, str]:
     }
 
 
-def _cast(rows: DataFrame, types: dict[str, str]) -> DataFrame:
-    return rows.select(*(F.col(name).cast(kind).alias(name) for name, kind in types.items()))
+def _others(found: list[str], types: dict[str, str]) -> dict[str, str]:
+    """Databases ignore the case of column names."""
+    return undeclared_columns((name for name in found if name.lower() not in types), types)
+
+
+def _cast(rows: DataFrame, types: dict[str, str], others: dict[str, str] | None = None) -> DataFrame:
+    """The columns of `types` as those types, and the `others` as text under their new names."""
+
+    def column(name: str) -> Column:
+        return F.col(f"`{name.replace('`', '``')}`")
+
+    return rows.select(
+        *(column(name).cast(kind).alias(name) for name, kind in types.items()),
+        *(column(name).cast("string").alias(stored) for name, stored in (others or {}).items()),
+    )
 
 
 def _quoted(identifier: str) -> str:

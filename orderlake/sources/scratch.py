@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 from collections.abc import Iterable, Sequence
+from urllib.parse import urlparse
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,7 @@ from pyspark.sql.types import StructType
 from orderlake.sources.files import Files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+MOUNT_SETTING = "spark.orderlake.mount.dir"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -36,6 +38,17 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return Files(spark).create_temporary_folder(shared_folder(spark), f"orderlake-{purpose}")
 
 
+def mounted_folder(spark: SparkSession, purpose: str) -> str:
+    """A `scratch_folder` that every machine can open as a local path, as a SQLite file needs.
+
+    It lies on the mount that the session names, or else in a shared folder that is itself on one.
+    """
+    mount = urlparse(spark.conf.get(MOUNT_SETTING, None) or shared_folder(spark))
+    if mount.scheme not in ("", "file"):
+        raise RuntimeError(f"set {MOUNT_SETTING} to a folder that every machine has mounted")
+    return Files(spark).create_temporary_folder(f"file:{mount.path}", f"orderlake-{purpose}")
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once and cut their lineage.
 

@@ -11,9 +11,7 @@ from pyspark.errors import SparkRuntimeException
 from orderlake.errors import SourceRejected
 from orderlake.jobs.exports import export_orders_by_day
 from orderlake.schemas import ORDER_COLUMNS
-from orderlake.sources import csv_scan
 from orderlake.sources.csv_files import open_csv, read_csv, read_csv_text
-from orderlake.sources.files import Files
 from tests.support import assert_same_rows, extract, order, rows_of, settings, write_csv
 
 TYPES = {"id": "bigint", "price": "decimal(12,2)"}
@@ -62,37 +60,37 @@ def test_an_unreadable_record_fails_the_job(spark, tmp_path, line, message):
         rows.collect()
 
 
-def scan_in_splits(spark, *paths):
-    """The number of input splits, and the records, when every file counts as large."""
-    entries = [Files(spark).describe(str(path)) for path in paths]
+def tasks_and_records(spark, path):
+    records = read_csv_text(spark, [open_csv(spark, str(path))], ["id", "x", "y"])
+    return records.rdd.getNumPartitions(), rows_of(records.drop("file_name"))
+
+
+@pytest.mark.parametrize("ending", ["\n", "\r\n"])
+def test_a_file_gives_the_same_records_however_many_tasks_it_is_for(spark, tmp_path, ending):
+    random, notes = Random(2), [*AWKWARD, "bare\rreturn"]
+    records = [(f"{n:03}", random.choice(notes), random.choice(notes)) for n in range(300)]
+    strays = [(f"stray {n}", '5" belt', "y") for n in range(3)]
+    with open(tmp_path / "a.csv", "w", newline="", encoding="utf-8") as file:
+        file.write(f"id,x,y{ending}")
+        for number, stray in enumerate(strays):
+            file.write(",".join(stray) + ending)
+            writer = csv.writer(file, lineterminator=ending, quoting=csv.QUOTE_ALL)
+            writer.writerows(records[number::3])
+    # Inside quotes, the file's own line ending reads as a line feed.
+    expected = [(*(text.replace(ending, "\n") for text in row), False) for row in records + strays]
+    assert tasks_and_records(spark, tmp_path / "a.csv") == (1, expected)
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "700"}):
-        fields = csv_scan.scan_fields(spark, entries, ["id", "x", "y"], split_above=0)
-        return fields.rdd.getNumPartitions(), rows_of(fields.drop("file_path"))
+        tasks, found = tasks_and_records(spark, tmp_path / "a.csv")
+    assert tasks > 5 and found == expected
 
 
-@pytest.mark.parametrize(
-    ("notes", "ending"), [(AWKWARD, "\n"), (AWKWARD, "\r\n"), (["plain", 'a,"b"'], "\n")]
-)
-def test_a_large_file_is_split_without_cutting_a_record(
-    spark, tmp_path, no_broadcast, notes, ending
-):
-    random, expected = Random(2), []
-    for name in ("a.csv", "b.csv"):
-        records = [(f"{name}{n}", random.choice(notes), random.choice(notes)) for n in range(150)]
-        expected += [(*fields, None) for fields in records]
-        with open(tmp_path / name, "w", newline="", encoding="utf-8") as file:
-            csv.writer(file, lineterminator=ending).writerows([("id", "x", "y"), *records, ()])
-    splits, found = scan_in_splits(spark, tmp_path / "a.csv", tmp_path / "b.csv")
-    assert splits > 2
-    assert found == sorted(expected)
-
-
-@pytest.mark.parametrize("strays", [1, 2])
-def test_stray_quotes_in_a_large_file_are_plain_text(spark, tmp_path, monkeypatch, strays):
-    monkeypatch.setattr(csv_scan, "MAX_RECORD_LINES", 20)
-    records = [(f"{n:03}", '5" belt' if n in (0, 90)[:strays] else "hat", "y") for n in range(100)]
-    path = write_csv(tmp_path / "a.csv", *map(",".join, records), header="id,x,y")
-    assert scan_in_splits(spark, path)[1] == [(*fields, None) for fields in records]
+def test_stray_quotes_in_a_file_of_140_megabytes_are_plain_text(spark, tmp_path):
+    notes = {100: '5" belt', 190: '5" belt', 6000: '5" belt', 9000: '"bare\rreturn"'}
+    lines = (f"{n},{notes.get(n, 'hat')},{'y' * 7000}" for n in range(20_000))
+    path = write_csv(tmp_path / "a.csv", *lines, header="id,x,y")
+    rows = read_csv(spark, path, {"id": "int", "x": "string"})
+    assert rows.rdd.getNumPartitions() == 2
+    assert rows_of(rows) == [(n, notes.get(n, "hat").strip('"')) for n in range(20_000)]
 
 
 def test_an_export_reads_back_unchanged_and_replaces_the_earlier_one(spark, tmp_path):

@@ -15,11 +15,11 @@ from orderlake.jobs import exports, loads
 from orderlake.jobs.ingest import ingest_order_file
 from orderlake.jobs.warehouse import Warehouse
 from orderlake.operators.joins import union_all
-from orderlake.plans.staging import clean_orders, clean_products
+from orderlake.plans.staging import clean_inventory, clean_orders, clean_products
 from orderlake.schemas import RAW_CUSTOMER_TYPES, RAW_INVENTORY_TYPES
 from orderlake.sources import catalog_api, database
 from orderlake.sources.database import JdbcDatabase, SqliteDatabase, open_database
-from orderlake.sources.scratch import control_rows
+from orderlake.sources.scratch import MOUNT_SETTING, control_rows, mounted_folder
 from tests.support import (
     HEADER,
     assert_same_rows,
@@ -84,6 +84,55 @@ def test_bootstrap_stops_at_an_empty_source_and_keeps_its_table(warehouse, sourc
     assert not warehouse.orders.exists()
 
 
+def test_new_source_columns_reach_raw_as_text(spark, warehouse, sources, tmp_path):
+    people = extract(spark, "crm_customers", [customer(1)]).withColumn("phone no.", F.lit(555))
+    for crm in (sources["customers"], JdbcDatabase("jdbc:derby:memory:crm;create=true")):
+        crm.replace(people, "customers")
+        loads.load_customers(warehouse, crm)
+        assert warehouse.loaded("customers").first().phone_no_ == "555"
+
+    header = ",".join(["bin", *RAW_INVENTORY_TYPES, "batch", "Warehouse"])
+    loads.load_inventory(warehouse, write_csv(tmp_path / "a.csv", "07,1,Reno,2,,,x,y", header=header))
+    feed = warehouse.loaded("inventory").drop(*RAW_INVENTORY_TYPES, "loaded_at")
+    assert feed.first().asDict() == {"bin": "07", "batch_": "x", "Warehouse_": "y"}
+    loads.load_inventory(warehouse, sources["inventory"])
+    assert "bin" not in warehouse.loaded("inventory").columns
+
+
+def test_product_files_convert_text_values_and_refuse_unknown_ones(warehouse, tmp_path):
+    catalog = tmp_path / "products.json"
+    catalog.write_text('[{"product_id": "7", "price": " 1.005", "active": "on"}]')
+    loads.load_product_files(warehouse, str(catalog))
+    catalog.write_text('[{"product_id": 8, "active": "maybe"}]')
+    with pytest.raises(Exception, match="cannot be converted"):
+        loads.load_product_files(warehouse, str(catalog))
+    assert rows_of(warehouse.silver(clean_products)) == [(7, None, None, Decimal("1.01"), True)]
+
+
+def test_long_fractions_are_rounded_only_once(warehouse, tmp_path):
+    amounts = {"10.004999999999999": "10.00", "-10.0049999": "-10.00", "10.00500000001": "10.01"}
+    records = (record(n, total_amount=amount) for n, amount in enumerate(amounts))
+    loads.load_order_history(warehouse, write_csv(tmp_path / "a.csv", *records))
+    loaded = rows_of(warehouse.silver(clean_orders).select("order_id", "total_amount"))
+    assert [str(amount) for _, amount in loaded] == list(amounts.values())
+
+    counts = "1,,2.50000001,,", "2,,2.50000000,,", "3,,3.49999999,,"
+    feed = write_csv(tmp_path / "b.csv", *counts, header=",".join(RAW_INVENTORY_TYPES))
+    loads.load_inventory(warehouse, feed)
+    stock = warehouse.silver(clean_inventory).select("product_id", "quantity_on_hand")
+    assert rows_of(stock) == [(1, 3), (2, 2), (3, 3)]
+
+
+def test_a_database_file_lies_on_the_named_mount_wherever_checkpoints_go(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
+    session.conf.set("spark.checkpoint.dir", "hdfs:///scratch")
+    with pytest.raises(RuntimeError, match=MOUNT_SETTING):
+        mounted_folder(session, "database")
+    session.conf.set(MOUNT_SETTING, str(tmp_path))
+    assert mounted_folder(session, "database").startswith(f"file:{tmp_path}/")
+
+
 def test_reloading_the_history_keeps_its_view_and_the_ledger(spark, warehouse, sources, tmp_path):
     daily = write_csv(tmp_path / "orders_1.csv", record(3))
     ingest_order_file(warehouse, daily)
@@ -204,6 +253,9 @@ def test_every_kind_of_bad_response_is_a_problem(spark):
         "null",
         '[{"product_id": 1}',
         '[{"product_id": 1}] trailing',
+        '[{"product_id": 1}],"next":"p2"',
+        '[{"product_id": 1}],"complete":true}',
+        '[{"product_id": 1}]]',
         '{"product_id": 1}',
         "[{'product_id': 1}]",
         "[1]",
@@ -249,3 +301,14 @@ def test_intake_writes_order_files_that_load_and_refuses_a_day_whole(spark, ware
         ingest_order_file(warehouse, str(day))
     loaded = warehouse.silver(clean_orders).select("order_id", "total_amount")
     assert rows_of(loaded) == [(101, Decimal("25.50")), (102, Decimal("8.50"))]
+
+
+def test_a_day_that_a_rerun_refuses_gives_its_ids_up(spark, tmp_path):
+    requests = [{"request_id": n, "batch_date": date(2026, 8, n), "product_id": n} for n in (1, 2)]
+    for known in ([1, 2], [2]):
+        products = clean_products(extract(spark, "product_catalog", map(product, known)))
+        exports.take_in_requests(
+            extract(spark, "order_requests", requests), products, 100, str(tmp_path)
+        )
+    written = spark.read.csv(str(tmp_path), header=True).select("order_id", "batch_date")
+    assert rows_of(written) == [("101", date(2026, 8, 2))]
