@@ -77,9 +77,9 @@ def ingest_order_files(
 ) -> list[FileResult]:
     """Load files with the same result as one by one in name order, but in one pass over them all.
 
-    A missing path raises before the ledger is touched. An invalid file changes nothing and does
-    not stop the others. With `hold_offenders`, neither does a file that would fail the build.
-    The job may stop at any point: a file that is left RUNNING loads again, to the same rows.
+    A missing path raises before the ledger is touched. An invalid or unreadable file changes
+    nothing and does not stop the others. With `hold_offenders`, neither does one that would fail
+    the build. The job may stop at any point: a file left RUNNING loads again, to the same rows.
     """
     files = Files(warehouse.spark)
     by_name = dict(sorted((files.describe(path).name, path) for path in paths))
@@ -95,8 +95,8 @@ def ingest_order_files(
     for attempt in attempts:
         progress(attempt.file_name, "started")
     try:
-        judged = _stage(warehouse, [by_name[entry.file_name] for entry in attempts])
-        results.update({row.file_name: _decide(row, hold_offenders) for row in judged})
+        due = {entry.file_name: by_name[entry.file_name] for entry in attempts}
+        results |= {result.file_name: result for result in _judge(warehouse, due, hold_offenders)}
         loaded = [name for name, result in results.items() if result.outcome == "LOADED"]
         _upsert_staged(warehouse, loaded)
     except Exception as error:
@@ -124,6 +124,31 @@ def _typed_records(
     return typed.select("file_name", *ORDER_COLUMNS, "has_bad_value")
 
 
+def _judge(warehouse: Warehouse, paths: dict[str, str], hold_offenders: bool) -> list[FileResult]:
+    """Stage the files, by name, in one pass. If that fails, find the ones to blame and go on."""
+    unreadable = {}
+    try:
+        verdicts = _stage(warehouse, list(paths.values()))
+    except Exception:
+        errors = {name: _read_error(warehouse.spark, path) for name, path in paths.items()}
+        if not (unreadable := {name: error for name, error in errors.items() if error}):
+            raise
+        verdicts = _stage(warehouse, [paths[name] for name in paths if name not in unreadable])
+    return [_decide(verdict, hold_offenders) for verdict in verdicts] + [
+        FileResult(name, "REJECTED", reason=f"UNREADABLE: {error}")
+        for name, error in unreadable.items()
+    ]
+
+
+def _read_error(spark: SparkSession, path: str) -> str | None:
+    """Why a file cannot be read, if so. Nothing is written, so the warehouse is not to blame."""
+    try:
+        _typed_records(spark, [open_csv(spark, path)]).write.format("noop").mode("append").save()
+    except Exception as error:
+        return summary(error)
+    return None
+
+
 def _stage(warehouse: Warehouse, paths: list[str]) -> list[Row]:
     """Read and type the files once, into the stage table, and give each file's verdict."""
     spark = warehouse.spark

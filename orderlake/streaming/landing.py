@@ -12,6 +12,7 @@ from orderlake.functions.rules import ORDER_FILE_PATTERN
 from orderlake.jobs.daily import run_daily
 from orderlake.jobs.ingest import Progress, log_progress
 from orderlake.jobs.warehouse import Warehouse
+from orderlake.sources.files import Entry
 from orderlake.sources.landing import LandingFolder
 from orderlake.streaming.batches import start_stream
 
@@ -30,8 +31,9 @@ def start_daily_runs(
     """Run the daily job for each order file that arrives, in name order.
 
     The stream delivers whole files, since each has its own header and is accepted or refused as
-    one. It sees them by modification time and overlooks those of zero bytes, so a batch also takes
-    the waiting files that sort before its own and the empty ones right after them.
+    one. It sees them by modification time, and overlooks those of zero bytes and those under a name
+    that it has seen before. So every trigger has a batch, even without a new name, and a batch also
+    takes the waiting files that sort before its own and the overlooked ones right after them.
 
     A failed load or build ends the query with that error. The file stays, and the next start
     replays its batch.
@@ -43,10 +45,18 @@ def start_daily_runs(
         .load(posixpath.join(landing.path, ORDER_FILE_PATTERN))
         .select("path")
     )
+    ticks = warehouse.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
 
     def take_files(batch: DataFrame, number: int) -> None:
         (last_path,) = batch.selectExpr("coalesce(max(path), '')").first()
-        for _ in takewhile(lambda file: file.path <= last_path or not file.size, landing.waiting()):
+        waiting = landing.waiting()
+        entries = warehouse.ledger.entries([file.name for file in waiting]) if waiting else {}
+
+        def is_due(file: Entry) -> bool:
+            return file.path <= last_path or not file.size or entries[file.name].status is not None
+
+        for _ in takewhile(is_due, waiting):
             run_daily(warehouse, landing, progress)
 
-    return start_stream(arrivals, folder, take_files, every=every)
+    triggers = arrivals.union(ticks.selectExpr("'' AS path"))
+    return start_stream(triggers, folder, take_files, every=every)

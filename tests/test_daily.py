@@ -1,6 +1,8 @@
 """The daily job, as single runs and as a stream, including stops at every step."""
 
+import gzip
 import os
+from queue import Queue
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -108,6 +110,40 @@ def test_bad_files_of_a_backlog_are_set_aside_with_their_reason(ready, landing,
     assert statuses == ["FAILED", "FAILED", "SUCCESS"]
 
 
+def test_only_the_files_that_cannot_be_read_are_set_aside(ready, landing, inbox):
+    # The second file has a header that is too long and the third is cut off, both on purpose.
+    write_csv(inbox / "orders_1.csv", record(2))
+    write_csv(inbox / "orders_2.csv", record(3), header="x" * 200_000)
+    part = inbox / "orders_3.csv/part.csv.gz"
+    write_csv(part, *map(record, range(20_000)))
+    part.write_bytes(gzip.compress(part.read_bytes())[:-5000])
+    write_csv(inbox / "orders_4.csv", record(4))
+    outcomes = [row[1] for row in rows_of(clear_backlog(ready, landing))]
+    assert outcomes == ["LOADED", "REJECTED", "REJECTED", "LOADED"]
+    assert [file.name for file in landing.waiting()] == ["orders_1.csv", "orders_4.csv"]
+    statuses = [status for _, status in rows_of(ready.ledger.read().select("file_name", "status"))]
+    assert statuses == ["SUCCESS", "FAILED", "FAILED", "SUCCESS"]
+    assert rows_of(ready.orders.read().select("order_id")) == [(1,), (2,), (4,)]
+
+
+def test_the_stream_builds_and_archives_a_name_that_comes_again(ready, landing, inbox, tmp_path):
+    folder, steps = str(tmp_path / "stream"), Queue()
+    for _ in range(2):
+        write_csv(inbox / "orders_1.csv", record(2))
+        start_daily_runs(ready, landing, folder).awaitTermination()
+        assert names(inbox) == []
+
+    watching = start_daily_runs(
+        ready, landing, folder, every="1 second", progress=lambda _, step: steps.put(step)
+    )
+    try:
+        write_csv(inbox / "orders_1.csv", record(3))
+        assert [steps.get(timeout=120), steps.get(timeout=120)] == ["built", "archived"]
+    finally:
+        watching.stop()
+    assert (len(names(inbox / "archive")), sold(ready)) == (3, 2)
+
+
 def test_the_stream_goes_by_name_halts_at_a_bad_file_and_resumes(ready, landing, inbox, tmp_path):
     steps = []
 
