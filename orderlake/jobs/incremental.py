@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from datetime import datetime, timedelta
-from functools import partial
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame
@@ -11,7 +10,6 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.times import shop_time_literal
 from orderlake.jobs.loads import upsert_orders
-from orderlake.jobs.parallel import side_by_side
 from orderlake.jobs.warehouse import Warehouse
 from orderlake.plans.facts import order_fact
 from orderlake.plans.lookback import LOOKBACK, cutoff_before
@@ -22,7 +20,7 @@ from orderlake.sources.tables import KeyedTable
 
 def lookback_cutoff(fact: KeyedTable, lookback: timedelta = LOOKBACK) -> datetime:
     """The cutoff of the stored fact's next merge."""
-    return cutoff_before(fact.greatest("updated_at"), lookback)
+    return cutoff_before(fact.newest(), lookback)
 
 
 def enriched(warehouse: Warehouse, orders: DataFrame) -> DataFrame:
@@ -57,9 +55,8 @@ def refresh_fact(
 def merge_arrivals(warehouse: Warehouse, arrivals: DataFrame) -> None:
     """Upsert validated files in name order, merging the fact after each, without checks."""
     for (file_name,) in sorted(arrivals.select("file_name").distinct().collect()):
-        load = partial(upsert_orders, warehouse, arrivals.where(F.col("file_name") == file_name))
-        _, cutoff = side_by_side(warehouse.spark, [load, partial(lookback_cutoff, warehouse.fact)])
-        _merge_since(warehouse, cutoff)
+        upsert_orders(warehouse, arrivals.where(F.col("file_name") == file_name))
+        _merge_since(warehouse, lookback_cutoff(warehouse.fact))
 
 
 def _merge_since(warehouse: Warehouse, cutoff: datetime) -> None:

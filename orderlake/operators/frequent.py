@@ -68,10 +68,13 @@ class HotKeys:
 
     def test(self, key: Key) -> Column | None:
         """Whether a row has a hot key; None if there is no such key."""
-        columns = key_columns(key)
-        name = f"key_{self._keys.index(columns)}"
-        hot = [found.item for found in self._found if found.name == name]
-        return F.xxhash64(*columns).isin(hot) if hot else None
+        hot = list(self.shares(key))
+        return F.xxhash64(*key_columns(key)).isin(hot) if hot else None
+
+    def shares(self, key: Key) -> dict[int, float]:
+        """Each hot key's share of the rows, by the key's `xxhash64`, with the hottest first."""
+        name = f"key_{self._keys.index(key_columns(key))}"
+        return {row.item: row["count"] / row.all_rows for row in self._found if row.name == name}
 
     @cached_property
     def _found(self) -> list[Row]:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+import math
 from collections.abc import Sequence
 from functools import reduce
 
@@ -12,10 +14,8 @@ from orderlake.operators.frequent import HotKeys, Key, key_columns
 from orderlake.operators.sizes import fits_broadcast, shuffle_partitions
 from orderlake.sources.scratch import materialize
 
-# Hot keys get several salts per task, because hashing leaves some tasks with more than others.
-SALTS_PER_TASK = 4
-# A stream cannot be searched for hot keys beforehand, so all its keys are split this many ways.
-STREAM_SALTS = 16
+# A hot key gets several salts for each task that it would fill, since hashing deals them unevenly.
+SALTS_PER_TASK = 16
 
 
 def lookup(
@@ -31,9 +31,9 @@ def lookup(
 ) -> DataFrame:
     """A left, inner, semi or anti join of many `rows` to a `table` that has few rows per key.
 
-    A small table is broadcast. Otherwise the rows of each hot key are dealt out over all tasks by
-    their `spread` column, which should be close to unique, and only those keys' rows in `table`
-    are copied. The key must have the same types on both sides.
+    A small table is broadcast. Otherwise the rows of each hot key are dealt out by their `spread`
+    column, which should be close to unique. Only those keys' rows in `table` are copied, each in
+    proportion to its share. The key must have the same types on both sides.
 
     Joins in a chain or a loop share one `hot`, so that finding hot keys never runs an earlier
     join. `sized_like` is a stored frame at least as large as a `table` that is not stored itself.
@@ -41,19 +41,20 @@ def lookup(
     `keep_salt` adds a `salt` column, which is 0 unless the row's key was dealt out. Grouping by
     the key and the salt then reuses the join's shuffle.
     """
-    key, is_hot, ways = key_columns(on), None, STREAM_SALTS
+    key, shares = key_columns(on), {}
     if fits_broadcast(sized_like or table):
         table = F.broadcast(table)
-    elif rows.isStreaming:
-        is_hot = F.lit(True)
     else:
-        is_hot = (hot or HotKeys(rows, key)).test(key)
-        ways = SALTS_PER_TASK * shuffle_partitions(rows)
-    if is_hot is None:
+        shares = (hot or HotKeys(rows, key)).shares(key)
+    if not shares:
         joined = rows.join(table, key, how)
         return joined.withColumn("salt", F.lit(0)) if keep_salt else joined
-    own_salt = F.when(is_hot, 1 + F.pmod(F.hash(spread), F.lit(ways))).otherwise(0)
-    all_salts = F.when(is_hot, F.sequence(F.lit(1), F.lit(ways))).otherwise(F.lit([0]))
+    all_tasks, fingerprint = SALTS_PER_TASK * shuffle_partitions(rows), F.xxhash64(*key)
+    salts = json.dumps({found: math.ceil(share * all_tasks) for found, share in shares.items()})
+    ways = F.from_json(F.lit(salts), "map<string, int>")[fingerprint.cast("string")]
+    is_hot = fingerprint.isin(list(shares))
+    own_salt = F.when(is_hot, 1 + F.pmod(F.hash(spread), ways)).otherwise(0)
+    all_salts = F.when(is_hot, F.sequence(F.lit(1), ways)).otherwise(F.lit([0]))
     copied = table.withColumn("salt", F.explode(all_salts))
     joined = rows.withColumn("salt", own_salt).join(copied, [*key, "salt"], how)
     return joined if keep_salt else joined.drop("salt")
@@ -78,6 +79,18 @@ def once_per_match(
     return counted.withColumn("_matches", copies).drop("_matches")
 
 
+def within_range_of(rows: DataFrame, values: DataFrame, column: str) -> DataFrame:
+    """The `rows` whose `column` lies between the least and greatest in `values`, or is null as one is.
+
+    Put before a join to a small batch, this filter reaches the files and skips most of a table.
+    """
+    bounds = f"string(min({column}))", f"string(max({column}))", f"bool_or({column} IS NULL)"
+    low, high, has_null = values.selectExpr(*bounds).first()
+    value, kind = F.col(column), rows.schema[column].dataType
+    is_within = value.between(F.lit(low).cast(kind), F.lit(high).cast(kind))
+    return rows.where(is_within | value.isNull() if has_null else is_within)
+
+
 def null_safe_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     """Join on columns in which null is a value, as it is in a group's key."""
 

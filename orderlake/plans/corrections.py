@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.functions.times import day_of
-from orderlake.operators.joins import lookup, union_all, upserted
+from orderlake.operators.joins import lookup, union_all, upserted, within_range_of
 from orderlake.plans.marts import DAILY_SALES_KEY, daily_totals, sales_measures
 from orderlake.sources.tables import stored
 
@@ -30,10 +30,14 @@ def corrected_totals(
     A group that lost all its sales stays, with totals of zero. The work tables under `folder` are
     replaced by the next call.
     """
-    replaced = orders.join(changes.select("order_id"), "order_id", "left_semi")
-    touched = replaced.select(_visit()).unionByName(changes.select(_visit())).distinct()
+    ids = changes.select("order_id")
+    replaced = within_range_of(orders, ids, "order_id").join(ids, "order_id", "left_semi")
+    day = day_of("order_date").cast("timestamp_ntz").alias("day")
+    touched = replaced.select(_visit(), day).unionByName(changes.select(_visit(), day)).distinct()
     visits = stored(touched, f"{folder}/visits")
-    visited = lookup(orders.select("*", _visit()), visits, "visit", spread="order_id", how="semi")
+    midnights = visits.selectExpr("explode(array(day, day + INTERVAL 1 DAY)) AS order_date")
+    on_those_days = within_range_of(orders, midnights, "order_date").select("*", _visit())
+    visited = lookup(on_those_days, visits.select("visit"), "visit", spread="order_id", how="semi")
     old = stored(visited.drop("visit"), f"{folder}/visited_orders")
 
     sums = totals.drop(*DAILY_SALES_KEY).columns

@@ -72,10 +72,9 @@ def sales_measures() -> list[Column]:
 def inventory_health(inventory: DataFrame, products: DataFrame) -> DataFrame:
     """Every stock row with its product's name and category and its stock label."""
     names = products.select("product_id", "product_name", "category")
-    stock = inventory.withColumn(
-        "fingerprint", F.hash("warehouse", "quantity_on_hand", "reorder_level")
-    )
-    return lookup(stock, names, "product_id", spread="fingerprint").select(
+    # Stock rows have no key and may repeat exactly, so only their place can spread them.
+    stock = inventory.withColumn("place", F.monotonically_increasing_id())
+    return lookup(stock, names, "product_id", spread="place").select(
         "product_id",
         "product_name",
         "category",

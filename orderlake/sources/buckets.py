@@ -14,18 +14,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 BUCKET_BYTES = 256 << 20
-# A smaller table is cheap to shuffle, and a larger number is more than Spark accepts.
-MIN_BUCKETS = 64
+# Even a small table is spread over a few tasks, and a larger number is more than Spark accepts.
+MIN_BUCKETS = 8
 MAX_BUCKETS = 1 << 16
 
 
-def bucket_count(table_bytes: int) -> int | None:
-    """The buckets for a table of this size, or None if it is too small to gain from any.
-
-    The count is a power of two, so that tables of similar size get the same one.
-    """
-    count = min(1 << (table_bytes // BUCKET_BYTES).bit_length(), MAX_BUCKETS)
-    return count if count >= MIN_BUCKETS else None
+def bucket_count(table_bytes: int) -> int:
+    """The buckets for a table of this size: a power of two, so that similar tables get the same."""
+    return min(max(1 << (table_bytes // BUCKET_BYTES).bit_length(), MIN_BUCKETS), MAX_BUCKETS)
 
 
 @dataclass(frozen=True)
@@ -41,13 +37,16 @@ class Buckets:
         with self._listed(folder, like) as name:
             return like.sparkSession.table(name)
 
-    def overwrite(self, folder: str, rows: DataFrame, partition: str) -> None:
-        """Replace the partitions of `folder` that `rows` fall in, with one file per bucket."""
+    def deal(self, rows: DataFrame) -> DataFrame:
+        """The rows in one task per bucket."""
+        return rows.repartition(self.count, *self.key)
+
+    def overwrite(self, folder: str, dealt: DataFrame, partition: str) -> None:
+        """Replace the partitions of `folder` that the rows fall in, with one file per bucket."""
         layout = f"PARTITIONED BY ({partition}) OPTIONS (partitionOverwriteMode 'dynamic')"
-        with self._listed(folder, rows, layout) as name:
-            columns = [*rows.drop(partition).columns, partition]
-            dealt = rows.select(*columns).repartition(self.count, *self.key)
-            dealt.write.insertInto(name, overwrite=True)
+        with self._listed(folder, dealt, layout) as name:
+            columns = [*dealt.drop(partition).columns, partition]
+            dealt.select(*columns).write.insertInto(name, overwrite=True)
 
     @contextmanager
     def _listed(self, folder: str, like: DataFrame, layout: str = "") -> Iterator[str]:

@@ -7,21 +7,24 @@ A table has one writer at a time.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
-from typing import Any
+from datetime import datetime
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from orderlake.functions.times import shop_time_literal
+from orderlake.operators.sizes import input_bytes
 from orderlake.sources.buckets import Buckets, bucket_count
 from orderlake.sources.files import Files, draft_beside
 from orderlake.sources.scratch import no_rows, scratch_folder
 
-# Changes are folded into the snapshot once they are this large next to it, or this many.
+# Batches of changes are merged with each other once they are this many.
+MERGE_AT_BATCHES = 24
+# They are folded into the snapshot once they are this large next to it, and worth a rewrite.
 COMPACT_AT_SHARE = 0.25
-COMPACT_AT_BATCHES = 32
-# Below this size, changes are too cheap to read for a rewrite to pay off.
 COMPACT_MIN_BYTES = 64 << 20
 
 
@@ -60,13 +63,9 @@ class Table:
         self._schema = rows.schema
         return rows
 
-    def types(self) -> dict[str, str]:
-        """The stored columns and their types."""
-        fields = self._schema or self.read_numbered().schema
-        return {field.name: field.dataType.simpleString() for field in fields[:-1]}
-
-    def read_batch(self, number: int) -> DataFrame:
-        return self.read_numbered().where(F.col("batch") == number).drop("batch")
+    def schema(self) -> StructType:
+        """The stored columns."""
+        return (self._schema or self.read_numbered().schema)[:-1]
 
     def query(self) -> str:
         """SQL for the rows as they are whenever it runs, to define views with."""
@@ -76,12 +75,16 @@ class Table:
         """Replace the table's rows and schema."""
         self.write_batch(rows, 0)
 
-    def write_batch(self, rows: DataFrame, number: int) -> None:
+    def write_batch(self, rows: DataFrame, number: int, buckets: Buckets | None = None) -> None:
         """Store one batch, replacing an earlier attempt at it."""
         numbered, folder = rows.withColumn("batch", F.lit(number)), self.folder(number)
-        if self._files.exists(folder):
+        if buckets or self._files.exists(folder):
             before = self._files.names(folder)
-            self._overwrite(numbered, "dynamic")
+            if buckets:
+                buckets.overwrite(self.path, numbered, "batch")
+            else:
+                writer = numbered.write.option("partitionOverwriteMode", "dynamic")
+                writer.partitionBy("batch").mode("overwrite").parquet(self.path)
             if self._files.names(folder) == before:
                 # A dynamic overwrite without rows writes nothing, which would keep the old ones.
                 no_rows(self.spark, rows.schema).write.mode("overwrite").parquet(folder)
@@ -91,105 +94,92 @@ class Table:
             self._files.move(draft, folder)
         self._schema = numbered.schema
 
-    def truncate(self) -> None:
-        """Overwrite the table with no batches at all."""
-        if self.exists():
-            self._overwrite(self.spark.range(0).withColumn("batch", F.lit(0)), "static")
-
-    def _overwrite(self, numbered: DataFrame, mode: str) -> None:
-        writer = numbered.write.option("partitionOverwriteMode", mode).partitionBy("batch")
-        writer.mode("overwrite").parquet(self.path)
-
 
 class KeyedTable:
     """A snapshot plus batches of changes, in which the latest batch holding a key wins.
 
     A day's file touches orders of almost every age, so rewriting the affected partitions would
-    rewrite the table. An upsert therefore writes only its own rows, and `compact` folds them into
-    the snapshot now and then. Frames that were read earlier stay valid through upserts, but not
-    through `replace` or `compact`. Keys are never null; a key may have several rows.
+    rewrite the table. An upsert therefore writes only its own rows, and `compact_if_due` folds them
+    in now and then. Frames that were read earlier stay valid through upserts, but not through
+    replacing or compacting. Keys are never null; a key may have a few rows.
 
-    A table whose keys have few rows each can be given a `bucket_order`. Once it is large,
-    compaction buckets it by key and sorts each bucket by that column. From then on, reading it
-    and grouping it by key shuffle only the changes.
+    The snapshot is bucketed by key, so reading the table and grouping it by key shuffle only the
+    changes. Each bucket is sorted by `sort_by`, by default the first key column, so that a filter
+    on that column skips most of it.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, key: Sequence[str], bucket_order: str | None = None
+        self, spark: SparkSession, path: str, key: Sequence[str], sort_by: str | None = None
     ):
         self.spark = spark
         self.path = path
         self.key = list(key)
-        self.bucket_order = bucket_order
+        self.sort_by = sort_by or self.key[0]
         self._files = Files(spark)
-        self._snapshot = Table(spark, f"{path}/part=snapshot")
-        self._changes = Table(spark, f"{path}/part=changes")
-        # The note lies among the files that it describes, so it is swapped out together with them.
-        self._bucket_note = f"{self._snapshot.folder(0)}/_buckets"
+        # Newer rows lie hidden inside the folder of those that they amend. The one write that
+        # replaces a folder thus also retires its changes, and no stop can leave a mixture.
+        self._snapshot = Table(spark, path)
+        self._merged = Table(spark, f"{self._snapshot.folder(0)}/_changes")
+        self._recent = Table(spark, f"{self._merged.folder(0)}/_changes")
 
     def exists(self) -> bool:
         return self._snapshot.exists()
 
     def batches(self) -> list[int]:
-        """The stored batch numbers, ascending. The snapshot is batch 0."""
-        return self._snapshot.batches() + self._changes.batches()
+        """The numbers of the batches that are stored by themselves. The snapshot is batch 0."""
+        return self._snapshot.batches() + self._recent.batches()
 
     def read(self) -> DataFrame:
         """The current rows."""
-        rows, buckets = self._snapshot.read_numbered(), self._buckets()
-        if buckets:
-            rows = buckets.read(self._snapshot.folder(0), rows.drop("batch"))
-            rows = rows.withColumn("batch", F.lit(0))
-        if self._changes.exists():
-            changes = self._changes.read_numbered()
-            if buckets:
-                changes = changes.repartition(buckets.count, *self.key)
-            latest = changes.groupBy(*self.key).agg(F.expr("max(batch) AS latest_batch"))
+        snapshot, *newer = self._folders()
+        rows, buckets = self._scan(snapshot), None
+        if count := self._note(snapshot).get("buckets"):
+            buckets = Buckets(self.key, self.sort_by, count)
+            rows = buckets.read(snapshot, rows)
+        if newer:
+            changes = buckets.deal(self._scan(*newer)) if buckets else self._scan(*newer)
             # Spark keeps the buckets through a union only if the catalog table is not its first.
-            rows = (
-                changes.unionByName(rows)
-                .join(latest, self.key, "left")
-                .where("batch = coalesce(latest_batch, 0)")
-                .select(*rows.columns)
-            )
-        return rows.where("NOT deleted").drop("batch", "deleted")
+            rows = self._not_superseded(changes.unionByName(rows), changes)
+        return rows.where("NOT deleted").drop("version", "deleted")
 
     def read_batch(self, number: int) -> DataFrame:
         """The rows that one batch brought."""
-        part = self._changes if number else self._snapshot
-        return part.read_batch(number).where("NOT deleted").drop("deleted")
+        part = self._recent if number else self._snapshot
+        return self._scan(part.folder(number)).where("NOT deleted").drop("version", "deleted")
 
-    def greatest(self, column: str) -> Any:
-        """The greatest current value of a column, or None.
+    def newest(self) -> datetime | None:
+        """The latest current value of a `sort_by` column of shop times, if there is any.
 
-        Every row of the last batch is current, and usually none of the others beats them, which
-        Parquet statistics show without reading those. Only otherwise are the batches merged.
+        Each write notes its own. Every row of the last batch is current, so the table is read only
+        if an earlier batch held a later time, which may have been replaced since.
         """
-        changes = self._changes.batches()
-        best = _top(self.read_batch(changes[-1] if changes else 0), column)
-        if changes:
-            kind = self._snapshot.types()[column]
-            beats = F.col(column) > F.lit(best.text).cast(kind) if best else F.lit(True)
-            if _top(self._snapshot.read().unionByName(self._changes.read()).where(beats), column):
-                best = _top(self.read().where(beats), column) or best
-        return best.value if best else None
+        notes = [self._note(folder) for folder in self._folders()]
+        times = [datetime.fromisoformat(note.get("greatest") or "0001-01-01") for note in notes]
+        last = times[-1] if notes[-1].get("greatest") else None
+        if all(notes) and last == max(times):
+            return last
+        later = self.read().where(F.col(self.sort_by) >= shop_time_literal(times[-1]))
+        return later.agg(F.max(self.sort_by)).first()[0]
 
     def query(self) -> str:
         """SQL for the current rows whenever it runs, to define views with."""
+        folders = self._snapshot.folder(0), self._merged.folder(0), f"{self._recent.path}/batch=*"
+        pattern = ",".join(folder.removeprefix(f"{self.path}/") for folder in folders)
         key = ", ".join(self.key)
         return f"""
-            WITH stored AS (SELECT * FROM parquet.`{self.path}`)
-            SELECT * EXCEPT (part, batch, latest_batch, deleted)
+            WITH stored AS (SELECT * FROM parquet.`{self.path}/{{{pattern}}}`)
+            SELECT * EXCEPT (version, latest, deleted)
             FROM stored LEFT JOIN (
-                SELECT {key}, max(batch) AS latest_batch FROM stored WHERE batch > 0 GROUP BY {key}
+                SELECT {key}, max(version) AS latest FROM stored WHERE version > 0 GROUP BY {key}
             ) USING ({key})
-            WHERE batch = coalesce(latest_batch, 0) AND NOT deleted
+            WHERE version = coalesce(latest, 0) AND NOT deleted
         """
 
     def replace(self, rows: DataFrame) -> None:
-        """Replace all rows. If this is interrupted, run it again."""
-        self._snapshot.replace(rows.withColumn("deleted", F.lit(False)))
-        self._changes.truncate()
+        """Replace all rows."""
+        buckets = Buckets(self.key, self.sort_by, bucket_count(input_bytes(rows)))
+        marked = rows.withColumns({"version": F.lit(0), "deleted": F.lit(False)})
+        self._write(self._snapshot, 0, buckets.deal(marked), buckets)
 
     def upsert(
         self, rows: DataFrame, *, replacing: DataFrame | None = None, number: int | None = None
@@ -203,46 +193,57 @@ class KeyedTable:
         if not stored:
             self.replace(rows)
             return
+        number = number or stored[-1] + 1
         batch = rows.withColumn("deleted", F.lit(False))
         if replacing is not None:
             markers = replacing.select(*self.key).distinct().withColumn("deleted", F.lit(True))
             batch = batch.unionByName(markers, allowMissingColumns=True)
         # Cast now, so that a batch of the wrong types fails here rather than on every later read.
-        types = self._snapshot.types().items()
-        columns = [f"CAST({name} AS {kind}) AS {name}" for name, kind in types]
-        self._changes.write_batch(batch.selectExpr(*columns), number or stored[-1] + 1)
+        columns = [F.col(field.name).cast(field.dataType) for field in self._snapshot.schema()]
+        self._write(self._recent, number, batch.withColumn("version", F.lit(number + 1))[columns])
 
     def compact(self) -> None:
-        """Fold the changes into the snapshot. The current rows are the same at every step."""
-        if count := self._wanted_buckets():
-            rows = self.read().withColumns({"deleted": F.lit(False), "batch": F.lit(0)})
-            if not rows.isEmpty():
-                buckets = Buckets(self.key, self.bucket_order, count)
-                buckets.overwrite(self._snapshot.path, rows, partition="batch")
-                self._files.create_text(self._bucket_note, str(count))
-                self._changes.truncate()
-        if self._changes.exists():
+        """Fold the changes into the snapshot."""
+        if self._merged.exists():
             self.replace(self.read())
 
     def compact_if_due(self) -> None:
-        """Compact once the changes make reading the table noticeably dearer."""
-        batches, size = len(self._changes.batches()), self._changes.size()
-        is_dear = size >= COMPACT_MIN_BYTES and (
-            size >= COMPACT_AT_SHARE * self._snapshot.size()
-            or (self._wanted_buckets() and not self._buckets())
-        )
-        if is_dear or batches >= COMPACT_AT_BATCHES:
+        """Keep reading cheap. The snapshot is rewritten only for changes that are large next to it."""
+        changed = self._merged.size()
+        if changed >= max(COMPACT_MIN_BYTES, COMPACT_AT_SHARE * (self._snapshot.size() - changed)):
             self.compact()
+        elif len(self._recent.batches()) >= MERGE_AT_BATCHES:
+            changes = self._scan(*self._folders()[1:])
+            merged = self._not_superseded(changes, changes).withColumn("version", F.lit(1))
+            self._write(self._merged, 0, merged.orderBy(self.sort_by))
+
+    def _folders(self) -> list[str]:
+        """The folders with rows, from the snapshot to the last batch."""
+        merged = [self._merged.folder(0)] if self._files.names(self._merged.folder(0)) else []
+        return [self._snapshot.folder(0), *merged, *map(self._recent.folder, self._recent.batches())]
+
+    def _scan(self, *folders: str) -> DataFrame:
+        return self.spark.read.schema(self._snapshot.schema()).parquet(*folders)
+
+    def _not_superseded(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
+        latest = changes.groupBy(*self.key).agg(F.max("version").alias("latest"))
+        current = rows.join(latest, self.key, "left").where("version = coalesce(latest, 0)")
+        return current.select(*rows.columns)
+
+    def _write(
+        self, part: Table, number: int, rows: DataFrame, buckets: Buckets | None = None
+    ) -> None:
+        """Write a batch, and then a note on it. A batch without its note is merely slower to use."""
+        seen = Observation()
+        greatest = F.expr(f"string(max(if(deleted, NULL, {self.sort_by}))) AS greatest")
+        part.write_batch(rows.observe(seen, greatest, F.expr("count(*) AS rows")), number, buckets)
+        count = buckets.count if buckets and seen.get["rows"] else None
+        note = json.dumps({"greatest": seen.get["greatest"], "buckets": count})
+        self._files.create_text(f"{part.folder(number)}/_note", note)
 
-    def _buckets(self) -> Buckets | None:
-        if not (self.bucket_order and self._files.exists(self._bucket_note)):
-            return None
-        return Buckets(self.key, self.bucket_order, int(self._files.first_line(self._bucket_note)))
-
-    def _wanted_buckets(self) -> int | None:
-        if not self.bucket_order:
-            return None
-        return bucket_count(self._snapshot.size() + self._changes.size())
+    def _note(self, folder: str) -> dict:
+        path = f"{folder}/_note"
+        return json.loads(self._files.first_line(path)) if self._files.exists(path) else {}
 
 
 def stored(rows: DataFrame, path: str | None = None) -> DataFrame:
@@ -250,9 +251,3 @@ def stored(rows: DataFrame, path: str | None = None) -> DataFrame:
     table = Table(rows.sparkSession, path or scratch_folder(rows.sparkSession, "table"))
     table.replace(rows)
     return table.read()
-
-
-def _top(rows: DataFrame, column: str) -> Row | None:
-    """The greatest `value`, also as `text`, since a Python datetime would go back with a zone."""
-    values = rows.selectExpr(f"{column} AS value").dropna().orderBy(F.desc("value")).limit(1)
-    return values.selectExpr("value", "CAST(value AS string) AS text").first()

@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from orderlake.operators.joins import within_range_of
 from orderlake.sources.tables import KeyedTable, Table
 
 
@@ -16,7 +17,6 @@ def start_batches(
     handle: Callable[[DataFrame, int], None],
     *,
     prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-    output_mode: str = "append",
     every: str | None = None,
 ) -> StreamingQuery:
     """Call `handle` with each prepared batch and its number, which a replay after a stop repeats.
@@ -30,7 +30,7 @@ def start_batches(
         inbox.replace(prepare(batch))
         handle(inbox.read(), number)
 
-    return start_stream(stream, folder, store_and_handle, output_mode=output_mode, every=every)
+    return start_stream(stream, folder, store_and_handle, every=every)
 
 
 def start_stream(
@@ -38,14 +38,12 @@ def start_stream(
     folder: str,
     handle: Callable[[DataFrame, int], None],
     *,
-    output_mode: str = "append",
     every: str | None = None,
 ) -> StreamingQuery:
     """Start a query whose progress is kept under `folder`, beside the tables that it fills."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
         stream.writeStream.foreachBatch(handle)
-        .outputMode(output_mode)
         .option("checkpointLocation", f"{folder}/checkpoint")
         .trigger(**trigger)
         .start()
@@ -53,18 +51,28 @@ def start_stream(
 
 
 def fold_into(
-    state: KeyedTable, batch: DataFrame, number: int, combine: Callable[[DataFrame], DataFrame]
+    state: KeyedTable,
+    batch: DataFrame,
+    number: int,
+    combine: Callable[[DataFrame], DataFrame],
+    affected: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Combine a batch with the stored state of its keys, exactly once, and give their new state.
 
     `batch` has been through `combine` already. The new state is stored under the batch's number,
-    so a replay finds it there and does not add the same rows again.
+    so a replay finds it there and does not add the same rows again. Where a batch also changes
+    other keys, `affected` picks from the state all the rows that it is combined with and replaces.
     """
     stored = state.batches()
     if not stored:
         state.replace(batch)
     elif number not in stored:
         state.compact_if_due()
-        touched = state.read().join(batch.select(*state.key).distinct(), state.key, "left_semi")
-        state.upsert(combine(touched.unionByName(batch)), number=number)
+        if affected:
+            touched = affected(state.read())
+        else:
+            nearby = within_range_of(state.read(), batch, state.key[0])
+            touched = nearby.join(batch.select(*state.key).distinct(), state.key, "left_semi")
+        combined = combine(touched.unionByName(batch))
+        state.upsert(combined, replacing=touched if affected else None, number=number)
     return state.read_batch(number)

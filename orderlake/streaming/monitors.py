@@ -18,10 +18,10 @@ from orderlake.functions.rules import (
     stock_status,
 )
 from orderlake.functions.times import shop_time_literal
-from orderlake.operators.joins import lookup
+from orderlake.operators.joins import lookup, within_range_of
 from orderlake.quality.sources import delivered_record
 from orderlake.schemas import ORDER_STATUSES
-from orderlake.sources.tables import KeyedTable, Table
+from orderlake.sources.tables import KeyedTable, Table, stored
 from orderlake.streaming.batches import fold_into, start_batches
 
 PROCESSING_LIMIT = timedelta(hours=48)
@@ -51,11 +51,21 @@ def start_order_watch(
         )
         .dropna()
     )
-    seen = KeyedTable(records.sparkSession, f"{folder}/events", WATCH_KEY)
+    seen = KeyedTable(records.sparkSession, f"{folder}/events", events.columns)
 
     def store(batch: DataFrame, number: int) -> None:
-        touched = fold_into(seen, batch, number, DataFrame.distinct)
-        watched.upsert(_slow_orders(touched, limit), replacing=touched)
+        history = batch
+        if seen.exists():
+            ids = batch.select("order_id").distinct()
+            nearby = within_range_of(seen.read(), batch, "order_id")
+            known = lookup(nearby, ids, "order_id", spread="at", how="left_semi", sized_like=batch)
+            history = stored(known.unionByName(batch), f"{folder}/history")
+        progress = stored(_progress(history), f"{folder}/progress")
+        # Late rows can only make both times earlier, so later events will never matter.
+        may_matter = F.expr("coalesce(at <= if(is_processing, processing_at, left_at), true)")
+        seen.upsert(lookup(batch, progress, "order_id", spread="at").where(may_matter)[seen.key])
+        watched.upsert(_slow_orders(progress, limit), replacing=progress)
+        seen.compact_if_due()
         watched.compact_if_due()
 
     return start_batches(events, folder, store, prepare=DataFrame.distinct, every=every)
@@ -67,14 +77,19 @@ def overdue_orders(watched: DataFrame, now: datetime) -> DataFrame:
     return watched.where(is_due).select("order_id", "processing_at", "left_at", "finding")
 
 
-def _slow_orders(events: DataFrame, limit: timedelta) -> DataFrame:
+def _progress(events: DataFrame) -> DataFrame:
     processing = events.where("is_processing")
     starts = processing.groupBy("order_id").agg(F.min("at").alias("processing_at"))
     return (
         lookup(events, starts, "order_id", spread="at", how="inner")
         .groupBy("order_id", "processing_at")
         .agg(F.expr("min(at) FILTER (WHERE NOT is_processing AND at >= processing_at) AS left_at"))
-        .withColumn("deadline", F.col("processing_at") + F.lit(limit))
+    )
+
+
+def _slow_orders(progress: DataFrame, limit: timedelta) -> DataFrame:
+    return (
+        progress.withColumn("deadline", F.col("processing_at") + F.lit(limit))
         .where("left_at IS NULL OR left_at > deadline")
         .withColumn("finding", F.expr("if(left_at IS NULL, 'OPEN', 'LATE')"))
     )
@@ -93,7 +108,7 @@ def start_stock_alerts(
         "snapshot_date",
         F.array_position(F.lit(list(STOCK_STATUSES)), stock_status()).cast("int").alias("rank"),
     )
-    snapshots = KeyedTable(feeds.sparkSession, f"{folder}/snapshots", ALERT_KEY, "snapshot_date")
+    snapshots = KeyedTable(feeds.sparkSession, f"{folder}/snapshots", ALERT_KEY)
 
     def worst(rows: DataFrame) -> DataFrame:
         return rows.groupBy(*ALERT_KEY, "snapshot_date").agg(F.min("rank").alias("rank"))
@@ -126,19 +141,23 @@ def start_feed_monitor(
     rows are repeats. When an earlier file arrives late, the original moves to it.
     """
     spark = records.sparkSession
-    origins = KeyedTable(spark, f"{folder}/origins", ["record"], "file_name")
+    # A record is known by its digest. Its order id comes first, to skip stored records by.
+    key = ["order_key", "digest"]
+    origins = KeyedTable(spark, f"{folder}/origins", key)
     tallies = KeyedTable(spark, f"{folder}/tallies", ["file_name"])
     marked = records.select(
         "file_name",
-        delivered_record(records).alias("record"),
+        F.coalesce("order_id", F.lit(0)).alias("order_key"),
+        F.unhex(F.sha2(F.to_json(delivered_record(records)), 256)).alias("digest"),
+        F.isnull("order_id").alias("has_null_key"),
         has_unknown_status().alias("has_unknown_status"),
     )
 
     def store(batch: DataFrame, number: int) -> None:
-        firsts = batch.groupBy("record").agg(F.min("file_name").alias("file_name"))
+        firsts = batch.groupBy(*key).agg(F.min("file_name").alias("file_name"))
         if origins.exists():
-            known = origins.read().toDF("record", "lost_by")
-            compared = firsts.join(known, "record", "left")
+            known = within_range_of(origins.read(), batch, "order_key").toDF(*key, "lost_by")
+            compared = firsts.join(known, key, "left")
             firsts = compared.where("lost_by IS NULL OR file_name < lost_by")
         else:
             firsts = firsts.withColumn("lost_by", F.lit(None).cast("string"))
@@ -158,7 +177,7 @@ def _tally(batch: DataFrame, moves: DataFrame) -> DataFrame:
     """What one batch adds to each file's counts."""
     rows = batch.groupBy("file_name").agg(
         F.count("*").alias("row_count"),
-        F.count_if(F.col("record.order_id").isNull()).alias("null_keys"),
+        F.count_if("has_null_key").alias("null_keys"),
         F.count_if("has_unknown_status").alias("unknown_statuses"),
     )
     originals = moves.selectExpr("stack(2, file_name, 1, lost_by, -1) AS (file_name, originals)")

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from orderlake.jobs.loads import as_raw
 from orderlake.jobs.warehouse import Warehouse
-from orderlake.operators.joins import last_per_key
+from orderlake.operators.joins import last_per_key, within_range_of
 from orderlake.plans.corrections import corrected_totals, sales_of
 from orderlake.plans.facts import order_lines
 from orderlake.plans.marts import daily_totals
@@ -105,6 +105,7 @@ def _newer_than_stored(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
     if not warehouse.orders.exists():
         return last
     place = F.struct("source_file", "source_line")
-    known = warehouse.orders.read().where("source_file IS NOT NULL")
+    nearby = within_range_of(warehouse.orders.read(), rows, "order_id")
+    known = nearby.where("source_file IS NOT NULL")
     placed = last.join(known.select("order_id", place.alias("stored_place")), "order_id", "left")
     return placed.where(F.coalesce(place > F.col("stored_place"), F.lit(True))).drop("stored_place")

@@ -35,7 +35,7 @@ def stream_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_hourly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly totals per category, kept from the order stream."""
     data, folder = Dataset(spark, data_dir), scratch_folder(spark, "stream")
-    totals = Table(spark, f"{folder}/hourly_sales")
+    totals = KeyedTable(spark, f"{folder}/hourly_sales", sales.HOUR_KEY)
     stream = clean_orders(data.stream("order_history"))
     sales.start_hourly_sales(stream, data.current_products(), totals, folder).awaitTermination()
     return totals.read()
@@ -44,7 +44,7 @@ def stream_hourly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_customer_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shopping sessions, kept from the order stream."""
     data, folder = Dataset(spark, data_dir), scratch_folder(spark, "stream")
-    sessions = KeyedTable(spark, f"{folder}/sessions", sales.SESSION_KEY, "session_start")
+    sessions = KeyedTable(spark, f"{folder}/sessions", sales.SESSION_KEY, "session_end")
     stream = clean_orders(data.stream("order_history"))
     sales.start_customer_sessions(stream, sessions, folder).awaitTermination()
     return sessions.read()

@@ -11,17 +11,18 @@ from pyspark.sql.streaming import StreamingQuery
 
 from orderlake.functions.money import money_total
 from orderlake.functions.rules import is_cancelled, is_sale
-from orderlake.functions.times import day_of, slot_of_day
-from orderlake.operators.joins import lookup, null_safe_join
-from orderlake.sources.tables import KeyedTable, Table
+from orderlake.functions.times import day_of, shop_time_literal, slot_of_day
+from orderlake.operators.joins import lookup
+from orderlake.sources.tables import KeyedTable, stored
 from orderlake.streaming.batches import fold_into, start_batches
 
 SESSION_GAP = timedelta(minutes=30)
-SESSION_KEY = ("customer_id",)
+SESSION_KEY = ("customer_id", "session_start")
+HOUR_KEY = ("hour_start",)
 
 
 def hourly_sales(orders: DataFrame, products: DataFrame) -> DataFrame:
-    """Orders, cancellations, units and revenue per hour and category, of a stream or a table.
+    """Orders, cancellations, units and revenue per hour and category.
 
     `products` has one row per id.
     """
@@ -41,21 +42,28 @@ def hourly_sales(orders: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def start_hourly_sales(
-    orders: DataFrame, products: DataFrame, totals: Table, folder: str, *, every: str | None = None
+    orders: DataFrame,
+    products: DataFrame,
+    totals: KeyedTable,
+    folder: str,
+    *,
+    every: str | None = None,
 ) -> StreamingQuery:
-    """Keep `totals` equal to `hourly_sales` of all orders so far.
+    """Keep `totals`, keyed by `HOUR_KEY`, equal to `hourly_sales` of all orders so far.
 
-    The running totals are in Spark's state store, as they grow with the calendar, not the orders.
+    Each batch is joined by itself, so that its own hot products are found and spread.
     """
 
-    def store(updated: DataFrame, number: int) -> None:
-        if totals.exists():
-            kept = null_safe_join(totals.read(), updated, ["hour_start", "category"], "left_anti")
-            updated = updated.unionByName(kept).hint("rebalance")
-        totals.replace(updated)
+    def add_up(hours: DataFrame) -> DataFrame:
+        counts = hours.drop("hour_start", "category", "revenue").columns
+        sums = (F.sum(name).alias(name) for name in counts)
+        revenue = money_total("revenue").alias("revenue")
+        return hours.groupBy("hour_start", "category").agg(*sums, revenue)
 
-    stream = hourly_sales(orders, products)
-    return start_batches(stream, folder, store, output_mode="update", every=every)
+    def store(batch: DataFrame, number: int) -> None:
+        fold_into(totals, stored(hourly_sales(batch, products), f"{folder}/hours"), number, add_up)
+
+    return start_batches(orders, folder, store, every=every)
 
 
 def merge_sessions(sessions: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
@@ -96,7 +104,8 @@ def start_customer_sessions(
 ) -> StreamingQuery:
     """Keep each customer's shopping sessions in `sessions`, a table keyed by `SESSION_KEY`.
 
-    A session is stored from its first order on, and a late order may join two into one.
+    A session is stored from its first order on, and a late order may join two into one. A batch
+    rewrites only the sessions next to its own, and skips old ones if they are sorted by their end.
     """
     single_orders = orders.dropna(subset=["customer_id", "order_date"]).select(
         "customer_id",
@@ -108,6 +117,38 @@ def start_customer_sessions(
     merge = partial(merge_sessions, gap=gap)
 
     def store(batch: DataFrame, number: int) -> None:
-        fold_into(sessions, batch, number, merge)
+        def affected(known: DataFrame) -> DataFrame:
+            return stored(neighbouring_sessions(known, batch, gap), f"{folder}/neighbours")
+
+        fold_into(sessions, batch, number, merge, affected)
 
     return start_batches(single_orders, folder, store, prepare=merge, every=every)
+
+
+def neighbouring_sessions(known: DataFrame, new: DataFrame, gap: timedelta) -> DataFrame:
+    """The `known` sessions that lie within `gap` of a `new` one of the same customer.
+
+    Sessions meet by the days that they cover, and a customer has only few sessions a day.
+    """
+
+    def by_day(spans: DataFrame, start: str, end: str) -> DataFrame:
+        return spans.withColumn("day", F.explode(F.sequence(day_of(start), day_of(end))))
+
+    first, last = new.agg(F.min("session_start"), F.max("session_end")).first()
+    if first is None:
+        return known.limit(0)
+    nearby = known.where(F.col("session_end") >= shop_time_literal(first) - F.lit(gap)).where(
+        F.col("session_start") <= shop_time_literal(last) + F.lit(gap)
+    )
+    reach = new.select(
+        "customer_id",
+        (F.col("session_start") - F.lit(gap)).alias("reach_start"),
+        (F.col("session_end") + F.lit(gap)).alias("reach_end"),
+    )
+    return (
+        by_day(nearby, "session_start", "session_end")
+        .join(by_day(reach, "reach_start", "reach_end"), ["customer_id", "day"])
+        .where("session_start <= reach_end AND session_end >= reach_start")
+        .select(*known.columns)
+        .distinct()
+    )

@@ -42,6 +42,12 @@ def test_a_salted_lookup_spreads_the_hot_key_over_the_tasks(skewed, labels, no_b
     assert max(per_task.values()) < 0.6 * sum(per_task.values())
 
 
+def test_each_hot_key_gets_salts_in_proportion_to_its_rows(skewed, labels, no_broadcast):
+    joined = joins.lookup(skewed, labels, "key", spread="id", keep_salt=True)
+    salts = dict(joined.where("salt > 0").groupBy("key").agg(F.count_distinct("salt")).collect())
+    assert salts == {0: 22, None: 5}
+
+
 def test_a_lookup_broadcasts_only_within_the_limit(skewed, labels, request):
     assert "BroadcastHashJoin" in plan_of(joins.lookup(skewed, labels, "key", spread="id"))
     request.getfixturevalue("no_broadcast")

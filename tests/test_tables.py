@@ -1,5 +1,6 @@
 """Stored tables: whole replacement, upserts, compaction and shared scratch space."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -8,9 +9,10 @@ from hypothesis import strategies as st
 from pyspark.errors import SparkRuntimeException
 
 from orderlake.sources import buckets, scratch, tables
+from orderlake.sources.files import Files
 from orderlake.sources.scratch import control_rows, materialize, scratch_folder
 from orderlake.sources.tables import KeyedTable, Table
-from tests.support import assert_same_rows, plan_of, rows_of
+from tests.support import assert_same_rows, at, plan_of, rows_of
 
 
 def pairs(spark, *rows):
@@ -66,39 +68,48 @@ def test_an_upsert_replaces_all_rows_of_a_key_and_may_delete(spark, keyed):
     assert before.count() == 4
 
 
-def test_greatest_ignores_rows_that_were_replaced(spark, keyed):
-    assert keyed.greatest("value") == 9
-    keyed.upsert(pairs(spark, (2, 2)))
-    assert keyed.greatest("value") == 3
-    keyed.upsert(pairs(spark, (3, None)))
-    assert keyed.greatest("value") == 2
+def test_the_newest_time_ignores_rows_that_were_replaced(spark, tmp_path, monkeypatch):
+    table = KeyedTable(spark, str(tmp_path / "times"), ["key"], "time")
+    for days, newest in (({1: 11, 2: 19, 3: 13}, 19), ({2: 12}, 13), ({3: None}, 12), ({4: 20}, 20)):
+        rows = [(key, day and at(f"2026-07-{day}")) for key, day in days.items()]
+        table.upsert(control_rows(spark, rows, "key int, time timestamp_ntz"))
+        assert table.newest() == at(f"2026-07-{newest}")
+    monkeypatch.delattr(KeyedTable, "read")
+    assert table.newest() == at("2026-07-20")
 
 
-def test_compaction_is_due_after_many_batches_and_changes_no_row(spark, keyed, monkeypatch):
-    monkeypatch.setattr(tables, "COMPACT_AT_BATCHES", 2)
-    for value, batches in ((5, [0, 1]), (6, [0])):
-        keyed.upsert(pairs(spark, (2, value)))
+def test_forty_small_batches_are_merged_and_leave_the_snapshot_alone(spark, keyed):
+    snapshot = sorted(Path(keyed.path).glob("*/*.parquet"))
+    keyed.upsert(pairs(spark), replacing=pairs(spark, (3, 0)))
+    for value in range(40):
+        keyed.upsert(pairs(spark, (2, value), (100 + value, 0)))
         keyed.compact_if_due()
-        assert keyed.batches() == batches
-        assert_same_rows(keyed.read(), [(1, 1), (2, value), (3, 3)])
+    assert snapshot == sorted(Path(keyed.path).glob("*/*.parquet")) != []
+    assert len(keyed.batches()) < tables.MERGE_AT_BATCHES
+    expected = [(1, 1), (2, 39), *((key, 0) for key in range(100, 140))]
+    assert_same_rows(keyed.read(), expected)
+    assert_same_rows(spark.sql(keyed.query()), expected)
 
 
-def test_a_large_table_is_bucketed_and_then_shuffles_only_its_changes(
-    spark, tmp_path, monkeypatch, no_broadcast
-):
+def test_large_changes_are_folded_into_the_snapshot(spark, keyed, monkeypatch):
     monkeypatch.setattr(tables, "COMPACT_MIN_BYTES", 0)
-    monkeypatch.setattr(tables, "COMPACT_AT_SHARE", 100)
-    monkeypatch.setattr(tables, "bucket_count", lambda _: 8)
-    table = KeyedTable(spark, str(tmp_path / "large table"), ["key"], bucket_order="value")
+    changes = [(key, key) for key in range(2, 5000)]
+    keyed.upsert(pairs(spark, *changes))
+    keyed.compact_if_due()
+    assert keyed.batches() == [0]
+    assert_same_rows(keyed.read(), [(1, 1), *changes])
+
+
+def test_after_a_first_load_and_an_upsert_only_the_changes_are_shuffled(
+    spark, tmp_path, no_broadcast
+):
+    table = KeyedTable(spark, str(tmp_path / "large table"), ["key"], "value")
     expected = {key: -key for key in range(100)}
     table.replace(pairs(spark, *expected.items()))
-    for changes, batches in (({5: 5, 100: 1}, [0]), ({5: None, 6: 6, 101: 2}, [0, 1])):
-        table.upsert(pairs(spark, *changes.items()))
-        table.compact_if_due()
-        expected |= changes
-        assert table.batches() == batches
+    table.upsert(pairs(spark, (5, None), (100, 1)))
+    expected |= {5: None, 100: 1}
 
-    reopened = KeyedTable(spark, table.path, ["key"], bucket_order="value")
+    reopened = KeyedTable(spark, table.path, ["key"], "value")
     per_key = reopened.read().groupBy("key").sum("value")
     plan = plan_of(per_key, "simple")
     assert "Bucketed: true" in plan
@@ -108,13 +119,26 @@ def test_a_large_table_is_bucketed_and_then_shuffles_only_its_changes(
     assert_same_rows(spark.sql(table.query()), expected.items())
     assert not spark.catalog.listTables(pattern="orderlake_*")
 
-    table.replace(pairs(spark, (1, 1), (2, 2)))
-    assert_same_rows(reopened.read().groupBy("key").sum("value"), [(1, 1), (2, 2)])
+    for rows in ([(1, 1), (2, 2)], []):
+        table.replace(pairs(spark, *rows))
+        assert_same_rows(reopened.read().groupBy("key").sum("value"), rows)
+
+
+def test_a_stop_inside_replace_leaves_the_old_table_or_the_new(spark, keyed, monkeypatch):
+    keyed.upsert(pairs(spark, (1, 5)))
+    with pytest.raises(SparkRuntimeException, match="broken"):
+        keyed.replace(keyed.read().selectExpr("key", "int(raise_error('broken')) AS value"))
+    assert_same_rows(keyed.read(), [(1, 5), (2, 8), (2, 9), (3, 3)])
+
+    monkeypatch.delattr(Files, "create_text")
+    with pytest.raises(AttributeError):
+        keyed.replace(pairs(spark, (1, 7)))
+    assert rows_of(keyed.read()) == rows_of(spark.sql(keyed.query())) == [(1, 7)]
 
 
 def test_the_bucket_count_follows_the_size():
     counts = [buckets.bucket_count(size) for size in (0, 1 << 30, 10 << 30, 3 << 40, 100 << 40)]
-    assert counts == [None, None, 64, 16_384, buckets.MAX_BUCKETS]
+    assert counts == [8, 8, 64, 16_384, buckets.MAX_BUCKETS]
 
 
 @settings(max_examples=4, deadline=None)
