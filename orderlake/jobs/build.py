@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from collections import Counter
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import timedelta
 from functools import partial
 
@@ -17,11 +17,11 @@ from orderlake.jobs.incremental import refresh_fact
 from orderlake.jobs.parallel import side_by_side
 from orderlake.jobs.warehouse import Warehouse
 from orderlake.operators.joins import union_all
-from orderlake.plans.facts import fold_fact
+from orderlake.plans.facts import fold_fact, lines_of_unique_fact
 from orderlake.plans.lookback import LOOKBACK
 from orderlake.plans.marts import daily_sales, inventory_health
 from orderlake.plans.staging import STAGING_MODELS, StagingModel
-from orderlake.quality.checks import WAREHOUSE_CHECKS, Check, check_report
+from orderlake.quality.checks import WAREHOUSE_CHECKS, Check, check_counts, unique
 from orderlake.sources.scratch import control_rows
 
 log = logging.getLogger(__name__)
@@ -38,12 +38,18 @@ UPSTREAM = {
 
 @dataclass(frozen=True)
 class ModelResult:
-    """`status` is BUILT, SKIPPED or ERROR. A model that is not BUILT keeps its earlier rows."""
+    """`status` is BUILT, SKIPPED or ERROR. A model that is not BUILT keeps its earlier rows.
+
+    For the two order models, checking also finds how many `order_rows` have an id, and whether the
+    model `repeats_orders`.
+    """
 
     status: str
     failures: dict[Check, int] = field(default_factory=dict)
     blocked_by: tuple[str, ...] = ()
     error: str | None = None
+    order_rows: int = 0
+    repeats_orders: bool = False
 
     @property
     def failed_checks(self) -> list[Check]:
@@ -121,7 +127,7 @@ def build_warehouse(
             write()
             own_checks = [check for check in checks if check.model == name]
             rows = silver[name] if name in silver else gold[name].read()
-            results[name] = ModelResult("BUILT", _count_failures(name, rows, own_checks))
+            results[name] = _checked(name, rows, own_checks)
         except Exception as error:
             results[name] = ModelResult("ERROR", error=summary(error))
 
@@ -134,7 +140,9 @@ def build_warehouse(
     def sales() -> None:
         options = {"full_refresh": full_refresh, "lookback": lookback, "run_id": run_id}
         make("fct_orders", lambda: refresh_fact(warehouse, **options))
-        table("mart_daily_sales", lambda: daily_sales(fold_fact(warehouse.fact.read())))
+        # Only a fact that was written without the key checks can hold an order twice.
+        lines_of = fold_fact if results["fct_orders"].repeats_orders else lines_of_unique_fact
+        table("mart_daily_sales", lambda: daily_sales(lines_of(warehouse.fact.read())))
 
     def stock() -> DataFrame:
         return inventory_health(silver["stg_inventory"], silver["stg_products"])
@@ -182,9 +190,12 @@ def describe_build(warehouse: Warehouse, report: BuildReport, models: Sequence[s
     return outcomes.join(union_all([no_counts, *counts]), "model", "left")
 
 
-def _count_failures(model: str, rows: DataFrame, checks: list[Check]) -> dict[Check, int]:
-    if not checks:
-        return {}
-    report = check_report({model: rows}, checks).collect()
-    failures = {(row.check_name, row.column_name): row.failures for row in report}
-    return {check: failures[check.name, check.column] for check in checks}
+def _checked(model: str, rows: DataFrame, checks: list[Check]) -> ModelResult:
+    order_key = [unique(model, "order_id")] if "order_id" in rows.columns else []
+    asked = {(check.name, check.column): check for check in order_key + checks}
+    counts = check_counts({model: rows}, list(asked.values())).collect() if asked else []
+    found = {(row.check_name, row.column_name): row for row in counts}
+    result = ModelResult("BUILT", {check: found[check.name, check.column].failures for check in checks})
+    if keys := found.get(("unique", "order_id")):
+        return replace(result, order_rows=keys.examined_rows or 0, repeats_orders=keys.failures > 0)
+    return result

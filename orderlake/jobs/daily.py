@@ -18,7 +18,6 @@ from orderlake.jobs.ingest import (
     ingest_order_files,
     log_progress,
 )
-from orderlake.jobs.parallel import side_by_side
 from orderlake.jobs.warehouse import Warehouse
 from orderlake.plans.order_files import processing_queue
 from orderlake.schemas import MONEY_TOTAL
@@ -75,12 +74,12 @@ def catch_up(warehouse: Warehouse, landing: LandingFolder) -> DataFrame:
     outcomes, sizes = dict.fromkeys(names, "WAITING"), dict.fromkeys(names, (None, None, None))
     for name in names:
         try:
-            run_daily(warehouse, landing)
+            run = run_daily(warehouse, landing)
         except (SourceRejected, BuildFailed) as error:
             log.error("%s", error)
             outcomes[name] = "BUILD_FAILED" if isinstance(error, BuildFailed) else "LOAD_FAILED"
             break
-        outcomes[name], sizes[name] = "ARCHIVED", _sizes(warehouse)
+        outcomes[name], sizes[name] = "ARCHIVED", _sizes(warehouse, run.build)
     ledger = warehouse.ledger.entries(names)
     return control_rows(
         warehouse.spark,
@@ -120,9 +119,6 @@ def clear_backlog(warehouse: Warehouse, landing: LandingFolder) -> DataFrame:
     )
 
 
-def _sizes(warehouse: Warehouse) -> list:
-    revenue = warehouse.gold["mart_daily_sales"].read().agg(money_total("revenue"))
-    return side_by_side(
-        warehouse.spark,
-        [warehouse.orders.read().count, warehouse.fact.read().count, lambda: revenue.first()[0]],
-    )
+def _sizes(warehouse: Warehouse, build: BuildReport) -> tuple:
+    (revenue,) = warehouse.built("mart_daily_sales").agg(money_total("revenue")).first()
+    return build.models["stg_orders"].order_rows, build.models["fct_orders"].order_rows, revenue

@@ -71,6 +71,12 @@ def order_lines(orders: DataFrame, customers: DataFrame, products: DataFrame) ->
     )
 
 
+def lines_of_unique_fact(fact: DataFrame) -> DataFrame:
+    """`fold_fact` without its shuffle, for a fact that is known to have one row per order."""
+    constants = "1 AS fact_rows", "true AS is_first_state", "true AS is_first_category", "0 AS salt"
+    return fact.selectExpr(*_LINE_COLUMNS, *constants)
+
+
 def fold_fact(fact: DataFrame) -> DataFrame:
     """The order lines of a stored fact, whose attributes may be older than the dimensions'."""
     lines = fact.groupBy(*_LINE_COLUMNS).agg(F.count("*").alias("fact_rows"))

@@ -88,24 +88,29 @@ WAREHOUSE_CHECKS = (
 def check_report(
     models: Mapping[str, DataFrame], checks: Sequence[Check] = WAREHOUSE_CHECKS
 ) -> DataFrame:
-    """One row per check with its number of `failures`, and `status` PASS or its severity.
+    """One row per check with its number of `failures`, and `status` PASS or its severity."""
+    return check_counts(models, checks).drop("examined_rows")
+
+
+def check_counts(models: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
+    """`check_report`, with the `examined_rows` that a check by value counted on its way.
 
     All the row checks of a model share one scan.
     """
 
-    def result(check: Check, failures: Column) -> list[Column]:
-        status = F.when(failures == 0, "PASS").otherwise(check.severity)
-        return [*_labels(check), failures.alias("failures"), status.alias("status")]
+    def result(check: Check, is_failure: Column) -> list[Column]:
+        failures = F.count_if(is_failure)
+        status = F.when(failures == 0, "PASS").otherwise(check.severity).alias("status")
+        examined = F.sum("occurrences") if check.per_value else F.lit(None).cast("long")
+        return [*_labels(check), failures.alias("failures"), status, examined.alias("examined_rows")]
 
     counts = [
-        _failing_values(models[check.model], check).agg(*result(check, F.count("*")))
+        _counted_values(models[check.model], check).agg(*result(check, _is_too_often(check)))
         for check in checks
         if check.per_value
     ]
     for model, row_checks in _row_checks(checks).items():
-        results = [
-            F.struct(*result(check, F.count_if(F.expr(check.suspect)))) for check in row_checks
-        ]
+        results = [F.struct(*result(check, F.expr(check.suspect))) for check in row_checks]
         counted = _suspect_rows(models[model], row_checks).agg(F.array(*results).alias("results"))
         counts.append(counted.select(F.inline("results")))
     return union_all(counts)
@@ -120,8 +125,9 @@ def check_violations(
     for check in checks:
         if check.per_value:
             value, is_id = F.col(check.column), check.column == RECORD_IDS.get(check.model)
+            failing = _counted_values(models[check.model], check).where(_is_too_often(check))
             found.append(
-                _failing_values(models[check.model], check).select(
+                failing.select(
                     *_labels(check),
                     (value if is_id else no_id).alias("record_id"),
                     (no_value if is_id else value.cast("string")).alias("bad_value"),
@@ -166,6 +172,9 @@ def _suspect_rows(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
     return rows.where(" OR ".join(f"({check.suspect})" for check in checks))
 
 
-def _failing_values(rows: DataFrame, check: Check) -> DataFrame:
-    counted = rows.where(check.suspect).groupBy(check.column).agg(F.count("*").alias("occurrences"))
-    return counted.where(F.col("occurrences") >= check.per_value)
+def _counted_values(rows: DataFrame, check: Check) -> DataFrame:
+    return rows.where(check.suspect).groupBy(check.column).agg(F.count("*").alias("occurrences"))
+
+
+def _is_too_often(check: Check) -> Column:
+    return F.col("occurrences") >= check.per_value

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from orderlake.dataset import Dataset
+from orderlake.jobs.build import build_warehouse
 from orderlake.jobs.incremental import refresh_fact
 from orderlake.plans import marts
 from orderlake.plans.order_files import type_orders
@@ -12,7 +13,17 @@ from orderlake.plans.staging import clean_orders
 from orderlake.schemas import ORDER_COLUMNS, RAW_ORDER_TYPES
 from orderlake.sources.csv_files import open_csv, read_csv, read_csv_text
 from orderlake.sources.tables import KeyedTable
-from tests.support import data_dir, fill_raw, order, plan_of, record, settings, write_csv
+from tests.support import (
+    customer,
+    data_dir,
+    fill_raw,
+    order,
+    plan_of,
+    record,
+    rows_of,
+    settings,
+    write_csv,
+)
 
 # The JVM never compiles a method that is longer, which makes a scan several times slower.
 JIT_LIMIT_BYTES = 8000
@@ -57,6 +68,19 @@ def test_the_lookback_reaches_the_parquet_scans_of_snapshot_and_changes(warehous
     assert len(re.findall(r"PushedFilters: .*GreaterThanOrEqual\(updated_at", plans[0])) == 2
 
 
+def test_the_build_folds_the_fact_only_if_it_repeats_an_order(warehouse, monkeypatch, no_broadcast):
+    built, mart = [], warehouse.gold["mart_daily_sales"]
+    mart.replace(warehouse.spark.range(0))
+    monkeypatch.setattr(mart, "replace", built.append)
+    fill_raw(warehouse, orders=[order(1)], customers=[customer(1)], products=[], inventory=[])
+    build_warehouse(warehouse).raise_if_failed()
+    assert "order_id" not in plan_of(built[0], "simple")
+
+    fill_raw(warehouse, customers=[customer(1)] * 2)
+    build_warehouse(warehouse, checks=[]).raise_if_failed()
+    assert rows_of(built[1].select("total_orders", "units_sold")) == [(1, 2)]
+
+
 def test_cleaning_needs_no_shuffle(data):
     assert "Exchange" not in plan_of(clean_orders(data.table("order_history")))
 
