@@ -11,8 +11,6 @@ from orderlake.operators.joins import lookup
 from orderlake.operators.ordering import number_rows
 from orderlake.sources.scratch import materialize
 
-# A customer's taste is modelled as a mix of this many families.
-FAVOURITE_FAMILIES = 2
 # How much the shop's best sellers count, next to 1 for a customer's first family.
 BEST_SELLER_WEIGHT = 2.0
 
@@ -54,7 +52,7 @@ def families(bought: DataFrame) -> DataFrame:
 def recommend(bought: DataFrame, count: int = 10) -> DataFrame:
     """For each customer in `purchases`, `count` products that they have not bought, best first.
 
-    A customer has a few shelves: their favourite families, and one with all products. A product
+    A customer's shelves are the families that they bought from, and one with all products. A product
     scores the customer's liking for a shelf times its share of that shelf's buyers. Shelves are
     sorted by buyers, so the best new products lie within the first `count` places plus one for each
     product already bought there. That gives the same lists as scoring the whole catalog would.
@@ -96,13 +94,13 @@ def _likings(bought: DataFrame, products: DataFrame) -> DataFrame:
         .agg(F.sum(evidence).alias("evidence"), F.count("*").alias("owned"))
     )
     overall = tastes.groupBy("customer_id").agg(
-        F.sum("evidence").alias("evidence"), F.sum("owned").alias("owned")
+        F.max("evidence").alias("strongest"), F.sum("owned").alias("owned")
     )
-    customer = Window.partitionBy("customer_id")
-    place = F.row_number().over(customer.orderBy(F.desc("evidence"), "family_id"))
-    favourites = tastes.withColumn("place", place).where(F.col("place") <= FAVOURITE_FAMILIES)
-    share = F.col("evidence") / F.max("evidence").over(customer)
-    return favourites.unionByName(overall, allowMissingColumns=True).select(
+    by_family = lookup(
+        tastes, overall.drop("owned"), "customer_id", spread="family_id", sized_like=tastes
+    )
+    share = F.col("evidence") / F.col("strongest")
+    return by_family.unionByName(overall, allowMissingColumns=True).select(
         "customer_id",
         F.struct("family_id").alias("shelf"),
         "owned",

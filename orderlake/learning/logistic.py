@@ -2,50 +2,66 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderlake.operators.frequent import HotKeys
+from orderlake.operators.joins import lookup
 from orderlake.sources.scratch import materialize
 
 # The ridge penalty weighs as much as this many rows, which matters only for small samples.
 PRIOR_ROWS = 5
 COEFFICIENT_DECIMALS = 5
+# A level's rate is smoothed as if it also had this many rows at the overall rate.
+LEVEL_PRIOR_ROWS = 20
 
 
-def fit_chance(
-    training: DataFrame,
-    label: Column,
-    measures: Sequence[Column],
-    levels: Mapping[str, Sequence[str]] | None = None,
-) -> Column:
+def fit_chance(training: DataFrame, label: Column, measures: Sequence[Column]) -> Column:
     """Learn the chance that `label` is true, and return it as a column expression.
 
-    The features are the `measures`, with null as 0, and an indicator for each of the `levels` of
-    the named columns. Rows with the same features are fitted as one weighted row, so coarse
-    measures make the iterations far cheaper than the single pass over `training`.
+    The features are the `measures`, with null as 0. Rows with the same features are fitted as one
+    weighted row, so coarse measures make the iterations far cheaper than the pass over `training`.
     """
-    levels = levels or {}
     named = {f"x{index}": _number(measure) for index, measure in enumerate(measures)}
-    indicators = [_number(F.col(name) == level) for name in levels for level in levels[name]]
     examples = training.withColumns({"label": label.cast("int"), **named})
-    cells = materialize(examples.groupBy("label", *named, *levels).count())
+    cells = materialize(examples.groupBy("label", *named).count())
     classes = dict(cells.groupBy("label").sum("count").collect())
     rows = sum(classes.values())
     if len(classes) < 2:
         return F.lit((classes.get(1, 0) + 1) / (rows + 2))
     learner = LogisticRegression(weightCol="count", regParam=PRIOR_ROWS / rows, maxIter=50)
-    model = learner.fit(cells.withColumn("features", array_to_vector(F.array(*named, *indicators))))
+    model = learner.fit(cells.withColumn("features", array_to_vector(F.array(*named))))
     log_odds = F.lit(round(model.intercept, COEFFICIENT_DECIMALS))
     weights = model.coefficients.toArray().tolist()
-    for weight, value in zip(weights, [*named.values(), *indicators], strict=True):
+    for weight, value in zip(weights, named.values(), strict=True):
         log_odds += round(weight, COEFFICIENT_DECIMALS) * value
     return 1 / (1 + F.exp(-log_odds))
 
 
+def with_level_odds(rows: DataFrame, label: Column, *columns: str, spread: str) -> DataFrame:
+    """Add `<column>_odds` to stored rows: the smoothed log odds of `label` at the row's level.
+
+    Rows whose label is null teach nothing. Every level gets a value of its own, null included,
+    however many there are; one that no labelled row has gets the overall odds. `spread` is a row id.
+    """
+    counts = F.count_if(label).alias("positives"), F.count(label).alias("labelled")
+    positives, labelled = rows.agg(*counts).first()
+    prior = LEVEL_PRIOR_ROWS * (positives + 1) / (labelled + 2)
+    rate = (F.col("positives") + prior) / (F.col("labelled") + LEVEL_PRIOR_ROWS)
+    log_odds = F.round(F.log(rate / (1 - rate)), 2)
+    keys = {f"{column}_level": F.struct(column) for column in columns}
+    encoded = keyed = rows.withColumns(keys)
+    hot = HotKeys(keyed, *keys)
+    for column, key in zip(columns, keys, strict=True):
+        odds = keyed.groupBy(key).agg(*counts).select(key, log_odds.alias(f"{column}_odds"))
+        encoded = lookup(encoded, materialize(odds), key, spread=spread, hot=hot)
+    return encoded.drop(*keys)
+
+
 def coarse_log(value: Column | str, steps: int) -> Column:
     """The logarithm of one plus a value, in `steps` steps per unit. Null and negatives give 0."""
     return F.rint(F.log1p(F.greatest(value, F.lit(0))) * steps) / steps

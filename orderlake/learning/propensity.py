@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.rules import is_cancelled, is_sale
 from orderlake.functions.times import day_of
-from orderlake.learning.logistic import coarse_log, fit_chance
+from orderlake.learning.logistic import coarse_log, fit_chance, with_level_odds
 from orderlake.plans.facts import with_dimensions
 from orderlake.sources.scratch import materialize
 
-# Only the commonest tiers and categories get a weight of their own; the rest share one.
-COMMON_LEVELS = 12
+# Larger discounts are rare, so what goes beyond this gets a weight of its own.
+USUAL_DISCOUNT_PCT = 25
 NIGHT_ENDS_AT_HOUR = 5
 ACTIVITY_PERIODS = (14, 30, 60, 120)
 
@@ -32,19 +32,30 @@ def cancellation_risks(
     known = with_dimensions(orders.dropna(subset=["order_status", "order_date"]), tiers, shelves)
 
     value = F.coalesce(F.col("quantity") * F.col("unit_price").cast("double"), "total_amount")
-    measures = [
-        F.expr("rint(least(greatest(double(discount_pct), 0), 25) / 5)"),
-        coarse_log(value, steps=2),
-        value.isNull(),
-        coarse_log("quantity", steps=3),
-        F.hour("order_date") < NIGHT_ENDS_AT_HOUR,
-    ]
-    levels = {"tier": _commonest(tiers, "tier"), "category": _commonest(shelves, "category")}
-    is_past = day_of("order_date") < F.lit(learn_before)
-    risk = fit_chance(known.where(is_past), is_cancelled(), measures, levels)
-    return known.where(~is_past).select(
-        "order_id", is_cancelled().alias("is_cancelled"), risk.alias("risk")
+    discount = F.coalesce(F.col("discount_pct").cast("double"), F.lit(0))
+    measures = {
+        "discount": F.rint(discount / 5),
+        "unusual_discount": F.rint(F.greatest(discount - USUAL_DISCOUNT_PCT, F.lit(0)) / 5),
+        "value": coarse_log(value, steps=2),
+        "has_no_value": value.isNull(),
+        "units": coarse_log("quantity", steps=3),
+        "is_at_night": F.hour("order_date") < NIGHT_ENDS_AT_HOUR,
+    }
+    described = materialize(
+        known.select(
+            "order_id",
+            "tier",
+            "category",
+            is_cancelled().alias("is_cancelled"),
+            (day_of("order_date") < F.lit(learn_before)).alias("is_past"),
+            *(measure.alias(name) for name, measure in measures.items()),
+        )
     )
+    outcome = F.when(F.col("is_past"), F.col("is_cancelled"))
+    encoded = with_level_odds(described, outcome, "tier", "category", spread="order_id")
+    features = list(map(F.col, [*measures, "tier_odds", "category_odds"]))
+    risk = fit_chance(encoded.where("is_past"), outcome, features)
+    return encoded.where("NOT is_past").select("order_id", "is_cancelled", risk.alias("risk"))
 
 
 def repeat_purchase_scores(orders: DataFrame, as_of: date, horizon: timedelta) -> DataFrame:
@@ -83,8 +94,3 @@ def _buying_history(visits: DataFrame, as_of: date, horizon: timedelta) -> DataF
 def _one_per_id(dimension: DataFrame, key: str, column: str) -> DataFrame:
     """One lower-cased value per id, so that a repeated id does not multiply its orders."""
     return materialize(dimension.groupBy(key).agg(F.min(F.lower(column)).alias(column)))
-
-
-def _commonest(dimension: DataFrame, column: str) -> list[str]:
-    levels = dimension.groupBy(column).count().dropna().orderBy(F.desc("count"), column)
-    return [level for level, _ in levels.take(COMMON_LEVELS)]

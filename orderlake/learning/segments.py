@@ -13,28 +13,31 @@ from pyspark.sql import functions as F
 from orderlake.sources.scratch import materialize
 
 MEASURES = ("recency_days", "frequency", "monetary")
-MAX_ITERATIONS = 50
 # Centres have settled once none moves by more than this many standard deviations.
 TOLERANCE = 0.005
-HISTOGRAM_CELLS = 5000
+# The histogram has so many cells on either side of each mean, and the outermost are open-ended.
+CELLS_PER_SIDE = 20
+CELL_WIDTH = 0.25
 RESTARTS = 10
 
 _AXES = tuple(f"{name}_z" for name in MEASURES)
 
 
 def segment_buyers(buyers: DataFrame, segments: int = 5) -> DataFrame:
-    """Add a `segment` to rows of `rfm_measures`, numbered from 0 by rising spend."""
+    """Add a `segment` to rows of `rfm_measures`, numbered from 0 by rising spend.
+
+    Each step lowers the squared distances by at least the square of its move, so the centres settle.
+    """
     points = _standardized(materialize(buyers))
     centres = _starting_centres(points, segments)
     if not len(centres):
         return buyers.withColumn("segment", F.lit(0))
-    for _ in range(MAX_ITERATIONS):
+    shift = TOLERANCE
+    while shift >= TOLERANCE:
         moved = centres.copy()
         for segment, *mean in points.groupBy(_nearest(centres)).agg(*_means()).collect():
             moved[segment] = mean
         centres, shift = moved, np.abs(moved - centres).max()
-        if shift < TOLERANCE:
-            break
     by_spend = centres[np.lexsort(centres.T)]
     return points.withColumn("segment", _nearest(by_spend)).drop(*_AXES)
 
@@ -51,22 +54,31 @@ def _standardized(buyers: DataFrame) -> DataFrame:
 
 
 def _starting_centres(points: DataFrame, segments: int) -> np.ndarray:
-    """The best of several k-means runs on the fullest cells of a histogram of the points."""
-    for width in (0.25, 0.01, 1e-7):
-        cells = points.groupBy(*(F.floor(F.col(axis) / width) for axis in _AXES))
-        cells = cells.agg(F.count("*").alias("buyers"), *_means()).select("buyers", *_AXES)
-        fullest = cells.orderBy(F.desc("buyers"), *_AXES).take(HISTOGRAM_CELLS)
-        if len(fullest) >= 10 * segments:
-            break
-    histogram = np.array(fullest, dtype=float).reshape(-1, 1 + len(_AXES))
+    """The best of several k-means runs on a histogram of all the points, whose size is fixed."""
+    steps = (F.floor(F.col(axis) / CELL_WIDTH) for axis in _AXES)
+    cell = (F.greatest(F.least(step, F.lit(CELLS_PER_SIDE)), F.lit(-CELLS_PER_SIDE)) for step in steps)
+    cells = points.groupBy(*cell).agg(F.count("*").alias("buyers"), *_means())
+    histogram = np.array(sorted(cells.select("buyers", *_AXES).collect()), dtype=float)
+    histogram = histogram.reshape(-1, 1 + len(_AXES))
     weights, places = histogram[:, 0], histogram[:, 1:]
     if len(distinct := np.unique(places, axis=0)) <= segments:
-        return distinct
+        return _with_furthest_points(points, distinct, segments)
     random = np.random.default_rng(0)
     runs = [_weighted_kmeans(places, weights, segments, random) for _ in range(RESTARTS)]
     return min(runs, key=lambda run: run[0])[1]
 
 
+def _with_furthest_points(points: DataFrame, centres: np.ndarray, segments: int) -> np.ndarray:
+    """Fill too few centres up with the points that are furthest from them, while there are any."""
+    while 0 < len(centres) < segments:
+        furthest = F.max(F.array(F.array_min(_squared_distances(centres)), *_AXES))
+        distance, *place = points.agg(furthest).first()[0]
+        if distance < 1e-12:
+            break
+        centres = np.vstack([centres, place])
+    return centres
+
+
 def _weighted_kmeans(
     places: np.ndarray, weights: np.ndarray, segments: int, random: np.random.Generator
 ) -> tuple[float, np.ndarray]:
@@ -79,13 +91,12 @@ def _weighted_kmeans(
     for _ in range(segments):
         centres = np.vstack([centres, random.choice(places, p=chances / chances.sum())])
         chances = weights * distances(centres).min(axis=1)
-    for _ in range(MAX_ITERATIONS):
+    before = np.inf
+    while np.abs(centres - before).max() >= TOLERANCE:
         nearest, before = distances(centres).argmin(axis=1), centres.copy()
         for segment in np.unique(nearest):
             members = nearest == segment
             centres[segment] = np.average(places[members], axis=0, weights=weights[members])
-        if np.array_equal(before, centres):
-            break
     return weights @ distances(centres).min(axis=1), centres
 
 
@@ -93,10 +104,14 @@ def _means() -> list[Column]:
     return [F.round(F.avg(axis), 7).alias(axis) for axis in _AXES]
 
 
-def _nearest(centres: np.ndarray) -> Column:
+def _squared_distances(centres: np.ndarray) -> Column:
     def squared_distance(centre: list[float]) -> Column:
         gaps = (f"({axis} - {value:.17e})" for axis, value in zip(_AXES, centre, strict=True))
         return F.expr(" + ".join(f"{gap} * {gap}" for gap in gaps))
 
-    distances = F.array(*map(squared_distance, centres.tolist()))
+    return F.array(*map(squared_distance, centres.tolist()))
+
+
+def _nearest(centres: np.ndarray) -> Column:
+    distances = _squared_distances(centres)
     return (F.array_position(distances, F.array_min(distances)) - 1).cast("int").alias("segment")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import logging
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +13,8 @@ from orderlake.operators.joins import lookup
 from orderlake.operators.pairs import at_both_ends
 from orderlake.sources.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 # Iterations that run as one plan share one shuffle of the edges.
 ITERATIONS_PER_PLAN = 5
 # An owner's vote grows with the cube of the items behind it, up to this many.
@@ -80,7 +83,7 @@ def page_rank(links: DataFrame, damping: float = 0.85, iterations: int = 20) ->
     return scores
 
 
-def item_communities(links: DataFrame, iterations: int = 4) -> DataFrame:
+def item_communities(links: DataFrame, max_iterations: int = 50) -> DataFrame:
     """Each item's number of `owners`, and a `label` that items with the same owners share.
 
     `links` has distinct, stored `owner` and `item` rows. This is label propagation (Raghavan,
@@ -89,13 +92,16 @@ def item_communities(links: DataFrame, iterations: int = 4) -> DataFrame:
 
     Owners start with the label of any one of their items. After that, an owner's vote for an item
     counts only the other items that have the label, or an item would keep confirming itself.
+
+    It ends when every label is the one of two iterations before. The few items that still swing
+    between two labels take the lower. If `max_iterations` come first, a warning says so.
     """
     hot = HotKeys(links, "owner", "item")
     items = materialize(links.groupBy("item").agg(F.count("*").alias("owners")))
-    items = items.withColumn("label", F.col("item"))
-    for iteration in range(iterations):
+    items = items.withColumns({"label": F.col("item"), "before": F.col("item")})
+    for iteration in range(max_iterations):
         volumes = items.groupBy("label").agg(F.sum("owners").alias("volume"))
-        sized = lookup(items.select("item", "label"), volumes, "label", spread="item")
+        sized = lookup(items.select("item", "label", "before"), volumes, "label", spread="item")
         labelled = lookup(links, sized, "item", spread="owner", hot=hot, sized_like=items)
         if iteration == 0:
             any_label = F.min_by(F.struct("label", "volume"), F.xxhash64("label")).alias("choice")
@@ -106,11 +112,20 @@ def item_communities(links: DataFrame, iterations: int = 4) -> DataFrame:
             other_items = F.expr("choice.voters - if(label = choice.label, 1, 0)")
             vote = F.pow(F.least(other_items, F.lit(CONVINCING_ITEMS)), 3).cast("int")
         ballots = lookup(labelled, materialize(owners), "owner", spread="item", hot=hot)
-        ballots = ballots.select("item", "choice.label", "choice.volume", vote.alias("vote"))
+        ballots = ballots.select(
+            F.expr("struct(item, label AS before, before AS earlier) AS voted_on"),
+            "choice.label",
+            "choice.volume",
+            vote.alias("vote"),
+        )
         items = materialize(
-            _choices(ballots, "item").selectExpr("item", "links AS owners", "choice.*")
+            _choices(ballots, "voted_on").selectExpr("voted_on.*", "links AS owners", "choice.*")
         )
-    return items.selectExpr("item", "owners", "if(voters > 1, label, NULL) AS label")
+        if not (moving := items.where("label != earlier").count()):
+            break
+    else:
+        log.warning("%d labels had not settled after %d iterations", moving, max_iterations)
+    return items.selectExpr("item", "owners", "if(voters > 1, least(label, before), NULL) AS label")
 
 
 def _choices(ballots: DataFrame, node: str) -> DataFrame:

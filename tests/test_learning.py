@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 
 from orderlake.dataset import Dataset
 from orderlake.learning import assortment, demand, outliers, propensity, queries, segments
+from orderlake.operators.graphs import item_communities
 from orderlake.plans.staging import clean_customers, clean_orders, clean_products
 from orderlake.reports.customers import rfm_measures
+from orderlake.sources.scratch import control_rows, materialize
 from tests.support import (
     assert_same_rows,
     customer,
@@ -64,6 +66,25 @@ def test_cancellation_risk_beats_ranking_by_discount_and_is_calibrated(spark, sh
     assert np.mean(risks) == pytest.approx(np.mean(cancelled), abs=0.03)
 
 
+def test_a_rare_and_risky_category_among_thirty_is_found(spark):
+    random = Random(3)
+    shelves = [product(n, category=f"Shelf {n % 29}") for n in range(87)]
+    shelves.append(product(99, category="Zips"))
+    rows = []
+    for n in range(6000):
+        item = 99 if n % 97 == 0 else random.randrange(87)
+        status = "cancelled" if random.random() < (0.7 if item == 99 else 0.05) else "shipped"
+        rows.append(order(n, product_id=item, status=status, order_date=f"2026-0{3 + n % 4}-10"))
+    risks = propensity.cancellation_risks(
+        clean_orders(extract(spark, "order_history", rows)),
+        clean_customers(extract(spark, "crm_customers", [])),
+        clean_products(extract(spark, "product_catalog", shelves)),
+        JUNE,
+    ).collect()
+    assert len(risks) == 1500
+    assert all((row.risk > 0.4) == (row.order_id % 97 == 0) for row in risks)
+
+
 def test_repeat_purchase_scores_beat_ranking_by_recency_and_are_calibrated(spark, shop):
     rows = queries.repeat_purchase_score(spark, shop).collect()
     _, recency, bought, scores = zip(*rows, strict=True)
@@ -82,6 +103,12 @@ def test_segments_are_tight_and_settled(spark, shop):
     assert distances[np.arange(len(own)), own].sum() <= 0.32 * (points**2).sum()
 
 
+def test_buyers_crowded_into_two_cells_still_fill_five_segments(spark):
+    rows = [(n, 9, 2, 1000 + n / 100) for n in range(200)] + [(200, 9, 2, 1e12)]
+    buyers = control_rows(spark, rows, "id int, recency_days int, frequency int, monetary double")
+    assert {row.segment for row in segments.segment_buyers(buyers).collect()} == set(range(5))
+
+
 def recommendations(spark, folder):
     """Each buyer's list, having checked that it is whole, in order and new to them."""
     owned = purchases_by_customer(folder, "order_date < '2026-07-01'")
@@ -125,6 +152,24 @@ def test_families_recover_planted_tastes_despite_a_shared_account(spark):
     assert sorted(found.values(), key=min) == [*map(set, tastes), {40}]
 
 
+def test_every_family_that_a_buyer_bought_from_is_recommended_from(spark):
+    bought = [(buyer, 3 * (buyer % 20) + n, 1) for buyer in range(100) for n in range(3)]
+    bought += [(999, 3 * family + n, 1) for family in (16, 17, 18, 19) for n in range(2)]
+    purchases = materialize(control_rows(spark, bought, "customer_id int, product_id int, times int"))
+    offered = assortment.recommend(purchases, 4).where("customer_id = 999").select("product_id")
+    assert rows_of(offered) == [(50,), (53,), (56,), (59,)]
+
+
+def test_labels_settle_or_a_warning_says_that_they_did_not(spark, caplog):
+    random = Random(5)
+    pairs = [(owner, owner % 4 * 9 + n) for owner in range(80) for n in random.sample(range(9), 3)]
+    links = materialize(control_rows(spark, pairs, "owner int, item int"))
+    item_communities(links)
+    assert "had not settled" not in caplog.text
+    item_communities(links, max_iterations=1)
+    assert "had not settled after 1 iterations" in caplog.text
+
+
 def test_best_sellers_do_not_pull_the_catalog_into_one_family(spark):
     products = queries.product_families(spark, data_dir("sf0.01")).collect()
     sizes = [row.family_size for row in products]
