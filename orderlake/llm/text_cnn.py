@@ -12,6 +12,7 @@ from string import punctuation
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from orderlake.llm.documents import BLANKS
 from orderlake.llm.words import Words, is_new, offsets, spelling, text_slices
@@ -74,15 +75,16 @@ class TextCnn:
     def fit(self, examples: pa.Table, seed: int = 0) -> TextCnn:
         """Train on `text` and a `label` of 0 or 1, by Adam on batches that hold both equally."""
         labels = examples["label"].to_numpy()
-        classes = [np.flatnonzero(labels == label) for label in np.unique(labels)]
+        # Batches are drawn by the order of the texts, so that the order of the rows plays no part.
+        in_order = pc.sort_indices(examples["text"]).to_numpy()
+        classes = [in_order[labels[in_order] == label] for label in np.unique(labels)]
         if len(classes) < 2:
             self.output_bias[:] = 4 if labels.any() else -4
             return self
-        batches = text_slices(examples.to_batches())
-        texts = [slots for batch in batches for slots in word_slots(batch["text"])]
         counts = np.zeros((2, COUNTED_SLOTS), np.float32)
-        for slots, label in zip(texts, labels, strict=True):
-            counts[label, slots] += 1
+        for batch in text_slices(examples.to_batches()):
+            for slots, label in zip(word_slots(batch["text"]), batch["label"].to_numpy(), strict=True):
+                counts[label, slots] += 1
         share = float(labels.mean())
         self.evidence[1:] = _log_ratio(*counts[:, 1:], share)
 
@@ -90,7 +92,7 @@ class TextCnn:
         adam = _Adam([self.filters, self.filter_bias, self.output, self.output_bias])
         for _ in range(STEPS):
             chosen = np.concatenate([random.choice(rows, BATCH_TEXTS // 2) for rows in classes])
-            slots, starts = _joined([texts[row] for row in chosen])
+            slots, starts = _joined(word_slots(pa.array([examples["text"][row] for row in chosen])))
             own = np.repeat(labels[chosen] == 1, np.diff(starts, append=slots.shape[1]))
             evidence = _log_ratio(counts[0].take(slots) - ~own, counts[1].take(slots) - own, share)
             gradients, rows, changes = self.gradients(

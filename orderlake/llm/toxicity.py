@@ -11,9 +11,9 @@ rejected. Null is a language like any other; one without labels gets the thresho
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -35,41 +35,29 @@ THRESHOLD_INERTIA = 4
 
 @dataclass(frozen=True)
 class ToxicityClassifier:
-    """A fitted `model`, and the `unseen_labels` (`doc_id`, `label`) left to calibrate it on."""
+    """A `model`, the number of `examples` that it was fitted on, and its languages' `thresholds`."""
 
     model: TextCnn
-    unseen_labels: DataFrame
+    examples: int
+    thresholds: DataFrame
 
     def verdicts(self, docs: DataFrame) -> DataFrame:
-        """Per row: `doc_id`, `score`, the `threshold` of its `lang`, and whether it is `rejected`.
+        """Per row: `doc_id`, `score`, the `threshold` of its `lang`, and whether it is `rejected`."""
+        return self._judged(docs).select("doc_id", "language.lang", "score", "threshold", "rejected")
 
-        `row_hash` tells apart rows that share an id.
-        """
-        model = self.model
-
-        def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in text_slices(batches):
-                scores = pa.array(model.scores(batch["text"]))
-                yield batch.drop_columns("text").append_column("score", scores)
+    def drop_toxic(self, docs: DataFrame) -> DataFrame:
+        """The rows that are not rejected, unchanged. They are judged where they lie."""
+        return self._judged(docs).where("NOT rejected").select("row.*")
 
-        rows = document_rows(docs).select("doc_id", _row_hash(), _language(), "text")
-        schema = f"{rows.drop('text').schema.toDDL()}, score double"
-        scored = materialize(rows.mapInArrow(score, schema))
-        thresholds = materialize(calibrate(scored.join(self.unseen_labels, "doc_id")))
+    def _judged(self, docs: DataFrame) -> DataFrame:
+        rows = document_rows(docs).select("*", _language())
         return (
-            lookup(scored, thresholds, "language", spread="row_hash")
+            lookup(rows, self.thresholds, "language", spread="doc_id")
             .fillna({"threshold": 0.5})
-            .select("doc_id", "row_hash", "language.lang", "score", "threshold")
+            .withColumn("score", _score(self.model))
             .withColumn("rejected", F.col("score") >= F.col("threshold"))
         )
 
-    def drop_toxic(self, docs: DataFrame) -> DataFrame:
-        """The rows that are not rejected, unchanged."""
-        row_key = F.struct("doc_id", "row_hash").alias("row_key")
-        rejected = materialize(self.verdicts(docs).where("rejected").select(row_key).distinct())
-        rows = document_rows(docs).select("*", _row_hash()).select(row_key, "row")
-        return rows.join(rejected, "row_key", "left_anti").select("row.*")
-
 
 def fit_classifier(
     docs: DataFrame,
@@ -102,11 +90,16 @@ def fit_classifier(
         .where(F.col("bytes_so_far") <= max_bytes)
         .select("doc_id")
     )
-    examples = sample.join(F.broadcast(fitted), "doc_id")
     # Copies of a text count once, or its rarest words would pass for evidence of its label.
-    examples = examples.groupBy("text").agg(F.max("label").alias("label")).toArrow().sort_by("text")
-    unseen = known.join(F.broadcast(fitted), "doc_id", "left_anti").drop("draw")
-    return ToxicityClassifier(TextCnn(seed).fit(examples, seed), unseen)
+    distinct = sample.join(F.broadcast(fitted), "doc_id").groupBy("text")
+    examples = distinct.agg(F.max("label").alias("label")).toArrow()
+    model = TextCnn(seed).fit(examples, seed)
+
+    # Texts are scored where they lie, so that only scores are shuffled to meet their labels.
+    scores = document_rows(docs).select("doc_id", _language(), _score(model).alias("score"))
+    unseen = known.join(F.broadcast(fitted), "doc_id", "left_anti")
+    thresholds = materialize(calibrate(scores.join(unseen, "doc_id")))
+    return ToxicityClassifier(model, len(examples), thresholds)
 
 
 def calibrate(scored: DataFrame) -> DataFrame:
@@ -115,9 +108,8 @@ def calibrate(scored: DataFrame) -> DataFrame:
     Only a histogram is shuffled. Raising the threshold over a step adds that step's toxic rows to
     the mistakes and takes its clean rows off them.
     """
-    counts = scored.groupBy("language", F.floor(F.col("score") * THRESHOLD_STEPS).alias("step")).agg(
-        F.sum(2 * F.col("label") - 1).alias("added")
-    )
+    step = F.floor(F.col("score") * THRESHOLD_STEPS).alias("step")
+    counts = scored.groupBy("language", step).agg(F.sum(2 * F.col("label") - 1).alias("added"))
     every_step = F.explode(F.sequence(F.lit(0), F.lit(THRESHOLD_STEPS - 2))).alias("step")
     threshold = (F.col("step") + 1) / THRESHOLD_STEPS
     added = F.coalesce(F.try_element_at("histogram", F.col("step")), F.lit(0))
@@ -138,5 +130,10 @@ def _language() -> Column:
     return F.struct(F.col("row.lang").cast("string").alias("lang")).alias("language")
 
 
-def _row_hash() -> Column:
-    return F.xxhash64("doc_id", "text", "row.lang").alias("row_hash")
+def _score(model: TextCnn) -> Column:
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        batches = text_slices([pa.record_batch({"text": texts})])
+        return pa.array(np.concatenate([[], *(model.scores(batch["text"]) for batch in batches)]))
+
+    return score("text")

@@ -12,7 +12,7 @@ from orderlake.llm.text_cnn import TextCnn, word_slots
 from orderlake.llm.toxicity import calibrate, fit_classifier
 from orderlake.llm.words import offsets
 from tests.llm.corpus import frame, odd_texts, prose, with_clashing_columns
-from tests.support import arrow_table, assert_same_rows, data_dir
+from tests.support import arrow_table, assert_same_rows, data_dir, plan_of
 
 
 def example(number):
@@ -61,13 +61,13 @@ def test_one_word_at_the_end_of_a_long_text_is_caught_and_odd_rows_stay(spark, t
     classifier = fit_classifier(*training)
     assert all(0 <= row.score <= 1 for row in classifier.verdicts(docs).collect())
     kept = classifier.drop_toxic(docs)
-    assert kept.dtypes == docs.dtypes
+    assert kept.dtypes == docs.dtypes and "hashpartitioning" not in plan_of(kept)
     assert_same_rows(kept.select("doc_id", "text"), [row[:2] for row in clean])
 
 
-def test_the_sample_is_bounded_and_all_other_labels_calibrate(training):
-    assert 350 <= fit_classifier(*training, max_rows=50).unseen_labels.count() < 400
-    assert 380 <= fit_classifier(*training, max_bytes=3000).unseen_labels.count() < 400
+def test_the_sample_is_bounded(training):
+    assert 0 < fit_classifier(*training, max_rows=50).examples <= 50
+    assert 0 < fit_classifier(*training, max_bytes=3000).examples <= 20
 
 
 def test_each_language_gets_the_threshold_that_separates_it(spark):
