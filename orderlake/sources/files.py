@@ -40,6 +40,11 @@ class Files:
         system, location = self._locate(path)
         return system.exists(location)
 
+    def qualified(self, path: str) -> str:
+        """The absolute path with its scheme, which means the same on every machine."""
+        system, location = self._locate(path)
+        return system.makeQualified(location).toString()
+
     def describe(self, path: str) -> Entry:
         """The entry at `path`; a missing path raises FileNotFoundError."""
         system, location = self._locate(path)
