@@ -35,19 +35,21 @@ SMOOTHING = 10
 _CHANNELS = len(LOOKUPS) + LEARNED_CHANNELS
 _FILTERS = len(WIDTHS) * FILTERS_PER_WIDTH
 _REACH = max(WIDTHS)
+# However long a text is, only so many of its windows are in memory at a time.
+_WINDOWS = 1 << 15
 _SPELLING = spelling(fold_case=True, separators=BLANKS + punctuation)
 
 
 def word_slots(texts: pa.Array) -> list[np.ndarray]:
     """Per text, its words' hash slots, with a row per lookup and a column per word.
 
-    Slot 0 is padding, of which each text ends with enough to keep filters out of the next one.
+    Slot 0 is padding, of which each text begins with enough to keep the one before out of it.
     """
     words = Words(texts, _SPELLING)
     hashes = [words.hashes(limit).astype(np.uint32) + kind for kind, limit in enumerate(LOOKUPS)]
     slots = np.maximum(np.stack(hashes) & (COUNTED_SLOTS - 1), 1)
-    padded = np.insert(slots, np.repeat(words.bounds[1:], _REACH), 0, axis=1)
-    return np.split(padded, offsets(words.counts + _REACH)[1:-1], axis=1)
+    padded = np.insert(slots, np.repeat(words.bounds[:-1], _REACH - 1), 0, axis=1)
+    return np.split(padded, offsets(words.counts + _REACH - 1)[1:-1], axis=1)
 
 
 class TextCnn:
@@ -69,8 +71,14 @@ class TextCnn:
     def scores(self, texts: pa.Array) -> np.ndarray:
         """The probability of the positive label for each whole text."""
         slots, starts = _joined(word_slots(texts))
-        _, responses = self._convolve(self.evidence.take(slots), slots)
-        return self._decide(np.maximum.reduceat(responses, starts, axis=1))[1]
+        peaks = np.full((_FILTERS, len(starts)), -np.inf)
+        for start in range(0, slots.shape[1], _WINDOWS):
+            part = slots[:, start : start + _WINDOWS + _REACH - 1]
+            responses = self._convolve(self.evidence.take(part), part)[1][:, :_WINDOWS]
+            first, end = np.searchsorted(starts, [start + 1, start + _WINDOWS]) - [1, 0]
+            found = np.maximum.reduceat(responses, (starts[first:end] - start).clip(0), axis=1)
+            peaks[:, first:end] = np.maximum(peaks[:, first:end], found)
+        return self._decide(peaks)[1]
 
     def fit(self, examples: pa.Table, seed: int = 0) -> TextCnn:
         """Train on `text` and a `label` of 0 or 1, by Adam on batches that hold both equally."""
@@ -90,7 +98,7 @@ class TextCnn:
 
         random = np.random.default_rng(seed)
         adam = _Adam([self.filters, self.filter_bias, self.output, self.output_bias])
-        for _ in range(STEPS):
+        for rate in np.linspace(1, 0, STEPS, endpoint=False):
             chosen = np.concatenate([random.choice(rows, BATCH_TEXTS // 2) for rows in classes])
             slots, starts = _joined(word_slots(pa.array([examples["text"][row] for row in chosen])))
             own = np.repeat(labels[chosen] == 1, np.diff(starts, append=slots.shape[1]))
@@ -98,8 +106,8 @@ class TextCnn:
             gradients, rows, changes = self.gradients(
                 evidence * (slots > 0), slots, starts, labels[chosen]
             )
-            adam.step(gradients)
-            np.subtract.at(self.embeddings.T, rows, EMBEDDING_RATE * changes)
+            adam.step(gradients, rate * FILTER_RATE)
+            np.subtract.at(self.embeddings.T, rows, rate * EMBEDDING_RATE * changes)
             self.embeddings[:, 0] = 0
         return self
 
@@ -146,9 +154,9 @@ class _Adam:
         self._states = [(part, np.zeros_like(part), np.zeros_like(part)) for part in weights]
         self._steps = 0
 
-    def step(self, gradients: list[np.ndarray]) -> None:
+    def step(self, gradients: list[np.ndarray], rate: float) -> None:
         self._steps += 1
-        rate = FILTER_RATE * np.sqrt(1 - 0.999**self._steps) / (1 - 0.9**self._steps)
+        rate *= np.sqrt(1 - 0.999**self._steps) / (1 - 0.9**self._steps)
         for (weights, mean, square), gradient in zip(self._states, gradients, strict=True):
             mean += 0.1 * (gradient - mean)
             square += 0.001 * (gradient**2 - square)

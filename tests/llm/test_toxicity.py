@@ -65,6 +65,13 @@ def test_one_word_at_the_end_of_a_long_text_is_caught_and_odd_rows_stay(spark, t
     assert_same_rows(kept.select("doc_id", "text"), [row[:2] for row in clean])
 
 
+def test_a_score_does_not_depend_on_the_texts_beside_it(training):
+    model = fit_classifier(*training).model
+    texts = ["", "grumpf0", example(1), "grumpf1 w1", "w2 " * 32_700 + example(5), "", "w3"]
+    alone = [model.scores(pa.array([text]))[0] for text in texts]
+    assert model.scores(pa.array(texts)) == pytest.approx(alone, abs=1e-6)
+
+
 def test_the_sample_is_bounded(training):
     assert 0 < fit_classifier(*training, max_rows=50).examples <= 50
     assert 0 < fit_classifier(*training, max_bytes=3000).examples <= 20
