@@ -39,7 +39,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack_batches(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Assign every sequence to a batch, keeping the training order within each length bucket."""
-    return plan_batches(docs, order=stored_order())
+    return plan_batches(docs, order=stored_order(docs))
 
 
 STAGES = [

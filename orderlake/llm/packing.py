@@ -14,6 +14,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 import numpy as np
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -139,13 +140,14 @@ def optimal_bounds(histogram: Mapping[int, int], buckets: int) -> list[int]:
     return bounds[::-1]
 
 
-def stored_order() -> Column:
-    """The order in which rows lie in their files, to pack a sorted table as it was written."""
-    return F.struct(
-        F.substring_index(F.input_file_name(), "/", -1).alias("file"),
-        F.input_file_block_start().alias("block"),
-        F.monotonically_increasing_id().alias("row"),
-    )
+def stored_order(docs: DataFrame) -> Column:
+    """The order in which the rows lie in their files, or their own order if they have none."""
+    place = F.monotonically_increasing_id()
+    try:
+        file = docs.metadataColumn("_metadata")
+    except AnalysisException:
+        return place
+    return F.struct(file["file_name"], file["file_block_start"], place)
 
 
 def _identity() -> list[Column]:

@@ -89,7 +89,7 @@ def remove_repeated_passages(
     holders = texts.join(matched, "doc_key").withColumn("holder", id_order())
     spans = (
         by_range(holders.mapInArrow(search.suffixes, _SUFFIXES))
-        .sortWithinPartitions("seed", "right", "left", "holder")
+        .sortWithinPartitions("seed", "right", "left", "holder", "doc_key", "position")
         .mapInArrow(search.compare, _SPANS)
     )
     shared = _settled(spans).groupBy("doc_key").agg(F.collect_list("span").alias("spans"))

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import hashlib
 import posixpath
+import re
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -22,10 +23,12 @@ from orderlake.sources.files import Files, draft_beside
 _MANIFEST = "manifest"
 
 
-def require_unused(spark: SparkSession, folder: str) -> None:
-    """Refuse a folder that holds a finished output. One that a failed run left may be used again."""
-    if Files(spark).names(posixpath.join(folder, _MANIFEST)):
+def output_folder(spark: SparkSession, folder: str) -> str:
+    """The folder's full name. It may be one that a failed run left, but not a finished output."""
+    files = Files(spark)
+    if files.names(posixpath.join(folder, _MANIFEST)):
         raise FileExistsError(f"{folder} already holds a finished output")
+    return files.qualified(folder)
 
 
 def write_file(folder: str, suffix: str, content: bytes) -> str:
@@ -58,7 +61,7 @@ def write_manifest(files: DataFrame, folder: str) -> None:
 def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
     """The published files of a folder, each with its `path`."""
     files = spark.read.parquet(posixpath.join(folder, _MANIFEST))
-    return files.withColumn("path", F.concat(F.lit(posixpath.join(folder, "")), "name"))
+    return files.withColumn("path", F.concat(F.lit(f"{Files(spark).qualified(folder)}/"), "name"))
 
 
 def spread_files(files: DataFrame) -> DataFrame:
@@ -67,5 +70,6 @@ def spread_files(files: DataFrame) -> DataFrame:
 
 
 def _locate(path: str) -> tuple[FileSystem, str]:
-    """Paths are absolute or have a scheme. As in Hadoop, they are not percent-encoded."""
-    return FileSystem.from_uri(path if path.startswith("/") else quote(path, safe=":/@"))
+    """Hadoop's paths are not percent-encoded, and it has a name of its own for S3."""
+    uri = quote(re.sub("^s3a:", "s3:", path), safe=":/@")
+    return FileSystem.from_uri(path if path.startswith("/") else uri)

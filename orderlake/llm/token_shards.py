@@ -19,8 +19,8 @@ from orderlake.llm.documents import document_rows, id_order
 from orderlake.llm.ranges import by_range, offset_in_ranges, with_range
 from orderlake.llm.task_files import (
     open_file,
+    output_folder,
     read_manifest,
-    require_unused,
     spread_files,
     write_file,
     write_manifest,
@@ -44,7 +44,7 @@ def write_token_shards(
     shard_text_bytes: int = ENCODE_BYTES,
 ) -> TokenShards:
     """Tokenise `docs` into one wavelet matrix for every `shard_text_bytes` of text, at most."""
-    require_unused(docs.sparkSession, folder)
+    folder = output_folder(docs.sparkSession, folder)
     encoder = worker_encoder(docs.sparkSession, tokenizer_path)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

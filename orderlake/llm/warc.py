@@ -34,8 +34,8 @@ from pyspark.sql.types import StructType
 
 from orderlake.llm.task_files import (
     open_file,
+    output_folder,
     read_manifest,
-    require_unused,
     spread_files,
     write_file,
     write_manifest,
@@ -91,7 +91,7 @@ def write_archives(
     url is `about:blank`, and a null id counts as the smallest. Rows that repeat all three are one
     page.
     """
-    require_unused(pages.sparkSession, folder)
+    folder = output_folder(pages.sparkSession, folder)
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def write(captures: Iterator[dict]) -> Iterator[dict]:

@@ -60,10 +60,12 @@ def test_batches_are_full_within_the_budget_and_hold_every_token(spark, no_broad
     assert sorted(pieces.values()) == sorted(expected.values())
 
 
-def test_a_sorted_table_is_packed_in_its_stored_order(spark):
+@pytest.mark.parametrize("is_stored", [True, False])
+def test_a_sorted_table_is_packed_in_its_own_order(spark, is_stored):
     docs = frame(spark, [(n, "equal length") for n in range(300)])
-    stored = materialize(docs.repartitionByRange(5, F.desc("doc_id")).sortWithinPartitions(-docs.doc_id))
-    plan = plan_batches(stored, order=stored_order(), max_length=8, batch_tokens=64)
+    docs = docs.repartitionByRange(5, F.desc("doc_id")).sortWithinPartitions(F.desc("doc_id"))
+    docs = materialize(docs) if is_stored else docs
+    plan = plan_batches(docs, order=stored_order(docs), max_length=8, batch_tokens=64)
     in_turn = [row.doc_id for row in plan.orderBy("batch_id", "slot").collect()]
     assert in_turn == list(range(299, -1, -1))
 
