@@ -8,7 +8,6 @@ from urllib.parse import quote
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.functions.times import shop_time_literal
 from orderlake.jobs.loads import upsert_orders
 from orderlake.jobs.warehouse import Warehouse
 from orderlake.plans.facts import order_fact
@@ -60,8 +59,7 @@ def merge_arrivals(warehouse: Warehouse, arrivals: DataFrame) -> None:
 
 
 def _merge_since(warehouse: Warehouse, cutoff: datetime) -> None:
-    recent = warehouse.silver(clean_orders).where(F.col("updated_at") >= shop_time_literal(cutoff))
-    warehouse.fact.upsert(enriched(warehouse, recent))
+    warehouse.fact.upsert(enriched(warehouse, clean_orders(warehouse.orders.since(cutoff))))
 
 
 def _cutoff_of_run(warehouse: Warehouse, lookback: timedelta, run_id: str | None) -> datetime:

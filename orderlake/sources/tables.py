@@ -10,8 +10,9 @@ from __future__ import annotations
 import json
 from collections.abc import Sequence
 from datetime import datetime
+from itertools import dropwhile
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -147,19 +148,39 @@ class KeyedTable:
         part = self._recent if number else self._snapshot
         return self._scan(part.folder(number)).where("NOT deleted").drop("version", "deleted")
 
+    def since(self, time: datetime) -> DataFrame:
+        """The current rows from `time` on, by a `sort_by` column of shop times.
+
+        Each write notes its latest time, so all batches before the first that reaches `time` stay
+        closed. For a recent time those are the snapshot and most of the changes.
+        """
+        *older, last = self._folders()
+        first, *later = *dropwhile(lambda folder: self._latest_time(folder) < time, older), last
+        is_wanted = F.col(self.sort_by) >= shop_time_literal(time)
+        rows = self._scan(first).where(is_wanted)
+        if later:
+            changes = self._scan(*later)
+            # Of the changes that are not wanted themselves, the keys show what they replace.
+            others = changes.where(~is_wanted | F.isnull(self.sort_by)).select(*self.key, "version")
+            rows = (
+                rows.unionByName(changes.where(is_wanted))
+                .unionByName(others.withColumn("deleted", F.lit(True)), allowMissingColumns=True)
+                .withColumn("latest", F.max("version").over(Window.partitionBy(*self.key)))
+                .where("version = latest")
+            )
+        return rows.where("NOT deleted").drop("version", "latest", "deleted")
+
     def newest(self) -> datetime | None:
-        """The latest current value of a `sort_by` column of shop times, if there is any.
+        """The latest current time, if there is any.
 
-        Each write notes its own. Every row of the last batch is current, so the table is read only
-        if an earlier batch held a later time, which may have been replaced since.
+        Every row of the last batch is current, so rows are read only if an earlier batch held a
+        later time, which may have been replaced since.
         """
-        notes = [self._note(folder) for folder in self._folders()]
-        times = [datetime.fromisoformat(note.get("greatest") or "0001-01-01") for note in notes]
-        last = times[-1] if notes[-1].get("greatest") else None
-        if all(notes) and last == max(times):
+        *earlier, last = map(self._latest_time, self._folders())
+        is_noted = datetime.min < last < datetime.max
+        if is_noted and all(time <= last for time in earlier):
             return last
-        later = self.read().where(F.col(self.sort_by) >= shop_time_literal(times[-1]))
-        return later.agg(F.max(self.sort_by)).first()[0]
+        return self.since(last if is_noted else datetime.min).agg(F.max(self.sort_by)).first()[0]
 
     def query(self) -> str:
         """SQL for the current rows whenever it runs, to define views with."""
@@ -241,6 +262,11 @@ class KeyedTable:
         note = json.dumps({"greatest": seen.get["greatest"], "buckets": count})
         self._files.create_text(f"{part.folder(number)}/_note", note)
 
+    def _latest_time(self, folder: str) -> datetime:
+        """A time that no row of the batch is after."""
+        noted = self._note(folder).get("greatest", str(datetime.max))
+        return datetime.fromisoformat(noted) if noted else datetime.min
+
     def _note(self, folder: str) -> dict:
         path = f"{folder}/_note"
         return json.loads(self._files.first_line(path)) if self._files.exists(path) else {}

@@ -78,6 +78,17 @@ def test_the_newest_time_ignores_rows_that_were_replaced(spark, tmp_path, monkey
     assert table.newest() == at("2026-07-20")
 
 
+def test_recent_rows_are_read_without_opening_older_batches(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path / "times"), ["key"], "time")
+    for days in ({1: 10, 2: 10}, {3: 11}, {1: 20, 4: 20, 5: 20, 6: 19}, {4: 12, 5: None, 2: 21}):
+        rows = [(key, day and at(f"2026-07-{day}")) for key, day in days.items()]
+        table.upsert(control_rows(spark, rows, "key int, time timestamp_ntz"))
+    recent = table.since(at("2026-07-20"))
+    assert rows_of(recent) == [(1, at("2026-07-20")), (2, at("2026-07-21"))]
+    assert {path.split("/")[-2] for path in recent.inputFiles()} == {"batch=2", "batch=3"}
+    assert rows_of(table.since(at("2026-01-01"))) == rows_of(table.read().dropna())
+
+
 def test_forty_small_batches_are_merged_and_leave_the_snapshot_alone(spark, keyed):
     snapshot = sorted(Path(keyed.path).glob("*/*.parquet"))
     keyed.upsert(pairs(spark), replacing=pairs(spark, (3, 0)))
