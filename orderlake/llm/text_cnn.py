@@ -8,6 +8,7 @@ words are left out of those counts, so the filters learn on values like those of
 
 from __future__ import annotations
 
+import io
 from string import punctuation
 
 import numpy as np
@@ -68,6 +69,17 @@ class TextCnn:
         self.output = np.full(_FILTERS, 0.2, np.float32)
         self.output_bias = np.full(1, -4, np.float32)
 
+    def to_bytes(self) -> bytes:
+        """The weights as a NumPy archive."""
+        np.savez(stream := io.BytesIO(), **vars(self))
+        return stream.getvalue()
+
+    @classmethod
+    def from_bytes(cls, content: bytes) -> TextCnn:
+        model = cls()
+        vars(model).update(np.load(io.BytesIO(content)))
+        return model
+
     def scores(self, texts: pa.Array) -> np.ndarray:
         """The probability of the positive label for each whole text."""
         slots, starts = _joined(word_slots(texts))

@@ -11,6 +11,7 @@ rejected. Null is a language like any other; one without labels gets the thresho
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -92,14 +93,13 @@ def fit_classifier(
     )
     # Copies of a text count once, or its rarest words would pass for evidence of its label.
     distinct = sample.join(F.broadcast(fitted), "doc_id").groupBy("text")
-    examples = distinct.agg(F.max("label").alias("label")).toArrow()
-    model = TextCnn(seed).fit(examples, seed)
+    model, examples = _train(distinct.agg(F.max("label").alias("label")), seed)
 
     # Texts are scored where they lie, so that only scores are shuffled to meet their labels.
     scores = document_rows(docs).select("doc_id", _language(), _score(model).alias("score"))
     unseen = known.join(F.broadcast(fitted), "doc_id", "left_anti")
     thresholds = materialize(calibrate(scores.join(unseen, "doc_id")))
-    return ToxicityClassifier(model, len(examples), thresholds)
+    return ToxicityClassifier(model, examples, thresholds)
 
 
 def calibrate(scored: DataFrame) -> DataFrame:
@@ -125,6 +125,19 @@ def calibrate(scored: DataFrame) -> DataFrame:
     )
 
 
+def _train(sample: DataFrame, seed: int) -> tuple[TextCnn, int]:
+    """Fit on the bounded sample in a task, so that only the weights come back, and count it."""
+
+    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if received := list(batches):
+            examples = pa.Table.from_batches(received)
+            weights = TextCnn(seed).fit(examples, seed).to_bytes()
+            yield pa.record_batch({"weights": [weights], "examples": [len(examples)]})
+
+    trained = sample.repartition(1).mapInArrow(train, "weights binary, examples long").first()
+    return (TextCnn.from_bytes(trained.weights), trained.examples) if trained else (TextCnn(seed), 0)
+
+
 def _language() -> Column:
     """The language as a join key under which null equals null."""
     return F.struct(F.col("row.lang").cast("string").alias("lang")).alias("language")
