@@ -5,11 +5,8 @@ distinct runs of `width` words, or all its words as one if it has fewer. Two doc
 their sets' intersection is at least `min_percent` of their union. Shingles are compared by 64-bit
 hash, and documents with equal sets are joined as one.
 
-`first_pivots` makes the first regions. A region that is too large for a task is split across the
-cluster into the Voronoi regions of sampled pivots, again and again, and tasks go on splitting in
-memory; see `voronoi`. A large region that no split shrinks is a crowd of near copies. Its core is
-linked by the triangle inequality alone, and the rest is compared in tiles of bounded size. Tasks
-return a count and one edge per member, never the pairs.
+`first_pivots` makes the first regions, `regions` joins them across the cluster, and `voronoi` has
+the split by pivots and windows that is used at every level from there on.
 
 A null or blank text has an empty set and no links. Rows that repeat id and text are one document.
 A component's id is null only if none of its documents has an id.
@@ -17,40 +14,33 @@ A component's id is null only if none of its documents has an id.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from itertools import groupby, islice
-from operator import itemgetter
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.llm.documents import distinct_documents, id_order
 from orderlake.llm.first_pivots import profile_documents
-from orderlake.llm.shingles import distances_to, shingle_sets
-from orderlake.llm.voronoi import PIVOTS, WORTHWHILE, Member, assign, in_core, join_region
-from orderlake.llm.words import offsets, text_slices
+from orderlake.llm.regions import MEMBER_LOAD, TASK_LOAD, RegionJoin
 from orderlake.operators.graphs import connected_components
-from orderlake.operators.joins import lookup, union_all
+from orderlake.operators.joins import lookup
 from orderlake.sources.scratch import materialize
 
 WIDTH = 5
 MIN_PERCENT = 80
-# A member's load is its shingles and this much more, so a task's load also bounds its members.
-MEMBER_LOAD = 2_000
-TASK_LOAD = 3_000_000
-
-_MEMBER = ["node", "copies", "load", "marks", "text"]
 
 
 def similarity_groups(
-    docs: DataFrame, width: int = WIDTH, min_percent: int = MIN_PERCENT, task_load: int = TASK_LOAD
+    docs: DataFrame,
+    width: int = WIDTH,
+    min_percent: int = MIN_PERCENT,
+    *,
+    count_links: bool = True,
+    task_load: int = TASK_LOAD,
 ) -> DataFrame:
     """Per document: `doc_key`, `doc_id`, `n_shingles`, `component_id`, `n_links` and `kept`.
 
     The component's id is the smallest that links lead to, and that document is the one kept.
-    `n_links` counts the documents linked directly, copies included.
+    `n_links` counts the documents linked directly, copies included. Without `count_links` it is
+    left out, and the many near copies of one original are then not compared with each other at all.
     """
     if width < 1 or not 0 < min_percent <= 100:
         raise ValueError("a shingle needs a word, and the similarity must be 1 to 100 percent")
@@ -66,7 +56,8 @@ def similarity_groups(
         )
         .withColumn("node", F.col("first.doc_key"))
     )
-    links = materialize(_join_regions(_first_regions(nodes), width, min_percent, task_load))
+    join = RegionJoin(width, min_percent, task_load, count_links)
+    links = materialize(join.links(_first_regions(nodes)))
 
     edges = links.where("node != partner").selectExpr("node AS a", "partner AS b").distinct()
     counts = links.groupBy("node").agg(F.sum("links").alias("links"))
@@ -83,7 +74,7 @@ def similarity_groups(
     leaders = labelled.groupBy("component").agg(F.min("first").alias("leader"))
     led = lookup(labelled, leaders, "component", spread="digest", sized_like=labelled)
     grouped = profiles.where("digest IS NOT NULL")
-    return (
+    groups = (
         lookup(grouped, led, "digest", spread="doc_key", sized_like=labelled)
         .unionByName(profiles.where("digest IS NULL"), allowMissingColumns=True)
         .selectExpr(
@@ -95,15 +86,16 @@ def similarity_groups(
             "coalesce(leader.doc_key, doc_key) = doc_key AS kept",
         )
     )
+    return groups if count_links else groups.drop("n_links")
 
 
 def drop_near_copies(
     docs: DataFrame, width: int = WIDTH, min_percent: int = MIN_PERCENT
 ) -> DataFrame:
     """One unchanged row for each group of linked documents: that with the smallest id."""
-    dropped = similarity_groups(docs, width, min_percent).where("NOT kept").select("doc_key")
-    kept = distinct_documents(docs).join(materialize(dropped), "doc_key", "left_anti")
-    return kept.select("row.*")
+    groups = similarity_groups(docs, width, min_percent, count_links=False)
+    dropped = materialize(groups.where("NOT kept").select("doc_key"))
+    return distinct_documents(docs).join(dropped, "doc_key", "left_anti").select("row.*")
 
 
 def _first_regions(nodes: DataFrame) -> DataFrame:
@@ -116,160 +108,3 @@ def _first_regions(nodes: DataFrame) -> DataFrame:
         F.slice("pivots", 1, F.col("earlier")).alias("marks"),
         "text",
     )
-
-
-def _join_regions(members: DataFrame, width: int, min_percent: int, task_load: int) -> DataFrame:
-    """Rows of a `node`, a `partner` that it is connected to, and a part of its number of `links`."""
-    tasks, links = [], []
-    while True:
-        loads = members.groupBy("region").agg(F.sum("load").alias("total"), F.count("*").alias("n"))
-        large = materialize(loads.where(f"total > {task_load} AND n > 2").drop("n"))
-        if large.isEmpty():
-            tasks.append(_whole(members))
-            break
-        sized = lookup(members, large, "region", spread="node")
-        tasks.append(_whole(sized.where("total IS NULL")))
-        too_large = sized.where("total IS NOT NULL")
-        measured = materialize(_measure(too_large, width, min_percent, task_load))
-        judged = lookup(measured, materialize(_judge(measured)), "region", spread="node")
-        crowds = materialize(judged.where("NOT is_split"))
-        links.append(_core_links(crowds))
-        tasks.append(_tiles(crowds, task_load))
-        members = materialize(_parts(judged.where("is_split")))
-
-    def join_tasks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = (
-            link
-            for (region, _), task in groupby(_members(batches, width), itemgetter(0))
-            for link in join_region(region, [member for _, member in task], min_percent)
-        )
-        while some := list(islice(found, 10_000)):
-            yield pa.record_batch(list(np.array(some, np.int64).T), ["node", "partner", "links"])
-
-    joined = (
-        union_all(tasks)
-        .repartition("region", "tile")
-        .sortWithinPartitions("region", "tile", "node")
-        .mapInArrow(join_tasks, "node long, partner long, links long")
-    )
-    return union_all([joined, *links])
-
-
-def _whole(members: DataFrame) -> DataFrame:
-    return members.select("region", F.lit([0, 0]).alias("tile"), *_MEMBER)
-
-
-def _members(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple[tuple, Member]]:
-    """Each row's region and tile, and the member that it holds."""
-    for batch in text_slices(batches):
-        rows = batch.drop_columns("text").to_pylist()
-        for row, shingles in zip(rows, shingle_sets(batch["text"], width), strict=True):
-            member = Member(row["node"], row["copies"], row["marks"], shingles)
-            yield (row["region"], row["tile"]), member
-
-
-def _measure(members: DataFrame, width: int, min_percent: int, task_load: int) -> DataFrame:
-    """Add each member's `home` pivot, all the pivots that it is `inside` of, and `in_core`.
-
-    A region is measured in slices of one task's load, each of which gets a copy of its pivots.
-    """
-
-    def measure(rows: pa.Table) -> pa.Table:
-        pivots = shingle_sets(rows.filter(rows["pivot"].is_valid()).sort_by("pivot")["text"], width)
-        rows = rows.filter(rows["pivot"].is_null()).select(["region", *_MEMBER])
-        sets = shingle_sets(rows["text"], width)
-        homes, inside = assign(distances_to(sets, pivots), min_percent)
-        regions = pa.ListArray.from_arrays(offsets(inside.sum(axis=1)), np.nonzero(inside)[1])
-        return (
-            rows.append_column("home", pa.array(homes))
-            .append_column("inside", regions)
-            .append_column("in_core", pa.array(in_core(sets, pivots, min_percent)))
-        )
-
-    members = members.withColumn("slices", F.ceil(F.col("total") / task_load))
-    draw = F.xxhash64("region", "node")
-    pivots = (
-        members.groupBy("region", "slices", F.pmod(draw, F.lit(PIVOTS)).alias("pivot"))
-        .agg(F.min_by("text", draw).alias("text"))
-        .withColumn("slice", F.expr("explode(sequence(0, slices - 1))"))
-    )
-    kept = members.select("region", *_MEMBER).schema.toDDL()
-    return (
-        members.withColumn("slice", F.pmod(F.xxhash64("node"), "slices"))
-        .unionByName(pivots, allowMissingColumns=True)
-        .groupBy("region", "slice")
-        .applyInArrow(measure, f"{kept}, home long, inside array<long>, in_core boolean")
-        # Some pairs of a marked member are counted elsewhere, so it cannot be counted in bulk.
-        .withColumn("in_core", F.expr("in_core AND size(marks) = 0"))
-    )
-
-
-def _judge(measured: DataFrame) -> DataFrame:
-    """Per region, whether it `is_split`: whether its parts have enough fewer pairs than it has."""
-    at_home = F.count_if(F.col("pivot") == F.col("home")).alias("at_home")
-    pairs_left, pairs = F.sum(F.pow("present", 2)), F.pow(F.sum("at_home"), 2)
-    return (
-        measured.select("region", "home", F.explode("inside").alias("pivot"))
-        .groupBy("region", "pivot")
-        .agg(F.count("*").alias("present"), at_home)
-        .groupBy("region")
-        .agg((pairs_left <= WORTHWHILE * pairs).alias("is_split"))
-    )
-
-
-def _parts(measured: DataFrame) -> DataFrame:
-    """The members of the next level: each at home, and as a marked visitor in its windows."""
-    return (
-        measured.withColumn("pivot", F.explode("inside"))
-        .withColumn("region", F.xxhash64("region", "pivot"))
-        .withColumn("marks", F.expr("if(pivot = home, marks, array_append(marks, region))"))
-        .select("region", *_MEMBER)
-    )
-
-
-def _core_links(crowds: DataFrame) -> DataFrame:
-    """The links within the cores, from one sum per region."""
-    cores = crowds.where("in_core").select("region", "node", "copies")
-    totals = cores.groupBy("region").agg(F.min("node").alias("partner"), F.sum("copies").alias("all"))
-    return lookup(cores, materialize(totals), "region", spread="node").select(
-        "node", "partner", (F.col("all") - F.col("copies")).alias("links")
-    )
-
-
-def _tiles(crowds: DataFrame, task_load: int) -> DataFrame:
-    """Cut each crowd into blocks, and make a task of every two blocks that have pairs to join.
-
-    The members with a region's commonest mark, as a rule its core or its visitors, need not meet
-    each other. They get blocks of their own, numbered below zero, which meet only the others.
-    """
-    core_mark = "xxhash64(region, 'core')"
-    crowds = crowds.withColumn("marks", F.expr(f"if(in_core, array({core_mark}), marks)"))
-    commonest = (
-        crowds.select("region", "load", F.explode("marks").alias("mark"))
-        .groupBy("region", "mark")
-        .agg(F.sum("load").alias("load"))
-        .groupBy("region")
-        .agg(F.max(F.struct("load", "mark")).alias("settled"))
-    )
-    settled_load = F.coalesce("settled.load", F.lit(0))
-    layouts = materialize(
-        crowds.groupBy("region")
-        .agg(F.sum("load").alias("total"))
-        .join(commonest, "region", "left")
-        .select(
-            "region",
-            "settled.mark",
-            F.ceil(2 * settled_load / task_load).cast("int").alias("settled"),
-            F.ceil(2 * (F.col("total") - settled_load) / task_load).cast("int").alias("open"),
-        )
-    )
-    block = "if(array_contains(marks, mark), -1 - pmod(hash(node), settled), pmod(hash(node), open))"
-    block_mark = "xxhash64(region, 'block', block)"
-    return (
-        lookup(crowds, layouts, "region", spread="node")
-        .where("open > 0")
-        .withColumn("block", F.expr(block))
-        .withColumn("other", F.expr("explode(sequence(if(block < 0, 0, -settled), open - 1))"))
-        .withColumn("marks", F.expr(f"if(other = block, marks, array_append(marks, {block_mark}))"))
-        .select("region", F.sort_array(F.array("block", "other")).alias("tile"), *_MEMBER)
-    )

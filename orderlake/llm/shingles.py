@@ -34,15 +34,14 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
 
 def distances_to(sets: Sequence[np.ndarray], pivots: Sequence[np.ndarray]) -> np.ndarray:
     """The Jaccard distance of each set, none of them empty, to each pivot."""
-    sizes = np.array(list(map(len, sets)), np.int64)
-    values = np.concatenate([np.zeros(0, np.uint64), *sets])
-    distances = np.ones((len(sets), len(pivots)))
-    for column, pivot in enumerate(pivots):
-        if len(pivot):
-            is_shared = pivot.take(np.searchsorted(pivot, values), mode="clip") == values
-            shared = np.add.reduceat(is_shared, offsets(sizes)[:-1], dtype=np.int64)
-            distances[:, column] = 1 - shared / (sizes + len(pivot) - shared)
-    return distances
+    counts = (_intersections_and_unions(sets, pivot) for pivot in pivots)
+    return np.column_stack([1 - shared / united for shared, united in counts])
+
+
+def linked_to(sets: Sequence[np.ndarray], other: np.ndarray, min_percent: int) -> np.ndarray:
+    """Whether each set's similarity to the other one is at least `min_percent`."""
+    shared, united = _intersections_and_unions(sets, other)
+    return 100 * shared >= min_percent * united
 
 
 def overlaps(sets: Sequence[np.ndarray]) -> np.ndarray:
@@ -60,3 +59,14 @@ def overlaps(sets: Sequence[np.ndarray]) -> np.ndarray:
         table[holders[start:end], columns[start:end] - columns[start]] = 1
         shared += (table @ table.T).astype(np.int64)
     return shared
+
+
+def _intersections_and_unions(
+    sets: Sequence[np.ndarray], other: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    bounds, values = offsets(list(map(len, sets))), np.concatenate([other[:0], *sets])
+    is_shared = np.zeros(len(values), bool)
+    if len(other):
+        is_shared = other.take(np.searchsorted(other, values), mode="clip") == values
+    shared = np.diff(offsets(is_shared)[bounds])
+    return shared, np.diff(bounds) + len(other) - shared

@@ -43,16 +43,15 @@ def assign(distances: np.ndarray, min_percent: int) -> tuple[np.ndarray, np.ndar
     return homes, in_window & (np.arange(distances.shape[1]) <= homes[:, None])
 
 
-def in_core(
-    sets: Sequence[np.ndarray], pivots: Sequence[np.ndarray], min_percent: int
-) -> np.ndarray:
-    """Which sets are within half a radius of the shingles that most pivots have.
-
-    By the triangle inequality all of those are linked to each other, without being compared.
-    """
-    shingles, holders = np.unique(np.concatenate(pivots), return_counts=True)
-    centre = shingles[2 * holders > len(pivots)]
-    return distances_to(sets, [centre])[:, 0] <= _radius(min_percent) / 2 - _SLACK
+def centre_of(sets: Sequence[np.ndarray]) -> np.ndarray:
+    """The shingles that most of the sets have. For near copies, that is close to their original."""
+    shingles, holders = np.unique(np.concatenate(sets), return_counts=True)
+    return shingles[2 * holders > len(sets)]
+
+
+def core_radius(min_percent: int) -> float:
+    """By the triangle inequality, all sets this close to one centre are linked to each other."""
+    return _radius(min_percent) / 2 - _SLACK
 
 
 def join_region(

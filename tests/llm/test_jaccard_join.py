@@ -8,9 +8,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from orderlake.llm import voronoi
-from orderlake.llm.jaccard_join import MEMBER_LOAD, drop_near_copies, similarity_groups
+from orderlake.llm import regions, voronoi
+from orderlake.llm.jaccard_join import drop_near_copies, similarity_groups
 from orderlake.llm.queries import near_copy_groups
+from orderlake.llm.regions import MEMBER_LOAD, RegionJoin
 from orderlake.llm.shingles import shingle_sets
 from tests.llm.corpus import (
     edited,
@@ -50,6 +51,24 @@ def sliding(count, words, step):
     return [" ".join(stream[n * step : n * step + words]) for n in range(count)]
 
 
+def one_region(spark, rows):
+    constants = "0L AS region", "1L AS copies", "1L AS load", "array_repeat(0L, 0) AS marks"
+    return frame(spark, rows).selectExpr("doc_id AS node", "text", *constants)
+
+
+@pytest.fixture
+def task_frames(monkeypatch):
+    """The members that a join hands to tasks: two frames per level of splitting, and a last."""
+    frames, unite = [], regions.union_all
+
+    def note_and_unite(parts):
+        frames.extend(part for part in parts if "tile" in part.columns)
+        return unite(parts)
+
+    monkeypatch.setattr(regions, "union_all", note_and_unite)
+    return frames
+
+
 def test_the_corpus_matches_the_statement(spark):
     folder = data_dir("sf0.01")
     assert_same_rows(near_copy_groups(spark, folder), rows_by_statement("near_copy_groups", folder))
@@ -70,12 +89,24 @@ def test_a_crowd_of_near_copies_is_counted_in_its_core_and_in_tiles(spark, no_br
     texts += [original] * 100 + texts[:20] + [prose(n, 50) for n in range(1, 40)]
     random.Random(0).shuffle(texts)
     rows = list(enumerate(texts))
+    expected = list(brute_force(rows))
     result = similarity_groups(frame(spark, rows), task_load=30 * MEMBER_LOAD)
-    assert_same_rows(result.select(RESULT), brute_force(rows))
+    assert_same_rows(result.select(RESULT), expected)
+    result = similarity_groups(frame(spark, rows), count_links=False, task_load=30 * MEMBER_LOAD)
+    assert_same_rows(result.select(RESULT[:3]), [row[:3] for row in expected])
+
+
+@pytest.mark.parametrize(("changes", "count_links"), [(1, True), (4, False)])
+def test_the_near_copies_of_one_original_are_not_paired(spark, task_frames, changes, count_links):
+    original = prose(0, 200)
+    rows = [(0, original), *((n, edited(original, n, changes)) for n in range(1, 150))]
+    links = RegionJoin(5, 80, 30, count_links).links(one_region(spark, rows))
+    assert all(tasks.isEmpty() for tasks in task_frames)
+    assert_same_rows(links.select("node", "partner"), [(n, 0) for n in range(150)])
 
 
 @pytest.mark.parametrize("percent", [70, 90])
-def test_regions_too_large_for_a_task_are_split_across_the_cluster(spark, percent):
+def test_other_widths_and_thresholds_on_a_small_vocabulary(spark, percent):
     draw = random.Random(percent)
     families = [draw.sample(range(60), 24) for _ in range(25)]
     texts = [" ".join(map(str, draw.sample(family, 23))) for family in families * 12]
@@ -84,8 +115,16 @@ def test_regions_too_large_for_a_task_are_split_across_the_cluster(spark, percen
     assert_same_rows(result.select(RESULT), brute_force(rows, 1, percent))
 
 
+def test_a_region_too_large_for_a_task_is_split_again_and_again(spark, task_frames):
+    rows = list(enumerate(sliding(200, 50, 1)))
+    links = RegionJoin(5, 90, task_load=25).links(one_region(spark, rows))
+    assert len(task_frames) > 3
+    expected = [(row[0], row[3]) for row in brute_force(rows, 5, 90)]
+    assert_same_rows(links.groupBy("node").sum("links"), expected)
+
+
 def test_windows_lose_no_link_and_count_none_twice_while_saving_comparisons(monkeypatch):
-    texts, compared, overlaps = sliding(600, 50, 1), [], voronoi.overlaps
+    texts, compared, overlaps = sliding(150, 50, 1), [], voronoi.overlaps
 
     def counting(sets):
         compared.append(len(sets) ** 2 * (sets[0].dtype == np.uint64))
@@ -95,9 +134,9 @@ def test_windows_lose_no_link_and_count_none_twice_while_saving_comparisons(monk
     sets = shingle_sets(pa.array(texts), 5)
     members = [voronoi.Member(node, 1, [], shingles) for node, shingles in enumerate(sets)]
     links = Counter()
-    for node, _, count in voronoi.join_region(0, members[:150], 90):
+    for node, _, count in voronoi.join_region(0, members, 90):
         links[node] += count
-    assert links == {row[0]: row[3] for row in brute_force(list(enumerate(texts[:150])), 5, 90)}
+    assert links == {row[0]: row[3] for row in brute_force(list(enumerate(texts)), 5, 90)}
     assert sum(compared) < 150**2 / 3
 
 
