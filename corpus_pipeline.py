@@ -2,18 +2,24 @@
 
 Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the corpus folder with the `documents`
 and `labels` tables. All but the last return rows with the columns of `documents`.
+
+Run it with `spark-submit corpus_pipeline.py CORPUS OUTPUT` to write the training batches.
 """
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.llm.curriculum import plan_mix, ramp_schedules
 from orderlake.llm.documents import read_table
 from orderlake.llm.exact_copies import drop_exact_copies
 from orderlake.llm.jaccard_join import drop_near_copies
-from orderlake.llm.packing import plan_batches, stored_order
+from orderlake.llm.packing import fill_batches, plan_batches, stored_order
 from orderlake.llm.queries import toxicity_classifier
+from orderlake.session import build_session
 from orderlake.sources.scratch import materialize
 
 
@@ -51,9 +57,28 @@ STAGES = [
 ]
 
 
+def run_stages(spark: SparkSession, sf_dir: str) -> dict[str, DataFrame]:
+    """Each stage's result. It is written to shared storage and read again for the next stage."""
+    docs, results = read_table(spark, sf_dir, "documents"), {}
+    for name, stage in STAGES:
+        docs = results[name] = materialize(stage(spark, docs, sf_dir))
+    return results
+
+
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`. Each result is written to shared storage and read again."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    """Apply the stages to `documents`, and give every training sequence's place in a batch."""
+    return run_stages(spark, sf_dir)["packing"]
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    parser = ArgumentParser(description="Turn a corpus into padded batches of token ids.")
+    parser.add_argument("corpus", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the tables `plan` and `batches`")
+    args, spark = parser.parse_args(argv), build_session()
+    results = run_stages(spark, args.corpus)
+    results["packing"].write.parquet(f"{args.output}/plan")
+    fill_batches(results["packing"], results["mixing"]).write.parquet(f"{args.output}/batches")
+
+
+if __name__ == "__main__":
+    main()

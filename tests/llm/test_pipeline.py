@@ -44,3 +44,11 @@ def test_a_stage_takes_odd_rows_and_none(spark, name, stage):
     result = stage(spark, materialize(docs), data_dir("sf0.001"))
     assert result.count() > 0 and (name == "packing" or result.dtypes == docs.dtypes)
     assert stage(spark, materialize(docs.limit(0)), data_dir("sf0.001")).isEmpty()
+
+
+def test_the_command_writes_batches_that_hold_every_planned_token(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "build_session", lambda: spark)
+    corpus_pipeline.main([data_dir("sf0.001"), str(tmp_path)])
+    plan, batches = (spark.read.parquet(f"{tmp_path}/{name}") for name in ("plan", "batches"))
+    planned = sum(row.n_tokens for row in plan.collect())
+    assert sum(sum(row.lengths) for row in batches.collect()) == planned > 0
