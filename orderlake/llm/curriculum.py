@@ -107,7 +107,7 @@ def _source_key(source: Column) -> Column:
 
 
 def _integrated(schedules: DataFrame) -> DataFrame:
-    """Each schedule with `integrals` from time 0 to each of its moments, and the last as `weight`."""
+    """Each schedule with `integrals` up to each of its moments, and the last as `weight`."""
     given = F.first(F.col("weights").cast("array<double>"))
     is_valid = (
         (F.count("*") == 1)

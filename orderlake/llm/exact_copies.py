@@ -70,7 +70,7 @@ def copy_groups(docs: DataFrame) -> DataFrame:
 
 
 def drop_exact_copies(docs: DataFrame) -> DataFrame:
-    """The rows that `copy_groups` keeps, unchanged. They ride through the sort, so none is joined."""
+    """The rows that `copy_groups` keeps, unchanged. They go through the sort whole."""
     rows = document_rows(docs).drop("text")
     rows = rows.withColumn("tie_breaker", F.xxhash64(F.to_json("row")))
     firsts = _sorted_runs(rows, F.col("row.text"), "tie_breaker").where("starts_run")

@@ -100,7 +100,8 @@ def _line_key(line: Column) -> Column:
 def _later_occurrences(lines: DataFrame) -> DataFrame:
     """The lines whose hash first occurs in another document."""
     lines = lines.select("hash", id_order().alias("holder"), "position", "doc_key")
-    ranged = with_range(lines, "hash", "holder", "position").select("hash.*", "*").drop("hash")
+    ranged = with_range(lines, "hash", "holder", "doc_key", "position")
+    ranged = ranged.select("hash.*", "*").drop("hash")
     # Only the splitters' own hashes cross an edge, so there is at most one of these per range.
     crossing = ranged.where("on_edge").groupBy("high", "low").agg(F.min("holder").alias("earliest"))
     so_far = (

@@ -80,7 +80,7 @@ def remove_repeated_passages(
     in_order = Window.partitionBy("range").orderBy("seed")
     neighbours = F.lag("seed").over(in_order), F.lead("seed").over(in_order)
     matched = (
-        by_range(with_range(seeds, "seed", "doc_key"))
+        by_range(with_range(seeds, "seed", "doc_key", "number"))
         .withColumn("is_matched", F.col("on_edge") | F.col("seed").isin(*neighbours))
         .where("is_matched")
         .groupBy("doc_key")
@@ -208,7 +208,8 @@ class _Search:
                 (_FIRST, rows[is_first & (lowest < highest)], 0),
                 (_UNDECIDED, undecided, _passage_hashes(seed[undecided] + before, outside)),
             ):
-                found.append(np.broadcast_arrays(chosen, passage, verdict, position[chosen] - before))
+                start = position[chosen] - before
+                found.append(np.broadcast_arrays(chosen, passage, verdict, start))
         rows, passage, verdict, start = np.concatenate(found, axis=1)
 
         doc_key = suffixes["doc_key"].to_numpy()[rows]

@@ -103,8 +103,8 @@ class TextCnn:
             return self
         counts = np.zeros((2, COUNTED_SLOTS), np.float32)
         for batch in text_slices(examples.to_batches()):
-            for slots, label in zip(word_slots(batch["text"]), batch["label"].to_numpy(), strict=True):
-                counts[label, slots] += 1
+            for slots, label in zip(word_slots(batch["text"]), batch["label"], strict=True):
+                counts[label.as_py(), slots] += 1
         share = float(labels.mean())
         self.evidence[1:] = _log_ratio(*counts[:, 1:], share)
 

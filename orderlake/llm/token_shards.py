@@ -81,7 +81,7 @@ class TokenShards:
         self.manifest = read_manifest(spark, folder)
 
     def documents(self) -> DataFrame:
-        """`doc_id`, `start`, `n_tokens` and `token_ids`, as little-endian unsigned 32-bit numbers."""
+        """`doc_id`, `start`, `n_tokens` and `token_ids`, as little-endian 32-bit numbers."""
 
         def decode(shard: Shard, start: int) -> dict:
             bounds = offsets(shard.lengths)

@@ -49,7 +49,7 @@ class Encoder:
         self._known = self._known_ids = pa.chunked_array([], pa.large_binary())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all the texts, none of them null, and the offsets at which each text's begin."""
+        """The ids of all the texts, none of them null, and where each text's begin."""
         if self._token_bytes is None:
             return self._encode_whole(texts)
         data, text_bounds = _contents(texts)
@@ -143,7 +143,7 @@ def _token_bytes(definition: dict) -> np.ndarray | None:
 
 
 def _safe_cuts(data: np.ndarray) -> np.ndarray:
-    """For each offset up to the end, whether a space or line feed there follows a visible character.
+    """Per offset, and for the end, whether a space or line feed follows a visible character.
 
     In UTF-8, all white space beyond ASCII begins with byte C2 or with E1 to E3.
     """

@@ -211,7 +211,7 @@ def _parse_files(archives: Iterator[dict]) -> Iterator[dict]:
 
 
 def _reassembled(segments: DataFrame, max_record_bytes: int) -> DataFrame:
-    """One row per origin. Repeats are merged before the shuffle, and no group outgrows the limit."""
+    """One row per origin. Repeats merge before the shuffle, and no group outgrows the limit."""
     header = F.when(F.col("number") == 1, F.struct(*_HEADER))
     content = F.xxhash64("block", "total_length")
     distinct = segments.groupBy(F.coalesce("origin", "record_id").alias("origin"), "number").agg(

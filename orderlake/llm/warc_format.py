@@ -25,7 +25,7 @@ def compressed_record(fields: Mapping[str, object], block: bytes) -> bytes:
 
 
 def segmented(fields: Mapping[str, object], block: bytes, segment_bytes: int) -> Iterator[bytes]:
-    """The record if its block fits in `segment_bytes`, or else its first and continuing segments."""
+    """The record if its block fits in `segment_bytes`, or else its segments."""
     if len(block) <= segment_bytes:
         yield compressed_record(fields, block)
         return

@@ -59,7 +59,8 @@ class Shard:
         self.size, documents, planes = np.frombuffer(content, "<i8", 3, len(MAGIC)).tolist()
         sizes = np.frombuffer(content, "<i8", planes + 1, len(MAGIC) + 24)
         bounds = len(MAGIC) + 24 + sizes.nbytes + offsets(sizes)
-        table, *parts = (zstandard.decompress(content[start:end]) for start, end in pairwise(bounds))
+        frames = (content[start:end] for start, end in pairwise(bounds))
+        table, *parts = map(zstandard.decompress, frames)
         ids, has_id, self.lengths = np.frombuffer(table, "<i8").reshape(3, documents)
         self.doc_ids = pa.array(ids, mask=has_id == 0)
         self._planes = [_Plane(part, self.size) for part in parts]

@@ -45,8 +45,8 @@ def odd_texts() -> list[str | None]:
         "\n\n",
         "one",
         "ONE",
-        "Ärger im Büro 😀 漢字",
-        "ärger im Büro 😀 漢字",
+        "Ärger\u00a0im Büro 😀 漢字",
+        "ärger\u00a0im Büro 😀 漢字",
         "nul\0byte and\x0bother\x0cblanks here too",
         "x" * 70_000,
         "la " * 300,

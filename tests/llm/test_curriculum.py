@@ -45,9 +45,10 @@ def reshared(sizes):
 
 
 def test_targets_are_capped_and_reshared_and_met(spark, tmp_path, no_broadcast):
-    rows = sourced({"big": 400, "B": 60, "é": 3, "a": 45, None: 20, "￿": 80, "😀": 90})
+    rows = sourced({"big": 400, "B": 60, "é": 3, "a": 45, None: 20, "\uffff": 80, "😀": 90})
     rows += [(-1, None, None, "blank"), (-2, " \n", None, "big")]
-    found = {row.doc_id: row for row in curriculum_mix(spark, corpus_folder(tmp_path, rows)).collect()}
+    result = curriculum_mix(spark, corpus_folder(tmp_path, rows))
+    found = {row.doc_id: row for row in result.collect()}
     sizes, taken = Counter(), Counter()
     for doc_id, text, _, source in rows:
         assert found[doc_id].size == len((text or "").split())

@@ -20,9 +20,9 @@ from orderlake.llm.words import Words, gram_hashes, portions, spelling
 from tests.llm.corpus import frame, odd_texts
 from tests.support import plan_of
 
-PIECES = [" ", " ", "\n", "\t", " ", " ", "　", "\x85", "\x1c", "a", "The", "'s", "7"]
-PIECES += [".", "é", "漢", "😀", "\0", "<|endoftext|>", "abcdefgh"]
-TEXTS = st.lists(st.lists(st.sampled_from(PIECES), max_size=25).map("".join), min_size=1, max_size=6)
+PIECES = [" ", " ", "\n", "\t", "\u00a0", "\u2003", "\u3000", "\x85", "\x1c"]
+PIECES += ["a", "The", "'s", "7", ".", "é", "漢", "😀", "\0", "<|endoftext|>", "abcdefgh"]
+TEXTS = st.lists(st.lists(st.sampled_from(PIECES), max_size=25).map("".join), min_size=1)
 
 
 def test_repeated_rows_are_one_document_and_shared_ids_are_not(spark):

@@ -30,7 +30,7 @@ def test_the_corpus_matches_the_statement(spark):
 
 def test_a_line_in_most_documents_and_odd_texts_match_the_statement(spark, tmp_path):
     lines = [FOOTER] * 8 + [" ALL Rights reserved\r", "123456789", "1234567890", "", "ÄÄÄÄÄÄÄÄÄÄ"]
-    lines += ["ääääääääää", "😀" * 9, "\x0b1234567890\x0c", " 1234567890", "É is not A or a"]
+    lines += ["ääääääääää", "😀" * 9, "\x0b1234567890\x0c", "\u00a01234567890", "É is not A or a"]
     draw = random.Random(0)
     texts = ["\n".join(draw.choices(lines, k=draw.choice([1, 3, 200]))) for _ in range(60)]
     folder = corpus_folder(tmp_path, enumerate(texts + odd_texts(), -20))

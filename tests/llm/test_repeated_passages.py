@@ -58,7 +58,7 @@ def test_fifty_shared_words_go_and_forty_nine_stay(spark):
 
 
 @pytest.mark.parametrize(("length", "seed_words", "batch"), [(9, 3, 7), (12, 1, 500), (6, 5, 40)])
-def test_frequent_seeds_split_over_ranges_and_batches(spark, no_broadcast, length, seed_words, batch):
+def test_seeds_that_span_ranges_and_batches(spark, no_broadcast, length, seed_words, batch):
     draw, common = random.Random(length), prose(1, 15)
     texts = [prose(n, draw.randrange(70), vocabulary=2 + n % 2) for n in range(120)]
     rows = [(-n, f"{text} {common} {n % 4}" if n % 3 else text) for n, text in enumerate(texts)]
