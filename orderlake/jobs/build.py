@@ -195,7 +195,8 @@ def _checked(model: str, rows: DataFrame, checks: list[Check]) -> ModelResult:
     asked = {(check.name, check.column): check for check in order_key + checks}
     counts = check_counts({model: rows}, list(asked.values())).collect() if asked else []
     found = {(row.check_name, row.column_name): row for row in counts}
-    result = ModelResult("BUILT", {check: found[check.name, check.column].failures for check in checks})
+    failures = {check: found[check.name, check.column].failures for check in checks}
+    result = ModelResult("BUILT", failures)
     if keys := found.get(("unique", "order_id")):
         return replace(result, order_rows=keys.examined_rows or 0, repeats_orders=keys.failures > 0)
     return result

@@ -52,7 +52,7 @@ def families(bought: DataFrame) -> DataFrame:
 def recommend(bought: DataFrame, count: int = 10) -> DataFrame:
     """For each customer in `purchases`, `count` products that they have not bought, best first.
 
-    A customer's shelves are the families that they bought from, and one with all products. A product
+    A customer's shelves are the families they bought from, and one with all products. A product
     scores the customer's liking for a shelf times its share of that shelf's buyers. Shelves are
     sorted by buyers, so the best new products lie within the first `count` places plus one for each
     product already bought there. That gives the same lists as scoring the whole catalog would.

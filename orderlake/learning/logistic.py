@@ -46,7 +46,7 @@ def with_level_odds(rows: DataFrame, label: Column, *columns: str, spread: str)
     """Add `<column>_odds` to stored rows: the smoothed log odds of `label` at the row's level.
 
     Rows whose label is null teach nothing. Every level gets a value of its own, null included,
-    however many there are; one that no labelled row has gets the overall odds. `spread` is a row id.
+    however many there are; one without labels gets the overall odds. `spread` is a row id.
     """
     counts = F.count_if(label).alias("positives"), F.count(label).alias("labelled")
     positives, labelled = rows.agg(*counts).first()

@@ -26,7 +26,7 @@ _AXES = tuple(f"{name}_z" for name in MEASURES)
 def segment_buyers(buyers: DataFrame, segments: int = 5) -> DataFrame:
     """Add a `segment` to rows of `rfm_measures`, numbered from 0 by rising spend.
 
-    Each step lowers the squared distances by at least the square of its move, so the centres settle.
+    Each step lowers the squared distances by the square of its move or more, so centres settle.
     """
     points = _standardized(materialize(buyers))
     centres = _starting_centres(points, segments)
@@ -55,8 +55,8 @@ def _standardized(buyers: DataFrame) -> DataFrame:
 
 def _starting_centres(points: DataFrame, segments: int) -> np.ndarray:
     """The best of several k-means runs on a histogram of all the points, whose size is fixed."""
-    steps = (F.floor(F.col(axis) / CELL_WIDTH) for axis in _AXES)
-    cell = (F.greatest(F.least(step, F.lit(CELLS_PER_SIDE)), F.lit(-CELLS_PER_SIDE)) for step in steps)
+    edge = F.lit(CELLS_PER_SIDE)
+    cell = (F.greatest(F.least(F.floor(F.col(axis) / CELL_WIDTH), edge), -edge) for axis in _AXES)
     cells = points.groupBy(*cell).agg(F.count("*").alias("buyers"), *_means())
     histogram = np.array(sorted(cells.select("buyers", *_AXES).collect()), dtype=float)
     histogram = histogram.reshape(-1, 1 + len(_AXES))

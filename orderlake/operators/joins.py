@@ -80,7 +80,7 @@ def once_per_match(
 
 
 def within_range_of(rows: DataFrame, values: DataFrame, column: str) -> DataFrame:
-    """The `rows` whose `column` lies between the least and greatest in `values`, or is null as one is.
+    """The `rows` whose `column` lies within its range in `values`, which may include null.
 
     Put before a join to a small batch, this filter reaches the files and skips most of a table.
     """

@@ -102,7 +102,8 @@ def check_counts(models: Mapping[str, DataFrame], checks: Sequence[Check]) -> Da
         failures = F.count_if(is_failure)
         status = F.when(failures == 0, "PASS").otherwise(check.severity).alias("status")
         examined = F.sum("occurrences") if check.per_value else F.lit(None).cast("long")
-        return [*_labels(check), failures.alias("failures"), status, examined.alias("examined_rows")]
+        measures = failures.alias("failures"), status, examined.alias("examined_rows")
+        return [*_labels(check), *measures]
 
     counts = [
         _counted_values(models[check.model], check).agg(*result(check, _is_too_often(check)))

@@ -127,7 +127,8 @@ def read_csv(
         raise SourceRejected(f"{path} lacks the columns {', '.join(missing)}")
     found = dict.fromkeys(name for header in source.headers.values() for name in header)
     carried = undeclared_columns(found, types) if keep_others else {}
-    aliases = {name: name for name in types} | {name: f"other_{n}" for n, name in enumerate(carried)}
+    aliases = {name: name for name in types}
+    aliases |= {name: f"other_{place}" for place, name in enumerate(carried)}
     parsed = read_csv_text(spark, [source], aliases, null_words).selectExpr(
         "*", *(f"{parsing.parse(name, kind)} AS parsed_{name}" for name, kind in types.items())
     )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import shutil
 import sqlite3
 import tempfile
 import uuid
@@ -148,7 +149,7 @@ class SqliteDatabase:
             f"{_quoted(name)} {'INTEGER' if kind == 'bigint' else 'TEXT'}"
             for name, kind in stored.items()
         )
-        target = _quoted(table)
+        target, incoming = _quoted(table), f"incoming_{uuid.uuid4().hex}"
 
         def python_values(column: pa.Array) -> list:
             # NumPy is much faster, but would turn integers with nulls into floats.
@@ -167,10 +168,10 @@ class SqliteDatabase:
             yield pa.record_batch({"part": [part]})
 
         def swap_in(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            incoming = f"incoming_{uuid.uuid4().hex}"
             with closing(sqlite3.connect(path, timeout=_LOCK_WAIT_SECONDS)) as connection:
                 # Without this setting, a view over the table being swapped would stop the rename.
                 connection.execute("PRAGMA legacy_alter_table = ON")
+                connection.execute(f"DROP TABLE IF EXISTS {incoming}")
                 connection.execute(f"CREATE TABLE {incoming} ({columns})")
                 for batch in parts:
                     for part in batch["part"].to_pylist():
@@ -182,7 +183,8 @@ class SqliteDatabase:
                 connection.executescript(f"BEGIN IMMEDIATE; {swap}; COMMIT")
 
         with tempfile.TemporaryDirectory(prefix=f"{path.name}-parts-", dir=path.parent) as folder:
-            by_place = _cast(rows, stored).toDF(*(f"field_{place}" for place in range(len(stored))))
+            shutil.copymode(path.parent, folder)
+            by_place = _cast(rows, stored, {}).toDF(*(f"field_{n}" for n in range(len(stored))))
             written = by_place.mapInArrow(write_part, "part string")
             written.repartition(1).mapInArrow(swap_in, "part string").collect()
 
@@ -199,7 +201,7 @@ def _others(found: list[str], types: dict[str, str]) -> dict[str, str]:
     return undeclared_columns((name for name in found if name.lower() not in types), types)
 
 
-def _cast(rows: DataFrame, types: dict[str, str], others: dict[str, str] | None = None) -> DataFrame:
+def _cast(rows: DataFrame, types: dict[str, str], others: dict[str, str]) -> DataFrame:
     """The columns of `types` as those types, and the `others` as text under their new names."""
 
     def column(name: str) -> Column:
@@ -207,7 +209,7 @@ def _cast(rows: DataFrame, types: dict[str, str], others: dict[str, str] | None
 
     return rows.select(
         *(column(name).cast(kind).alias(name) for name, kind in types.items()),
-        *(column(name).cast("string").alias(stored) for name, stored in (others or {}).items()),
+        *(column(name).cast("string").alias(stored) for name, stored in others.items()),
     )
 
 

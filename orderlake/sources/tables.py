@@ -229,7 +229,7 @@ class KeyedTable:
             self.replace(self.read())
 
     def compact_if_due(self) -> None:
-        """Keep reading cheap. The snapshot is rewritten only for changes that are large next to it."""
+        """Keep reading cheap. Only changes that are large next to the snapshot rewrite it."""
         changed = self._merged.size()
         if changed >= max(COMPACT_MIN_BYTES, COMPACT_AT_SHARE * (self._snapshot.size() - changed)):
             self.compact()
@@ -241,7 +241,8 @@ class KeyedTable:
     def _folders(self) -> list[str]:
         """The folders with rows, from the snapshot to the last batch."""
         merged = [self._merged.folder(0)] if self._files.names(self._merged.folder(0)) else []
-        return [self._snapshot.folder(0), *merged, *map(self._recent.folder, self._recent.batches())]
+        recent = map(self._recent.folder, self._recent.batches())
+        return [self._snapshot.folder(0), *merged, *recent]
 
     def _scan(self, *folders: str) -> DataFrame:
         return self.spark.read.schema(self._snapshot.schema()).parquet(*folders)
@@ -254,7 +255,7 @@ class KeyedTable:
     def _write(
         self, part: Table, number: int, rows: DataFrame, buckets: Buckets | None = None
     ) -> None:
-        """Write a batch, and then a note on it. A batch without its note is merely slower to use."""
+        """Write a batch, and then a note on it. Without its note it is merely slower to use."""
         seen = Observation()
         greatest = F.expr(f"string(max(if(deleted, NULL, {self.sort_by}))) AS greatest")
         part.write_batch(rows.observe(seen, greatest, F.expr("count(*) AS rows")), number, buckets)

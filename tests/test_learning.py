@@ -155,7 +155,7 @@ def test_families_recover_planted_tastes_despite_a_shared_account(spark):
 def test_every_family_that_a_buyer_bought_from_is_recommended_from(spark):
     bought = [(buyer, 3 * (buyer % 20) + n, 1) for buyer in range(100) for n in range(3)]
     bought += [(999, 3 * family + n, 1) for family in (16, 17, 18, 19) for n in range(2)]
-    purchases = materialize(control_rows(spark, bought, "customer_id int, product_id int, times int"))
+    purchases = control_rows(spark, bought, "customer_id int, product_id int, times int")
     offered = assortment.recommend(purchases, 4).where("customer_id = 999").select("product_id")
     assert rows_of(offered) == [(50,), (53,), (56,), (59,)]
 

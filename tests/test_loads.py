@@ -92,7 +92,8 @@ def test_new_source_columns_reach_raw_as_text(spark, warehouse, sources, tmp_pat
         assert warehouse.loaded("customers").first().phone_no_ == "555"
 
     header = ",".join(["bin", *RAW_INVENTORY_TYPES, "batch", "Warehouse"])
-    loads.load_inventory(warehouse, write_csv(tmp_path / "a.csv", "07,1,Reno,2,,,x,y", header=header))
+    wider = write_csv(tmp_path / "a.csv", "07,1,Reno,2,,,x,y", header=header)
+    loads.load_inventory(warehouse, wider)
     feed = warehouse.loaded("inventory").drop(*RAW_INVENTORY_TYPES, "loaded_at")
     assert feed.first().asDict() == {"bin": "07", "batch_": "x", "Warehouse_": "y"}
     loads.load_inventory(warehouse, sources["inventory"])

@@ -69,7 +69,7 @@ def test_a_busy_order_keeps_only_the_events_that_can_still_matter(spark, tmp_pat
     assert watched.read().isEmpty()
     filters = deliver("landing_orders", [version(7, "processing", 0)], start)
     assert "GreaterThanOrEqual(order_id,7), LessThanOrEqual(order_id,7)" in filters
-    assert rows_of(watched.read().select("left_at", "finding")) == [(at("2026-07-03T12:00"), "LATE")]
+    assert rows_of(watched.read().select("left_at", "finding")) == [(at("2026-07-03T12"), "LATE")]
     events = KeyedTable(spark, f"{tmp_path}/events", ["order_id", "at", "is_processing"])
     assert events.read().count() == 4
 

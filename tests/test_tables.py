@@ -70,7 +70,8 @@ def test_an_upsert_replaces_all_rows_of_a_key_and_may_delete(spark, keyed):
 
 def test_the_newest_time_ignores_rows_that_were_replaced(spark, tmp_path, monkeypatch):
     table = KeyedTable(spark, str(tmp_path / "times"), ["key"], "time")
-    for days, newest in (({1: 11, 2: 19, 3: 13}, 19), ({2: 12}, 13), ({3: None}, 12), ({4: 20}, 20)):
+    batches = {1: 11, 2: 19, 3: 13}, {2: 12}, {3: None}, {4: 20}
+    for days, newest in zip(batches, (19, 13, 12, 20), strict=True):
         rows = [(key, day and at(f"2026-07-{day}")) for key, day in days.items()]
         table.upsert(control_rows(spark, rows, "key int, time timestamp_ntz"))
         assert table.newest() == at(f"2026-07-{newest}")
