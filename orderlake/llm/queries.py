@@ -68,8 +68,7 @@ def toxicity_classifier(spark: SparkSession, sf_dir: str) -> ToxicityClassifier:
 
 def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document, its toxicity score, judged by 0.5 and by its language's own threshold."""
-    docs = read_table(spark, sf_dir, "documents")
-    verdicts = toxicity_classifier(spark, sf_dir).verdicts(docs)
+    verdicts = toxicity_classifier(spark, sf_dir).verdicts()
     return verdicts.selectExpr(
         "doc_id",
         f"{IS_HELD_OUT} AS held_out",

@@ -16,7 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.llm.documents import document_rows
@@ -27,6 +27,7 @@ from orderlake.sources.scratch import materialize
 
 MAX_TRAINING_ROWS = 20_000
 MAX_TRAINING_BYTES = 64 << 20
+MAX_EXAMPLE_BYTES = 256 << 10
 # One labelled document in so many is never fitted on, so that some are left for calibration.
 CALIBRATION_ONE_IN = 8
 THRESHOLD_STEPS = 100
@@ -36,26 +37,29 @@ THRESHOLD_INERTIA = 4
 
 @dataclass(frozen=True)
 class ToxicityClassifier:
-    """A `model`, the number of `examples` that it was fitted on, and its languages' `thresholds`."""
+    """A `model` fitted on so many `examples`, with a corpus's scores and thresholds by language."""
 
     model: TextCnn
     examples: int
+    corpus_scores: DataFrame
     thresholds: DataFrame
 
-    def verdicts(self, docs: DataFrame) -> DataFrame:
-        """Per row: `doc_id`, `score`, the `threshold` of its `lang`, and whether it is `rejected`."""
-        return self._judged(docs).select("doc_id", "language.lang", "score", "threshold", "rejected")
+    def verdicts(self, docs: DataFrame | None = None) -> DataFrame:
+        """Per row: `doc_id`, `score`, the `threshold` of its `lang`, and whether it is `rejected`.
+
+        Without `docs`, the rows are those of the corpus that the classifier was calibrated on.
+        """
+        judged = self._judged(self.corpus_scores if docs is None else _scored(docs, self.model))
+        return judged.select("doc_id", "language.lang", "score", "threshold", "rejected")
 
     def drop_toxic(self, docs: DataFrame) -> DataFrame:
         """The rows that are not rejected, unchanged. They are judged where they lie."""
-        return self._judged(docs).where("NOT rejected").select("row.*")
+        return self._judged(_scored(docs, self.model)).where("NOT rejected").select("row.*")
 
-    def _judged(self, docs: DataFrame) -> DataFrame:
-        rows = document_rows(docs).select("*", _language())
+    def _judged(self, scored: DataFrame) -> DataFrame:
         return (
-            lookup(rows, self.thresholds, "language", spread="doc_id")
+            lookup(scored, self.thresholds, "language", spread="doc_id")
             .fillna({"threshold": 0.5})
-            .withColumn("score", _score(self.model))
             .withColumn("rejected", F.col("score") >= F.col("threshold"))
         )
 
@@ -66,11 +70,13 @@ def fit_classifier(
     *,
     max_rows: int = MAX_TRAINING_ROWS,
     max_bytes: int = MAX_TRAINING_BYTES,
+    max_example_bytes: int = MAX_EXAMPLE_BYTES,
     seed: int = 0,
 ) -> ToxicityClassifier:
-    """Fit on `labels` with `doc_id` and `toxic`, using at most `max_rows` texts of `max_bytes`.
+    """Fit on a sample of the `labels`, which have `doc_id` and `toxic`, and calibrate on the rest.
 
-    The sample is drawn by a hash of the id, so it does not depend on the order of the rows.
+    The sample has at most `max_rows` whole texts, of `max_example_bytes` each and `max_bytes` in
+    all. It is drawn by a hash of the id, so it does not depend on the order of the rows.
     """
     known = materialize(
         labels.select("doc_id", (F.col("toxic").cast("int") > 0).cast("int").alias("label"))
@@ -82,7 +88,8 @@ def fit_classifier(
     share = min(1 - 1 / CALIBRATION_ONE_IN, max_rows / max(known.count(), 1))
     drawn = known.where(F.col("draw") < share).orderBy("draw", "doc_id").limit(max_rows)
     texts = document_rows(docs).select("doc_id", "text", F.octet_length("text").alias("bytes"))
-    sample = materialize(texts.where(F.col("bytes") < max_bytes).join(F.broadcast(drawn), "doc_id"))
+    texts = texts.where(F.col("bytes") <= max_example_bytes)
+    sample = materialize(texts.join(F.broadcast(drawn), "doc_id"))
     # The window holds at most `max_rows` ids. Each row is charged for its line end, as in a file.
     bytes_so_far = F.sum(F.sum(F.col("bytes") + 1)).over(Window.orderBy("draw", "doc_id"))
     fitted = (
@@ -96,10 +103,10 @@ def fit_classifier(
     model, examples = _train(distinct.agg(F.max("label").alias("label")), seed)
 
     # Texts are scored where they lie, so that only scores are shuffled to meet their labels.
-    scores = document_rows(docs).select("doc_id", _language(), _score(model).alias("score"))
+    scores = materialize(_scored(docs, model).drop("row"))
     unseen = known.join(F.broadcast(fitted), "doc_id", "left_anti")
     thresholds = materialize(calibrate(scores.join(unseen, "doc_id")))
-    return ToxicityClassifier(model, examples, thresholds)
+    return ToxicityClassifier(model, examples, scores, thresholds)
 
 
 def calibrate(scored: DataFrame) -> DataFrame:
@@ -135,18 +142,19 @@ def _train(sample: DataFrame, seed: int) -> tuple[TextCnn, int]:
             yield pa.record_batch({"weights": [weights], "examples": [len(examples)]})
 
     trained = sample.repartition(1).mapInArrow(train, "weights binary, examples long").first()
-    return (TextCnn.from_bytes(trained.weights), trained.examples) if trained else (TextCnn(seed), 0)
-
+    if trained is None:
+        return TextCnn(seed), 0
+    return TextCnn.from_bytes(trained.weights), trained.examples
 
-def _language() -> Column:
-    """The language as a join key under which null equals null."""
-    return F.struct(F.col("row.lang").cast("string").alias("lang")).alias("language")
 
+def _scored(docs: DataFrame, model: TextCnn) -> DataFrame:
+    """Each `row` with `doc_id`, `score` and `language`, a join key under which null equals null."""
 
-def _score(model: TextCnn) -> Column:
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
         batches = text_slices([pa.record_batch({"text": texts})])
         return pa.array(np.concatenate([[], *(model.scores(batch["text"]) for batch in batches)]))
 
-    return score("text")
+    language = F.struct(F.col("row.lang").cast("string").alias("lang"))
+    added = {"language": language, "score": score("text")}
+    return document_rows(docs).withColumns(added).drop("text")
