@@ -25,9 +25,9 @@ from orderlake.llm.task_files import (
     write_file,
     write_manifest,
 )
-from orderlake.llm.tokens import ENCODE_BYTES, worker_encoder
+from orderlake.llm.tokens import ENCODE_BYTES, SharedEncoder
 from orderlake.llm.wavelet import SUFFIX, Shard, encode_shard
-from orderlake.llm.words import offsets, text_slices
+from orderlake.llm.words import offsets
 from orderlake.sources.scratch import materialize
 
 # Positions and shards meet in stretches of this many tokens.
@@ -45,11 +45,10 @@ def write_token_shards(
 ) -> TokenShards:
     """Tokenise `docs` into one wavelet matrix for every `shard_text_bytes` of text, at most."""
     folder = output_folder(docs.sparkSession, folder)
-    encoder = worker_encoder(docs.sparkSession, tokenizer_path)
+    encoder = SharedEncoder(docs.sparkSession, tokenizer_path)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, batch in enumerate(text_slices(batches, shard_text_bytes)):
-            tokens, bounds = encoder().encode(batch["text"])
+        for part, (batch, tokens, bounds) in enumerate(encoder.encode(batches, shard_text_bytes)):
             tokens = np.insert(tokens, bounds[1:], end_id)
             content = encode_shard(batch["doc_id"], np.diff(bounds) + 1, tokens)
             listed = {

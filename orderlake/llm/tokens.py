@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import json
 import os
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from itertools import chain
 from pathlib import Path
 
@@ -91,26 +91,32 @@ class Encoder:
         return np.fromiter(chain.from_iterable(ids), np.uint32), offsets(list(map(len, ids)))
 
 
-def worker_encoder(spark: SparkSession, tokenizer_path: str | None) -> Callable[[], Encoder]:
-    """A function that gives a task its worker's encoder. Executors need no copy of the file."""
-    shared = spark.sparkContext.broadcast({"definition": read_tokenizer(tokenizer_path)})
+class SharedEncoder:
+    """One `Encoder` per worker, for tasks to use. Executors need no copy of its file."""
 
-    def encoder() -> Encoder:
-        # A worker keeps a broadcast's value from task to task, and with it the pieces it has met.
-        if "encoder" not in shared.value:
-            shared.value["encoder"] = Encoder(shared.value["definition"])
-        return shared.value["encoder"]
+    def __init__(self, spark: SparkSession, tokenizer_path: str | None):
+        self._shared = spark.sparkContext.broadcast({"definition": read_tokenizer(tokenizer_path)})
 
-    return encoder
+    def encode(
+        self, batches: Iterator[pa.RecordBatch], max_bytes: int = ENCODE_BYTES
+    ) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+        """Slices of a task's rows, each with the ids of its texts and where each text's begin."""
+        # A worker keeps a broadcast's value from task to task, and with it the pieces it has met.
+        kept = self._shared.value
+        for batch in text_slices(batches, max_bytes):
+            if "encoder" not in kept:
+                kept["encoder"] = Encoder(kept["definition"])
+            yield batch, *kept["encoder"].encode(batch["text"])
+        # Arrow would otherwise hold on to its peak for as long as the worker lives.
+        pa.default_memory_pool().release_unused()
 
 
 def with_tokens(texts: DataFrame, tokenizer_path: str | None = None, *, ids: bool) -> DataFrame:
     """Replace `text`, which has no nulls, by `n_tokens` and, if `ids` is set, `token_ids`."""
-    encoder = worker_encoder(texts.sparkSession, tokenizer_path)
+    encoder = SharedEncoder(texts.sparkSession, tokenizer_path)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, ENCODE_BYTES):
-            tokens, bounds = encoder().encode(batch["text"])
+        for batch, tokens, bounds in encoder.encode(batches):
             batch = batch.drop_columns("text").append_column("n_tokens", pa.array(np.diff(bounds)))
             if ids:
                 lists = pa.ListArray.from_arrays(bounds, tokens.view(np.int32))

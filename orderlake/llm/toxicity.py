@@ -16,7 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.llm.documents import document_rows
@@ -49,17 +49,23 @@ class ToxicityClassifier:
 
         Without `docs`, the rows are those of the corpus that the classifier was calibrated on.
         """
-        judged = self._judged(self.corpus_scores if docs is None else _scored(docs, self.model))
+        if docs is None:
+            judged = self._judged(self.corpus_scores, F.col("score"))
+        else:
+            judged = self._judged(_with_language(docs), _score(self.model))
         return judged.select("doc_id", "language.lang", "score", "threshold", "rejected")
 
     def drop_toxic(self, docs: DataFrame) -> DataFrame:
         """The rows that are not rejected, unchanged. They are judged where they lie."""
-        return self._judged(_scored(docs, self.model)).where("NOT rejected").select("row.*")
+        judged = self._judged(_with_language(docs), _score(self.model))
+        return judged.where("NOT rejected").select("row.*")
 
-    def _judged(self, scored: DataFrame) -> DataFrame:
+    def _judged(self, rows: DataFrame, score: Column) -> DataFrame:
+        # Below the join, Spark would compute the score a second time to test it for null.
         return (
-            lookup(scored, self.thresholds, "language", spread="doc_id")
+            lookup(rows, self.thresholds, "language", spread="doc_id")
             .fillna({"threshold": 0.5})
+            .withColumn("score", score)
             .withColumn("rejected", F.col("score") >= F.col("threshold"))
         )
 
@@ -103,7 +109,7 @@ def fit_classifier(
     model, examples = _train(distinct.agg(F.max("label").alias("label")), seed)
 
     # Texts are scored where they lie, so that only scores are shuffled to meet their labels.
-    scores = materialize(_scored(docs, model).drop("row"))
+    scores = materialize(_with_language(docs).select("doc_id", "language", _score(model)))
     unseen = known.join(F.broadcast(fitted), "doc_id", "left_anti")
     thresholds = materialize(calibrate(scores.join(unseen, "doc_id")))
     return ToxicityClassifier(model, examples, scores, thresholds)
@@ -147,14 +153,16 @@ def _train(sample: DataFrame, seed: int) -> tuple[TextCnn, int]:
     return TextCnn.from_bytes(trained.weights), trained.examples
 
 
-def _scored(docs: DataFrame, model: TextCnn) -> DataFrame:
-    """Each `row` with `doc_id`, `score` and `language`, a join key under which null equals null."""
+def _with_language(docs: DataFrame) -> DataFrame:
+    """`document_rows` with the `language` as a join key under which null equals null."""
+    language = F.struct(F.col("row.lang").cast("string").alias("lang"))
+    return document_rows(docs).withColumn("language", language)
+
 
+def _score(model: TextCnn) -> Column:
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
         batches = text_slices([pa.record_batch({"text": texts})])
         return pa.array(np.concatenate([[], *(model.scores(batch["text"]) for batch in batches)]))
 
-    language = F.struct(F.col("row.lang").cast("string").alias("lang"))
-    added = {"language": language, "score": score("text")}
-    return document_rows(docs).withColumns(added).drop("text")
+    return score("text").alias("score")

@@ -62,6 +62,7 @@ def test_one_word_at_the_end_of_a_long_text_is_caught_and_odd_rows_stay(spark, t
     assert all(0 <= row.score <= 1 for row in classifier.verdicts(docs).collect())
     kept = classifier.drop_toxic(docs)
     assert kept.dtypes == docs.dtypes and "hashpartitioning" not in plan_of(kept)
+    assert plan_of(kept, "simple").count("ArrowEvalPython") == 1
     assert_same_rows(kept.select("doc_id", "text"), [row[:2] for row in clean])
 
 
