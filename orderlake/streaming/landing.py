@@ -32,8 +32,8 @@ def start_daily_runs(
 
     The stream delivers whole files, since each has its own header and is accepted or refused as
     one. It sees them by modification time, and overlooks those of zero bytes and those under a name
-    that it has seen before. So every trigger has a batch, even without a new name, and a batch also
-    takes the waiting files that sort before its own and the overlooked ones right after them.
+    that it has seen before. So a batch also takes the waiting files that sort before its own and
+    the overlooked ones right after them, and a trigger that finds no new name takes all that wait.
 
     A failed load or build ends the query with that error. The file stays, and the next start
     replays its batch.
@@ -45,6 +45,7 @@ def start_daily_runs(
         .load(posixpath.join(landing.path, ORDER_FILE_PATTERN))
         .select("path")
     )
+    # The ticks give every trigger a batch.
     ticks = warehouse.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
 
     def take_files(batch: DataFrame, number: int) -> None:
@@ -55,7 +56,7 @@ def start_daily_runs(
         def is_due(file: Entry) -> bool:
             return file.path <= last_path or not file.size or entries[file.name].status is not None
 
-        for _ in takewhile(is_due, waiting):
+        for _ in takewhile(is_due, waiting) if last_path else waiting:
             run_daily(warehouse, landing, progress)
 
     triggers = arrivals.union(ticks.selectExpr("'' AS path"))
