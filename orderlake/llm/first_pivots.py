@@ -9,7 +9,8 @@ That loses no link. Order all shingles by rarity, then by pivot. Two sets with a
 more share a shingle that lies, for both, before the last t of the set (Bayardo, Ma and Srikant,
 2007), and so they share that shingle's pivot. Most documents have only unshared shingles there,
 and join no region at all. The argument holds for any order that all documents agree on, so rarity
-may be approximate and hashes may collide.
+may be approximate and hashes may collide. Only documents that could be linked have to agree, so a
+shingle's holders of very different sizes hold separate elections.
 """
 
 from __future__ import annotations
@@ -45,7 +46,9 @@ _COMMON_RARITY = 64
 # Documents are dealt to buckets by a multiplicative hash that Spark and numpy compute alike.
 _PRIME, _MULTIPLIER = 2_147_483_647, 1_103_515_245
 
-_POSTINGS = "bucket int, holders array<long>, counts array<int>, shingles array<int>"
+_POSTINGS = (
+    "bucket int, holders array<long>, sizes array<int>, counts array<int>, shingles array<int>"
+)
 _RESULTS = (
     "bucket int, holders array<long>, rarities array<int>, pivots array<long>, votes array<int>"
 )
@@ -112,15 +115,19 @@ class _Election:
     def post(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Send one half of each shingle's hash to the bucket that the other half chooses."""
         for batch in text_slices(batches, POSTED_BYTES):
-            holders, shingles = _flattened(batch, shingle_sets(batch["text"], self.width))
+            sets = shingle_sets(batch["text"], self.width)
+            keys, sizes = batch["doc_key"].to_numpy(), np.array(list(map(len, sets)), np.int32)
+            docs, shingles = np.repeat(np.arange(len(sets)), sizes), np.concatenate(sets)
             is_rare = self.common.index.get_indexer(shingles) < 0
-            holders, shingles = holders[is_rare], shingles[is_rare]
+            docs, shingles = docs[is_rare], shingles[is_rare]
             buckets, order = _sorted_buckets((shingles >> 32) * self.buckets >> 32)
-            firsts = np.flatnonzero(is_new(buckets, holders[order]))
+            firsts = np.flatnonzero(is_new(buckets, docs[order]))
+            senders = docs[order[firsts]]
             counts = np.diff(firsts, append=len(order)).astype(np.int32)
+            holders = {"holders": keys[senders], "sizes": sizes[senders], "counts": counts}
+            halves = shingles.astype(np.int32)[order]
             yield pa.record_batch(
-                _bundled(buckets[firsts], holders=holders[order[firsts]], counts=counts)
-                | _bundled(buckets, shingles=shingles.astype(np.int32)[order])
+                _bundled(buckets[firsts], **holders) | _bundled(buckets, shingles=halves)
             )
 
     def count(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -128,17 +135,18 @@ class _Election:
         if not (received := list(batches)):
             return
         postings = _unbundled(pa.Table.from_batches(received))
-        keys, numbers = np.unique(postings["holders"], return_inverse=True)
+        keys, sizes, numbers = _numbered_by_size(postings["holders"], postings["sizes"])
         numbers = np.repeat(numbers, postings["counts"])
         ordered = np.sort(postings["shingles"].astype(np.int64) << 32 | numbers)
-        is_first = is_new(ordered >> 32)
+        numbers, is_first = ordered.astype(np.uint32), is_new(ordered >> 32)
+        is_first[1:] |= (100 * sizes)[numbers[:-1]] < (self.min_percent * sizes)[numbers[1:]]
         is_shared = ~(is_first & np.roll(is_first, -1))
-        holders, firsts = keys[ordered[is_shared] & 0xFFFFFFFF], np.flatnonzero(is_first[is_shared])
-        sizes = np.diff(firsts, append=len(holders))
+        holders, firsts = keys[numbers[is_shared]], np.flatnonzero(is_first[is_shared])
+        voters = np.diff(firsts, append=len(holders))
         results = _tallied(
             holders=holders,
-            rarities=np.repeat(np.frexp(sizes)[1], sizes),
-            pivots=np.repeat(holders[firsts], sizes),
+            rarities=np.repeat(np.frexp(voters)[1], voters),
+            pivots=np.repeat(holders[firsts], voters),
             votes=np.ones(len(holders), np.int32),
         )
         homes = results["holders"] % _PRIME * _MULTIPLIER % _PRIME % self.buckets
@@ -190,6 +198,13 @@ def _flattened(docs: pa.RecordBatch, sets: list[np.ndarray]) -> tuple[np.ndarray
     return np.repeat(docs["doc_key"].to_numpy(), list(map(len, sets))), np.concatenate(sets)
 
 
+def _numbered_by_size(holders: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The distinct holders from the smallest up, their sizes, and each given holder's place."""
+    keys, firsts, places = np.unique(holders, return_index=True, return_inverse=True)
+    order = np.argsort(sizes[firsts], kind="stable")
+    return keys[order], sizes[firsts[order]].astype(np.int64), np.argsort(order)[places]
+
+
 def _tallied(votes: np.ndarray, **ballots: np.ndarray) -> dict[str, np.ndarray]:
     """The distinct ballots in order, each with the sum of its `votes`."""
     order = np.lexsort(list(ballots.values())[::-1])

@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 
 from orderlake.llm import regions, voronoi
+from orderlake.llm.first_pivots import profile_documents
 from orderlake.llm.jaccard_join import drop_near_copies, similarity_groups
 from orderlake.llm.queries import near_copy_groups
 from orderlake.llm.regions import MEMBER_LOAD, RegionJoin
@@ -83,6 +84,14 @@ def test_exactly_eighty_percent_links_and_a_chain_is_one_component(spark):
     assert_same_rows(similarity_groups(frame(spark, rows)).select(RESULT), expected)
 
 
+def test_an_anthology_does_not_join_the_regions_of_the_texts_in_it(spark):
+    texts = [prose(n, 40) for n in range(50)]
+    rows = enumerate([*texts, " ".join(texts), " ".join(texts[1:])])
+    keyed = frame(spark, rows).selectExpr("doc_id AS doc_key", "doc_id", "text")
+    with_pivots = profile_documents(keyed, 5, 80).where("size(pivots) > 0")
+    assert_same_rows(with_pivots.select("doc_id", "pivots"), [(50, [51]), (51, [51])])
+
+
 def test_a_crowd_of_near_copies_is_counted_in_its_core_and_in_tiles(spark, no_broadcast):
     original = prose(0, 130)
     texts = [edited(original, n, [1, 1, 1, 2, 3][n % 5]) for n in range(150)]
