@@ -17,7 +17,7 @@ from orderlake.llm.toxicity import ToxicityClassifier, fit_classifier
 from orderlake.llm.warc import read_pages, resolve_revisits, write_archives
 from orderlake.sources.scratch import materialize, scratch_folder
 
-# The labels of one document in five are never learned from, so that they can judge the model.
+# The labels of one document in five are never learned from, so that they can test the model.
 IS_HELD_OUT = "coalesce(crc32(cast(doc_id AS string)) % 5 = 0, false)"
 
 

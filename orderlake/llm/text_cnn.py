@@ -81,7 +81,7 @@ class TextCnn:
         return model
 
     def scores(self, texts: pa.Array) -> np.ndarray:
-        """The probability of the positive label for each whole text."""
+        """Each whole text's probability of the positive label, were both labels equally common."""
         slots, starts = _joined(word_slots(texts))
         peaks = np.full((_FILTERS, len(starts)), -np.inf)
         for start in range(0, slots.shape[1], _WINDOWS):
