@@ -25,11 +25,13 @@ from orderlake.llm.task_files import (
     write_file,
     write_manifest,
 )
-from orderlake.llm.tokens import ENCODE_BYTES, SharedEncoder
+from orderlake.llm.tokens import SharedEncoder
 from orderlake.llm.wavelet import SUFFIX, Shard, encode_shard
 from orderlake.llm.words import offsets
 from orderlake.sources.scratch import materialize
 
+SHARD_TEXT_BYTES = 8 << 20
+
 # Positions and shards meet in stretches of this many tokens.
 _STRETCH = 1 << 20
 _LISTING = "name string, range long, part long, n_documents long, n_tokens long, n_bytes long"
@@ -41,7 +43,7 @@ def write_token_shards(
     tokenizer_path: str | None = None,
     *,
     end_id: int = 0,
-    shard_text_bytes: int = ENCODE_BYTES,
+    shard_text_bytes: int = SHARD_TEXT_BYTES,
 ) -> TokenShards:
     """Tokenise `docs` into one wavelet matrix for every `shard_text_bytes` of text, at most."""
     folder = output_folder(docs.sparkSession, folder)

@@ -20,8 +20,8 @@ from tokenizers import Tokenizer
 from orderlake.llm.words import offsets, text_slices
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
-# The more text is encoded at once, the more of its words are repeats.
-ENCODE_BYTES = 8 << 20
+# Encoding more text at once finds more repeated words, but takes more memory.
+ENCODE_BYTES = 3 << 20
 REMEMBERED_BYTES = 48 << 20
 PIECES_PER_CALL = 256
 
