@@ -4,21 +4,26 @@ from __future__ import annotations
 
 import itertools
 import logging
+import math
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from orderlake.operators import ballots
 from orderlake.operators.frequent import HotKeys
 from orderlake.operators.joins import lookup
 from orderlake.operators.pairs import at_both_ends
-from orderlake.sources.scratch import materialize
+from orderlake.sources.buckets import Buckets
+from orderlake.sources.scratch import materialize, scratch_folder
 
 log = logging.getLogger(__name__)
 
 # Iterations that run as one plan share one shuffle of the edges.
 ITERATIONS_PER_PLAN = 5
-# An owner's vote grows with the cube of the items behind it, up to this many.
-CONVINCING_ITEMS = 3
+# The links that a task of label propagation holds, and the fewest that are worth a task.
+BLOCK_LINKS = 2_000_000
+MIN_BLOCK_LINKS = 100_000
 
 
 def both_ways(links: DataFrame) -> DataFrame:
@@ -83,7 +88,9 @@ def page_rank(links: DataFrame, damping: float = 0.85, iterations: int = 20) ->
     return scores
 
 
-def item_communities(links: DataFrame, max_iterations: int = 50) -> DataFrame:
+def item_communities(
+    links: DataFrame, max_iterations: int = 50, block_links: int = BLOCK_LINKS
+) -> DataFrame:
     """Each item's number of `owners`, and a `label` that items with the same owners share.
 
     `links` has distinct, stored `owner` and `item` rows. This is label propagation (Raghavan,
@@ -95,61 +102,106 @@ def item_communities(links: DataFrame, max_iterations: int = 50) -> DataFrame:
 
     It ends when every label is the one of two iterations before. The few items that still swing
     between two labels take the lower. If `max_iterations` come first, a warning says so.
+
+    The links are stored once, in blocks of about `block_links` by owner, and never move again. An
+    iteration sends each block its items' labels, and the block sends back its tallies. The size of
+    the blocks changes the cost but not the result. Links with a null end are ignored.
     """
-    hot = HotKeys(links, "owner", "item")
-    items = materialize(links.groupBy("item").agg(F.count("*").alias("owners")))
-    items = items.withColumns({"label": F.col("item"), "before": F.col("item")})
+    links = links.select("owner", "item").dropna()
+    if not (total := links.count()):
+        return links.selectExpr("item", "0L AS owners", "item AS label")
+    cores = links.sparkSession.sparkContext.defaultParallelism
+    blocks = max(math.ceil(total / block_links), min(cores, total // MIN_BLOCK_LINKS))
+    by_item = Buckets(["item"], "item", blocks)
+    # With spare buckets, few blocks hash to the same task.
+    by_block = Buckets(["block"], "item", 3 * blocks - 2)
+
+    busy, crowded = (_outsized(links, end, block_links // 4) for end in ("owner", "item"))
+    is_busy = F.col("owner").isin(busy)
+    block = F.pmod(F.hash("owner", F.when(is_busy, F.col("item"))), blocks)
+    held = _bucketed(links.withColumn("block", block), by_block)
+    busy_links = _bucketed(links.where(is_busy), by_item) if busy else None
+    items = held.groupBy("item").agg(
+        F.count("*").alias("owners"), F.sort_array(F.collect_set("block")).alias("blocks")
+    )
+    items = _bucketed(items, by_item).selectExpr("*", "item AS label", "item AS before")
     for iteration in range(max_iterations):
-        volumes = items.groupBy("label").agg(F.sum("owners").alias("volume"))
-        sized = lookup(items.select("item", "label", "before"), volumes, "label", spread="item")
-        labelled = lookup(links, sized, "item", spread="owner", hot=hot, sized_like=items)
-        if iteration == 0:
-            any_label = F.min_by(F.struct("label", "volume"), F.xxhash64("label")).alias("choice")
-            owners = labelled.groupBy("owner").agg(any_label, F.count("*").alias("links"))
-            vote = F.expr("if(links > 1, 1, 0)")
-        else:
-            owners = _choices(labelled.withColumn("vote", F.lit(1)), "owner")
-            other_items = F.expr("choice.voters - if(label = choice.label, 1, 0)")
-            vote = F.pow(F.least(other_items, F.lit(CONVINCING_ITEMS)), 3).cast("int")
-        ballots = lookup(labelled, materialize(owners), "owner", spread="item", hot=hot)
-        ballots = ballots.select(
-            F.expr("struct(item, label AS before, before AS earlier) AS voted_on"),
-            "choice.label",
-            "choice.volume",
-            vote.alias("vote"),
-        )
-        items = materialize(
-            _choices(ballots, "voted_on").selectExpr("voted_on.*", "links AS owners", "choice.*")
+        volumes = materialize(items.groupBy("label").agg(F.sum("owners").alias("volume")))
+        sized = lookup(items, volumes, "label", spread="item")
+        decided = _choices(busy_links.join(sized, "item"), iteration) if busy else None
+        voting = held if iteration else held.withColumn("draw", _draw())
+        leaders = _leading_tallies(voting, sized, blocks, decided, crowded)
+        winner = F.max_by(F.struct("label", "voters"), _strength("votes")).alias("choice")
+        winners = by_item.deal(leaders).groupBy("item").agg(winner)
+        seen = Observation()
+        relabelled = (
+            items.join(winners.hint("merge"), "item")
+            .observe(seen, F.expr("count_if(choice.label != before) AS moving"))
+            .selectExpr("item", "owners", "blocks", "label AS before", "choice.*")
         )
-        if not (moving := items.where("label != earlier").count()):
+        items = _bucketed(relabelled, by_item)
+        if not (moving := seen.get["moving"]):
             break
     else:
         log.warning("%d labels had not settled after %d iterations", moving, max_iterations)
     return items.selectExpr("item", "owners", "if(voters > 1, least(label, before), NULL) AS label")
 
 
-def _choices(ballots: DataFrame, node: str) -> DataFrame:
-    """Per node, its number of `links` and its `choice` of label.
+def _outsized(links: DataFrame, end: str, most: int) -> list:
+    """The nodes at one end of more than `most` links. There are at most a few per block."""
+    return [node for node, _ in links.groupBy(end).count().where(F.col("count") > most).collect()]
 
-    Votes are divided by the root of a label's `volume`, its links in all, as in a cosine. Without
-    that, the label of the most popular items would swallow the others.
-    """
-    strength = F.struct(F.col("votes") / F.sqrt("volume"), F.bitwise_not("label"))
+
+def _bucketed(rows: DataFrame, buckets: Buckets) -> DataFrame:
+    """`materialize` for rows, at least one, that are then joined or grouped without a shuffle."""
+    folder = scratch_folder(rows.sparkSession, "rows")
+    buckets.overwrite(folder, buckets.deal(rows).withColumn("batch", F.lit(0)), "batch")
+    return buckets.read(f"{folder}/batch=0", rows)
+
+
+def _leading_tallies(
+    links: DataFrame, items: DataFrame, blocks: int, decided: pa.Table | None, crowded: list[int]
+) -> DataFrame:
+    """The strongest label of each item, or of a `crowded` one the strongest in each block."""
+
+    def vote(own_links: pa.Table, packets: pa.Table) -> pa.Table:
+        return ballots.vote(own_links, packets, blocks, decided, crowded)
+
+    labels = items.select(*ballots.LABEL_COLUMNS, "blocks")
+    kind = links.schema["item"].dataType
     return (
-        ballots.groupBy(node, "label", "volume")
-        .agg(
-            F.sum("vote").alias("votes"),
-            F.count_if(F.col("vote") > 0).alias("voters"),
-            F.count("*").alias("links"),
-        )
-        .groupBy(node)
-        .agg(
-            F.max_by(F.struct("label", "volume", "voters"), strength).alias("choice"),
-            F.sum("links").alias("links"),
-        )
+        links.groupBy("block")
+        .cogroup(labels.mapInArrow(ballots.announce, ballots.PACKETS).groupBy("block"))
+        .applyInArrow(vote, ballots.PACKETS)
+        .repartitionById(blocks, "block")
+        .mapInArrow(ballots.count, ballots.TALLIES)
+        .withColumns({name: F.col(name).cast(kind) for name in ("item", "label")})
     )
 
 
+def _choices(labelled: DataFrame, iteration: int) -> pa.Table:
+    """The label that each of a few owners chooses, with its `volume` and the `voters` for it."""
+    if iteration == 0:
+        choice = F.max_by(F.struct("label", "volume"), _draw()).withField("voters", F.count("*"))
+    else:
+        labelled = labelled.groupBy("owner", "label", "volume").agg(F.count("*").alias("voters"))
+        choice = F.max_by(F.struct("label", "volume", "voters"), _strength("voters"))
+    choices = labelled.groupBy("owner").agg(choice.alias("choice"))
+    return choices.select("owner", "choice.*").toArrow()
+
+
+def _draw() -> Column:
+    return F.bitwise_not(F.xxhash64("item"))
+
+
+def _strength(votes: str) -> Column:
+    """Votes are divided by the root of a label's `volume`, its links in all, as in a cosine.
+
+    Without that, the label of the most popular items would swallow the others.
+    """
+    return F.struct(F.col(votes) / F.sqrt("volume"), F.bitwise_not("label"))
+
+
 def _rank(node: str, step: int) -> Column:
     """The nodes' order in a step. It lasts two steps, which is enough to collapse any star.
 
