@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.functions.rules import is_sale
+from orderlake.operators.frequent import HotKeys
 from orderlake.operators.graphs import item_communities
 from orderlake.operators.joins import lookup
 from orderlake.operators.ordering import number_rows
@@ -16,7 +17,8 @@ BEST_SELLER_WEIGHT = 2.0
 
 # Evidence is counted in whole millionths, whose sums do not depend on the order of adding.
 _EVIDENCE_UNITS = 1_000_000
-_SLOTS_PER_ROW = 1000
+_SLOTS_PER_PAGE = 128
+_OFFERS_PER_TASK = 1_000_000
 
 
 def purchases(orders: DataFrame) -> DataFrame:
@@ -70,13 +72,23 @@ def recommend(bought: DataFrame, count: int = 10) -> DataFrame:
     likings = materialize(_likings(bought, products))
     browsed = lookup(likings, shelves, "shelf", spread="customer_id", how="inner")
     reach = F.least("last_slot", F.col("first_slot") + F.col("owned") + (count - 1))
-    offers = _each_slot(browsed.withColumn("last_slot", reach))
-    offers = lookup(offers, slots.drop("family_id"), "slot", spread="customer_id", how="inner")
+    is_busy = HotKeys(bought, "customer_id").test("customer_id")
+    is_busy = F.lit(False) if is_busy is None else is_busy
+    offers = _offers(browsed.withColumn("last_slot", reach), slots, is_busy)
+    owned = bought.selectExpr(
+        "customer_id", "times", "array(product_id) AS product_id", "array(0L) AS buyers"
+    )
+    cores = bought.sparkSession.sparkContext.defaultParallelism
+    tasks = max(bought.count() * count // _OFFERS_PER_TASK, cores)
+    each_product = F.inline(F.arrays_zip("product_id", "buyers"))
     best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
     return (
-        offers.selectExpr("customer_id", "product_id", "liking * buyers / shelf_buyers AS score")
-        .unionByName(bought, allowMissingColumns=True)
-        .groupBy("customer_id", "product_id")
+        offers.unionByName(owned, allowMissingColumns=True)
+        .withColumn("part", F.when(is_busy, F.hash("product_id")))
+        .repartition(tasks, "customer_id", "part")
+        .select("customer_id", "part", "times", "liking", "shelf_buyers", each_product)
+        .withColumn("score", F.expr("liking * buyers / shelf_buyers"))
+        .groupBy("customer_id", "part", "product_id")
         .agg(F.max("score").alias("score"), F.count("times").alias("purchases"))
         .where("purchases = 0")
         .select("customer_id", F.row_number().over(best_first).alias("position"), "product_id")
@@ -108,9 +120,32 @@ def _likings(bought: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def _each_slot(ranges: DataFrame) -> DataFrame:
-    """One row per `slot` of each range. A long range is cut up and shuffled before it expands."""
-    starts = F.sequence("first_slot", "last_slot", F.lit(_SLOTS_PER_ROW))
-    end = F.least("last_slot", F.col("start") + (_SLOTS_PER_ROW - 1))
-    pieces = ranges.withColumn("start", F.explode(starts)).repartition("customer_id", "start")
-    return pieces.withColumn("slot", F.explode(F.sequence("start", end)))
+def _offers(ranges: DataFrame, slots: DataFrame, is_busy: Column) -> DataFrame:
+    """The products in each range of slots, as short arrays of `product_id` and `buyers`.
+
+    They are expanded only once they have reached their customer's task. A busy customer's arrays
+    have one product each, so that they can be dealt out by product.
+    """
+
+    def page_of(slot: str) -> Column:
+        return F.expr(f"{slot} div {_SLOTS_PER_PAGE}")
+
+    in_order = F.sort_array(F.collect_list(F.struct("slot", "product_id", "buyers")))
+    pages = materialize(
+        slots.groupBy(page_of("slot").alias("page"))
+        .agg(F.min("slot").alias("top"), F.max("slot").alias("bottom"), in_order.alias("listed"))
+        .select("page", "top", "bottom", "listed.product_id", "listed.buyers")
+    )
+    page = F.explode(F.sequence(page_of("first_slot"), page_of("last_slot")))
+    wanted = ranges.withColumn("page", page)
+    paged = lookup(wanted, pages, "page", spread="customer_id", how="inner")
+    first, last = F.greatest("first_slot", "top"), F.least("last_slot", "bottom")
+    starts = F.sequence(first, F.when(is_busy, last).otherwise(first))
+    place = (F.col("start") - F.col("top") + 1).cast("int")
+    length = F.when(is_busy, 1).otherwise(last - first + 1).cast("int")
+    return paged.withColumn("start", F.explode(starts)).select(
+        "customer_id",
+        "liking",
+        "shelf_buyers",
+        *(F.slice(name, place, length).alias(name) for name in ("product_id", "buyers")),
+    )
