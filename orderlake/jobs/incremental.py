@@ -13,6 +13,7 @@ from orderlake.jobs.warehouse import Warehouse
 from orderlake.plans.facts import order_fact
 from orderlake.plans.lookback import LOOKBACK, cutoff_before
 from orderlake.plans.staging import clean_customers, clean_orders, clean_products
+from orderlake.sources.buckets import Buckets
 from orderlake.sources.files import Files
 from orderlake.sources.tables import KeyedTable
 
@@ -22,9 +23,10 @@ def lookback_cutoff(fact: KeyedTable, lookback: timedelta = LOOKBACK) -> datetim
     return cutoff_before(fact.newest(), lookback)
 
 
-def enriched(warehouse: Warehouse, orders: DataFrame) -> DataFrame:
+def enriched(warehouse: Warehouse, orders: DataFrame, lying_in: Buckets | None = None) -> DataFrame:
     """Cleaned orders as fact rows, with the attributes that the warehouse has now."""
-    return order_fact(orders, warehouse.silver(clean_customers), warehouse.silver(clean_products))
+    dimensions = warehouse.silver(clean_customers), warehouse.silver(clean_products)
+    return order_fact(orders, *dimensions, lying_in=lying_in)
 
 
 def refresh_fact(
@@ -44,7 +46,8 @@ def refresh_fact(
     the first attempt, and so leave the same fact as a single undisturbed run.
     """
     if full_refresh or not warehouse.fact.exists():
-        warehouse.fact.replace(enriched(warehouse, warehouse.silver(clean_orders)))
+        orders, buckets = warehouse.silver(clean_orders), warehouse.orders.buckets()
+        warehouse.fact.replace(enriched(warehouse, orders, buckets), buckets)
         return None
     cutoff = _cutoff_of_run(warehouse, lookback, run_id)
     _merge_since(warehouse, cutoff)

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from orderlake.operators.frequent import HotKeys
 from orderlake.operators.joins import lookup, once_per_match
+from orderlake.operators.sizes import fits_broadcast
 from orderlake.schemas import CLEAN_ORDER_COLUMNS
+from orderlake.sources.buckets import Buckets
 
 ATTRIBUTES = ("customer_state", "membership_tier", "product_name", "category")
 _LINE_COLUMNS = (
@@ -29,12 +31,14 @@ def order_fact(
     customers: DataFrame,
     products: DataFrame,
     attributes: Sequence[str] = ATTRIBUTES,
+    lying_in: Buckets | None = None,
 ) -> DataFrame:
     """Every cleaned order with its customer's state and tier and its product's name and category.
 
     An unknown id gives null attributes. A repeated id gives one row per match, which is why the
     build checks these keys first. Asking for fewer `attributes` gives the same rows, and spares
-    the orders a shuffle for a dimension that supplies none.
+    the orders a shuffle for a dimension that supplies none. Orders `lying_in` buckets of their id
+    stay there, however large the dimensions are.
     """
     dimensions = {
         "customer_id": customers.withColumnRenamed("state", "customer_state"),
@@ -42,10 +46,16 @@ def order_fact(
     }
     fact, hot = orders, HotKeys(orders, *dimensions)
     for key, dimension in dimensions.items():
-        if supplied := [name for name in attributes if name in dimension.columns]:
-            fact = lookup(fact, dimension.select(key, *supplied), key, spread="order_id", hot=hot)
+        supplied = [name for name in attributes if name in dimension.columns]
+        table = dimension.select(key, *supplied)
+        if not supplied:
+            fact = once_per_match(fact, table, spread="order_id", hot=hot)
+        elif lying_in and not fits_broadcast(table) and orders.where("order_id IS NULL").isEmpty():
+            ids = orders.select("order_id", key).distinct()
+            found = lookup(ids, table, key, spread="order_id", how="inner", hot=hot)
+            fact = _with_found(fact, lying_in.deal(found), key)
         else:
-            fact = once_per_match(fact, dimension.select(key), spread="order_id", hot=hot)
+            fact = lookup(fact, table, key, spread="order_id", hot=hot)
     return fact.select(*CLEAN_ORDER_COLUMNS, *attributes)
 
 
@@ -95,6 +105,14 @@ def with_dimensions(orders: DataFrame, customers: DataFrame, products: DataFrame
     return lookup(located, products, "product_id", spread="order_id", hot=hot)
 
 
+def _with_found(orders: DataFrame, found: DataFrame, key: str) -> DataFrame:
+    """Bucketed orders with the attributes that were `found` for their id and `key`."""
+    found = found.withColumnsRenamed({"order_id": "_order_id", key: "_key"})
+    # An equality would make `key` a join key, by which Spark would shuffle both sides again.
+    is_match = F.expr(f"order_id = _order_id AND {key} >= _key AND {key} <= _key")
+    return orders.join(found.hint("merge"), is_match, "left").drop("_order_id", "_key")
+
+
 def _fold(dimension: DataFrame, key: str, attribute: str) -> DataFrame:
     counted = dimension.groupBy(key, attribute).agg(F.count("*").alias(f"{attribute}_rows"))
     position = F.row_number().over(Window.partitionBy(key).orderBy(attribute))

@@ -13,10 +13,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-BUCKET_BYTES = 256 << 20
+# One task sorts a whole bucket, and rows take about ten times their Parquet size in memory.
+BUCKET_BYTES = 32 << 20
 # Even a small table is spread over a few tasks, and a larger number is more than Spark accepts.
 MIN_BUCKETS = 8
 MAX_BUCKETS = 1 << 16
+COMPRESSION = "zstd"
 
 
 def bucket_count(table_bytes: int) -> int:
@@ -43,7 +45,8 @@ class Buckets:
 
     def overwrite(self, folder: str, dealt: DataFrame, partition: str) -> None:
         """Replace the partitions of `folder` that the rows fall in, with one file per bucket."""
-        layout = f"PARTITIONED BY ({partition}) OPTIONS (partitionOverwriteMode 'dynamic')"
+        options = f"partitionOverwriteMode 'dynamic', compression '{COMPRESSION}'"
+        layout = f"PARTITIONED BY ({partition}) OPTIONS ({options})"
         with self._listed(folder, dealt, layout) as name:
             columns = [*dealt.drop(partition).columns, partition]
             dealt.select(*columns).write.insertInto(name, overwrite=True)

@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from orderlake.functions.times import shop_time_literal
 from orderlake.operators.sizes import input_bytes
-from orderlake.sources.buckets import Buckets, bucket_count
+from orderlake.sources.buckets import COMPRESSION, Buckets, bucket_count
 from orderlake.sources.files import Files, draft_beside
 from orderlake.sources.scratch import no_rows, scratch_folder
 
@@ -85,13 +85,13 @@ class Table:
                 buckets.overwrite(self.path, numbered, "batch")
             else:
                 writer = numbered.write.option("partitionOverwriteMode", "dynamic")
-                writer.partitionBy("batch").mode("overwrite").parquet(self.path)
+                writer.parquet(self.path, "overwrite", partitionBy="batch", compression=COMPRESSION)
             if self._files.names(folder) == before:
                 # A dynamic overwrite without rows writes nothing, which would keep the old ones.
                 no_rows(self.spark, rows.schema).write.mode("overwrite").parquet(folder)
         else:
             draft = draft_beside(folder)
-            rows.write.parquet(draft)
+            rows.write.parquet(draft, compression=COMPRESSION)
             self._files.move(draft, folder)
         self._schema = numbered.schema
 
@@ -130,12 +130,16 @@ class KeyedTable:
         """The numbers of the batches that are stored by themselves. The snapshot is batch 0."""
         return self._snapshot.batches() + self._recent.batches()
 
+    def buckets(self) -> Buckets | None:
+        """How the snapshot is bucketed, if that is known."""
+        count = self._note(self._snapshot.folder(0)).get("buckets")
+        return Buckets(self.key, self.sort_by, count) if count else None
+
     def read(self) -> DataFrame:
         """The current rows."""
         snapshot, *newer = self._folders()
-        rows, buckets = self._scan(snapshot), None
-        if count := self._note(snapshot).get("buckets"):
-            buckets = Buckets(self.key, self.sort_by, count)
+        rows = self._scan(snapshot)
+        if buckets := self.buckets():
             rows = buckets.read(snapshot, rows)
         if newer:
             changes = buckets.deal(self._scan(*newer)) if buckets else self._scan(*newer)
@@ -196,9 +200,10 @@ class KeyedTable:
             WHERE version = coalesce(latest, 0) AND NOT deleted
         """
 
-    def replace(self, rows: DataFrame) -> None:
-        """Replace all rows."""
-        buckets = Buckets(self.key, self.sort_by, bucket_count(input_bytes(rows)))
+    def replace(self, rows: DataFrame, lying_in: Buckets | None = None) -> None:
+        """Replace all rows. Those already `lying_in` buckets of the key are not shuffled again."""
+        count = lying_in.count if lying_in else bucket_count(input_bytes(rows))
+        buckets = Buckets(self.key, self.sort_by, count)
         marked = rows.withColumns({"version": F.lit(0), "deleted": F.lit(False)})
         self._write(self._snapshot, 0, buckets.deal(marked), buckets)
 
