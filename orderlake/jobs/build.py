@@ -19,7 +19,7 @@ from orderlake.jobs.warehouse import Warehouse
 from orderlake.operators.joins import union_all
 from orderlake.plans.facts import fold_fact, lines_of_unique_fact
 from orderlake.plans.lookback import LOOKBACK
-from orderlake.plans.marts import daily_sales, inventory_health
+from orderlake.plans.marts import daily_sales_of_stored, inventory_health
 from orderlake.plans.staging import STAGING_MODELS, StagingModel
 from orderlake.quality.checks import WAREHOUSE_CHECKS, Check, check_counts, unique
 from orderlake.sources.scratch import control_rows
@@ -142,7 +142,7 @@ def build_warehouse(
         make("fct_orders", lambda: refresh_fact(warehouse, **options))
         # Only a fact that was written without the key checks can hold an order twice.
         lines_of = fold_fact if results["fct_orders"].repeats_orders else lines_of_unique_fact
-        table("mart_daily_sales", lambda: daily_sales(lines_of(warehouse.fact.read())))
+        table("mart_daily_sales", lambda: daily_sales_of_stored(lines_of(warehouse.fact.read())))
 
     def stock() -> DataFrame:
         return inventory_health(silver["stg_inventory"], silver["stg_products"])

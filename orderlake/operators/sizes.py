@@ -2,8 +2,14 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 
+# Sorted and totalled per buyer, orders take some thirty times their Parquet size in memory.
+TASK_BYTES = 8 << 20
+MAX_TASKS = 1 << 16
+
 
 def estimated_bytes(rows: DataFrame) -> int:
     """The size by which Spark itself would decide whether to broadcast the rows."""
@@ -32,3 +38,9 @@ def input_bytes(rows: DataFrame) -> int:
     inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
     sizes = (int(str(inputs.apply(n).computeStats().sizeInBytes())) for n in range(inputs.size()))
     return sum(size for size in sizes if size < unknown)
+
+
+def task_count(rows: DataFrame) -> int | None:
+    """Enough tasks for each to hold its share of the rows in memory; None if one could hold all."""
+    needed = min(math.ceil(input_bytes(rows) / TASK_BYTES), MAX_TASKS)
+    return max(needed, rows.sparkSession.sparkContext.defaultParallelism) if needed > 1 else None

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from orderlake.functions.money import from_cents, in_cents, mean_amount
 from orderlake.functions.rules import is_sale, stock_status
 from orderlake.functions.times import day_of
+from orderlake.operators.frequent import HotKeys
 from orderlake.operators.joins import lookup
+from orderlake.operators.sizes import task_count
 
 DAILY_SALES_KEY = ("sales_date", "category", "customer_state")
 # What is added up over order lines. The last two count the rows with a quantity and an amount.
@@ -23,6 +25,26 @@ def daily_sales(lines: DataFrame) -> DataFrame:
     return daily_totals(lines).select(*DAILY_SALES_KEY, *sales_measures())
 
 
+def daily_sales_of_stored(lines: DataFrame) -> DataFrame:
+    """`daily_sales` of a stored fact's lines, which do not lie together by buyer.
+
+    Each task sends one row per group, with its buyers' ids, instead of one row per buyer. The
+    buyers of a group that is too large for one task are split into parts, whose counts add up.
+    """
+    sales, buyer_slice = _dated_sales(lines), F.lit(0)
+    if tasks := task_count(sales):
+        is_hot = HotKeys(sales, DAILY_SALES_KEY).test(DAILY_SALES_KEY)
+        if is_hot is not None:
+            buyer_slice = F.when(is_hot, F.pmod(F.hash("customer_id"), tasks))
+    return (
+        sales.groupBy(F.hash(*DAILY_SALES_KEY, buyer_slice).alias("part"), *DAILY_SALES_KEY)
+        .agg(*line_totals(), F.size(F.collect_set("customer_id")).alias("buyers"))
+        .groupBy(*DAILY_SALES_KEY)
+        .agg(*summed_totals(), F.sum("buyers").alias("buyers"))
+        .select(*DAILY_SALES_KEY, *sales_measures())
+    )
+
+
 def daily_totals(lines: DataFrame) -> DataFrame:
     """The sums behind `daily_sales`. Those of different buyers can be added and subtracted.
 
@@ -32,8 +54,7 @@ def daily_totals(lines: DataFrame) -> DataFrame:
     is_whole, buyer = F.col("salt") == 0, F.col("customer_id")
     buyers = F.count(F.when(is_whole, buyer)) + F.count_distinct(F.when(~is_whole, buyer))
     return (
-        lines.where(is_sale())
-        .withColumn("sales_date", day_of("order_date"))
+        _dated_sales(lines)
         .groupBy(*DAILY_SALES_KEY, "customer_id", "salt")
         .agg(*line_totals())
         .groupBy(*DAILY_SALES_KEY)
@@ -83,3 +104,7 @@ def inventory_health(inventory: DataFrame, products: DataFrame) -> DataFrame:
         "reorder_level",
         stock_status().alias("inventory_status"),
     )
+
+
+def _dated_sales(lines: DataFrame) -> DataFrame:
+    return lines.where(is_sale()).withColumn("sales_date", day_of("order_date"))
