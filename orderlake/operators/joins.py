@@ -28,6 +28,7 @@ def lookup(
     hot: HotKeys | None = None,
     sized_like: DataFrame | None = None,
     keep_salt: bool = False,
+    tasks: int | None = None,
 ) -> DataFrame:
     """A left, inner, semi or anti join of many `rows` to a `table` that has few rows per key.
 
@@ -39,15 +40,20 @@ def lookup(
     join. `sized_like` is a stored frame at least as large as a `table` that is not stored itself.
 
     `keep_salt` adds a `salt` column, which is 0 unless the row's key was dealt out. Grouping by
-    the key and the salt then reuses the join's shuffle.
+    the key and the salt then reuses the join's shuffle. With `tasks`, the rows are shuffled into
+    that many even if the table is small, which bounds what a task holds of such a grouping.
     """
+
+    def dealt(frame: DataFrame, *columns: str) -> DataFrame:
+        return frame.repartition(tasks, *columns) if tasks else frame
+
     key, shares = key_columns(on), {}
-    if fits_broadcast(sized_like or table):
+    if is_small := fits_broadcast(sized_like or table):
         table = F.broadcast(table)
-    else:
+    if tasks or not is_small:
         shares = (hot or HotKeys(rows, key)).shares(key)
     if not shares:
-        joined = rows.join(table, key, how)
+        joined = dealt(rows, *key).join(table, key, how)
         return joined.withColumn("salt", F.lit(0)) if keep_salt else joined
     all_tasks, fingerprint = SALTS_PER_TASK * shuffle_partitions(rows), F.xxhash64(*key)
     salts = json.dumps({found: math.ceil(share * all_tasks) for found, share in shares.items()})
@@ -56,7 +62,8 @@ def lookup(
     own_salt = F.when(is_hot, 1 + F.pmod(F.hash(spread), ways)).otherwise(0)
     all_salts = F.when(is_hot, F.sequence(F.lit(1), ways)).otherwise(F.lit([0]))
     copied = table.withColumn("salt", F.explode(all_salts))
-    joined = rows.withColumn("salt", own_salt).join(copied, [*key, "salt"], how)
+    salted = dealt(rows.withColumn("salt", own_salt), *key, "salt")
+    joined = salted.join(copied, [*key, "salt"], how)
     return joined if keep_salt else joined.drop("salt")
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from orderlake.operators.frequent import HotKeys
 from orderlake.operators.joins import lookup, once_per_match
-from orderlake.operators.sizes import fits_broadcast
+from orderlake.operators.sizes import fits_broadcast, task_count
 from orderlake.schemas import CLEAN_ORDER_COLUMNS
 from orderlake.sources.buckets import Buckets
 
@@ -65,13 +65,17 @@ def order_lines(orders: DataFrame, customers: DataFrame, products: DataFrame) ->
     Repeats are folded on the small side of each join, so counting lines counts distinct orders
     and the orders never have to be shuffled by their id. Should an order have several states or
     categories, `is_first_state` and `is_first_category` single out one of each. Customers are
-    joined last, so that totals per `customer_id` and `salt` need no further shuffle.
+    joined last, so that totals per `customer_id` and `salt` need no further shuffle. The tasks of
+    that join grow in number with the orders, not in size.
     """
     states = _fold(customers, "customer_id", "state").withColumnRenamed("state", "customer_state")
     categories = _fold(products, "product_id", "category")
     hot = HotKeys(orders, "customer_id", "product_id")
     shelved = lookup(orders, categories, "product_id", spread="order_id", hot=hot)
-    lines = lookup(shelved, states, "customer_id", spread="order_id", hot=hot, keep_salt=True)
+    tasks = task_count(orders)
+    lines = lookup(
+        shelved, states, "customer_id", spread="order_id", hot=hot, keep_salt=True, tasks=tasks
+    )
     return lines.selectExpr(
         *_LINE_COLUMNS,
         "coalesce(state_rows, 1) * coalesce(category_rows, 1) AS fact_rows",

@@ -51,22 +51,27 @@ def daily_totals(lines: DataFrame) -> DataFrame:
     Totalling per buyer first makes the buyer count exact. Only the few accounts that are busy
     enough to have been salted still have several rows in a group after that.
     """
-    is_whole, buyer = F.col("salt") == 0, F.col("customer_id")
-    buyers = F.count(F.when(is_whole, buyer)) + F.count_distinct(F.when(~is_whole, buyer))
     return (
         _dated_sales(lines)
         .groupBy(*DAILY_SALES_KEY, "customer_id", "salt")
         .agg(*line_totals())
         .groupBy(*DAILY_SALES_KEY)
-        .agg(*summed_totals(), buyers.alias("buyers"))
+        .agg(*summed_totals(), buyer_count())
     )
 
 
-def line_totals() -> list[Column]:
+def buyer_count() -> Column:
+    """The `buyers` of a group that has one row per `customer_id` and `salt`."""
+    is_whole, buyer = F.col("salt") == 0, F.col("customer_id")
+    buyers = F.count(F.when(is_whole, buyer)) + F.count_distinct(F.when(~is_whole, buyer))
+    return buyers.alias("buyers")
+
+
+def line_totals(counts_as_order: str = "true") -> list[Column]:
     """Aggregates over order lines, which `summed_totals` can add up further."""
     fact_rows = F.col("fact_rows")
     return [
-        F.count("*").alias("orders"),
+        F.count_if(F.expr(counts_as_order)).alias("orders"),
         F.sum(F.col("quantity") * fact_rows).alias("units"),
         F.sum(in_cents("total_amount") * fact_rows).alias("cents"),
         F.expr("sum(if(quantity IS NULL, 0, fact_rows)) AS counted_rows"),

@@ -9,7 +9,7 @@ from orderlake.functions.money import money_total
 from orderlake.functions.rules import is_cancelled, is_sale
 from orderlake.functions.times import day_of, month_of
 from orderlake.operators.calendar import fill_days
-from orderlake.plans.marts import line_totals, sales_measures, summed_totals
+from orderlake.plans.marts import buyer_count, line_totals, sales_measures, summed_totals
 from orderlake.schemas import MONEY_TOTAL
 
 
@@ -17,7 +17,8 @@ def cube(lines: DataFrame) -> DataFrame:
     """The five sales measures for every subset of month, category and state.
 
     The `all_*` flags tell a column that is rolled up from one whose value is null. Buyer counts
-    are exact at every level. Lines are totalled per buyer before the cube multiplies them.
+    are exact at every level. Spark's own `cube` would shuffle a row per buyer and subset for them.
+    Exploding the subsets leaves each buyer's lines in their task, where they are counted.
     """
     flags = {
         "all_months": "sales_month",
@@ -25,32 +26,19 @@ def cube(lines: DataFrame) -> DataFrame:
         "all_states": "customer_state",
     }
     # An order with two categories or states counts in each, but only once in their total.
-    counted_once = {
-        "across_categories": "is_first_category",
-        "across_states": "is_first_state",
-        "across_both": "is_first_category AND is_first_state",
-    }
-    orders = F.expr(
-        """CASE WHEN all_categories AND all_states THEN across_both
-                WHEN all_categories THEN across_categories
-                WHEN all_states THEN across_states ELSE orders END"""
-    )
+    is_counted = "(is_first_category OR NOT all_categories) AND (is_first_state OR NOT all_states)"
+    is_left_out = {flag: F.getbit("subset", F.lit(bit)) == 1 for bit, flag in enumerate(flags)}
     return (
         lines.where(is_sale())
         .withColumn("sales_month", month_of("order_date"))
-        .groupBy(*flags.values(), "customer_id", "salt")
-        .agg(
-            *line_totals(),
-            *(F.count_if(F.expr(once)).alias(name) for name, once in counted_once.items()),
-        )
-        .cube(*flags.values())
-        .agg(
-            *((F.grouping(column) == 1).alias(flag) for flag, column in flags.items()),
-            *summed_totals(),
-            *(F.sum(name).alias(name) for name in counted_once),
-            F.count_distinct("customer_id").alias("buyers"),
-        )
-        .withColumn("orders", orders)
+        .withColumn("subset", F.explode(F.lit(list(range(1 << len(flags))))))
+        .withColumns(is_left_out)
+        .withColumns({name: F.when(~F.col(flag), F.col(name)) for flag, name in flags.items()})
+        .groupBy("subset", *flags.values(), "customer_id", "salt")
+        .agg(*line_totals(is_counted))
+        .groupBy("subset", *flags.values())
+        .agg(*summed_totals(), buyer_count())
+        .withColumns(is_left_out)
         .select(*flags, *flags.values(), *sales_measures())
     )
 
