@@ -51,8 +51,8 @@ def order_fact(
         if not supplied:
             fact = once_per_match(fact, table, spread="order_id", hot=hot)
         elif lying_in and not fits_broadcast(table) and orders.where("order_id IS NULL").isEmpty():
-            ids = orders.select("order_id", key).distinct()
-            found = lookup(ids, table, key, spread="order_id", how="inner", hot=hot)
+            ids, tasks = orders.select("order_id", key).distinct(), lying_in.count
+            found = lookup(ids, table, key, spread="order_id", how="inner", hot=hot, tasks=tasks)
             fact = _with_found(fact, lying_in.deal(found), key)
         else:
             fact = lookup(fact, table, key, spread="order_id", hot=hot)

@@ -13,8 +13,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-# One task sorts a whole bucket, and rows take about ten times their Parquet size in memory.
-BUCKET_BYTES = 32 << 20
+# One task joins and sorts a whole bucket, which takes some twenty times its Parquet size in memory.
+BUCKET_BYTES = 16 << 20
 # Even a small table is spread over a few tasks, and a larger number is more than Spark accepts.
 MIN_BUCKETS = 8
 MAX_BUCKETS = 1 << 16

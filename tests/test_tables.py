@@ -150,7 +150,7 @@ def test_a_stop_inside_replace_leaves_the_old_table_or_the_new(spark, keyed, mon
 
 def test_the_bucket_count_follows_the_size():
     counts = [buckets.bucket_count(size) for size in (0, 1 << 30, 10 << 30, 3 << 40, 100 << 40)]
-    assert counts == [8, 64, 512, buckets.MAX_BUCKETS, buckets.MAX_BUCKETS]
+    assert counts == [8, 128, 1024, buckets.MAX_BUCKETS, buckets.MAX_BUCKETS]
 
 
 @settings(max_examples=4, deadline=None)
