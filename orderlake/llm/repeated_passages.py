@@ -201,7 +201,8 @@ class _Search:
             rows = np.flatnonzero((min_left <= before) & (before <= max_left))
             lowest, highest = _extremes(holder[rows], classes[rows])
             is_first = holder[rows] == lowest
-            undecided = rows[is_first & may_go_on[rows]]
+            # The last holder shows the passage to be shared where another batch has only the first.
+            undecided = rows[(is_first | (holder[rows] == highest)) & may_go_on[rows]]
             outside = np.hstack([left[undecided, :before], right[undecided, : self.reach - before]])
             for verdict, chosen, passage in (
                 (_LATER, rows[~is_first], 0),
@@ -251,7 +252,7 @@ def _passage_hashes(seed: np.ndarray, outside: np.ndarray) -> np.ndarray:
 
 
 def _settled(spans: DataFrame) -> DataFrame:
-    """Each shared `span` with `is_removed`. A batch leaves one holder undecided per passage."""
+    """Each shared `span` with `is_removed`. A batch leaves two holders undecided per passage."""
     own_group = F.when(F.col("verdict") != _UNDECIDED, F.col("doc_key"))
     rivals = Window.partitionBy("passage", own_group)
     lowest, highest = F.min("holder").over(rivals), F.max("holder").over(rivals)

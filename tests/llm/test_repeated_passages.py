@@ -76,3 +76,10 @@ def test_odd_rows_and_clashing_columns(spark):
 @pytest.mark.parametrize("rows", [[], [(1, None)], [(1, prose(1, 60)), (2, prose(2, 60))]])
 def test_corpora_without_repeats(spark, rows):
     assert_matches_brute_force(remove_repeated_passages(frame(spark, rows)), rows, 50)
+
+
+def test_every_repeat_within_the_first_holder_counts_as_shared(spark):
+    passages = [f"a{n} b{n} c{n}" for n in range(8)]
+    repeats = " ".join(f"{passage} x{n}" for passage in passages for n in range(9))
+    rows = list(enumerate([repeats, *passages]))
+    assert_matches_brute_force(remove_repeated_passages(frame(spark, rows), 3, 2, 4), rows, 3)
