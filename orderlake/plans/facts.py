@@ -51,8 +51,7 @@ def order_fact(
         if not supplied:
             fact = once_per_match(fact, table, spread="order_id", hot=hot)
         elif lying_in and not fits_broadcast(table) and orders.where("order_id IS NULL").isEmpty():
-            ids, tasks = orders.select("order_id", key).distinct(), lying_in.count
-            found = lookup(ids, table, key, spread="order_id", how="inner", hot=hot, tasks=tasks)
+            found = _found_for(orders, table, key, hot, lying_in.count)
             fact = _with_found(fact, lying_in.deal(found), key)
         else:
             fact = lookup(fact, table, key, spread="order_id", hot=hot)
@@ -109,11 +108,21 @@ def with_dimensions(orders: DataFrame, customers: DataFrame, products: DataFrame
     return lookup(located, products, "product_id", spread="order_id", hot=hot)
 
 
+def _found_for(
+    orders: DataFrame, table: DataFrame, key: str, hot: HotKeys, tasks: int
+) -> DataFrame:
+    """The attributes in `table` of each order id. Only an id with several keys has its `_key`."""
+    keys = F.count("*").over(Window.partitionBy("order_id"))
+    ids = orders.select("order_id", key).distinct().withColumn("has_several", keys > 1)
+    found = lookup(ids, table, key, spread="order_id", how="inner", hot=hot, tasks=tasks)
+    supplied = table.drop(key).columns
+    return found.selectExpr("order_id", f"if(has_several, {key}, NULL) AS _key", *supplied)
+
+
 def _with_found(orders: DataFrame, found: DataFrame, key: str) -> DataFrame:
     """Bucketed orders with the attributes that were `found` for their id and `key`."""
-    found = found.withColumnsRenamed({"order_id": "_order_id", key: "_key"})
-    # An equality would make `key` a join key, by which Spark would shuffle both sides again.
-    is_match = F.expr(f"order_id = _order_id AND {key} >= _key AND {key} <= _key")
+    found = found.withColumnRenamed("order_id", "_order_id")
+    is_match = F.expr(f"order_id = _order_id AND (_key IS NULL OR {key} = _key)")
     return orders.join(found.hint("merge"), is_match, "left").drop("_order_id", "_key")
 
 

@@ -6,6 +6,7 @@ import pytest
 
 from orderlake.jobs.incremental import enriched, refresh_fact
 from orderlake.plans.staging import clean_orders
+from orderlake.sources.buckets import Buckets
 from orderlake.sources.tables import Table
 from tests.support import assert_same_rows, customer, fill_raw, order, plan_of, product, rows_of
 
@@ -31,3 +32,27 @@ def test_orders_with_ids_stay_in_their_buckets(warehouse, no_broadcast, monkeypa
     assert ("total_amount" in shuffled) == (last_id is None)
     joined = enriched(warehouse, warehouse.silver(clean_orders))
     assert_same_rows(warehouse.fact.read(), rows_of(joined))
+
+
+def test_a_customer_id_travels_back_only_if_its_order_has_several(
+    warehouse, no_broadcast, monkeypatch
+):
+    ids = [(1, 600), (1, 600), (2, 700), (2, 800), (3, 900), (3, None)]
+    fill_raw(
+        warehouse,
+        orders=[order(key, customer_id=buyer) for key, buyer in ids],
+        customers=[customer(buyer, state=f"S{buyer}") for buyer in (600, 700, 800, 900)],
+        products=[product(1)],
+    )
+    sent, deal = set(), Buckets.deal
+
+    def note_values(buckets, rows):
+        if "total_amount" not in rows.columns:
+            sent.update(value for row in rows.collect() for value in row)
+        return deal(buckets, rows)
+
+    monkeypatch.setattr(Buckets, "deal", note_values)
+    refresh_fact(warehouse, full_refresh=True)
+    assert sent & {600, 700, 800, 900} == {700, 800, 900}
+    joined = enriched(warehouse, warehouse.silver(clean_orders))
+    assert_same_rows(warehouse.fact.read(), rows_of(joined))
