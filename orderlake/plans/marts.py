@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +17,8 @@ from orderlake.operators.sizes import task_count
 DAILY_SALES_KEY = ("sales_date", "category", "customer_state")
 # What is added up over order lines. The last two count the rows with a quantity and an amount.
 _TOTALS = ("orders", "units", "cents", "counted_rows", "priced_rows")
+# A task that only gathers buyers holds few columns, so it takes this many times the usual input.
+GATHERED_SHARES = 8
 
 
 def daily_sales(lines: DataFrame) -> DataFrame:
@@ -28,14 +32,17 @@ def daily_sales(lines: DataFrame) -> DataFrame:
 def daily_sales_of_stored(lines: DataFrame) -> DataFrame:
     """`daily_sales` of a stored fact's lines, which do not lie together by buyer.
 
-    Each task sends one row per group, with its buyers' ids, instead of one row per buyer. The
-    buyers of a group that is too large for one task are split into parts, whose counts add up.
+    Each task sends one row per group, with its buyers' ids, instead of one row per buyer. Every
+    bucket holds nearly every group, so a task takes several buckets. The buyers of a group that
+    is too large for one task are split into parts, whose counts add up.
     """
     sales, buyer_slice = _dated_sales(lines), F.lit(0)
     if tasks := task_count(sales):
         is_hot = HotKeys(sales, DAILY_SALES_KEY).test(DAILY_SALES_KEY)
         if is_hot is not None:
             buyer_slice = F.when(is_hot, F.pmod(F.hash("customer_id"), tasks))
+        cores = sales.sparkSession.sparkContext.defaultParallelism
+        sales = sales.coalesce(cores * math.ceil(tasks / GATHERED_SHARES / cores))
     return (
         sales.groupBy(F.hash(*DAILY_SALES_KEY, buyer_slice).alias("part"), *DAILY_SALES_KEY)
         .agg(*line_totals(), F.size(F.collect_set("customer_id")).alias("buyers"))

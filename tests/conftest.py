@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from orderlake.jobs.warehouse import Warehouse
+from orderlake.operators import sizes
 from orderlake.session import build_session
 from tests.odd_extracts import odd_extracts
 from tests.support import AS_IF_LARGE, data_dir, settings, write_extracts
@@ -40,6 +41,15 @@ def no_broadcast(spark: SparkSession) -> Iterator[None]:
         yield
 
 
+@pytest.fixture
+def many_tasks(spark: SparkSession, no_broadcast: None, monkeypatch: pytest.MonkeyPatch) -> int:
+    """Any input now needs this many tasks, which is more than the session would give it."""
+    tasks = spark.sparkContext.defaultParallelism + 5
+    monkeypatch.setattr(sizes, "TASK_BYTES", 1)
+    monkeypatch.setattr(sizes, "MAX_TASKS", tasks)
+    return tasks
+
+
 @pytest.fixture
 def warehouse(spark: SparkSession, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))

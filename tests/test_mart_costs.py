@@ -4,8 +4,8 @@ import re
 
 from orderlake.jobs.build import build_warehouse
 from orderlake.operators import sizes
-from orderlake.plans.facts import fold_fact
-from orderlake.plans.marts import daily_sales
+from orderlake.plans.facts import fold_fact, lines_of_unique_fact
+from orderlake.plans.marts import daily_sales, daily_sales_of_stored
 from orderlake.sources.tables import Table
 from tests.support import assert_same_rows, customer, fill_raw, order, plan_of, product, rows_of
 
@@ -26,3 +26,21 @@ def test_buyers_travel_in_sets_and_a_large_group_is_split(warehouse, monkeypatch
     assert "customer_id" not in " ".join(re.findall(r"hashpartitioning\(.*", plans[mart]))
     assert "pmod(hash(customer_id" in plans[mart]
     assert_same_rows(mart.read(), rows_of(daily_sales(fold_fact(warehouse.fact.read()))))
+
+
+def test_a_task_gathers_the_buyers_of_several_buckets(spark, many_tasks):
+    cores = spark.sparkContext.defaultParallelism
+    fact = spark.range(0, 300, 1, 4 * cores).selectExpr(
+        "id AS order_id",
+        "id % 7 AS customer_id",
+        "2 AS quantity",
+        "CAST(10 AS decimal(12,2)) AS total_amount",
+        "'completed' AS order_status",
+        "timestamp_ntz '2026-07-20' AS order_date",
+        "'TX' AS customer_state",
+        "string(id % 2) AS category",
+    )
+    mart = daily_sales_of_stored(lines_of_unique_fact(fact))
+    assert re.search(rf"partial_collect_set.*Coalesce {cores}\b", plan_of(mart, "simple"), re.S)
+    measures = mart.select("total_orders", "unique_customers", "units_sold", "revenue")
+    assert rows_of(measures) == [(150, 7, 300, 1500)] * 2
