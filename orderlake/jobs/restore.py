@@ -11,7 +11,9 @@ from orderlake.jobs.incremental import enriched, refresh_fact
 from orderlake.jobs.loads import replace_raw, upsert_orders
 from orderlake.jobs.parallel import side_by_side
 from orderlake.jobs.warehouse import Warehouse
+from orderlake.plans.lookback import merged_versions
 from orderlake.plans.order_files import last_arrivals
+from orderlake.plans.staging import clean_orders
 
 
 def restore_warehouse(data: Dataset, *sources: str, ledger: bool = False) -> Warehouse:
@@ -43,14 +45,11 @@ def before_daily_files(data: Dataset) -> tuple[Warehouse, DataFrame]:
 
 def after_daily_files(data: Dataset) -> Warehouse:
     """That warehouse as it stands once its fact has been merged after each of those files."""
-
-    def changes() -> tuple[DataFrame, DataFrame]:
-        arrivals = data.arrivals()
-        return last_arrivals(arrivals), data.merged(arrivals).where("file_name IS NOT NULL")
-
-    warehouse, (loaded, merged) = side_by_side(data.spark, [partial(restore_fact, data), changes])
-    upsert_orders(warehouse, loaded)
-    warehouse.fact.upsert(enriched(warehouse, merged))
+    warehouse, arrivals = before_daily_files(data)
+    # Unlike the extract, raw orders lie in buckets of their id and are joined without a shuffle.
+    merged = merged_versions(warehouse.silver(clean_orders), clean_orders(arrivals, "file_name"))
+    upsert_orders(warehouse, last_arrivals(arrivals))
+    warehouse.fact.upsert(enriched(warehouse, merged.where("file_name IS NOT NULL")))
     return warehouse
 
 
