@@ -12,13 +12,27 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import DecimalType
 
 # One task joins and sorts a whole bucket, which takes some twenty times its Parquet size in memory.
 BUCKET_BYTES = 16 << 20
 # Even a small table is spread over a few tasks, and a larger number is more than Spark accepts.
 MIN_BUCKETS = 8
 MAX_BUCKETS = 1 << 16
-COMPRESSION = "zstd"
+# Parquet stores a decimal of up to this many digits as an integer.
+INTEGER_DIGITS = 18
+
+
+def parquet_options(rows: DataFrame) -> dict[str, str]:
+    """How a table's files are written. Version 2 stores ids and sorted times as differences.
+
+    It also has an encoding for wide decimals in which Spark's reader cannot skip values, so
+    tables with those keep version 1.
+    """
+    kinds = (field.dataType for field in rows.schema)
+    digits = max((kind.precision for kind in kinds if isinstance(kind, DecimalType)), default=0)
+    version = "v2" if digits <= INTEGER_DIGITS else "v1"
+    return {"compression": "zstd", "parquet.writer.version": version}
 
 
 def bucket_count(table_bytes: int) -> int:
@@ -45,7 +59,8 @@ class Buckets:
 
     def overwrite(self, folder: str, dealt: DataFrame, partition: str) -> None:
         """Replace the partitions of `folder` that the rows fall in, with one file per bucket."""
-        options = f"partitionOverwriteMode 'dynamic', compression '{COMPRESSION}'"
+        settings = {"partitionOverwriteMode": "dynamic", **parquet_options(dealt)}
+        options = ", ".join(f"{name!r} {value!r}" for name, value in settings.items())
         layout = f"PARTITIONED BY ({partition}) OPTIONS ({options})"
         with self._listed(folder, dealt, layout) as name:
             columns = [*dealt.drop(partition).columns, partition]

@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from orderlake.functions.times import shop_time_literal
 from orderlake.operators.sizes import input_bytes
-from orderlake.sources.buckets import COMPRESSION, Buckets, bucket_count
+from orderlake.sources.buckets import Buckets, bucket_count, parquet_options
 from orderlake.sources.files import Files, draft_beside
 from orderlake.sources.scratch import no_rows, scratch_folder
 
@@ -85,13 +85,14 @@ class Table:
                 buckets.overwrite(self.path, numbered, "batch")
             else:
                 writer = numbered.write.option("partitionOverwriteMode", "dynamic")
-                writer.parquet(self.path, "overwrite", partitionBy="batch", compression=COMPRESSION)
+                writer = writer.options(**parquet_options(rows))
+                writer.parquet(self.path, "overwrite", partitionBy="batch")
             if self._files.names(folder) == before:
                 # A dynamic overwrite without rows writes nothing, which would keep the old ones.
                 no_rows(self.spark, rows.schema).write.mode("overwrite").parquet(folder)
         else:
             draft = draft_beside(folder)
-            rows.write.parquet(draft, compression=COMPRESSION)
+            rows.write.options(**parquet_options(rows)).parquet(draft)
             self._files.move(draft, folder)
         self._schema = numbered.schema
 
