@@ -205,8 +205,9 @@ class KeyedTable:
         """Replace all rows. Those already `lying_in` buckets of the key are not shuffled again."""
         count = lying_in.count if lying_in else bucket_count(input_bytes(rows))
         buckets = Buckets(self.key, self.sort_by, count)
-        marked = rows.withColumns({"version": F.lit(0), "deleted": F.lit(False)})
-        self._write(self._snapshot, 0, buckets.deal(marked), buckets)
+        # Marked after the shuffle, the rows go through it without any of their constant columns.
+        marked = buckets.deal(rows).withColumns({"version": F.lit(0), "deleted": F.lit(False)})
+        self._write(self._snapshot, 0, marked, buckets)
 
     def upsert(
         self, rows: DataFrame, *, replacing: DataFrame | None = None, number: int | None = None

@@ -11,8 +11,9 @@ from pyspark.sql import SparkSession
 from orderlake.jobs.warehouse import Warehouse
 from orderlake.operators import sizes
 from orderlake.session import build_session
+from orderlake.sources.tables import Table
 from tests.odd_extracts import odd_extracts
-from tests.support import AS_IF_LARGE, data_dir, settings, write_extracts
+from tests.support import AS_IF_LARGE, data_dir, plan_of, settings, write_extracts
 
 
 @pytest.fixture(scope="session")
@@ -50,6 +51,19 @@ def many_tasks(spark: SparkSession, no_broadcast: None, monkeypatch: pytest.Monk
     return tasks
 
 
+@pytest.fixture
+def written_plans(monkeypatch: pytest.MonkeyPatch) -> dict[str, str]:
+    """The plan of the last batch that each table was given, by the table's path."""
+    plans, write = {}, Table.write_batch
+
+    def note_plan(table, rows, *more):
+        plans[table.path] = plan_of(rows)
+        write(table, rows, *more)
+
+    monkeypatch.setattr(Table, "write_batch", note_plan)
+    return plans
+
+
 @pytest.fixture
 def warehouse(spark: SparkSession, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))

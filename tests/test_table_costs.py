@@ -1,10 +1,13 @@
 """What a keyed table writes, shuffles and sorts."""
 
+import re
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
+from orderlake.dataset import Dataset
+from orderlake.jobs.loads import replace_raw
 from orderlake.sources.tables import KeyedTable
 from tests.support import assert_same_rows, rows_of
 
@@ -34,3 +37,12 @@ def test_a_filter_that_skips_pages_reads_every_type_right(spark, tmp_path, digit
     table.upsert(rows)
     wanted = "label BETWEEN lpad(45000, 90, '0') AND lpad(45100, 90, '0')"
     assert_same_rows(table.read().where(wanted), rows_of(rows.where(wanted)))
+
+
+def test_a_load_shuffles_orders_without_their_constant_columns(warehouse, odd_dir, written_plans):
+    history = Dataset(warehouse.spark, odd_dir).table("order_history")
+    replace_raw(warehouse, "orders", history)
+    (shuffled,) = re.findall(r"\) Exchange\nInput (.*)", written_plans[warehouse.orders.path])
+    assert re.findall(r"(\w+)#", shuffled) == history.columns
+    stamped = warehouse.orders.read().where("loaded_at IS NOT NULL AND source_file IS NULL")
+    assert_same_rows(stamped.select(*history.columns), rows_of(history))
