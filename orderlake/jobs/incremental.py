@@ -8,6 +8,7 @@ from urllib.parse import quote
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderlake.functions.times import shop_time_literal
 from orderlake.jobs.loads import upsert_orders
 from orderlake.jobs.warehouse import Warehouse
 from orderlake.plans.facts import order_fact
@@ -55,14 +56,30 @@ def refresh_fact(
 
 
 def merge_arrivals(warehouse: Warehouse, arrivals: DataFrame) -> None:
-    """Upsert validated files in name order, merging the fact after each, without checks."""
+    """Upsert validated files in name order, merging the fact after each, without checks.
+
+    The dimensions stay as they are meanwhile. Unless the cutoff falls back, the merge before has
+    therefore left every order since then up to date, except for those of the new file.
+    """
+    up_to_date_since = datetime.max
     for (file_name,) in sorted(arrivals.select("file_name").distinct().collect()):
         upsert_orders(warehouse, arrivals.where(F.col("file_name") == file_name))
-        _merge_since(warehouse, lookback_cutoff(warehouse.fact))
-
-
-def _merge_since(warehouse: Warehouse, cutoff: datetime) -> None:
-    warehouse.fact.upsert(enriched(warehouse, clean_orders(warehouse.orders.since(cutoff))))
+        cutoff = lookback_cutoff(warehouse.fact)
+        _merge_since(warehouse, cutoff, up_to_date_since)
+        up_to_date_since = cutoff
+
+
+def _merge_since(
+    warehouse: Warehouse, cutoff: datetime, up_to_date_since: datetime = datetime.max
+) -> None:
+    """From `up_to_date_since` on, the fact lacks only the last batch of raw orders."""
+    raw = warehouse.orders
+    if cutoff < up_to_date_since:
+        due = raw.since(cutoff)
+    else:
+        is_recent = F.col("updated_at") >= shop_time_literal(cutoff)
+        due = raw.read_batch(raw.batches()[-1]).where(is_recent)
+    warehouse.fact.upsert(enriched(warehouse, clean_orders(due)))
 
 
 def _cutoff_of_run(warehouse: Warehouse, lookback: timedelta, run_id: str | None) -> datetime:

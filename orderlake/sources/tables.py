@@ -182,10 +182,13 @@ class KeyedTable:
         later time, which may have been replaced since.
         """
         *earlier, last = map(self._latest_time, self._folders())
-        is_noted = datetime.min < last < datetime.max
-        if is_noted and all(time <= last for time in earlier):
+        noted = [time for time in (*earlier, last) if datetime.min < time < datetime.max]
+        if last in noted and all(time <= last for time in earlier):
             return last
-        return self.since(last if is_noted else datetime.min).agg(F.max(self.sort_by)).first()[0]
+        for floor in (*noted[-1:], datetime.min):
+            if newest := self.since(floor).agg(F.max(self.sort_by)).first()[0]:
+                return newest
+        return None
 
     def query(self) -> str:
         """SQL for the current rows whenever it runs, to define views with."""
