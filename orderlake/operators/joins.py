@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.operators.frequent import HotKeys, Key, key_columns
-from orderlake.operators.sizes import fits_broadcast, shuffle_partitions
+from orderlake.operators.sizes import fits_broadcast, in_tasks, shuffle_partitions
 from orderlake.sources.scratch import materialize
 
 # A hot key gets several salts for each task that it would fill, since hashing deals them unevenly.
@@ -86,6 +86,16 @@ def once_per_match(
     return counted.withColumn("_matches", copies).drop("_matches")
 
 
+def filtered_by(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    """A semi or anti join to `keys`, in tasks that grow in number with the rows, not in size.
+
+    Only the keys are dealt out. Spark has the rows follow them, unless those lie in buckets.
+    """
+    if not fits_broadcast(keys):
+        keys = in_tasks(keys, *keys.columns, sized_like=rows)
+    return rows.join(keys, keys.columns, how)
+
+
 def within_range_of(rows: DataFrame, values: DataFrame, column: str) -> DataFrame:
     """The `rows` whose `column` lies within its range in `values`, which may include null.
 

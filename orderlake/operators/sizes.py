@@ -44,3 +44,9 @@ def task_count(rows: DataFrame) -> int | None:
     """Enough tasks for each to hold its share of the rows in memory; None if one could hold all."""
     needed = min(math.ceil(input_bytes(rows) / TASK_BYTES), MAX_TASKS)
     return max(needed, rows.sparkSession.sparkContext.defaultParallelism) if needed > 1 else None
+
+
+def in_tasks(rows: DataFrame, *key: str, sized_like: DataFrame | None = None) -> DataFrame:
+    """The rows dealt by `key` into their `task_count`, or into that of the frame `sized_like`."""
+    tasks = task_count(sized_like or rows)
+    return rows.repartition(tasks, *key) if tasks else rows

@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.functions.times import shop_time_literal
+from orderlake.operators.joins import filtered_by
+from orderlake.operators.sizes import in_tasks
 from orderlake.schemas import CLEAN_ORDER_COLUMNS
 from orderlake.sources.scratch import materialize
 
@@ -40,8 +42,8 @@ def merged_versions(
     """
     newest = dict(sorted(arrivals.groupBy("file_name").agg(F.max("updated_at")).collect()))
     mentioned = arrivals.select("order_id")
-    (steady,) = orders.join(mentioned, "order_id", "left_anti").agg(F.max("updated_at")).first()
-    timeline = _timeline(orders.join(mentioned, "order_id", "left_semi"), arrivals, list(newest))
+    (steady,) = filtered_by(orders, mentioned, "anti").agg(F.max("updated_at")).first()
+    timeline = _timeline(filtered_by(orders, mentioned, "semi"), arrivals, list(newest))
 
     marks = list(accumulate(newest.values(), _later, initial=steady or datetime.min))[:-1]
     while True:
@@ -58,6 +60,7 @@ def _timeline(stored: DataFrame, arrivals: DataFrame, file_names: list[str]) ->
     names = F.lit(file_names).cast("array<string>")
     step = F.coalesce(F.array_position(names, F.col("file_name")), F.lit(0)).cast("int")
     versions = arrivals.unionByName(stored, allowMissingColumns=True).withColumn("step", step)
+    versions = in_tasks(versions, "order_id", sized_like=arrivals)
     replaced_at = F.lead("step", 1, len(file_names) + 1)
     in_order = Window.partitionBy("order_id").orderBy("step")
     return materialize(versions.withColumn("replaced_at", replaced_at.over(in_order)))
