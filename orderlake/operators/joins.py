@@ -53,7 +53,8 @@ def lookup(
     if tasks or not is_small:
         shares = (hot or HotKeys(rows, key)).shares(key)
     if not shares:
-        joined = dealt(rows, *key).join(table, key, how)
+        # A table that was grouped by the key would otherwise impose its own number of tasks.
+        joined = dealt(rows, *key).join(table if is_small else dealt(table, *key), key, how)
         return joined.withColumn("salt", F.lit(0)) if keep_salt else joined
     all_tasks, fingerprint = SALTS_PER_TASK * shuffle_partitions(rows), F.xxhash64(*key)
     salts = json.dumps({found: math.ceil(share * all_tasks) for found, share in shares.items()})

@@ -2,11 +2,13 @@
 
 import re
 
+from orderlake.dataset import Dataset
 from orderlake.jobs.queries import daily_sales_restatement
 from orderlake.plans import lookback
+from orderlake.plans.marts import daily_sales
 from orderlake.sources.scratch import materialize
 from orderlake.statements import statement
-from tests.support import assert_matches_sql, plan_of
+from tests.support import assert_matches_sql, customer, order, plan_of, product, write_extracts
 
 
 def tasks_by(key, plan):
@@ -27,3 +29,16 @@ def test_the_history_meets_a_backlog_in_tasks_of_bounded_size(
     restated = daily_sales_restatement(spark, odd_dir)
     assert set(tasks_by("order_id", plans[0])) == {many_tasks}
     assert_matches_sql(restated, statement("daily_sales_restatement"), odd_dir)
+
+
+def test_buyers_are_totalled_in_bounded_tasks_without_a_busy_account(spark, tmp_path, many_tasks):
+    folder = write_extracts(
+        tmp_path,
+        order_history=[order(n, customer_id=n // 2) for n in range(2000)],
+        crm_customers=[customer(n) for n in range(900)],
+        product_catalog=[product(1)],
+    )
+    mart = daily_sales(Dataset(spark, folder).order_lines())
+    shuffles = re.findall(r"\) Exchange\nInput .*total_amount.*\n.*", plan_of(mart))
+    assert tasks_by("customer_id", " ".join(shuffles)) == [many_tasks]
+    assert_matches_sql(mart, statement("mart_daily_sales"), folder)
