@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from orderlake.operators.frequent import HotKeys
 from orderlake.operators.joins import lookup, once_per_match
-from orderlake.operators.sizes import fits_broadcast, task_count
+from orderlake.operators.sizes import fits_broadcast, in_tasks, task_count
 from orderlake.schemas import CLEAN_ORDER_COLUMNS
 from orderlake.sources.buckets import Buckets
 
@@ -127,6 +127,7 @@ def _with_found(orders: DataFrame, found: DataFrame, key: str) -> DataFrame:
 
 
 def _fold(dimension: DataFrame, key: str, attribute: str) -> DataFrame:
-    counted = dimension.groupBy(key, attribute).agg(F.count("*").alias(f"{attribute}_rows"))
+    keyed = in_tasks(dimension.where(F.col(key).isNotNull()), key)
+    counted = keyed.groupBy(key, attribute).agg(F.count("*").alias(f"{attribute}_rows"))
     position = F.row_number().over(Window.partitionBy(key).orderBy(attribute))
     return counted.withColumn(f"is_first_{attribute}", position == 1)

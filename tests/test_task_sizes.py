@@ -42,3 +42,9 @@ def test_buyers_are_totalled_in_bounded_tasks_without_a_busy_account(spark, tmp_
     shuffles = re.findall(r"\) Exchange\nInput .*total_amount.*\n.*", plan_of(mart))
     assert tasks_by("customer_id", " ".join(shuffles)) == [many_tasks]
     assert_matches_sql(mart, statement("mart_daily_sales"), folder)
+
+
+def test_repeated_customers_are_folded_in_tasks_of_bounded_size(spark, odd_dir, many_tasks):
+    mart = daily_sales(Dataset(spark, odd_dir).order_lines())
+    assert set(tasks_by("customer_id", plan_of(mart))) == {many_tasks}
+    assert_matches_sql(mart, statement("mart_daily_sales"), odd_dir)
