@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orderlake.functions.times import shop_time_literal
-from orderlake.operators.sizes import input_bytes
-from orderlake.sources.buckets import Buckets, bucket_count, parquet_options
+from orderlake.operators.sizes import fits_broadcast, input_bytes
+from orderlake.sources.buckets import BUCKET_BYTES, Buckets, bucket_count, parquet_options
 from orderlake.sources.files import Files, draft_beside
 from orderlake.sources.scratch import no_rows, scratch_folder
 
@@ -144,8 +144,9 @@ class KeyedTable:
             rows = buckets.read(snapshot, rows)
         if newer:
             changes = buckets.deal(self._scan(*newer)) if buckets else self._scan(*newer)
+            fit_memory = bool(buckets) and input_bytes(changes) <= buckets.count * BUCKET_BYTES
             # Spark keeps the buckets through a union only if the catalog table is not its first.
-            rows = self._not_superseded(changes.unionByName(rows), changes)
+            rows = self._not_superseded(changes.unionByName(rows), changes, fit_memory)
         return rows.where("NOT deleted").drop("version", "deleted")
 
     def read_batch(self, number: int) -> DataFrame:
@@ -257,8 +258,13 @@ class KeyedTable:
     def _scan(self, *folders: str) -> DataFrame:
         return self.spark.read.schema(self._snapshot.schema()).parquet(*folders)
 
-    def _not_superseded(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
+    def _not_superseded(
+        self, rows: DataFrame, changes: DataFrame, fit_memory: bool = False
+    ) -> DataFrame:
+        """If each task's changed keys `fit_memory`, the rows pass them without being sorted."""
         latest = changes.groupBy(*self.key).agg(F.max("version").alias("latest"))
+        if fit_memory and not fits_broadcast(latest):
+            latest = latest.hint("shuffle_hash")
         current = rows.join(latest, self.key, "left").where("version = coalesce(latest, 0)")
         return current.select(*rows.columns)
 

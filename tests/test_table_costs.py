@@ -8,8 +8,9 @@ import pytest
 
 from orderlake.dataset import Dataset
 from orderlake.jobs.loads import replace_raw
+from orderlake.sources import tables
 from orderlake.sources.tables import KeyedTable
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, plan_of, rows_of
 
 
 def test_sorted_times_are_stored_as_differences(spark, tmp_path):
@@ -46,3 +47,18 @@ def test_a_load_shuffles_orders_without_their_constant_columns(warehouse, odd_di
     assert re.findall(r"(\w+)#", shuffled) == history.columns
     stamped = warehouse.orders.read().where("loaded_at IS NOT NULL AND source_file IS NULL")
     assert_same_rows(stamped.select(*history.columns), rows_of(history))
+
+
+def test_reading_sorts_the_snapshot_only_if_the_changes_outgrow_its_buckets(
+    spark, tmp_path, no_broadcast, monkeypatch
+):
+    table = KeyedTable(spark, str(tmp_path), ["id"])
+    table.replace(spark.range(4).selectExpr("id", "'old' AS value"))
+    table.upsert(spark.range(3, 5).selectExpr("id", "'new' AS value"), replacing=spark.range(1))
+    expected = [(1, "old"), (2, "old"), (3, "new"), (4, "new")]
+    assert "Sort" not in plan_of(table.read(), "simple")
+    assert_same_rows(table.read(), expected)
+
+    monkeypatch.setattr(tables, "BUCKET_BYTES", 1)
+    assert "SortMergeJoin" in plan_of(table.read(), "simple")
+    assert_same_rows(table.read(), expected)
