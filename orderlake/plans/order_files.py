@@ -15,7 +15,7 @@ from orderlake.functions.rules import has_unknown_status, is_order_file, lacks_r
 from orderlake.operators.joins import last_per_key, lookup
 from orderlake.operators.ordering import number_rows
 from orderlake.schemas import ORDER_COLUMNS, ORDER_TYPES
-from orderlake.sources.scratch import materialize
+from orderlake.sources.tables import stored
 
 _TIME_COLUMNS = ("order_date", "updated_at")
 
@@ -91,7 +91,7 @@ def loadable_orders(files: DataFrame, records: DataFrame, ledger: DataFrame) ->
     No order occurs twice in one file, so an order has at most one arrival per file.
     """
     typed = type_orders(not_yet_loaded(records, ledger))
-    typed = materialize(typed.select("file_name", *ORDER_COLUMNS, "has_bad_value"))
+    typed = stored(typed.select("file_name", *ORDER_COLUMNS, "has_bad_value"))
     valid = file_verdicts(files, typed).where("verdict = 'OK'").select("file_name").collect()
     return typed.where(F.col("file_name").isin([name for (name,) in valid])).drop("has_bad_value")
 

@@ -2,6 +2,7 @@
 
 import re
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
@@ -62,3 +63,8 @@ def test_reading_sorts_the_snapshot_only_if_the_changes_outgrow_its_buckets(
     monkeypatch.setattr(tables, "BUCKET_BYTES", 1)
     assert "SortMergeJoin" in plan_of(table.read(), "simple")
     assert_same_rows(table.read(), expected)
+
+
+def test_a_typed_backlog_is_stored_as_compactly_as_a_table(spark, odd_dir):
+    paths = (urlparse(file).path for file in Dataset(spark, odd_dir).arrivals().inputFiles())
+    assert {pq.read_metadata(path).row_group(0).column(0).compression for path in paths} == {"ZSTD"}
