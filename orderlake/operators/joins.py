@@ -64,7 +64,7 @@ def lookup(
     all_salts = F.when(is_hot, F.sequence(F.lit(1), ways)).otherwise(F.lit([0]))
     copied = table.withColumn("salt", F.explode(all_salts))
     salted = dealt(rows.withColumn("salt", own_salt), *key, "salt")
-    joined = salted.join(copied, [*key, "salt"], how)
+    joined = salted.join(copied if is_small else dealt(copied, *key, "salt"), [*key, "salt"], how)
     return joined if keep_salt else joined.drop("salt")
 
 
@@ -132,4 +132,4 @@ def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str | Colu
 
 def upserted(target: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
     """`target` with the rows of `changes` inserted, or put in place of those with the same key."""
-    return target.join(changes.select(*key), list(key), "left_anti").unionByName(changes)
+    return filtered_by(target, changes.select(*key), "anti").unionByName(changes)

@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.functions.times import day_of
-from orderlake.operators.joins import lookup, union_all, upserted, within_range_of
+from orderlake.operators.joins import filtered_by, lookup, union_all, upserted, within_range_of
+from orderlake.operators.sizes import fits_broadcast, task_count
 from orderlake.plans.marts import DAILY_SALES_KEY, daily_totals, sales_measures
 from orderlake.sources.tables import stored
 
@@ -31,13 +32,15 @@ def corrected_totals(
     replaced by the next call.
     """
     ids = changes.select("order_id")
-    replaced = within_range_of(orders, ids, "order_id").join(ids, "order_id", "left_semi")
+    replaced = filtered_by(within_range_of(orders, ids, "order_id"), ids, "semi")
     day = day_of("order_date").cast("timestamp_ntz").alias("day")
     touched = replaced.select(_visit(), day).unionByName(changes.select(_visit(), day)).distinct()
     visits = stored(touched, f"{folder}/visits")
     midnights = visits.selectExpr("explode(array(day, day + INTERVAL 1 DAY)) AS order_date")
     on_those_days = within_range_of(orders, midnights, "order_date").select("*", _visit())
-    visited = lookup(on_those_days, visits.select("visit"), "visit", spread="order_id", how="semi")
+    wanted = visits.select("visit")
+    tasks = None if fits_broadcast(wanted) else task_count(orders)
+    visited = lookup(on_those_days, wanted, "visit", spread="order_id", how="semi", tasks=tasks)
     old = stored(visited.drop("visit"), f"{folder}/visited_orders")
 
     sums = totals.drop(*DAILY_SALES_KEY).columns

@@ -8,6 +8,7 @@ from orderlake.plans import lookback
 from orderlake.plans.marts import daily_sales
 from orderlake.sources.scratch import materialize
 from orderlake.statements import statement
+from orderlake.streaming.queries import stream_daily_sales
 from tests.support import assert_matches_sql, customer, order, plan_of, product, write_extracts
 
 
@@ -48,3 +49,12 @@ def test_repeated_customers_are_folded_in_tasks_of_bounded_size(spark, odd_dir,
     mart = daily_sales(Dataset(spark, odd_dir).order_lines())
     assert set(tasks_by("customer_id", plan_of(mart))) == {many_tasks}
     assert_matches_sql(mart, statement("mart_daily_sales"), odd_dir)
+
+
+def test_the_orders_of_changed_buyers_are_found_in_tasks_of_bounded_size(
+    spark, odd_dir, many_tasks, written_plans
+):
+    mart = stream_daily_sales(spark, odd_dir)
+    (plan,) = (plan for path, plan in written_plans.items() if path.endswith("visited_orders"))
+    assert set(tasks_by("visit", plan)) == {many_tasks}
+    assert_matches_sql(mart, statement("stream_daily_sales"), odd_dir)
