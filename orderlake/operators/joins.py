@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.operators.frequent import HotKeys, Key, key_columns
-from orderlake.operators.sizes import fits_broadcast, in_tasks, shuffle_partitions
+from orderlake.operators.sizes import fits_broadcast, in_tasks, shuffle_partitions, task_count
 from orderlake.sources.scratch import materialize
 
 # A hot key gets several salts for each task that it would fill, since hashing deals them unevenly.
@@ -130,6 +130,18 @@ def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str | Colu
     return last.select(*key, "_last.*").select(*rows.columns)
 
 
+def last_of_many(rows: DataFrame, key: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
+    """`last_per_key` of stored rows, sorted in tasks of bounded size instead of by input split.
+
+    A hot key is reduced to its last row beforehand, so that it does not fill one of those tasks.
+    """
+    is_hot = HotKeys(rows, key).test(key) if task_count(rows) else None
+    candidates = rows
+    if is_hot is not None:
+        candidates = rows.where(~is_hot).unionByName(last_per_key(rows.where(is_hot), key, order))
+    return last_per_key(in_tasks(candidates, *key, sized_like=rows), key, order)
+
+
 def upserted(target: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
     """`target` with the rows of `changes` inserted, or put in place of those with the same key."""
     return filtered_by(target, changes.select(*key), "anti").unionByName(changes)

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from orderlake.jobs.loads import as_raw
 from orderlake.jobs.warehouse import Warehouse
-from orderlake.operators.joins import last_per_key, within_range_of
+from orderlake.operators.joins import last_of_many, within_range_of
 from orderlake.plans.corrections import corrected_totals, sales_of
 from orderlake.plans.facts import order_lines
 from orderlake.plans.marts import daily_totals
@@ -101,7 +101,7 @@ def _screened(records: DataFrame) -> DataFrame:
 
 def _newer_than_stored(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
     """Each order's last row in the batch, as a raw row, unless raw holds one from further on."""
-    last = as_raw(warehouse, "orders", last_per_key(rows, ["order_id"], ["file_name", "line_id"]))
+    last = as_raw(warehouse, "orders", last_of_many(rows, ["order_id"], ["file_name", "line_id"]))
     if not warehouse.orders.exists():
         return last
     place = F.struct("source_file", "source_line")

@@ -4,11 +4,12 @@ import re
 
 from orderlake.dataset import Dataset
 from orderlake.jobs.queries import daily_sales_restatement
+from orderlake.operators import joins
 from orderlake.plans import lookback
 from orderlake.plans.marts import daily_sales
 from orderlake.sources.scratch import materialize
 from orderlake.statements import statement
-from orderlake.streaming.queries import stream_daily_sales
+from orderlake.streaming.queries import stream_daily_sales, stream_order_upsert
 from tests.support import assert_matches_sql, customer, order, plan_of, product, write_extracts
 
 
@@ -58,3 +59,21 @@ def test_the_orders_of_changed_buyers_are_found_in_tasks_of_bounded_size(
     (plan,) = (plan for path, plan in written_plans.items() if path.endswith("visited_orders"))
     assert set(tasks_by("visit", plan)) == {many_tasks}
     assert_matches_sql(mart, statement("stream_daily_sales"), odd_dir)
+
+
+def test_a_streamed_batch_is_sorted_in_tasks_of_bounded_size(
+    spark, tmp_path, many_tasks, written_plans
+):
+    lines = [{"file_name": "orders_1.csv", "line_id": n, "order_id": n // 2} for n in range(2000)]
+    folder = write_extracts(tmp_path, order_history=[order(-1), order(1)], landing_orders=lines)
+    orders = stream_order_upsert(spark, folder)
+    (plan,) = (plan for path, plan in written_plans.items() if path.endswith("_changes"))
+    assert set(tasks_by("order_id", plan)) == {many_tasks}
+    assert_matches_sql(orders, statement("stream_order_upsert"), folder)
+
+
+def test_hot_rare_and_null_keys_all_keep_their_last_row(spark, many_tasks):
+    rows = spark.range(3000).selectExpr("if(id < 1000, id div 2, nullif(id % 2, 0)) AS key", "id")
+    last = joins.last_of_many(rows, ["key"], ["id"]).collect()
+    assert len(last) == 501
+    assert dict(last) == dict(rows.collect())
