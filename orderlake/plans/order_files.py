@@ -14,6 +14,7 @@ from orderlake.functions import parsing
 from orderlake.functions.rules import has_unknown_status, is_order_file, lacks_required_value
 from orderlake.operators.joins import last_per_key, lookup
 from orderlake.operators.ordering import number_rows
+from orderlake.operators.sizes import in_tasks
 from orderlake.schemas import ORDER_COLUMNS, ORDER_TYPES
 from orderlake.sources.tables import stored
 
@@ -98,7 +99,7 @@ def loadable_orders(files: DataFrame, records: DataFrame, ledger: DataFrame) ->
 
 def last_arrivals(arrivals: DataFrame) -> DataFrame:
     """Each order as the last file by name has it, even if an earlier one has a newer version."""
-    return last_per_key(arrivals, ["order_id"], ["file_name"])
+    return last_per_key(in_tasks(arrivals, "order_id"), ["order_id"], ["file_name"])
 
 
 def processing_queue(files: DataFrame, ledger: DataFrame) -> DataFrame:

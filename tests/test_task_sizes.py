@@ -7,6 +7,7 @@ from orderlake.jobs.queries import daily_sales_restatement
 from orderlake.operators import joins
 from orderlake.plans import lookback
 from orderlake.plans.marts import daily_sales
+from orderlake.plans.order_files import last_arrivals
 from orderlake.sources.scratch import materialize
 from orderlake.statements import statement
 from orderlake.streaming.queries import stream_daily_sales, stream_order_upsert
@@ -77,3 +78,12 @@ def test_hot_rare_and_null_keys_all_keep_their_last_row(spark, many_tasks):
     last = joins.last_of_many(rows, ["key"], ["id"]).collect()
     assert len(last) == 501
     assert dict(last) == dict(rows.collect())
+
+
+def test_a_backlog_is_sorted_only_after_it_was_dealt_into_bounded_tasks(spark, many_tasks):
+    arrivals = spark.range(30).selectExpr("id % 10 AS order_id", "string(id div 10) AS file_name")
+    last = last_arrivals(arrivals)
+    plan = plan_of(last, "simple")
+    assert tasks_by("order_id", plan) == [many_tasks]
+    assert "Sort" not in plan.partition("Exchange")[2]
+    assert sorted(last.collect()) == [(order_id, "2") for order_id in range(10)]
